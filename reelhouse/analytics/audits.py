@@ -12,7 +12,8 @@ from reelhouse.operators.joins import missing_from, with_presence
 from reelhouse.operators.quality import profile
 from reelhouse.plans.registry import MOVIES
 from reelhouse.sources import documents, feeds
-from reelhouse.sources.pages import PAGE, PULL, in_feeds, parse_pages
+from reelhouse.sources.exports import FILE, parse_lines
+from reelhouse.sources.pages import PAGE, PULL, in_feeds, judge_pulls, parse_pages
 
 DASHBOARD_FIELDS = (
     "title",
@@ -31,12 +32,14 @@ DASHBOARD_FIELDS = (
     "runtime",
 )
 MOVIE_LISTS = (*MOVIES.feeds, feeds.WATCHLIST_MOVIES)
+# Every feed's items fit this, whether their ids are numbers or text.
+_ANY_ITEM = {"id": "string"}
 
 
 def pull_health(landed_pages: DataFrame) -> DataFrame:
     """Per feed and day: owners, pulls, pages, redeliveries, bad pages and pulls, and entries."""
     pages = (
-        parse_pages(landed_pages, {"id": "string"})
+        parse_pages(landed_pages, _ANY_ITEM)
         .groupBy(*PAGE, "run_date", "readable", "entries")
         .agg(F.count("*").alias("deliveries"))
     )
@@ -55,6 +58,45 @@ def pull_health(landed_pages: DataFrame) -> DataFrame:
     )
 
 
+def pulls_to_repeat(landed_pages: DataFrame) -> DataFrame:
+    """The lists and charts that got no whole pull on a day, and what broke the last attempt."""
+    verdicts = judge_pulls(parse_pages(landed_pages, _ANY_ITEM))
+    last_attempt = F.max(F.struct(F.col("run_ts").alias("last_run"), "failed_page", "problem"))
+    return (
+        verdicts.groupBy("owner_id", "feed", utc_day(F.col("run_ts")).alias("run_date"))
+        .agg(
+            F.bool_or("accepted").alias("served"),
+            F.count("*").alias("pulls"),
+            last_attempt.alias("last_attempt"),
+        )
+        .where(~F.col("served"))
+        .select("owner_id", "feed", "run_date", "pulls", "last_attempt.*")
+    )
+
+
+def export_health(lines: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Per export file: its lines, bad lines, distinct ids and unknown ids, and if it is accepted.
+
+    The `new_ids` of a file that is not accepted are movies that the load holds back.
+    """
+    per_id = (
+        parse_lines(lines)
+        .groupBy(*FILE, "id")
+        .agg(F.count("*").alias("lines"), F.count_if(~F.col("is_object")).alias("bad_lines"))
+    )
+    return (
+        with_presence(per_id, known_ids, ["id"], "known")
+        .groupBy(*FILE)
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("bad_lines").alias("bad_lines"),
+            F.count("id").alias("ids"),
+            F.count(F.when(~F.col("known"), F.col("id"))).alias("new_ids"),
+        )
+        .withColumn("accepted", F.col("bad_lines") == 0)
+    )
+
+
 def fetch_health(responses: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per day, for 'new' and 'refetch' ids: how many were requested and how each ended."""
     requests = documents.judge_requests(responses).withColumnRenamed("movie_id", "id")
@@ -72,6 +114,32 @@ def fetch_health(responses: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def refetch_effect(responses: DataFrame, current: DataFrame) -> DataFrame:
+    """Per day and field: how many refetched movies differ from their `current` stored row.
+
+    `filled` and `cleared` are the changes from and to null. A merge overwrites with nulls too, so
+    many cleared values warn that the API has dropped or renamed a field.
+    """
+    fetched = documents.judge_requests(responses).where(F.col("outcome") == documents.OK)
+
+    def comparison(name: str) -> Column:
+        old, new = F.col(name), F.col("movie")[name]
+        return F.struct(
+            F.lit(name).alias("field"),
+            F.count_if(~new.eqNullSafe(old)).alias("changed"),
+            F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("cleared"),
+        )
+
+    fields = F.array(*map(comparison, fetched.schema["movie"].dataType.names))
+    return (
+        fetched.join(current, F.col("movie_id") == F.col("id"))
+        .groupBy("run_date")
+        .agg(F.count("*").alias("refetched"), fields.alias("fields"))
+        .select("run_date", "refetched", F.inline("fields"))
+    )
+
+
 def completeness(current: DataFrame) -> DataFrame:
     """How many movies have each dashboard field null or blank, and its distinct values."""
     return profile(current, DASHBOARD_FIELDS).withColumnRenamed("row_count", "movies")

@@ -46,6 +46,30 @@ def membership_spells(snapshots: DataFrame) -> DataFrame:
     return stays.drop("day_before", "day_after")
 
 
+def snapshot_gaps(snapshots: DataFrame) -> DataFrame:
+    """The runs of days on which a list has no snapshot, after its first one.
+
+    A gap that `is_open` lasts to the latest day of any list: that list has stopped arriving.
+    """
+    day = F.col("job_date")
+    # One row per list and day, so the calendar bounds the window.
+    days = snapshots.select(*LIST, day).distinct()
+    days = days.withColumns(
+        {
+            "next_day": F.lead(day).over(Window.partitionBy(*LIST).orderBy(day)),
+            "latest_day": snapshots.agg(F.max(day)).scalar(),
+        }
+    )
+    last_missing = F.coalesce(F.date_sub("next_day", 1), "latest_day")
+    return days.where(last_missing > day).select(
+        *LIST,
+        F.date_add(day, 1).alias("first_missing"),
+        last_missing.alias("last_missing"),
+        F.datediff(last_missing, day).alias("missing_days"),
+        F.col("next_day").isNull().alias("is_open"),
+    )
+
+
 def current_rows(snapshots: DataFrame, feed: Feed) -> DataFrame:
     """The rows with an id in each owner's latest snapshot of a feed, repeats included."""
     rows = snapshots.where(in_feeds([feed]))

@@ -70,6 +70,22 @@ def pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.pull_health(read_dataset(spark, data_dir, "feed_pages"))
 
 
+def pulls_to_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists and charts that got no whole pull on a day, and why."""
+    return audits.pulls_to_repeat(read_dataset(spark, data_dir, "feed_pages"))
+
+
+def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export file's lines and ids, and the new ids that its rejection holds back."""
+    return audits.export_health(*read_datasets(spark, data_dir, "export_lines", "known_ids"))
+
+
+def refetch_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each day's refetches change, fill or clear in the stored catalog."""
+    responses = read_dataset(spark, data_dir, "detail_responses")
+    return audits.refetch_effect(responses, _current(spark, data_dir))
+
+
 def detail_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's requested, fetched, skipped and failed movies, new or already stored."""
     return audits.fetch_health(*read_datasets(spark, data_dir, "detail_responses", "movie_details"))
@@ -122,6 +138,11 @@ def list_membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.membership_spells(_snapshots(spark, data_dir))
 
 
+def list_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each list missed, and the lists that have stopped arriving."""
+    return lists.snapshot_gaps(_snapshots(spark, data_dir))
+
+
 def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a movie or show rating, changes back included."""
     return lists.rating_changes(_snapshots(spark, data_dir))

@@ -1,6 +1,8 @@
 """What each exact query in `analytics.queries` must return, in DuckDB SQL over the archive."""
 
+from reelhouse.plans.queries_sql import DETAIL_FLATTEN
 from reelhouse.sources.rules_sql import (
+    ACCEPTED_PAGES,
     CHART_ROWS,
     CURRENT_MOVIES,
     CURRENT_RATINGS,
@@ -17,6 +19,7 @@ from reelhouse.sources.rules_sql import (
     items,
     utc_day,
 )
+from reelhouse.sources.schemas import MOVIE
 
 _MOVIES = f"""(
     SELECT *, revenue - budget AS lucro, CAST(year(release_date) AS INT) AS release_year,
@@ -118,6 +121,44 @@ PULL_AUDIT = f"""
         FROM feed_pages GROUP BY ALL) USING (feed, run_date)
     GROUP BY feed, run_date"""
 
+PULLS_TO_REPEAT = f"""
+    WITH pulls AS (
+        SELECT owner_id, feed, run_date, run_ts, list(page) AS landed,
+            coalesce(list(page) FILTER (good), []) AS good_pages,
+            min(page) FILTER (NOT good) AS first_bad
+        FROM ({PAGES}) GROUP BY ALL
+    ), served AS (
+        SELECT owner_id, feed, run_date FROM ({ACCEPTED_PAGES})
+        UNION SELECT owner_id, feed, run_date FROM pulls
+        WHERE feed = 'popular' AND list_min(landed) > 54
+    )
+    SELECT owner_id, feed, run_date, count(*) OVER day AS pulls, run_ts AS last_run,
+        CASE WHEN feed = 'popular' THEN first_bad ELSE list_min(list_filter(
+            range(1, len(good_pages) + 2), lambda p: NOT list_contains(good_pages, p))) END
+            AS failed_page,
+        CASE WHEN list_contains(landed, failed_page) THEN 'unreadable' ELSE 'missing' END AS problem
+    FROM pulls ANTI JOIN served USING (owner_id, feed, run_date)
+    WINDOW day AS (PARTITION BY owner_id, feed, run_date) QUALIFY run_ts = max(run_ts) OVER day"""
+
+EXPORT_FILE_AUDIT = f"""
+    SELECT export_date, file_id, count(*) AS lines, count(*) FILTER (NOT is_object) AS bad_lines,
+        count(DISTINCT id) AS ids,
+        count(DISTINCT id) FILTER (id NOT IN (SELECT id FROM known_ids)) AS new_ids,
+        bool_and(is_object) AS accepted
+    FROM ({EXPORTED_LINES}) GROUP BY export_date, file_id"""
+
+REFETCH_FIELD_CHANGES = f"""
+    WITH fetched AS ({DETAIL_FLATTEN}), stored AS ({CURRENT_MOVIES})""" + " UNION ALL ".join(
+    f"""
+    SELECT {utc_day("f.updated_date")} AS run_date, count(*) AS refetched, '{name}' AS field,
+        count(*) FILTER (f.{name} IS DISTINCT FROM s.{name}) AS changed,
+        count(f.{name}) FILTER (s.{name} IS NULL) AS filled,
+        count(s.{name}) FILTER (f.{name} IS NULL) AS cleared
+    FROM fetched f JOIN stored s USING (id) GROUP BY 1"""
+    for name in MOVIE
+    if name not in ("id", "job_date", "updated_date")
+)
+
 DETAIL_RUN_AUDIT = f"""
     SELECT run_date,
         CASE WHEN movie_id IN (SELECT id FROM movie_details) THEN 'refetch' ELSE 'new' END AS kind,
@@ -238,6 +279,23 @@ LIST_MEMBERSHIP_SPELLS = f"""
         FROM entries)
     GROUP BY owner_id, feed, id, island"""
 
+LIST_SNAPSHOT_GAPS = """
+    WITH due AS (
+        SELECT owner_id, feed, latest_day,
+            CAST(unnest(generate_series(first_day, latest_day, INTERVAL 1 DAY)) AS DATE) AS job_date
+        FROM (
+            SELECT owner_id, feed, min(job_date) AS first_day,
+                max(max(job_date)) OVER () AS latest_day
+            FROM list_snapshots GROUP BY owner_id, feed)
+    ), missed AS (
+        SELECT *, job_date
+            - CAST(row_number() OVER (PARTITION BY owner_id, feed ORDER BY job_date) AS INT) AS gap
+        FROM due ANTI JOIN list_snapshots USING (owner_id, feed, job_date)
+    )
+    SELECT owner_id, feed, min(job_date) AS first_missing, max(job_date) AS last_missing,
+        CAST(count(*) AS INT) AS missing_days, bool_or(job_date = latest_day) AS is_open
+    FROM missed GROUP BY owner_id, feed, gap"""
+
 RATING_CHANGES = """
     SELECT owner_id, feed, id, job_date,
         lag(rating) OVER (PARTITION BY owner_id, feed, id ORDER BY job_date) AS old_rating,

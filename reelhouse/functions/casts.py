@@ -11,12 +11,14 @@ _ISO_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 def whole_number(text: Column) -> Column:
     """'12', '12.0' and '1.2e1' give the bigint 12; '1.5', 'x' and values past 64 bits give null.
 
-    No value passes through a double, so ids above 2**53 keep all their digits.
+    Ids above 2**53, which a double cannot hold, keep all their digits.
     """
     exact = text.try_cast("decimal(38,19)")
+    # A tiny fraction rounds to a decimal 0, which the double then tells from a true 0.
+    is_whole = (exact % 1 == 0) & ((exact != 0) | (text.try_cast("double") == 0))
     return F.when(
         text.rlike(_PLAIN_WHOLE), F.regexp_extract(text, _PLAIN_WHOLE, 1).try_cast("bigint")
-    ).when(text.rlike(_DECIMAL), F.when(exact % 1 == 0, exact.try_cast("bigint")))
+    ).when(text.rlike(_DECIMAL), F.when(is_whole, exact.try_cast("bigint")))
 
 
 def finite_number(text: Column) -> Column:

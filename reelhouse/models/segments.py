@@ -23,18 +23,19 @@ def segment_movies(current: DataFrame, segments: int = 6) -> DataFrame:
             "id", *[F.log(name).alias(name) for name in _LOGARITHMIC], "vote_average"
         )
     )
-    if movies.isEmpty():
+    features = _standardized(movies)
+    if not features:
         return movies.select("id", F.lit(0).alias("segment"))
-    points = movies.select("id", array_to_vector(_standardized(movies)).alias("features"))
+    points = movies.select("id", array_to_vector(F.array(*features)).alias("features"))
     model = KMeans(k=segments, seed=_SEED, predictionCol="segment").fit(points)
     return model.transform(points).select("id", "segment")
 
 
-def _standardized(movies: DataFrame) -> Column:
-    """The features scaled to mean 0 and variance 1; a constant one becomes 0."""
-    moments = movies.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES]).first()
-    scaled = [
-        (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(_FEATURES, moments)
-    ]
-    return F.array(*scaled)
+def _standardized(movies: DataFrame) -> list[Column]:
+    """The features that vary between the movies, scaled to mean 0 and variance 1."""
+
+    def moments(name: str) -> Column:
+        return F.when(F.min(name) < F.max(name), F.array(F.avg(name), F.stddev_pop(name)))
+
+    found = movies.agg(*[moments(name).alias(name) for name in _FEATURES]).first().asDict()
+    return [(F.col(name) - pair[0]) / pair[1] for name, pair in found.items() if pair]

@@ -61,11 +61,14 @@ def to_silver(bronze: DataFrame, links: Links = Links()) -> DataFrame:
     return renamed.select(*layout.SILVER_DETAILS.columns)
 
 
-def refresh_silver(lake: Lake, day: date | None = None, bronze: DataFrame | None = None) -> None:
+def refresh_silver(
+    lake: Lake, day: date | None = None, bronze: DataFrame | None = None, strict: bool = False
+) -> None:
     """Upsert what is new in `bronze`, by default the stored table, and check for duplicate ids.
 
     New means updated at or after silver's newest row, so an older row that lands late is missed;
-    `analytics.versions.late_rows` finds those. Duplicates are reported but do not stop the run.
+    `analytics.versions.late_rows` finds those. Duplicates are reported; they stop the run only if
+    it is `strict`.
     """
     if bronze is None:
         bronze = lake.table(layout.BRONZE_DETAILS).read()
@@ -74,7 +77,10 @@ def refresh_silver(lake: Lake, day: date | None = None, bronze: DataFrame | None
     with staged(to_silver(increment, lake.links)) as rows:
         silver.upsert(rows, ["id"])
     if duplicates := lake.report("duplicate_ids", day, duplicate_keys(silver.read(), ["id"])):
-        log.warning("%d ids are stored more than once in %s", duplicates, silver.path)
+        finding = f"{duplicates} ids are stored more than once in {silver.path}"
+        if strict:
+            raise ValueError(finding)
+        log.warning(finding)
 
 
 def refresh_dimension(lake: Lake, silver: DataFrame | None = None) -> None:

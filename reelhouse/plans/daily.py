@@ -134,6 +134,12 @@ def run_days(lake: Lake, days: Iterable[date], jobs: Collection[str] | None = No
         run_day(lake, day, jobs)
 
 
+def create_views(lake: Lake) -> None:
+    """Make each job's output available to SQL, as a temporary view with the job's name."""
+    for name, job in JOBS.items():
+        lake.table(job.output).read_or_empty().createOrReplaceTempView(name)
+
+
 def row_counts(lake: Lake) -> DataFrame:
     """Each job's name and the number of rows in its output."""
     counts = [

@@ -11,7 +11,7 @@ from reelhouse.plans import layout
 from reelhouse.plans.lake import Lake
 from reelhouse.plans.registry import registry_of
 from reelhouse.session import side_by_side
-from reelhouse.sources import feeds, pages
+from reelhouse.sources import feeds, pages, schemas
 from reelhouse.sources.csv_files import parse_documents
 from reelhouse.sources.feeds import Feed
 from reelhouse.sources.storage import staged
@@ -57,6 +57,18 @@ def _write_snapshots(lake: Lake, feed: Feed, pulls: DataFrame) -> None:
     files.replace_keys(replaced, snapshot_rows(feed, pulls))
 
 
+def read_snapshots(lake: Lake) -> DataFrame:
+    """The daily files of all movie and TV lists as one table, as `analytics` takes them."""
+    show_titles = {"original_name": "original_title", "name": "title"}
+    snapshots = schemas.no_rows(lake.spark, schemas.LIST_SNAPSHOTS)
+    for feed in feeds.LISTS:
+        if feed is not feeds.RATED_EPISODES:
+            rows = lake.table(layout.daily_files(feed)).read_or_empty()
+            rows = rows.withColumnsRenamed(show_titles).withColumn("feed", F.lit(feed.name))
+            snapshots = snapshots.unionByName(rows, allowMissingColumns=True)
+    return snapshots
+
+
 def episode_history(files: DataFrame) -> DataFrame:
     """The typed records of per-account episode files, given as (`owner_id`, `csv_text`) rows."""
     return parse_documents(files.select("owner_id", "csv_text"), "csv_text", layout.EPISODE_RECORD)

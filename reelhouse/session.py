@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default, INT96, has no statistics, so filters on timestamps could not skip any data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lists, days and stream batches repeat the same plans; the default keeps only 100 compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -103,17 +103,18 @@ def _send(requests: DataFrame, keys: list[str], api: Api, method, schema: pa.Sch
 
 def _feed_path(language: str, day: date) -> Column:
     """A subscription's request path up to the page number. An incomplete one is an error."""
+    owner = F.col("owner_id").cast("string")
 
     def path(feed: Feed) -> Column:
         if feed.owner is Owner.ACCOUNT:
             query = urlencode({"language": language, "sort_by": OLDEST_FIRST})
             before, after = f"{feed.path}?{query}".split("%s", maxsplit=1)
-            return F.concat(F.lit(before), F.col("owner_id").cast("string"), F.lit(after))
+            return F.concat(F.lit(before), owner, F.lit(after))
         if feed.owner is Owner.REGION:
             query = urlencode({"language": language})
             return F.concat(F.lit(f"{feed.path}?{query}&region="), F.url_encode("region"))
         period = urlencode({"start_date": day - timedelta(days=1), "end_date": day})
-        return F.lit(f"{feed.path}?{period}")
+        return F.concat(F.lit(f"{feed.path}?{period}&segment="), owner)
 
     subscription = F.to_json(F.struct("owner_id", "feed", "region"))
     return F.coalesce(

@@ -4,13 +4,13 @@ import gzip
 import itertools
 import json
 import os
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from http import HTTPStatus
 from http.client import HTTPException
+from time import monotonic, sleep
 
 import pyarrow as pa
 
@@ -49,7 +49,7 @@ class Api:
     timeout: float = 10.0
     retry_delay: float = 10.0
     transport: Transport = http_get
-    sleep: Callable[[float], None] = time.sleep
+    sleep: Callable[[float], None] = sleep
 
 
 class Connection:
@@ -65,9 +65,9 @@ class Connection:
     def get(self, path: str, pause: float = 0.0) -> Response:
         """Request `path` when the rate allows, and hold the next request for `pause` seconds."""
         api = self._api
-        if (wait := self._ready_at - time.monotonic()) > 0:
+        if (wait := self._ready_at - monotonic()) > 0:
             api.sleep(wait)
-        self._ready_at = time.monotonic() + max(pause, api.connections / api.requests_per_second)
+        self._ready_at = monotonic() + max(pause, api.connections / api.requests_per_second)
         try:
             return api.transport(api.base_url + path, self._headers, api.timeout)
         except (OSError, HTTPException):

@@ -184,7 +184,11 @@ class Table:
 
         The keys include the column that the table is partitioned by.
         """
-        self._replace_keys(self.read(self.partitions_of(keys)), keys, rows)
+        labels = set(self.partitions_of(keys))
+        if labels.isdisjoint(self.partitions()):
+            self.replace_partitions(rows)
+        else:
+            self._replace_keys(self.read(labels), keys, rows)
 
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store `combine` of the new and the stored rows of the partitions that `rows` touch."""

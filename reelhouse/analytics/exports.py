@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.presence import movements
+from reelhouse.operators.presence import movements, spells
 from reelhouse.sources.exports import parse_lines
 
 
@@ -14,4 +14,6 @@ def daily_diff(lines: DataFrame, known_ids: DataFrame) -> DataFrame:
     before_all = F.lit(date.min.isoformat()).cast("date")
     listings = parse_lines(lines).select("export_date", "id")
     listings = listings.union(known_ids.select(before_all, "id"))
-    return movements(listings, [], "id", "export_date").select("export_date", "id", "movement")
+    days = lines.select("export_date").union(lines.sparkSession.range(1).select(before_all))
+    stays = spells(listings, [], "id", "export_date", days)
+    return movements(stays, "export_date").select("export_date", "id", "movement")

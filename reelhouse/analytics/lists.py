@@ -35,7 +35,7 @@ def entry_order(pulls: DataFrame) -> DataFrame:
 
 def daily_changes(snapshots: DataFrame) -> DataFrame:
     """The ids added to or removed from each list since its previous snapshot."""
-    changes = movements(snapshots, LIST, "id", "job_date")
+    changes = movements(spells(snapshots, LIST, "id", "job_date"), "job_date")
     return changes.select(*LIST, "job_date", "id", "previous_date", "movement")
 
 

@@ -69,6 +69,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the files in the landing folder."""
     lake, job = _lake(spark, options), STREAM_JOBS[options.job]
+    if options.seed:
+        job.seed(lake, Archive(spark, options.seed))
     streams = [runner.watch(lake.landing, dataset) for dataset in job.datasets]
     runner.start(lake, job, streams, options.every).awaitTermination()
 
@@ -136,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, lake)
     stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--seed", help="an archive of the history that the job continues")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     command("sql", _sql, lake, output).add_argument("statement")

@@ -38,6 +38,17 @@ def first_seen(rows: DataFrame, keys: Sequence[str], day: str, name: str) -> Dat
     return rows.groupBy(*keys).agg(F.min(day).alias(name))
 
 
+def latest_value(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], day: str, name: str
+) -> DataFrame:
+    """Each key's greatest `values` on its latest `day`, with that day as `name`.
+
+    Snapshots mostly repeat themselves, so the repeats are merged before anything is sorted.
+    """
+    last_seen = rows.groupBy(*keys, *values).agg(F.max(day).alias(name))
+    return latest_per_key(last_seen, keys, [name, *values])
+
+
 def latest_new_value(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], day: str, name: str
 ) -> DataFrame:

@@ -19,17 +19,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key `other` lacks. Unlike with NOT IN, a null there hides no other key."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
-
-
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key `other` has, however often it is repeated there."""
+    """The rows whose key `other` has. A key may be hot on both sides."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
+def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key `other` lacks. Unlike with NOT IN, a null there hides no key.
+
+    A key may be hot in `other` but not in `rows`, which lets each side be shuffled just once.
+    """
+    return rows.join(other.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
+
+
 def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the boolean column `name`, which says whether `other` has the row's key."""
+    """Add the boolean column `name`: whether the row's key is not `missing_from` `other`."""
     marked = other.select(*keys).distinct().withColumn(name, F.lit(True))
-    return lookup(rows, marked, keys).withColumn(name, F.col(name).isNotNull())
+    joined = rows.join(marked, list(keys), "left")
+    return joined.select(*rows.columns, F.col(name).isNotNull().alias(name))

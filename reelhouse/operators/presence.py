@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 from reelhouse.operators.joins import lookup
 
 
-def spells(snapshots: DataFrame, keys: Sequence[str], member: str, day: str) -> DataFrame:
+def spells(
+    snapshots: DataFrame, keys: Sequence[str], member: str, day: str, days: DataFrame | None = None
+) -> DataFrame:
     """The longest runs of a set's consecutive snapshot days that all hold one member.
 
-    `keys` name the set; without keys there is one set. Its snapshot days are the days on which it
-    has any row, also one with a null member, so a day without a snapshot breaks no spell. A spell
-    has `first_date`, `last_date`, its number of `snapshots`, and the snapshot days next to it,
+    `keys` name the set; without keys there is one set. Its snapshot days are those in `days`, by
+    default those on which it has any row, so a day without a snapshot breaks no spell. A spell has
+    `first_date`, `last_date`, its number of `snapshots`, and the snapshot days next to it,
     `day_before` and `day_after`, which are null at the ends of the history.
 
     The snapshots are shuffled once, by member. The arrays built hold one element per day.
     """
     members = (
         snapshots.where(F.col(member).isNotNull())
-        .groupBy(*keys, member)
+        .groupBy(member, *keys)
         .agg(F.collect_set(day).alias("_days"))
     )
-    calendars = snapshots.groupBy(*keys).agg(F.sort_array(F.collect_set(day)).alias("_calendar"))
+    days = snapshots if days is None else days
+    calendars = days.groupBy(*keys).agg(F.sort_array(F.collect_set(day)).alias("_calendar"))
     if keys:
         members = lookup(members, calendars, keys, "inner")
     else:
@@ -47,8 +50,8 @@ def spells(snapshots: DataFrame, keys: Sequence[str], member: str, day: str) ->
     )
 
 
-def movements(snapshots: DataFrame, keys: Sequence[str], member: str, day: str) -> DataFrame:
-    """The members 'added' to or 'removed' from a set on `day`, since its `previous_date`."""
+def movements(stays: DataFrame, day: str) -> DataFrame:
+    """From `spells`: the members 'added' or 'removed' on `day`, since the `previous_date`."""
 
     def movement(kind: str, on: str, since: str) -> Column:
         return F.struct(
@@ -59,8 +62,8 @@ def movements(snapshots: DataFrame, keys: Sequence[str], member: str, day: str)
         movement("added", "first_date", "day_before"), movement("removed", "day_after", "last_date")
     )
     return (
-        spells(snapshots, keys, member, day)
-        .select(*keys, member, F.inline(ends))
+        stays.select("*", F.inline(ends))
+        .drop("first_date", "last_date", "snapshots", "day_before", "day_after")
         .dropna(subset=[day, "previous_date"])
     )
 

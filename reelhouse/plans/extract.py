@@ -39,6 +39,11 @@ def detail_responses(lake: Lake, ids: DataFrame, day: date) -> DataFrame:
 
 
 def land_export(lake: Lake, urls: Sequence[str], day: date) -> None:
-    """Download a day's id export into the lake. In `urls`, {label} stands for MM_dd_yyyy."""
+    """Download a day's id export into the lake. In `urls`, {label} stands for MM_dd_yyyy.
+
+    It is stored as gzip files for the batch load, and as landed lines for audits and streams.
+    """
     with Scratch(lake.spark, "extract") as scratch:
-        exports.write_exports(api.fetch_export(lake.spark, urls, day, scratch), lake.exports_dir)
+        lines = api.fetch_export(lake.spark, urls, day, scratch)
+        exports.write_exports(lines, lake.exports_dir)
+        lake.landing.land("export_lines", lines, "export_date")

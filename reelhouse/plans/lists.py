@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.casts import from_text
-from reelhouse.operators.history import first_last_seen, latest_new_value, latest_per_key
+from reelhouse.operators.history import first_last_seen, latest_new_value, latest_value
 from reelhouse.plans import layout
 from reelhouse.plans.lake import Lake
 from reelhouse.plans.registry import registry_of
@@ -81,8 +81,7 @@ def favorites(history: DataFrame) -> DataFrame:
 
 def now_playing(history: DataFrame) -> DataFrame:
     """Each movie's last day in a region's cinemas, with its titles of that day."""
-    latest = latest_per_key(history, ENTRY, ["job_date", "original_title", "title"])
-    return latest.select(*ENTRY, "original_title", "title", F.col("job_date").alias("last_date"))
+    return latest_value(history, ENTRY, ["original_title", "title"], "job_date", "last_date")
 
 
 def rated(history: DataFrame) -> DataFrame:
@@ -96,8 +95,7 @@ def rated(history: DataFrame) -> DataFrame:
 
 def watchlist(history: DataFrame) -> DataFrame:
     """Each movie's last day on a watchlist, with its title of that day."""
-    latest = latest_per_key(history, ENTRY, ["job_date", "title"])
-    return latest.select(*ENTRY, "title", F.col("job_date").alias("last_date"))
+    return latest_value(history, ENTRY, ["title"], "job_date", "last_date")
 
 
 SILVER = {

@@ -61,9 +61,11 @@ def popular_on(silver: DataFrame, day: date) -> DataFrame:
 
 def rebuild_silver(lake: Lake, bronze: DataFrame | None = None) -> None:
     """Replace the silver series from `bronze`, by default the stored table."""
+    silver = lake.table(layout.SILVER_POPULAR)
     if bronze is None:
-        bronze = lake.table(layout.BRONZE_POPULAR).read()
-    lake.table(layout.SILVER_POPULAR).replace(to_silver(bronze))
+        silver.replace(to_silver(lake.table(layout.BRONZE_POPULAR).read()), shuffle=False)
+    else:
+        silver.replace(to_silver(bronze))
 
 
 def publish_today(lake: Lake, today: date, silver: DataFrame | None = None) -> None:

@@ -101,7 +101,8 @@ def snapshot_pages(pulls: DataFrame) -> DataFrame:
     """From `read_pulls`: the pages of each list's latest accepted pull of a day."""
     pages = accepted_pages(pulls)
     latest = pages.groupBy("owner_id", "feed", "run_date").agg(F.max("run_ts").alias("run_ts"))
-    return lookup(pages, latest.select(*PULL), PULL, "left_semi")
+    # With `run_date` among its keys this join gets its own shuffle, so a hot pull can be split.
+    return lookup(pages, latest, latest.columns, "left_semi")
 
 
 def items(pages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import month_start, utc_day
@@ -131,16 +131,19 @@ class Table:
         """Add rows."""
         self._writer(rows).mode("append").save(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Rebuild the whole table from rows that do not depend on it."""
-        self._overwrite(rows, "static")
+    def replace(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Rebuild the whole table from rows that do not depend on it.
+
+        Rows that come straight from a table with the same partitions need no `shuffle`.
+        """
+        self._overwrite(self._writer(rows, shuffle), "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` belong to. The rows may be computed from them.
 
         Spark swaps the folders only once every task has succeeded.
         """
-        self._overwrite(rows, "dynamic")
+        self._overwrite(self._writer(rows), "dynamic")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace an unpartitioned table by rows computed from it, with no moment of loss.
@@ -167,7 +170,7 @@ class Table:
         self.append(missing_from(rows, self.read(partitions), keys))
 
     def upsert(self, source: DataFrame, keys: Sequence[str], preserve: Sequence[str] = ()) -> None:
-        """Overwrite the rows of matched keys, nulls included, and insert the other rows.
+        """In a partitioned table, overwrite matched rows, nulls included, and insert the others.
 
         Matched rows keep their `preserve` columns. `source` must hold each key once, and is read
         several times, so stage it if it is costly.
@@ -197,28 +200,33 @@ class Table:
             self.replace_partitions(combine(stored.unionByName(rows.select(*stored.columns))))
 
     def _replace_keys(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> None:
-        rows = rows.select(*self.spec.columns)
-        changed = self._changed_partitions(stored, keys, rows)
-        if filled := [label for label, keeps_rows in changed.items() if keeps_rows]:
-            self.replace_partitions(merge.replace_keys(self.read(filled), keys, rows))
+        """Rewrite the partitions that lose or gain rows, reading only those that keep old ones."""
+        effects = self._effects(stored, keys, rows)
+        if any(effect.keeps or effect.gains for effect in effects):
+            survivors = self.read(effect.label for effect in effects if effect.keeps)
+            rows = rows.select(*self.spec.columns)
+            self.replace_partitions(merge.replace_keys(survivors, keys, rows))
         # Spark leaves a partition alone if no row goes to it, so its old rows would survive.
-        for label in changed.keys() - set(filled):
-            self._format(self.empty().write).mode("overwrite").save(self._folder(label))
+        for effect in effects:
+            if not (effect.keeps or effect.gains):
+                self._format(self.empty().write).mode("overwrite").save(self._folder(effect.label))
 
-    def _changed_partitions(
-        self, stored: DataFrame, keys: DataFrame, rows: DataFrame
-    ) -> dict[str, bool]:
-        """For each partition that loses or gains rows, whether it has any afterwards."""
+    def _effects(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> list[Row]:
+        """One row per changed partition: its `label`, and if it `keeps` or `gains` any rows."""
         label = self.spec.partitioning.label()
         replaced = F.col("_replaced").isNotNull()
         old = lookup(stored, keys.withColumn("_replaced", F.lit(True)), keys.columns)
-        effects = old.select(label, replaced.alias("changed"), (~replaced).alias("filled")).union(
-            rows.select(label, F.lit(True), F.lit(True))
+        fates = old.select(label, replaced, ~replaced, F.lit(False)).union(
+            rows.select(label, F.lit(False), F.lit(False), F.lit(True))
         )
-        summary = effects.groupBy(self.spec.partitioning.name).agg(
-            F.bool_or("changed").alias("changed"), F.bool_or("filled").alias("filled")
+        flags = ["loses", "keeps", "gains"]
+        return (
+            fates.toDF("label", *flags)
+            .groupBy("label")
+            .agg(*[F.bool_or(flag).alias(flag) for flag in flags])
+            .where("loses OR gains")
+            .collect()
         )
-        return {row[0]: row.filled for row in summary.where("changed").collect()}
 
     def _current_path(self) -> str:
         """The table's folder, or the newest full copy if a rewrite left the table unfinished."""
@@ -242,22 +250,23 @@ class Table:
         reader = self.spark.read.format(spec.format.name).options(**spec.format.read_options)
         return reader.schema(ddl(spec.columns)).load(paths).select(*spec.columns)
 
-    def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", partition_mode)
-        writer.mode("overwrite").save(self.path)
+    def _overwrite(self, writer: DataFrameWriter, partition_mode: str) -> None:
+        writer.mode("overwrite").option("partitionOverwriteMode", partition_mode).save(self.path)
 
     def _format(self, writer: DataFrameWriter) -> DataFrameWriter:
         file_format = self.spec.format
         return writer.format(file_format.name).options(**file_format.write_options, **_MARK_COMPLETE)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:
         spec = self.spec
         rows = conformed(rows, spec.columns)
         if spec.partitioning is None:
             rows = rows.sortWithinPartitions(*spec.cluster_by) if spec.cluster_by else rows
             return self._format(rows.write)
-        # Rebalancing merges small partitions into few tasks and splits a large one over many.
         folder = spec.partitioning.name
-        rows = rows.select("*", spec.partitioning.label()).hint("rebalance", folder)
+        rows = rows.select("*", spec.partitioning.label())
+        if shuffle:
+            # Rebalancing merges small partitions into few tasks and splits a large one over many.
+            rows = rows.hint("rebalance", folder)
         rows = rows.sortWithinPartitions(folder, *spec.cluster_by)
         return self._format(rows.write).partitionBy(folder)

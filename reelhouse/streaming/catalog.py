@@ -9,6 +9,7 @@ from reelhouse.plans.details import change_notices
 from reelhouse.plans.lake import Lake
 from reelhouse.session import side_by_side
 from reelhouse.sources import documents, exports, schemas
+from reelhouse.sources.archive import Archive
 from reelhouse.sources.feeds import CHANGES
 from reelhouse.sources.pages import in_feeds, parse_pages
 from reelhouse.sources.storage import staged
@@ -42,9 +43,9 @@ MOVIE_IDS = TableSpec(
 )
 
 
-def seed_ids(lake: Lake, known_ids: DataFrame) -> None:
-    """Start the stream's id table with ids whose rows it will never change."""
-    lake.table(MOVIE_IDS).fold(known_ids.withColumn("streamed", F.lit(False)), _first_row_per_id)
+def _seed_ids(lake: Lake, archive: Archive) -> None:
+    known = archive.read("known_ids").withColumn("streamed", F.lit(False))
+    lake.table(MOVIE_IDS).fold(known, _first_row_per_id)
 
 
 def _first_row_per_id(rows: DataFrame) -> DataFrame:
@@ -70,6 +71,7 @@ NEW_IDS = StreamJob(
     prepare=exports.parse_lines,
     merge=_merge_lines,
     result=lambda lake: lake.table(MOVIE_IDS).read_or_empty().drop("streamed"),
+    seed=_seed_ids,
 )
 """Registers each exported id once, dated by its earliest export."""
 

@@ -10,7 +10,8 @@ from reelhouse.streaming.runner import StreamJob
 
 _KEY = ["id", "chart_date"]
 
-# Adding is not safe to repeat, so each row remembers the last batch that was added to it.
+# Adding is not safe to repeat, so each row remembers the last batch that was added to it. The
+# table therefore belongs with the job's checkpoint, which numbers the batches.
 DAILY_POPULARITY = TableSpec(
     "live/daily_popularity",
     {

@@ -9,6 +9,7 @@ from reelhouse.operators.joins import lookup, present_in
 from reelhouse.plans.lake import Lake
 from reelhouse.plans.registry import MOVIES
 from reelhouse.sources import feeds, pages, schemas
+from reelhouse.sources.archive import Archive
 from reelhouse.sources.pages import PAGE, PULL, in_feeds, parse_pages
 from reelhouse.sources.storage import staged
 from reelhouse.sources.tables import TableSpec, by_hash, by_utc_day
@@ -60,12 +61,20 @@ PULL_COMPLETION = StreamJob(
 # The stream counts pages singly, not only those of whole pulls, so it keeps its own registry.
 LIVE_REGISTRY = replace(MOVIES, spec=TableSpec("live/movie_registry", schemas.REGISTRY))
 
+
+def _seed_registry(lake: Lake, archive: Archive) -> None:
+    table = lake.table(LIVE_REGISTRY.spec)
+    if not table.exists():
+        table.rewrite(archive.read("movie_registry"))
+
+
 REGISTRY = StreamJob(
     "registry",
     ["feed_pages"],
     prepare=lambda landed: parse_pages(landed.where(in_feeds(MOVIES.feeds)), feeds.ID_ITEM),
     merge=lambda lake, parsed, batch: LIVE_REGISTRY.register(lake, parsed),
     result=LIVE_REGISTRY.read,
+    seed=_seed_registry,
 )
 """Keeps every listed movie's tags and first date current."""
 
@@ -94,9 +103,11 @@ def _as_state(snapshots: DataFrame) -> DataFrame:
 
 def _combined_state(rows: DataFrame) -> DataFrame:
     key = ["owner_id", "feed", "id"]
+    first = F.min("add_date").alias("add_date")
+    # Merging the daily repeats by hash first leaves few rows for the sort that a struct needs.
+    values = rows.groupBy(*key, "title", "rating").agg(first, F.max("last_date").alias("last_date"))
     latest = F.max(F.struct("last_date", "title", "rating")).alias("latest")
-    combined = rows.groupBy(*key).agg(F.min("add_date").alias("add_date"), latest)
-    return combined.select(*key, "add_date", "latest.*")
+    return values.groupBy(*key).agg(first, latest).select(*key, "add_date", "latest.*")
 
 
 LIST_STATE = StreamJob(

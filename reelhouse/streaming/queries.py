@@ -15,9 +15,7 @@ def stream_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each movie id once as export lines land."""
-    lake, archive = Lake.trial(spark), Archive(spark, data_dir)
-    catalog.seed_ids(lake, archive.read("known_ids"))
-    return replay(lake, catalog.NEW_IDS, archive)
+    return _replay(spark, data_dir, catalog.NEW_IDS)
 
 
 def stream_detail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +35,7 @@ def stream_pull_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the movie registry current as list pages land."""
-    lake, archive = Lake.trial(spark), Archive(spark, data_dir)
-    lake.table(lists.LIVE_REGISTRY.spec).append(archive.read("movie_registry"))
-    return replay(lake, lists.REGISTRY, archive)
+    return _replay(spark, data_dir, lists.REGISTRY)
 
 
 def stream_list_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ class StreamJob:
     """A streaming job.
 
     `prepare` turns one stream per dataset into a single stream, row by row. `merge` stores one of
-    its batches, given the batch's number. `result` reads what has been stored so far.
+    its batches, given the batch's number. `result` reads what has been stored so far. `seed` fills
+    the job's table from an archive of earlier history, if the job continues any.
     """
 
     name: str
@@ -30,6 +31,7 @@ class StreamJob:
     prepare: Callable[..., DataFrame]
     merge: Callable[[Lake, DataFrame, int], None]
     result: Callable[[Lake], DataFrame]
+    seed: Callable[[Lake, Archive], None] = lambda lake, archive: None
 
 
 def watch(archive: Archive, dataset: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -56,6 +58,7 @@ def start(
 
 def replay(lake: Lake, job: StreamJob, archive: Archive, batches: int = 3) -> DataFrame:
     """Stream all that an archive holds through a job, in about `batches` steps."""
+    job.seed(lake, archive)
     streams = [_replayed(lake, archive, dataset, batches) for dataset in job.datasets]
     query = start(lake, job, streams)
     try:
@@ -67,10 +70,10 @@ def replay(lake: Lake, job: StreamJob, archive: Archive, batches: int = 3) -> Da
 
 def _replayed(lake: Lake, archive: Archive, dataset: str, batches: int) -> DataFrame:
     rows = archive.read(dataset)
-    files = len(rows.inputFiles())
-    if files >= batches:
-        return watch(archive, dataset, math.ceil(files / batches))
-    # Files are the unit of a batch, so a dataset in too few of them lands again in more.
-    files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-    rows.repartition(batches * files_per_batch).write.parquet(lake.landing.path(dataset))
-    return watch(lake.landing, dataset, files_per_batch)
+    if len(rows.inputFiles()) < max(batches, 2):
+        # A batch is made of whole files, so a dataset in too few of them lands again in more.
+        rows_per_file = math.ceil(rows.count() / batches)
+        archive = lake.landing
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(archive.path(dataset))
+    files = len(archive.read(dataset).inputFiles())
+    return watch(archive, dataset, max(round(files / batches), 1))

@@ -1,8 +1,9 @@
 import pytest
 
 from reelhouse.cli import main
+from reelhouse.sources.schemas import FEED_PAGES
 from reelhouse.streaming.jobs import STREAM_JOBS
-from tests.builders import D1, D2, at, land, page, rows_of
+from tests.builders import D1, D2, at, frame, land, page, rows_of
 
 
 def test_run_then_query_the_lake_with_sql(lake, tmp_path):
@@ -17,7 +18,7 @@ def test_run_then_query_the_lake_with_sql(lake, tmp_path):
 
 
 def test_stream_catches_up_with_the_landing_folder(lake):
-    land(lake.landing.folder, "feed_pages", [page(1, [1])])
+    lake.landing.land("feed_pages", frame(lake.spark, FEED_PAGES, [page(1, [1])]), "feed")
     main(["stream", "--root", lake.root, "registry"], lake.spark)
     assert rows_of(STREAM_JOBS["registry"].result(lake)) == [(1, D1, "favorites")]
 

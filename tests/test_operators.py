@@ -117,12 +117,13 @@ def test_only_a_snapshot_without_the_member_ends_a_spell(spark):
     d5, d6 = D1 + timedelta(days=4), D1 + timedelta(days=5)
     rows = [("a", 1, D1), ("a", 1, D1), ("a", 1, D3), ("a", None, d5), ("a", 1, d6), ("b", 1, D2)]
     snapshots = frame(spark, "list string, id int, day date", rows)
-    assert rows_of(presence.spells(snapshots, ["list"], "id", "day")) == [
+    stays = presence.spells(snapshots, ["list"], "id", "day")
+    assert rows_of(stays) == [
         ("a", 1, D1, D3, 2, None, d5),
         ("a", 1, d6, d6, 1, d5, None),
         ("b", 1, D2, D2, 1, None, None),
     ]
-    assert rows_of(presence.movements(snapshots, ["list"], "id", "day")) == [
+    assert rows_of(presence.movements(stays, "day")) == [
         ("a", 1, d5, D3, "removed"),
         ("a", 1, d6, d5, "added"),
     ]

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from reelhouse.analytics import lists, profit
+from reelhouse.analytics import exports, lists, profit
 from reelhouse.plans import layout
 from reelhouse.sources import schemas
 from tests.builders import D1, D2, D3, frame, rows_of
@@ -55,3 +55,9 @@ def test_a_rating_that_is_changed_back_is_a_return(spark):
         (D2, 7, 9, False),
         (D3, 9, 7, True),
     ]
+
+
+def test_without_known_ids_the_whole_first_export_is_added(spark):
+    lines = frame(spark, schemas.EXPORT_LINES, [(1, D1, '{"id":1}'), (1, D3, "{}")])
+    diff = exports.daily_diff(lines, frame(spark, schemas.KNOWN_IDS, []))
+    assert rows_of(diff) == [(D1, 1, "added"), (D3, 1, "removed")]

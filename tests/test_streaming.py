@@ -26,10 +26,7 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_counted_twice(lake, tm
     write_odd_archive(tmp_path, seed=1)
     for dataset in job.datasets:
         archive.read(dataset).repartition(2).write.parquet(lake.landing.path(dataset))
-    if job is catalog.NEW_IDS:
-        catalog.seed_ids(lake, archive.read("known_ids"))
-    if job is lists.REGISTRY:
-        lake.table(lists.LIVE_REGISTRY.spec).append(archive.read("movie_registry"))
+    job.seed(lake, archive)
 
     def stop_after_storing(lake, rows, batch):
         job.merge(lake, rows, batch)

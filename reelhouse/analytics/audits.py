@@ -13,7 +13,7 @@ from reelhouse.operators.quality import profile
 from reelhouse.plans.registry import MOVIES
 from reelhouse.sources import documents, feeds
 from reelhouse.sources.exports import FILE, parse_lines
-from reelhouse.sources.pages import PAGE, PULL, in_feeds, judge_pulls, parse_pages
+from reelhouse.sources.pages import PAGE, PULL, check_pulls, in_feeds, parse_pages
 
 DASHBOARD_FIELDS = (
     "title",
@@ -60,7 +60,7 @@ def pull_health(landed_pages: DataFrame) -> DataFrame:
 
 def pulls_to_repeat(landed_pages: DataFrame) -> DataFrame:
     """The lists and charts that got no whole pull on a day, and what broke the last attempt."""
-    verdicts = judge_pulls(parse_pages(landed_pages, _ANY_ITEM))
+    verdicts = check_pulls(parse_pages(landed_pages, _ANY_ITEM))
     last_attempt = F.max(F.struct(F.col("run_ts").alias("last_run"), "failed_page", "problem"))
     return (
         verdicts.groupBy("owner_id", "feed", utc_day(F.col("run_ts")).alias("run_date"))
@@ -99,7 +99,7 @@ def export_health(lines: DataFrame, known_ids: DataFrame) -> DataFrame:
 
 def fetch_health(responses: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per day, for 'new' and 'refetch' ids: how many were requested and how each ended."""
-    requests = documents.judge_requests(responses).withColumnRenamed("movie_id", "id")
+    requests = documents.assess_requests(responses).withColumnRenamed("movie_id", "id")
     outcome = F.col("outcome")
     return (
         with_presence(requests, bronze, ["id"], "stored")
@@ -120,7 +120,7 @@ def refetch_effect(responses: DataFrame, current: DataFrame) -> DataFrame:
     `filled` and `cleared` are the changes from and to null. A merge overwrites with nulls too, so
     many cleared values warn that the API has dropped or renamed a field.
     """
-    fetched = documents.judge_requests(responses).where(F.col("outcome") == documents.OK)
+    fetched = documents.assess_requests(responses).where(F.col("outcome") == documents.OK)
 
     def comparison(name: str) -> Column:
         old, new = F.col(name), F.col("movie")[name]

@@ -3,12 +3,12 @@
 from reelhouse.plans.queries_sql import DETAIL_FLATTEN
 from reelhouse.sources.rules_sql import (
     ACCEPTED_PAGES,
+    ASSESSED_REQUESTS,
     CHART_ROWS,
     CURRENT_MOVIES,
     CURRENT_RATINGS,
     EPISODE_HISTORY,
     EXPORTED_LINES,
-    JUDGED_REQUESTS,
     MOVIE_REGISTRY_FEEDS,
     PAGES,
     PERSONAL_FEEDS,
@@ -166,7 +166,7 @@ DETAIL_RUN_AUDIT = f"""
         count(*) FILTER (outcome IN ('invalid', 'adult')) AS skipped,
         count(*) FILTER (outcome = 'not_found') AS not_found,
         count(*) FILTER (outcome = 'failed') AS failed
-    FROM ({JUDGED_REQUESTS}) GROUP BY 1, 2"""
+    FROM ({ASSESSED_REQUESTS}) GROUP BY 1, 2"""
 
 REGISTRY_RECONCILE = f"""
     WITH seen AS (
@@ -300,7 +300,8 @@ RATING_CHANGES = """
     SELECT owner_id, feed, id, job_date,
         lag(rating) OVER (PARTITION BY owner_id, feed, id ORDER BY job_date) AS old_rating,
         rating AS new_rating,
-        row_number() OVER (PARTITION BY owner_id, feed, id, rating ORDER BY job_date) > 1 AS is_return
+        row_number() OVER (PARTITION BY owner_id, feed, id, rating ORDER BY job_date) > 1
+            AS is_return
     FROM (
         SELECT owner_id, feed, id, job_date, max(rating) AS rating FROM list_snapshots
         WHERE feed IN ('rated_movies', 'rated_tv') AND id IS NOT NULL AND rating IS NOT NULL
@@ -324,7 +325,8 @@ WATCHLIST_CONVERSION = f"""
 UPCOMING_LEAD_TIME = f"""
     SELECT owner_id, id, u.day AS announced_date, p.day AS opened_date,
         CAST(p.day - u.day AS INT) AS lead_days, coalesce(p.days, 0) AS days_playing
-    FROM {_first_days("upcoming")} u LEFT JOIN {_first_days("now_playing")} p USING (owner_id, id)"""
+    FROM {_first_days("upcoming")} u
+    LEFT JOIN {_first_days("now_playing")} p USING (owner_id, id)"""
 
 WATCHLIST_IN_CINEMAS = f"""
     SELECT owner_id, id, regions, title AS titulo, genres_name AS generos, runtime AS duracao,
@@ -353,7 +355,8 @@ SEASON_RATINGS = f"""
 
 FAVORITE_PAIRS = f"""
     WITH favorites AS (
-        SELECT *, count(*) OVER (PARTITION BY id) AS fans FROM ({current_entries("favorite_movies")})
+        SELECT *, count(*) OVER (PARTITION BY id) AS fans
+        FROM ({current_entries("favorite_movies")})
     )
     SELECT a.id AS id_a, b.id AS id_b, count(*) AS owners,
         count(*) / (a.fans + b.fans - count(*)) AS overlap_share
@@ -388,8 +391,9 @@ POPULAR_RANK_MOVES = f"""
 
 POPULARITY_TREND = f"""
     WITH readings AS ({_READINGS})
-    SELECT r.owner_id, r.id, r.chart_date, r.popularidade, CAST(count(b.id) AS INT) AS baseline_days,
-        avg(b.popularidade) AS baseline_mean, r.popularidade / nullif(avg(b.popularidade), 0) AS surge
+    SELECT r.owner_id, r.id, r.chart_date, r.popularidade,
+        CAST(count(b.id) AS INT) AS baseline_days, avg(b.popularidade) AS baseline_mean,
+        r.popularidade / nullif(avg(b.popularidade), 0) AS surge
     FROM readings r LEFT JOIN readings b ON b.owner_id = r.owner_id AND b.id = r.id
         AND b.chart_date BETWEEN r.chart_date - 7 AND r.chart_date - 1
     GROUP BY r.owner_id, r.id, r.chart_date, r.popularidade"""
@@ -398,5 +402,6 @@ POPULAR_WITH_DETAILS_ASOF = """
     SELECT owner_id, p.id, p.job_date, p.popularity AS popularidade, updated_date,
         status AS status_lancamento, vote_count AS votos, revenue AS receita
     FROM (FROM popular_history WHERE id IS NOT NULL AND job_date IS NOT NULL) p
-    ASOF LEFT JOIN (SELECT DISTINCT ON (id, updated_date) * FROM movie_details ORDER BY row_id DESC) m
+    ASOF LEFT JOIN (
+        SELECT DISTINCT ON (id, updated_date) * FROM movie_details ORDER BY row_id DESC) m
         ON m.id = p.id AND p.job_date >= m.updated_date"""

@@ -30,7 +30,8 @@ def list_reach(snapshots: DataFrame) -> DataFrame:
     )
     # The overall figures merge the weekly sketches, so the snapshots are read once.
     return weekly.groupingSets([["feed", "week_start"], ["feed"]], "feed", "week_start").agg(
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("titles", "entries")]
+        F.hll_sketch_estimate(F.hll_union_agg("titles")).alias("titles"),
+        F.hll_sketch_estimate(F.hll_union_agg("entries")).alias("entries"),
     )
 
 

@@ -49,8 +49,8 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     lake, now = _lake(spark, options), datetime.now(UTC)
     if lake.api is None:
         raise SystemExit("extract needs --api-url")
-    subscriptions = spark.read.csv(options.subscriptions, SUBSCRIPTIONS, header=True, mode="FAILFAST")
-    extract.land_pages(lake, subscriptions, now)
+    wanted = spark.read.csv(options.subscriptions, SUBSCRIPTIONS, header=True, mode="FAILFAST")
+    extract.land_pages(lake, wanted, now)
     if options.export_url:
         extract.land_export(lake, options.export_url, now.date())
 
@@ -88,7 +88,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     api = Api(options.api_url, requests_per_second=options.rate) if options.api_url else None
-    return Lake(spark, options.root, options.landing, api, Links(options.title_url, options.image_url))
+    links = Links(options.title_url, options.image_url)
+    return Lake(spark, options.root, options.landing, api, links)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -102,8 +103,8 @@ def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--root", required=True, help="the lake's storage root")
     lake.add_argument("--landing", help="the landed responses (default: <root>/landing)")
-    lake.add_argument("--api-url", help=f"the API's base URL; the token is in ${Api.token_variable}")
-    lake.add_argument("--rate", type=float, default=Api.requests_per_second, help="requests a second")
+    lake.add_argument("--api-url", help=f"the API's URL; the token is in ${Api.token_variable}")
+    lake.add_argument("--rate", type=float, default=Api.requests_per_second, help="requests/second")
     lake.add_argument("--title-url", default=Links.title, help="the prefix of title links")
     lake.add_argument("--image-url", default=Links.image, help="the prefix of image links")
     day = argparse.ArgumentParser(add_help=False)

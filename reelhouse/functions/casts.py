@@ -14,7 +14,7 @@ def whole_number(text: Column) -> Column:
     Ids above 2**53, which a double cannot hold, keep all their digits.
     """
     exact = text.try_cast("decimal(38,19)")
-    # A tiny fraction rounds to a decimal 0, which the double then tells from a true 0.
+    # A tiny fraction becomes a decimal 0, which only the double can tell from a true 0.
     is_whole = (exact % 1 == 0) & ((exact != 0) | (text.try_cast("double") == 0))
     return F.when(
         text.rlike(_PLAIN_WHOLE), F.regexp_extract(text, _PLAIN_WHOLE, 1).try_cast("bigint")

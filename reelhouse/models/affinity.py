@@ -1,4 +1,4 @@
-"""How closely shared fans tie each favorite movie to some starter movies (personalized PageRank)."""
+"""How closely shared fans tie favorite movies to some starter movies (personalized PageRank)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -26,9 +26,8 @@ class Predictions:
 
 def subset(labelled: Column) -> Column:
     """Split movies into 'train', 'test' and 'unknown' by id, which is the same on every run."""
-    return F.when(labelled, F.when(F.col("id") % FOLDS == 0, TEST).otherwise(TRAIN)).otherwise(
-        UNKNOWN
-    )
+    fold = F.when(F.col("id") % FOLDS == 0, TEST).otherwise(TRAIN)
+    return F.when(labelled, fold).otherwise(UNKNOWN)
 
 
 def in_subset(name: str) -> Column:
@@ -36,6 +35,11 @@ def in_subset(name: str) -> Column:
     return F.col("subset") == name
 
 
+def clamped(prediction: Column, lowest: float, highest: float) -> Column:
+    """A prediction moved into the range of possible values."""
+    return F.least(F.greatest(prediction, F.lit(lowest)), F.lit(highest))
+
+
 def root_mean_square(difference: Column) -> Column:
     """The aggregate root mean squared `difference`."""
     return F.sqrt(F.avg(difference * difference))

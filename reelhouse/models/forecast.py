@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.charts import complete_rows
-from reelhouse.models.evaluation import Predictions, evaluated
+from reelhouse.models.evaluation import Predictions, clamped, evaluated
 from reelhouse.sources.storage import materialized, staged
 
 LEAST_DAYS = 14
@@ -48,7 +48,7 @@ def forecast_popularity(charts: DataFrame, start: date, days: int = 7) -> Predic
             (F.sum(weight * (value - effect)) / F.sum(weight)).alias("level")
         )
         horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
-        bounded = F.least(F.greatest(F.col("level") + effect, F.lit(-_LOG_RANGE)), F.lit(_LOG_RANGE))
+        bounded = clamped(F.col("level") + effect, -_LOG_RANGE, _LOG_RANGE)
         rows = materialized(
             levels.withColumn("chart_date", F.explode(horizon))
             .join(daily.where(day >= F.lit(start)), ["id", "chart_date"], "left")

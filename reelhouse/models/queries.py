@@ -54,7 +54,8 @@ def popularity_forecast(
     spark: SparkSession, data_dir: str, start: date = FORECAST_START
 ) -> DataFrame:
     """Each charting movie's forecast popularity for the seven days from `start`."""
-    return forecast.forecast_popularity(read_dataset(spark, data_dir, "popular_history"), start).rows
+    charts = read_dataset(spark, data_dir, "popular_history")
+    return forecast.forecast_popularity(charts, start).rows
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:

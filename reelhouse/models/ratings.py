@@ -9,6 +9,7 @@ from reelhouse.models.evaluation import (
     TEST,
     TRAIN,
     Predictions,
+    clamped,
     evaluated,
     in_subset,
     root_mean_square,
@@ -77,7 +78,7 @@ def predict_ratings(
             rows = lookup(rows, offsets, offsets.drop("offset").columns)
             shifted = predicted + F.coalesce("offset", F.lit(0))
             rows = rows.withColumn("predicted_rating", shifted).drop("offset")
-        on_scale = F.least(F.greatest(predicted, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+        on_scale = clamped(predicted, LOWEST_RATING, HIGHEST_RATING)
         rows = materialized(
             rows.select("owner_id", "id", "subset", "rating", on_scale.alias("predicted_rating"))
         )

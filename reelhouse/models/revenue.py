@@ -10,6 +10,7 @@ from reelhouse.models.evaluation import (
     TEST,
     TRAIN,
     Predictions,
+    clamped,
     evaluated,
     in_subset,
     root_mean_square,
@@ -43,7 +44,7 @@ def estimate_revenue(current: DataFrame) -> Predictions:
     else:
         model = LinearRegression(solver="normal", regParam=_RIDGE).fit(train)
         # Absurd inputs must not push an estimate past any revenue that was ever seen.
-        bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+        bounded = clamped(F.col("prediction"), lowest, highest)
         scored = model.transform(movies).withColumn("prediction", bounded)
     return evaluated(
         scored.select("id", "subset", F.exp("prediction").alias("estimated_revenue")),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import lookup, missing_from
+from reelhouse.operators.joins import lookup
 
 
 def unique_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,13 +20,13 @@ def replace_keys(target: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFra
     return lookup(target, keys, keys.columns, "left_anti").unionByName(rows)
 
 
-def preserving(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], preserve: Sequence[str]
-) -> DataFrame:
-    """The rows that a merge stores if matched target rows keep their `preserve` columns.
+def update(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target after every row of a source key has taken that source row's values.
 
-    A key that the target holds several times gives as many rows, each with its own kept values.
-    Source rows without a match pass unchanged.
+    Nulls overwrite too. Columns that the source lacks are kept, and unmatched source rows ignored.
     """
-    updated = lookup(target.select(*keys, *preserve), source.drop(*preserve), keys, "inner")
-    return missing_from(source, target, keys).unionByName(updated)
+    changed = [name for name in source.columns if name not in keys]
+    news = F.col("_news")
+    joined = lookup(target, source.select(*keys, F.struct(*changed).alias("_news")), keys)
+    values = {name: F.when(news.isNull(), F.col(name)).otherwise(news[name]) for name in changed}
+    return joined.withColumns(values).drop("_news")

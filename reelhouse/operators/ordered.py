@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.dates import utc_minute
 from reelhouse.operators.joins import lookup
 
-_HASH_SECTIONS = 65_536
+_HASH_SECTIONS = 4_096
 # Sections per unit of asinh(score): each spans about a thousandth of its scores' size.
 _SCORE_RESOLUTION = 1024
 

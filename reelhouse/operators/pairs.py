@@ -32,7 +32,8 @@ def shared_pairs(memberships: DataFrame, group: str, item: str) -> DataFrame:
     copied = lengths.join(effort, "group").where(F.col("effort") > F.pow("length", 2))
     copied = copied.select("group", F.lit(True).alias("copied"))
 
-    direct = lookup(links, copied, ["group"]).withColumn("leads", ~rare | F.col("copied").isNotNull())
+    leads = ~rare | F.col("copied").isNotNull()
+    direct = lookup(links, copied, ["group"]).withColumn("leads", leads)
     followed = lookup(meetings, copied, ["group"], "left_anti").withColumn("leads", F.lit(True))
     return (
         _pairs(direct, ["group"])

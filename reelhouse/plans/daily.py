@@ -62,7 +62,9 @@ JOBS = {
     ),
     "bronze_popular": Job(popular.load_charts, layout.BRONZE_POPULAR),
     "silver_popular": Job(
-        lambda lake, day: popular.rebuild_silver(lake), layout.SILVER_POPULAR, after="bronze_popular"
+        lambda lake, day: popular.rebuild_silver(lake),
+        layout.SILVER_POPULAR,
+        after="bronze_popular",
     ),
     "gold_popular_today": Job(popular.publish_today, layout.GOLD_POPULAR, after="silver_popular"),
     **{f"bronze_{feed.name}": _bronze_list(feed) for feed in feeds.LISTS},

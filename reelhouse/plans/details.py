@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import utc_date, utc_day
-from reelhouse.operators.joins import lookup, missing_from, present_in
+from reelhouse.operators.joins import missing_from, present_in, with_presence
 from reelhouse.operators.ordered import with_batch
 from reelhouse.plans import extract, layout
 from reelhouse.plans.lake import Lake
@@ -55,9 +55,25 @@ def changed_ids(pulls: DataFrame) -> DataFrame:
 
 def read_changes(lake: Lake, day: date | None, scratch: Scratch) -> DataFrame:
     """The `changed_ids` of one day or of all days. Pulls that are not whole are reported."""
-    pulls = scratch.keep(pages.read_pulls(lake.pages([CHANGES], day), CHANGES.item))
-    lake.report(f"rejected_pulls/{CHANGES.name}", day, pages.rejected_pulls(pulls))
-    return changed_ids(pulls)
+    pulls = pages.read_pulls(lake.pages([CHANGES], day), CHANGES.item)
+    changed, _ = side_by_side(
+        lake.spark,
+        lambda: scratch.keep(changed_ids(pulls)),
+        lambda: lake.report(f"rejected_pulls/{CHANGES.name}", day, pages.rejected_pulls(pulls)),
+    )
+    return changed
+
+
+def wanted_ids(known_ids: DataFrame, changed: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Each `movie_id` that is changed or has no details, once, and whether it is `stored`."""
+    candidates = (
+        known_ids.select("id", F.lit(False).alias("changed"))
+        .union(changed.select("id", F.lit(True)))
+        .groupBy("id")
+        .agg(F.bool_or("changed").alias("changed"))
+    )
+    wanted = with_presence(candidates, bronze, ["id"], "stored").where("changed OR NOT stored")
+    return wanted.select(F.col("id").alias("movie_id"), "stored")
 
 
 def load_details(lake: Lake, run_ts: datetime) -> None:
@@ -68,22 +84,15 @@ def load_details(lake: Lake, run_ts: datetime) -> None:
     """
     day = utc_date(run_ts)
     bronze = lake.table(layout.BRONZE_DETAILS).create_if_absent()
+    known_ids = lake.table(layout.BRONZE_IDS).read()
     with Scratch(lake.spark, "details") as scratch:
-        unseen = pending_ids(lake.table(layout.BRONZE_IDS).read(), bronze.read())
-        changed = read_changes(lake, day, scratch)
-        wanted = (
-            unseen.select("id", F.lit(True).alias("unseen"))
-            .union(changed.select("id", F.lit(False)))
-            .groupBy(F.col("id").alias("movie_id"))
-            .agg(F.bool_or("unseen").alias("unseen"))
-        )
-        fetched = scratch.keep(_judged(wanted, extract.detail_responses(lake, wanted, day), day))
+        wanted = wanted_ids(known_ids, read_changes(lake, day, scratch), bronze.read())
+        fetched = scratch.keep(_assessed(wanted, extract.detail_responses(lake, wanted, day), day))
 
         def store() -> None:
-            _append(bronze, _bronze_rows(fetched.where("unseen"), run_ts))
-            refreshed = _bronze_rows(fetched.where("NOT unseen"), run_ts)
-            if not refreshed.isEmpty():
-                bronze.upsert(refreshed, ["id"], preserve=["job_date", "row_id"])
+            _append_movies(bronze, fetched.where("NOT stored"), run_ts)
+            refreshed = documents.movies(fetched.where("stored"), F.lit(run_ts))
+            bronze.update(refreshed.drop("job_date"), ["id"])
 
         side_by_side(lake.spark, store, lambda: lake.report("unloaded_ids", day, _misses(fetched)))
 
@@ -107,8 +116,8 @@ def backfill(lake: Lake, run_ts: datetime, batches: int, stop_after: int | None
         for batch in remaining[:stop_after]:
             ids = backlog.where(F.col("batch") == batch)
             responses = present_in(extract.detail_responses(lake, ids, day), ids, ["movie_id"])
-            fetched = scratch.keep(_judged(ids, responses, day))
-            _append(bronze, _bronze_rows(fetched, run_ts))
+            fetched = scratch.keep(_assessed(ids, responses, day))
+            _append_movies(bronze, fetched, run_ts)
             misses.append(_misses(fetched))
 
 
@@ -126,10 +135,10 @@ def backfill_progress(lake: Lake, backlog: DataFrame) -> DataFrame:
     )
 
 
-def _judged(wanted: DataFrame, responses: DataFrame, day: date) -> DataFrame:
+def _assessed(wanted: DataFrame, responses: DataFrame, day: date) -> DataFrame:
     """Every wanted `movie_id` with the verdict on its request. No response means it failed."""
-    verdicts = documents.judge_requests(responses).drop("run_date")
-    return lookup(wanted, verdicts, ["movie_id"]).withColumns(
+    verdicts = documents.assess_requests(responses).drop("run_date")
+    return wanted.join(verdicts, "movie_id", "left").withColumns(
         {"run_date": F.lit(day), "outcome": F.coalesce("outcome", F.lit(documents.FAILED))}
     )
 
@@ -138,10 +147,7 @@ def _misses(fetched: DataFrame) -> DataFrame:
     return fetched.where(F.col("outcome") != documents.OK).select(*BACKFILL_MISSES.columns)
 
 
-def _bronze_rows(fetched: DataFrame, run_ts: datetime) -> DataFrame:
-    return documents.movies(fetched, F.lit(run_ts)).withColumn("row_id", F.lit(None).cast("bigint"))
-
-
-def _append(table: Table, rows: DataFrame) -> None:
-    if not rows.isEmpty():
-        table.append(rows)
+def _append_movies(bronze: Table, fetched: DataFrame, run_ts: datetime) -> None:
+    movies = documents.movies(fetched, F.lit(run_ts))
+    if not movies.isEmpty():
+        bronze.append(movies.withColumn("row_id", F.lit(None)))

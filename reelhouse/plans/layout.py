@@ -131,5 +131,7 @@ GOLD_FACT_MOVIE = TableSpec(
     by_utc_day("job_date"),
     cluster_by=["id"],
 )
-GOLD_POPULAR = TableSpec("gold/popular_today", {**_READING, "job_date": "date"}, by_date("job_date"))
+GOLD_POPULAR = TableSpec(
+    "gold/popular_today", {**_READING, "job_date": "date"}, by_date("job_date")
+)
 GOLD_WATCHLIST = TableSpec("gold/watchlist", {**_ENTRY, "titulo": "string", "last_date": "date"})

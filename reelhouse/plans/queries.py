@@ -203,13 +203,14 @@ def pending_detail_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each detail request why its movie was or was not loaded."""
-    return documents.judge_requests(Archive(spark, data_dir).read("detail_responses")).drop("movie")
+    responses = Archive(spark, data_dir).read("detail_responses")
+    return documents.assess_requests(responses).drop("movie")
 
 
 def detail_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each day's valid movie documents into typed rows."""
-    judged = documents.judge_requests(Archive(spark, data_dir).read("detail_responses"))
-    movies = documents.movies(judged, at_utc(F.col("run_date"), details.RUN_TIME))
+    assessed = documents.assess_requests(Archive(spark, data_dir).read("detail_responses"))
+    movies = documents.movies(assessed, at_utc(F.col("run_date"), details.RUN_TIME))
     return movies.select(*schemas.MOVIE).drop("job_date")
 
 

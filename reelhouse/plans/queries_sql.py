@@ -3,10 +3,10 @@
 from reelhouse.sources.rules_sql import (
     ACCEPTED_EXPORT_IDS,
     ACCEPTED_PAGES,
+    ASSESSED_REQUESTS,
     CHART_ROWS,
     CURRENT_MOVIES,
     EPISODE_HISTORY,
-    JUDGED_REQUESTS,
     MOVIE_REGISTRY_FEEDS,
     SNAPSHOT_PAGES,
     at_utc,
@@ -102,7 +102,8 @@ def _favorites(history: str) -> str:
 def _now_playing(history: str) -> str:
     return f"""
     SELECT DISTINCT ON (owner_id, id) owner_id, id, original_title, title, job_date AS last_date
-    FROM ({history}) ORDER BY job_date DESC, original_title DESC NULLS LAST, title DESC NULLS LAST"""
+    FROM ({history})
+    ORDER BY job_date DESC, original_title DESC NULLS LAST, title DESC NULLS LAST"""
 
 
 def _rated(history: str) -> str:
@@ -167,7 +168,7 @@ CHANGE_FEED_IDS = f"""
     FROM ({change_mentions(ACCEPTED_PAGES)}) GROUP BY ALL"""
 
 DETAIL_FETCH_OUTCOMES = f"""
-    SELECT movie_id, run_date, outcome, http_status, retried FROM ({JUDGED_REQUESTS})"""
+    SELECT movie_id, run_date, outcome, http_status, retried FROM ({ASSESSED_REQUESTS})"""
 
 DETAIL_FLATTEN = f"""
     SELECT movie_id AS id,
@@ -194,7 +195,7 @@ DETAIL_FLATTEN = f"""
         {number_or_zero("vote_average", "DOUBLE")} AS vote_average,
         {number_or_zero("vote_count", "BIGINT")} AS vote_count,
         {at_utc("run_date", "09:30")} AS updated_date
-    FROM ({JUDGED_REQUESTS}) WHERE outcome = 'ok'"""
+    FROM ({ASSESSED_REQUESTS}) WHERE outcome = 'ok'"""
 
 
 def _applied_fetches(known_since: str) -> str:
@@ -249,7 +250,8 @@ def _silver(bronze: str) -> str:
         original_language AS idioma_original, vote_count AS votos, vote_average AS media_votos,
         popularity AS popularidade, {image} || backdrop_path AS url_backdrop,
         {image} || backdrop_path_collection AS url_backdrop_colecao,
-        {image} || poster_path AS url_poster, {image} || poster_path_collection AS url_poster_colecao,
+        {image} || poster_path AS url_poster,
+        {image} || poster_path_collection AS url_poster_colecao,
         homepage, job_date, updated_date
     FROM ({bronze})"""
 

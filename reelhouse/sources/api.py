@@ -49,7 +49,9 @@ def fetch_details(ids: DataFrame, api: Api, day: date, scratch: Scratch) -> Data
     return scratch.keep(answers.select(*schemas.DETAIL_RESPONSES))
 
 
-def fetch_pages(subscriptions: DataFrame, api: Api, run_ts: datetime, scratch: Scratch) -> DataFrame:
+def fetch_pages(
+    subscriptions: DataFrame, api: Api, run_ts: datetime, scratch: Scratch
+) -> DataFrame:
     """Pull each (`owner_id`, `feed`, `region`) subscription once. Returns one row per page.
 
     Pages whose numbers are known ahead, or from page 1, are spread over all tasks. Only feeds in

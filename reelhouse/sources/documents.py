@@ -47,7 +47,7 @@ DOCUMENT = {
 }
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def assess_responses(responses: DataFrame) -> DataFrame:
     """Replace each response's body by its `outcome` and, if that is 'ok', the struct `movie`.
 
     A bad document affects only its own row.
@@ -71,8 +71,8 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def judge_requests(responses: DataFrame) -> DataFrame:
-    """One row per (`movie_id`, `run_date`), judged by its deciding response.
+def assess_requests(responses: DataFrame) -> DataFrame:
+    """One row per (`movie_id`, `run_date`), assessed by its deciding response.
 
     That is attempt 1, or attempt 2 if the first was refused as too many requests (`retried`).
     A request without its deciding response has failed.
@@ -88,7 +88,7 @@ def judge_requests(responses: DataFrame) -> DataFrame:
         return F.when(retried, of_attempt(2, name)).otherwise(of_attempt(1, name))
 
     return (
-        judge_responses(responses)
+        assess_responses(responses)
         .groupBy("movie_id", "run_date")
         .agg(
             F.coalesce(deciding("outcome"), F.lit(FAILED)).alias("outcome"),
@@ -99,9 +99,9 @@ def judge_requests(responses: DataFrame) -> DataFrame:
     )
 
 
-def movies(judged: DataFrame, fetched_at: Column) -> DataFrame:
+def movies(assessed: DataFrame, fetched_at: Column) -> DataFrame:
     """The bronze rows of the requests that went well, first loaded and updated at `fetched_at`."""
-    return judged.where(F.col("outcome") == OK).select(
+    return assessed.where(F.col("outcome") == OK).select(
         F.col("movie_id").alias("id"),
         "movie.*",
         fetched_at.alias("job_date"),

@@ -1,7 +1,7 @@
 """Landed feed pages: parsing them, and deciding which pulls are whole.
 
 A *pull* is the pages that one run read for one owner and feed. Pages may be missing, broken or
-delivered twice. Pulls are judged by aggregation, so a long one is never gathered in one task.
+delivered twice. Pulls are assessed by aggregation, so a long one is never gathered in one task.
 """
 
 from collections.abc import Iterable
@@ -38,7 +38,7 @@ def parse_pages(landed: DataFrame, item: Columns) -> DataFrame:
     return _described(_with_content(landed, item))
 
 
-def judge_pulls(pages: DataFrame) -> DataFrame:
+def check_pulls(pages: DataFrame) -> DataFrame:
     """One row per pull of parsed pages, under its feed's paging rule.
 
     A pull is `accepted` if it can be read up to its `last_page`. Otherwise `failed_page` is the
@@ -84,7 +84,7 @@ def read_pulls(landed: DataFrame, item: Columns) -> DataFrame:
     """Each landed page once, parsed, with the verdict on its pull beside it."""
     # Both sides of the join read this one shuffle, so each body is parsed once.
     pages = _described(_with_content(landed, item).where("page >= 1").dropDuplicates(list(PAGE)))
-    return lookup(pages, judge_pulls(pages), PULL, "inner")
+    return lookup(pages, check_pulls(pages), PULL, "inner")
 
 
 def rejected_pulls(pulls: DataFrame) -> DataFrame:

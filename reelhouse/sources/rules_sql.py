@@ -34,7 +34,8 @@ def iso_date(text: str) -> str:
 
 def json_object(text: str) -> str:
     """The text as JSON if it is a JSON object, else null."""
-    return f"CASE WHEN json_type(TRY_CAST({text} AS JSON)) = 'OBJECT' THEN TRY_CAST({text} AS JSON) END"
+    parsed = f"TRY_CAST({text} AS JSON)"
+    return f"CASE WHEN json_type({parsed}) = 'OBJECT' THEN {parsed} END"
 
 
 def newest_versions(versions: str) -> str:
@@ -85,7 +86,8 @@ ACCEPTED_PAGES = f"""
         FROM ({PAGES}) WINDOW pull AS (PARTITION BY owner_id, feed, run_ts))
     WHERE page BETWEEN 1 AND last_page
     WINDOW counted AS (PARTITION BY owner_id, feed, run_ts)
-    QUALIFY bool_and(good) OVER counted AND (feed = 'popular' OR count(*) OVER counted = last_page)"""
+    QUALIFY bool_and(good) OVER counted
+        AND (feed = 'popular' OR count(*) OVER counted = last_page)"""
 
 SNAPSHOT_PAGES = f"""
     SELECT * FROM ({ACCEPTED_PAGES})
@@ -115,7 +117,7 @@ def change_mentions(pages: str) -> str:
         AND (item ->> 'adult') IS DISTINCT FROM 'true'"""
 
 
-def judged(responses: str) -> str:
+def assessed(responses: str) -> str:
     """The `responses` with their `outcome` and their body as the JSON `doc`."""
     return f"""
     SELECT *, CASE
@@ -129,7 +131,7 @@ def judged(responses: str) -> str:
     FROM (SELECT *, {json_object("body")} AS doc FROM ({responses}))"""
 
 
-JUDGED_REQUESTS = judged("""
+ASSESSED_REQUESTS = assessed("""
     SELECT DISTINCT r.movie_id, r.run_date, r.retried, d.http_status, d.body
     FROM (
         SELECT movie_id, run_date,
@@ -177,7 +179,8 @@ def merged_registry(registry: str, pages: str, feeds: str) -> str:
         CASE WHEN stored.id IS NULL OR seen.day < stored.day THEN seen.day ELSE stored.day END
             AS insertion_date,
         CASE WHEN seen.id IS NULL THEN source_types ELSE array_to_string(list_sort(list_distinct(
-            list_concat(string_split(nullif(source_types, ''), ','), tags))), ',') END AS source_types
+            list_concat(string_split(nullif(source_types, ''), ','), tags))), ',') END
+            AS source_types
     FROM stored FULL JOIN seen ON stored.id = seen.id"""
 
 

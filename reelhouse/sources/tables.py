@@ -169,18 +169,27 @@ class Table:
         """
         self.append(missing_from(rows, self.read(partitions), keys))
 
-    def upsert(self, source: DataFrame, keys: Sequence[str], preserve: Sequence[str] = ()) -> None:
-        """In a partitioned table, overwrite matched rows, nulls included, and insert the others.
+    def update(self, source: DataFrame, keys: Sequence[str]) -> None:
+        """Overwrite the columns that `source` has in all rows of its keys, nulls included.
 
-        Matched rows keep their `preserve` columns. `source` must hold each key once, and is read
-        several times, so stage it if it is costly.
+        The table is partitioned, by a column that `source` lacks. Only the partitions with a match
+        are rewritten. `source` must hold each key once.
         """
-        if not self.partitions():
+        if self.spec.partitioning.source in set(source.columns) - set(keys):
+            raise ValueError("An update cannot move rows to other partitions; use upsert")
+        matched = lookup(self.read(), merge.unique_keys(source, keys), keys, "left_semi")
+        if labels := self.partitions_of(matched):
+            self.replace_partitions(merge.update(self.read(labels), source, keys))
+
+    def upsert(self, source: DataFrame, keys: Sequence[str]) -> None:
+        """In a partitioned table, replace the rows of matched keys and insert the other rows.
+
+        `source` must hold each key once. It is read several times, so stage it if it is costly.
+        """
+        if self.partitions():
+            self._replace_keys(self.read(), merge.unique_keys(source, keys), source)
+        else:
             self.append(source)
-            return
-        stored = self.read()
-        rows = merge.preserving(source, stored, keys, preserve) if preserve else source
-        self._replace_keys(stored, merge.unique_keys(source, keys), rows)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of the distinct `keys` by `rows`, which may lack some of those keys.
@@ -254,8 +263,8 @@ class Table:
         writer.mode("overwrite").option("partitionOverwriteMode", partition_mode).save(self.path)
 
     def _format(self, writer: DataFrameWriter) -> DataFrameWriter:
-        file_format = self.spec.format
-        return writer.format(file_format.name).options(**file_format.write_options, **_MARK_COMPLETE)
+        options = {**self.spec.format.write_options, **_MARK_COMPLETE}
+        return writer.format(self.spec.format.name).options(**options)
 
     def _writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:
         spec = self.spec

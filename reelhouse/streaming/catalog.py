@@ -85,8 +85,8 @@ MEASURES = TableSpec(
 
 
 def _measured(responses: DataFrame) -> DataFrame:
-    judged = documents.judge_responses(responses).select("*", "movie.*")
-    renamed = judged.withColumnsRenamed(REPORTING_NAMES)
+    assessed = documents.assess_responses(responses).select("*", "movie.*")
+    renamed = assessed.withColumnsRenamed(REPORTING_NAMES)
     return renamed.select(*MEASURES.columns, "http_status", "outcome")
 
 

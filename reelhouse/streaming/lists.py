@@ -39,9 +39,9 @@ def _merge_pages(lake: Lake, summaries: DataFrame, batch: int) -> None:
         days = seen.partitions_of(arrived)
         seen.insert_new(arrived.distinct(), PAGE, days)
         touched = present_in(seen.read(days), arrived, PULL)
-        judged = lookup(touched, pages.judge_pulls(touched), PULL, "inner")
+        assessed = lookup(touched, pages.check_pulls(touched), PULL, "inner")
         complete = (
-            pages.accepted_pages(judged)
+            pages.accepted_pages(assessed)
             .groupBy(*PULL)
             .agg(F.count("*").alias("page_count"), F.sum("entries").alias("entries"))
         )

@@ -7,9 +7,9 @@ from reelhouse.sources.rules_sql import (
     MOVIE_REGISTRY_FEEDS,
     PAGES,
     PERSONAL_FEEDS,
+    assessed,
     change_mentions,
     grown_ids,
-    judged,
     merged_registry,
     number_or_zero,
     utc_day,
@@ -23,7 +23,7 @@ STREAM_DETAIL_INGEST = f"""
     SELECT movie_id, run_date, attempt, {number_or_zero("vote_count", "BIGINT")} AS votos,
         {number_or_zero("vote_average", "DOUBLE")} AS media_votos,
         {number_or_zero("popularity", "DOUBLE")} AS popularidade
-    FROM ({judged("SELECT DISTINCT * FROM detail_responses")}) WHERE outcome = 'ok'"""
+    FROM ({assessed("SELECT DISTINCT * FROM detail_responses")}) WHERE outcome = 'ok'"""
 
 STREAM_CHANGES_ANSWERED = f"""
     SELECT n.id, n.run_date AS change_date, min(r.run_date) AS answered_on

@@ -76,4 +76,4 @@ def _replayed(lake: Lake, archive: Archive, dataset: str, batches: int) -> DataF
         archive = lake.landing
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(archive.path(dataset))
     files = len(archive.read(dataset).inputFiles())
-    return watch(archive, dataset, max(round(files / batches), 1))
+    return watch(archive, dataset, max(math.ceil(files / batches), 1))

@@ -38,7 +38,7 @@ def _arrow(columns: Columns, rows: Iterable[dict | tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, columns: Columns | str, rows: Iterable[dict | tuple]) -> DataFrame:
-    """A frame of tuples or dicts, whose missing values are null. `columns` may be 'a int, b date'."""
+    """A frame of tuples or dicts, with nulls for missing values. `columns` may be 'a int'."""
     if isinstance(columns, str):
         columns = dict(column.split() for column in columns.split(","))
     return spark.createDataFrame(_arrow(columns, rows))

@@ -12,7 +12,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -14,7 +14,7 @@ from reelhouse.sources import feeds
 from tests.builders import D1, D2, D3, at, land
 
 IDS = [*range(1, 25), -5, 3_000_000_001, 2**53 + 1]
-TEXTS = [None, "", "A", "a", " a ", "é", "é", "😀", "～", "null", "12", 'x;"y"\\\r\nz', '""']
+TEXTS = [None, "", "A", "a", " a ", "é", "e\u0301", "😀", "～", "null", "12", 'x;"y"\\\r\nz', '""']
 DATES = [None, "", "2024-02-29", "2023-02-29", "2024", "2024-1-2", "1500-03-01", "soon"]
 NUMBERS = [None, 0, 5, 5, 7, 4_000_000_000]
 SCORES = [None, 0.0, 0.5, 7.0, 7.0, 9.5]
@@ -180,7 +180,7 @@ def _episode_files(rng):
             record = [rng.choice(values[kind]) for kind in feeds.EPISODE_ITEM.values()]
             record[-1:] = [rng.choice(DATES), rng.choice(["2025-05-30", "2025-06-01", "never"])]
             writer.writerow(rng.choice([record] * 8 + [record[1:], [*record, ""], []]))
-        content = rng.choice(["", "﻿"]) + text.getvalue()
+        content = rng.choice(["", "\ufeff"]) + text.getvalue()
         yield f"{number}.csv", number % 3, rng.choice([content, content.rstrip("\r\n")])
 
 

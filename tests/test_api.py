@@ -7,6 +7,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from reelhouse.cli import SUBSCRIPTIONS
 from reelhouse.plans import details, extract, layout
 from reelhouse.sources import client, exports, schemas
 from reelhouse.sources.client import Api, Connection
@@ -61,7 +62,7 @@ def test_only_a_throttled_request_is_retried_once_after_ten_seconds(waits, answe
     api = Api(BASE, token_variable=None, transport=transport, sleep=waits.append)
     attempts = list(Connection(api).document({"request_path": "/x"}))
     statuses = [answer if isinstance(answer, int) else None for answer in answers]
-    assert [(row["attempt"], row["http_status"]) for row in attempts] == list(enumerate(statuses, 1))
+    assert {row["attempt"]: row["http_status"] for row in attempts} == dict(enumerate(statuses, 1))
     assert waits == [10.0] * (len(answers) - 1)
 
 
@@ -75,7 +76,7 @@ def test_each_feed_is_asked_with_its_parameters_up_to_its_last_page(lake, tmp_pa
     lake = replace(lake, api=logged_api(tmp_path / "log", answer))
     wanted = [(7, "rated_tv"), (7, "rated_tv"), (8, "rated_tv"), (1, "changes")]
     wanted += [(5, "upcoming", "BR"), (5, "popular", "BR")]
-    subscriptions = frame(lake.spark, "owner_id bigint, feed string, region string", wanted)
+    subscriptions = frame(lake.spark, SUBSCRIPTIONS, wanted)
     for _ in range(2):
         extract.land_pages(lake, subscriptions, at(D2))
 
@@ -93,7 +94,7 @@ def test_each_feed_is_asked_with_its_parameters_up_to_its_last_page(lake, tmp_pa
 
 def test_a_regional_feed_needs_its_region(lake, tmp_path):
     lake = replace(lake, api=logged_api(tmp_path / "log", lambda url: (200, "{}")))
-    subscriptions = frame(lake.spark, "owner_id bigint, feed string, region string", [(5, "upcoming")])
+    subscriptions = frame(lake.spark, SUBSCRIPTIONS, [(5, "upcoming")])
     with pytest.raises(Exception, match="Cannot build a request"):
         extract.land_pages(lake, subscriptions, at(D1))
 

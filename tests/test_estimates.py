@@ -178,7 +178,8 @@ def test_the_forecast_needs_14_days_and_never_looks_ahead(spark):
     def readings(movie, days):
         return [(1, movie, None, 2.0, at(D1 - timedelta(days=day + 1))) for day in range(days)]
 
-    rows = [*readings(1, 14), *readings(2, 13), (1, 1, None, 500.0, at(D1)), (1, 1, None, 9.0, None)]
+    rows = [*readings(1, 14), *readings(2, 13)]
+    rows += [(1, 1, None, 500.0, at(D1)), (1, 1, None, 9.0, None)]
     charts = frame(spark, schemas.POPULAR_HISTORY, rows)
     assert rows_of(forecast.forecast_popularity(charts, D1, days=2).rows) == [
         (1, D1, 500.0, pytest.approx(2.0)),

@@ -46,7 +46,7 @@ def test_a_rerun_replaces_only_that_owners_day(lake):
 def test_the_registry_takes_an_older_file_with_a_byte_order_mark(lake):
     write_registry(
         lake,
-        "﻿id;insertion_date;source_types\r\n"
+        "\ufeffid;insertion_date;source_types\r\n"
         "1;2025-05-01 23:10:00-03:00;rated\r\n2;;favorites\r\n3;2025-07-01;upcoming,Odd\r\n",
     )
     load(lake, D1, page(1, [1, 2, 4, 4, {"id": None}]))

@@ -78,14 +78,16 @@ def test_look_back_carries_totals_and_values_across_sections(spark):
 
 def test_batches_are_full_except_the_last(spark):
     batched = ordered.with_batch(spark.range(-500, 525), "id", 100)
-    assert rows_of(batched.groupBy("batch").count()) == [*[(n, 100) for n in range(1, 11)], (11, 25)]
+    sizes = rows_of(batched.groupBy("batch").count())
+    assert sizes == [*[(n, 100) for n in range(1, 11)], (11, 25)]
 
 
 def test_rank_counts_the_greater_scores(spark):
     rng = random.Random(2)
     scores = [0.0, -0.0, 1e300, -1e300, 5.0, 5.0, 5.0001, *[rng.uniform(-2, 2) for _ in range(40)]]
     rows = [(rng.randint(1, 2), rng.choice(scores)) for _ in range(200)]
-    ranked = ordered.with_rank(frame(spark, "key int, score double", rows), ["key"], "score", "rank")
+    scored = frame(spark, "key int, score double", rows)
+    ranked = ordered.with_rank(scored, ["key"], "score", "rank")
     expected = [(k, s, 1 + sum(key == k and score > s for key, score in rows)) for k, s in rows]
     assert rows_of(ranked) == sorted(expected)
 
@@ -131,7 +133,7 @@ def test_only_a_snapshot_without_the_member_ends_a_spell(spark):
 
 def test_groups_follow_long_chains_and_hot_marks(spark):
     chain = random.Random(4).sample(range(-100, 100), 200)
-    marks = [(node, f"link {i}") for i, pair in enumerate(itertools.pairwise(chain)) for node in pair]
+    marks = [(node, str(pair)) for pair in itertools.pairwise(chain) for node in pair]
     marks += [(node, "hot") for node in range(1000, 1300)] + [(5000, "alone"), (5000, "alone")]
     groups = linked_groups(frame(spark, "id bigint, mark string", marks), "id", "mark")
     assert rows_of(groups) == [
@@ -148,7 +150,9 @@ def test_shared_pairs_equal_brute_force(spark):
     groups[100], groups[101] = set(range(700)), set(range(400, 900))
     for copy in range(200, 206):
         groups[copy] = set(range(2000, 2030)) - {rng.randrange(2000, 2030)}
-    counts = Counter(p for items in groups.values() for p in itertools.combinations(sorted(items), 2))
+    counts = Counter()
+    for items in groups.values():
+        counts.update(itertools.combinations(sorted(items), 2))
     rows = [(group, item) for group, items in groups.items() for item in items]
     pairs = shared_pairs(frame(spark, "owner bigint, id bigint", rows), "owner", "id")
     assert rows_of(pairs) == sorted((*pair, n) for pair, n in counts.items() if n > 1)

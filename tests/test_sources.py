@@ -1,4 +1,4 @@
-"""Parsing and judging landed data. The broken bodies and files are made up for the tests."""
+"""Parsing and assessing landed data. The broken bodies and files are made up for the tests."""
 
 import gzip
 from pathlib import Path
@@ -87,8 +87,8 @@ def test_outcomes_follow_the_retry_and_validation_policy(spark):
         response(9) | {"body": "[]"},
         response(10) | {"body": '{"id":10,'},
     ]
-    judged = documents.judge_requests(frame(spark, schemas.DETAIL_RESPONSES, responses))
-    assert rows_of(judged, "movie_id", "outcome", "http_status", "retried") == [
+    assessed = documents.assess_requests(frame(spark, schemas.DETAIL_RESPONSES, responses))
+    assert rows_of(assessed, "movie_id", "outcome", "http_status", "retried") == [
         (1, "ok", 200, False),
         (2, "not_found", 404, False),
         (3, "ok", 200, True),
@@ -108,8 +108,8 @@ def test_flattening_tells_absent_numbers_from_null_ones(spark):
         response(2, budget=None, belongs_to_collection={"id": "12.0", "name": "Saga"}),
         response(3, budget=5, genres=[{"name": "Drama"}, {"name": "Ação"}]),
     ]
-    judged = documents.judge_requests(frame(spark, schemas.DETAIL_RESPONSES, responses))
-    movies = documents.movies(judged, F.lit(at(D1)))
+    assessed = documents.assess_requests(frame(spark, schemas.DETAIL_RESPONSES, responses))
+    movies = documents.movies(assessed, F.lit(at(D1)))
     assert rows_of(movies, "id", "budget", "genres_name", "id_collection", "name_collection") == [
         (1, 0, None, None, None),
         (2, None, None, 12, "Saga"),
@@ -121,7 +121,7 @@ def test_csv_files_are_read_leniently_field_by_field(spark, tmp_path):
     long_text = 'a "quoted";\r\nline\\' * 20_000
     quoted = long_text.replace('"', '""')
     (tmp_path / "a.csv").write_bytes(
-        f'﻿id;name\r\n42.0;"{quoted}"\r\n1.5; null \r\n1\r\n\r\n1;2;3\r\n7;12" disc'.encode()
+        f'\ufeffid;name\r\n42.0;"{quoted}"\r\n1.5; null \r\n1\r\n\r\n1;2;3\r\n7;12" disc'.encode()
     )
     (tmp_path / "b.csv").write_text('id;name\n;""\n')
     (tmp_path / "c.csv").write_text("id;name\n")

@@ -2,6 +2,7 @@ import itertools
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -73,11 +74,33 @@ def test_a_row_that_moves_to_another_partition_leaves_nothing_behind(lake, rows)
     assert rows_of(table.read()) == [(1, "b", D2)]
 
 
-def test_upsert_preserves_columns_of_every_matched_row(lake, rows):
+def test_update_changes_every_matched_row_but_only_the_given_columns(lake, rows):
     table = lake.table(DAILY)
-    table.append(rows((1, "a", D1), (1, "b", D2), (None, "c", D1)))
-    table.upsert(rows((1, "new", D3), (2, "new", D3)), ["id"], preserve=["loaded"])
-    assert rows_of(table.read()) == [(None, "c", D1), (1, "new", D1), (1, "new", D2), (2, "new", D3)]
+    table.append(rows((1, "a", D1), (1, "b", D2), (None, "c", D1), (2, "d", D3)))
+    untouched = data_files(f"{table.path}/day=2025-06-03")
+    news = rows((1, None, D3), (9, "unmatched", D3))
+    table.update(news.drop("loaded"), ["id"])
+    assert rows_of(table.read()) == [(None, "c", D1), (1, None, D1), (1, None, D2), (2, "d", D3)]
+    assert untouched <= data_files(table.path)
+    with pytest.raises(ValueError, match="use upsert"):
+        table.update(news, ["id"])
+
+
+def test_a_task_that_is_lost_halfway_through_a_write_doubles_no_row(lake, settings):
+    def lost_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("task lost")
+            yield batch
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    for spec, change in ((DAILY, Table.replace_partitions), (FLAT_CSV, Table.rewrite)):
+        table = lake.table(spec)
+        ids = lake.spark.range(100, numPartitions=1)
+        table.append(ids.withColumns({"name": F.lit("a"), "loaded": F.lit(D1)}))
+        stored = table.read()
+        change(table, stored.mapInArrow(lost_on_first_attempt, stored.schema))
+        assert rows_of(table.read(), "id") == rows_of(ids)
 
 
 def test_an_empty_or_failed_upsert_changes_no_file(lake, rows):
@@ -93,7 +116,7 @@ def test_an_empty_or_failed_upsert_changes_no_file(lake, rows):
 
 
 def test_any_text_survives_csv(lake, rows):
-    pieces = ['"', ";", "\n", "\r", "\\", " ", "\t", "#", "ç", "﻿"]
+    pieces = ['"', ";", "\n", "\r", "\\", " ", "\t", "#", "ç", "\ufeff"]
     texts = [None, "null", *pieces, *map("".join, itertools.product(pieces, repeat=3))]
     written = [(number, text, None) for number, text in enumerate(texts)]
     table = lake.table(FLAT_CSV)

@@ -43,8 +43,9 @@ def rank_moves(charts: DataFrame) -> DataFrame:
     chart = ["owner_id", "chart_date"]
     readings = materialized(daily_readings(charts))
     region_days = Window.partitionBy("owner_id").orderBy("chart_date")
-    calendar = readings.select(*chart).distinct()
-    calendar = calendar.withColumn("previous_chart", F.lag("chart_date").over(region_days))
+    previous_chart = F.lag("chart_date").over(region_days).alias("previous_chart")
+    # Written, the calendar has a known size; if that is small, joining it needs no shuffle.
+    calendar = materialized(readings.select(*chart).distinct().select(*chart, previous_chart))
     ranked = lookup(with_rank(readings, chart, "popularidade", "rank"), calendar, chart, "inner")
 
     movie_days = Window.partitionBy("owner_id", "id").orderBy("chart_date")

@@ -70,16 +70,12 @@ def snapshot_gaps(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def current_rows(snapshots: DataFrame, feed: Feed) -> DataFrame:
-    """The rows with an id in each owner's latest snapshot of a feed, repeats included."""
-    rows = snapshots.where(in_feeds([feed]))
-    latest = rows.groupBy("owner_id").agg(F.max("job_date").alias("job_date"))
-    return lookup(rows.where(F.col("id").isNotNull()), latest, latest.columns, "left_semi")
-
-
-def current_entries(snapshots: DataFrame, feed: Feed) -> DataFrame:
-    """The distinct (`owner_id`, `id`) in each owner's latest snapshot of a feed."""
-    return current_rows(snapshots, feed).select("owner_id", "id").distinct()
+def current_entries(snapshots: DataFrame, feed: Feed, *values: str) -> DataFrame:
+    """The distinct (`owner_id`, `id`, *`values`) in each owner's latest snapshot of a feed."""
+    rows, last_day = snapshots.where(in_feeds([feed])), F.max("job_date").alias("last_day")
+    entries = rows.where(F.col("id").isNotNull()).groupBy("owner_id", "id", *values).agg(last_day)
+    lists = rows.groupBy("owner_id").agg(last_day)
+    return lookup(entries, lists, lists.columns, "left_semi").drop("last_day")
 
 
 def rating_changes(snapshots: DataFrame) -> DataFrame:

@@ -17,56 +17,56 @@ DASHBOARD_PERIOD = (date(1990, 1, 1), date(2025, 5, 31))
 
 
 def report_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's movie table, with each movie's profit."""
+    """One row per movie with its current budget, revenue and their difference, `lucro`."""
     return profit.profit_table(_movies(spark, data_dir))
 
 
 def report_slice(
     spark: SparkSession, data_dir: str, released: tuple[date, date] | None = DASHBOARD_PERIOD
 ) -> DataFrame:
-    """The registered movies of a release period that belong to a series of two or more."""
+    """The dashboard narrowed to a release period, to series of two or more and to listed movies."""
     movies = _movies(spark, data_dir)
     registered = read_dataset(spark, data_dir, "movie_registry").select("id")
     return profit.slice_movies(movies, released, profit.series(movies), registered)
 
 
 def report_top_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most profitable movies, by their latest details."""
+    """The dashboard's highlight: the ten movies whose revenue most exceeds their budget."""
     return profit.top_profit(_movies(spark, data_dir))
 
 
 def top_profit_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most profitable movies of each release year."""
+    """A top ten by profit for every release year, so that recent money does not hide older hits."""
     return profit.top_profit_per_year(_movies(spark, data_dir))
 
 
 def collection_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collection's budget, revenue and profit, and its most profitable movie."""
+    """One row per collection with its movies' summed money and the id that earned the most."""
     return profit.collection_profit(_movies(spark, data_dir), F.struct(*VERSION_ORDER))
 
 
 def genre_year_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money by genre and release year, with subtotals that count each movie once."""
+    """Summed money per genre and year, per genre, per year and overall, told apart by `grain`."""
     return profit.genre_year_profit(_movies(spark, data_dir))
 
 
 def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each dashboard field of the current catalog is."""
+    """One row per dashboard field: how often it is null or blank, and how many values it takes."""
     return audits.completeness(_current(spark, data_dir))
 
 
 def details_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie ids that are stored more than once."""
+    """The ids with several bronze rows, and how many. Silver has to choose among those."""
     return duplicate_keys(read_dataset(spark, data_dir, "movie_details"), ["id"])
 
 
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of different ids that describe the same movie."""
+    """The movies that were entered under several ids, each with its group's smallest id."""
     return audits.same_movie_groups(_current(spark, data_dir))
 
 
 def pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily health of the paged extraction, per feed."""
+    """Counts of pulls, pages, failures and entries per feed and day, to watch the extraction."""
     return audits.pull_health(read_dataset(spark, data_dir, "feed_pages"))
 
 
@@ -87,54 +87,54 @@ def refetch_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's requested, fetched, skipped and failed movies, new or already stored."""
+    """Counts of each day's detail requests by how they ended, apart for new and stored movies."""
     return audits.fetch_health(*read_datasets(spark, data_dir, "detail_responses", "movie_details"))
 
 
 def registry_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids, tags and first dates that the movie registry has lost."""
+    """Where the list history proves the registry wrong: a missing id or tag, or a bad date."""
     return audits.registry_gaps(*read_datasets(spark, data_dir, "movie_registry", "list_snapshots"))
 
 
 def listed_without_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that lists or charts name but the catalog cannot describe."""
+    """The movies that would show on the dashboard without details, and the feeds that name them."""
     names = ("list_snapshots", "popular_history", "movie_details", "known_ids")
     return audits.undescribed_movies(*read_datasets(spark, data_dir, *names))
 
 
 def details_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze rows that landed too late for the incremental silver load."""
+    """The bronze rows that silver's high mark had already passed on the day they landed."""
     return versions.late_rows(read_dataset(spark, data_dir, "movie_details"))
 
 
 def dim_movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validity periods of each movie's title, status, release date, budget and revenue."""
+    """A type 2 dimension: one row per period in which a movie's main values stayed the same."""
     return versions.validity_periods(read_dataset(spark, data_dir, "movie_details"))
 
 
 def vote_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The votes that each movie gained from one observed week to the next."""
+    """Each movie's last vote count of a week, and the change since the last week it was fetched."""
     return versions.vote_growth(read_dataset(spark, data_dir, "movie_details"))
 
 
 def export_daily_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie ids that appear in or vanish from the export, day by day."""
+    """The ids by which each export differs from the one before it, as 'added' or 'removed'."""
     return exports.daily_diff(*read_datasets(spark, data_dir, "export_lines", "known_ids"))
 
 
 def list_feed_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order in which each account added the entries of its lists."""
+    """Each entry's position in its personal list on each day; 1 is the oldest entry."""
     landed = read_dataset(spark, data_dir, "feed_pages").where(in_feeds(feeds.PERSONAL_LISTS))
     return lists.entry_order(read_pulls(landed, feeds.ID_ITEM))
 
 
 def list_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The additions and removals between each list's snapshots."""
+    """The snapshots as events: one row each time an id joins or leaves a list."""
     return lists.daily_changes(_snapshots(spark, data_dir))
 
 
 def list_membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken stays of each entry on each list."""
+    """The snapshots as periods: one row from an id's joining a list to its leaving."""
     return lists.membership_spells(_snapshots(spark, data_dir))
 
 
@@ -144,75 +144,75 @@ def list_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a movie or show rating, changes back included."""
+    """One row each time an account's rating of a movie or show differs from its previous one."""
     return lists.rating_changes(_snapshots(spark, data_dir))
 
 
 def watchlist_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many watchlist movies each account goes on to rate, and how soon."""
+    """Per account: the watchlist movies that it later rated, and the mean days until it did."""
     return lists.watchlist_conversion(_snapshots(spark, data_dir))
 
 
 def watchlist_in_cinemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies on each current watchlist that are in cinemas now."""
+    """What each account could go and see: its watchlist movies that some region shows now."""
     return lists.watchlist_in_cinemas(_snapshots(spark, data_dir), _movies(spark, data_dir))
 
 
 def upcoming_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each announced movie's way from a region's upcoming list into its cinemas."""
+    """Per region and announced movie: the days until it opened, and the days it played."""
     return lists.upcoming_lead_time(_snapshots(spark, data_dir))
 
 
 def rating_vs_crowd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's ratings beside the public's, by genre."""
+    """Per account and genre: its mean rating, the public's mean vote and the minutes rated."""
     ratings = taste.current_ratings(_snapshots(spark, data_dir))
     return taste.rating_vs_crowd(ratings, _current(spark, data_dir))
 
 
 def season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts' latest episode ratings, summed up per show and season."""
+    """Per season of a show: how many episodes and accounts have a rating, and the mean."""
     return taste.season_ratings(episode_history(read_dataset(spark, data_dir, "episode_files")))
 
 
 def favorite_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of movies that the same accounts keep as favorites."""
+    """The movie pairs with two or more fans in common, for 'fans also like' suggestions."""
     return taste.favorite_pairs(_snapshots(spark, data_dir))
 
 
 def popular_feed_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct rows of each chart pull, numbered in the order of the feed."""
+    """The position at which the API ranked each distinct row of a chart pull."""
     landed = read_dataset(spark, data_dir, "feed_pages").where(in_feeds([feeds.POPULAR]))
     return charts.feed_positions(read_pulls(landed, feeds.POPULAR.item))
 
 
 def popular_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily ranking, with climbers, fallers and new entries."""
+    """Each movie's rank per region and day, its rank on the chart before, and if it is new."""
     return charts.rank_moves(read_dataset(spark, data_dir, "popular_history"))
 
 
 def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's daily popularity against its own preceding week."""
+    """Each daily reading divided by the movie's mean of the seven days before, as `surge`."""
     return charts.trend(read_dataset(spark, data_dir, "popular_history"))
 
 
 def popular_with_details_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chart entry with the movie's details as they were known at that time."""
+    """Each chart row with the details that were known at its time, and never later ones."""
     inputs = read_datasets(spark, data_dir, "popular_history", "movie_details")
     return charts.with_details_as_of(*inputs)
 
 
 def approx_list_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated distinct titles and entries of each feed, per week and overall."""
+    """About how many different titles and entries each feed held, by week and over all weeks."""
     return sketches.list_reach(_snapshots(spark, data_dir))
 
 
 def approx_most_listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that fill the most list days in each feed, with estimated counts."""
+    """The titles that make up at least 0.4% of a feed's snapshot rows, by estimated count."""
     return sketches.most_listed(_snapshots(spark, data_dir))
 
 
 def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's estimated median and upper popularity levels."""
+    """The approximate 50th, 90th and 99th percentile of each day's chart popularity."""
     return sketches.popularity_quantiles(read_dataset(spark, data_dir, "popular_history"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.analytics.lists import current_entries, current_rows
+from reelhouse.analytics.lists import current_entries
 from reelhouse.functions.text import split_genres
 from reelhouse.operators.history import latest_per_key
 from reelhouse.operators.joins import lookup
@@ -14,7 +14,7 @@ from reelhouse.sources.storage import materialized
 
 def current_ratings(snapshots: DataFrame) -> DataFrame:
     """Each account's movie ratings in its latest snapshot; of two for one movie, the greater."""
-    rated = current_rows(snapshots, feeds.RATED_MOVIES).where(F.col("rating").isNotNull())
+    rated = current_entries(snapshots, feeds.RATED_MOVIES, "rating").where("rating IS NOT NULL")
     return rated.groupBy("owner_id", "id").agg(F.max("rating").alias("rating"))
 
 

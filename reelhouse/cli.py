@@ -13,11 +13,12 @@ from reelhouse.functions.dates import utc_instant
 from reelhouse.models import queries as model_queries
 from reelhouse.plans import daily, details, extract
 from reelhouse.plans import queries as plan_queries
-from reelhouse.plans.history import import_history
+from reelhouse.plans.history import import_daily_files, import_exports, import_history
 from reelhouse.plans.lake import Lake, Links
 from reelhouse.session import build_session
 from reelhouse.sources.archive import Archive
 from reelhouse.sources.client import Api
+from reelhouse.sources.feeds import LISTS
 from reelhouse.streaming import queries as stream_queries
 from reelhouse.streaming import runner
 from reelhouse.streaming.jobs import STREAM_JOBS
@@ -28,6 +29,7 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+LIST_FEEDS = {feed.name: feed for feed in LISTS}
 SUBSCRIPTIONS = "owner_id bigint, feed string, region string"
 
 
@@ -41,7 +43,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a new lake from an archive of earlier history."""
-    import_history(_lake(spark, options), Archive(spark, options.archive))
+    lake, archive = _lake(spark, options), Archive(spark, options.archive)
+    import_history(lake, archive)
+    import_exports(lake, archive)
+
+
+def _import_list(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take over one owner's earlier daily CSV files of a list."""
+    feed = LIST_FEEDS[options.feed]
+    import_daily_files(_lake(spark, options), feed, options.owner, options.files)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,6 +136,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("import", _import, lake, archive)
 
+    take_over = command("import-list", _import_list, lake)
+    take_over.add_argument("feed", choices=LIST_FEEDS)
+    take_over.add_argument("--owner", type=int, required=True, help="the account or region")
+    take_over.add_argument("--files", required=True, help="the folder of the CSV files")
+
     pull = command("extract", _extract, lake)
     pull.add_argument("--subscriptions", required=True, help="a CSV of owner_id,feed,region")
     pull.add_argument("--export-url", nargs="+", help="export files; {label} stands for MM_dd_yyyy")

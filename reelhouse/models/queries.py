@@ -16,12 +16,12 @@ FORECAST_START = date(2025, 5, 25)
 
 
 def rating_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's rating with the effect of generous and harsh accounts removed."""
+    """Each movie's plain mean rating, and one that does not depend on who happened to rate it."""
     return ratings.fair_ratings(current_ratings(read_dataset(spark, data_dir, "list_snapshots")))
 
 
 def watchlist_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each account would rate the unrated movies on its watchlist."""
+    """A predicted rating for each unrated watchlist entry, and for the held-out ratings."""
     snapshots = read_dataset(spark, data_dir, "list_snapshots")
     watchlist = current_entries(snapshots, feeds.WATCHLIST_MOVIES)
     given = current_ratings(snapshots)
@@ -29,31 +29,31 @@ def watchlist_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_to_cinema_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely shared fans tie each favorite movie to the movies shown in cinemas."""
+    """A score per favorite movie that is high if its fans also like what cinemas have shown."""
     snapshots = read_dataset(spark, data_dir, "list_snapshots")
     favorites = current_entries(snapshots, feeds.FAVORITE_MOVIES)
     return affinity.closeness_to(favorites, snapshots.where(in_feeds([feeds.NOW_PLAYING])))
 
 
 def revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated revenue of each released movie that has a budget."""
+    """An estimated revenue for each released movie with a budget, to fill the profit report."""
     return revenue.estimate_revenue(_current(spark, data_dir)).rows
 
 
 def genre_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested main genre for each movie that has an overview."""
+    """A suggested main genre for each movie with an overview, to fill those that have none."""
     return genres.suggest_genres(_current(spark, data_dir)).rows
 
 
 def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six segments of the movies with known finances."""
+    """A segment from 0 to 5 for each movie whose money, length and votes are known."""
     return segments.segment_movies(_current(spark, data_dir))
 
 
 def popularity_forecast(
     spark: SparkSession, data_dir: str, start: date = FORECAST_START
 ) -> DataFrame:
-    """Each charting movie's forecast popularity for the seven days from `start`."""
+    """A week of forecasts from `start` for each regularly charting movie, beside the actuals."""
     charts = read_dataset(spark, data_dir, "popular_history")
     return forecast.forecast_popularity(charts, start).rows
 

@@ -27,7 +27,8 @@ def segment_movies(current: DataFrame, segments: int = 6) -> DataFrame:
     if not features:
         return movies.select("id", F.lit(0).alias("segment"))
     points = movies.select("id", array_to_vector(F.array(*features)).alias("features"))
-    model = KMeans(k=segments, seed=_SEED, predictionCol="segment").fit(points)
+    # The default solver fails if there are fewer distinct movies than segments.
+    model = KMeans(k=segments, seed=_SEED, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).select("id", "segment")
 
 

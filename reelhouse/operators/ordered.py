@@ -30,11 +30,12 @@ def look_back(
     """Add columns that describe the rows before each row of its key.
 
     `totals` are sums over those rows (0 for the first row), and `previous` are their last non-null
-    values. Rows are ordered by (`section`, `order`), which must be unique within a key. Keys,
-    sections and summed values must not be null.
+    values. Rows are ordered by (`section`, `order`), which must be unique within a key. Sections
+    are numbers. Keys, sections and summed values must not be null.
     """
     totals, previous = totals or {}, previous or {}
-    rows = rows.withColumns({"_section": section, "_order": order})
+    # Without a null check on the section, both reads of `rows` can share any shuffle behind them.
+    rows = rows.withColumns({"_section": F.coalesce(section, F.lit(0)), "_order": order})
     earlier = (Window.unboundedPreceding, -1)
     inside = Window.partitionBy(*keys, "_section").orderBy("_order").rowsBetween(*earlier)
     across = Window.partitionBy(*keys).orderBy("_section").rowsBetween(*earlier)

@@ -72,7 +72,7 @@ def refresh_silver(
     """
     if bronze is None:
         bronze = lake.table(layout.BRONZE_DETAILS).read()
-    silver = lake.table(layout.SILVER_DETAILS).create_if_absent()
+    silver = lake.table(layout.SILVER_DETAILS).open()
     increment = since_high_mark(bronze, silver.read(), "updated_date")
     with staged(to_silver(increment, lake.links)) as rows:
         silver.upsert(rows, ["id"])
@@ -87,7 +87,7 @@ def refresh_dimension(lake: Lake, silver: DataFrame | None = None) -> None:
     """Upsert the descriptive columns of all of `silver`, by default the stored table."""
     if silver is None:
         silver = lake.table(layout.SILVER_DETAILS).read()
-    dimension = lake.table(layout.GOLD_DIM_MOVIE).create_if_absent()
+    dimension = lake.table(layout.GOLD_DIM_MOVIE).open()
     dimension.upsert(silver.select(*dimension.spec.columns), ["id"])
 
 
@@ -95,7 +95,7 @@ def append_facts(lake: Lake, run_ts: datetime, silver: DataFrame | None = None)
     """Append every silver movie's votes and popularity as of `run_ts`. A replay adds nothing."""
     if silver is None:
         silver = lake.table(layout.SILVER_DETAILS).read()
-    facts = lake.table(layout.GOLD_FACT_MOVIE).create_if_absent()
+    facts = lake.table(layout.GOLD_FACT_MOVIE).open()
     snapshot = silver.withColumn("job_date", F.lit(run_ts))
     facts.insert_new(snapshot, ["id", "job_date"], [utc_date(run_ts).isoformat()])
 
@@ -111,7 +111,7 @@ def run_catalog(lake: Lake, run_ts: datetime) -> None:
         ids.load_exports(lake, [day])
     else:
         log.warning("No id export has landed for %s; going on with the known ids", day)
-        lake.table(layout.BRONZE_IDS).create_if_absent()
+        lake.table(layout.BRONZE_IDS).open()
     details.load_details(lake, run_ts)
     refresh_silver(lake, day)
     silver = lake.table(layout.SILVER_DETAILS).read()

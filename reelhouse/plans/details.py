@@ -83,7 +83,7 @@ def load_details(lake: Lake, run_ts: datetime) -> None:
     movie are reported and change nothing, so a missing one is tried again by the next run.
     """
     day = utc_date(run_ts)
-    bronze = lake.table(layout.BRONZE_DETAILS).create_if_absent()
+    bronze = lake.table(layout.BRONZE_DETAILS).open()
     known_ids = lake.table(layout.BRONZE_IDS).read()
     with Scratch(lake.spark, "details") as scratch:
         wanted = wanted_ids(known_ids, read_changes(lake, day, scratch), bronze.read())
@@ -104,8 +104,8 @@ def backfill(lake: Lake, run_ts: datetime, batches: int, stop_after: int | None
     run after that many batches, to fit a long backlog into a time slot.
     """
     day = utc_date(run_ts)
-    bronze = lake.table(layout.BRONZE_DETAILS).create_if_absent()
-    misses = lake.table(BACKFILL_MISSES).create_if_absent()
+    bronze = lake.table(layout.BRONZE_DETAILS).open()
+    misses = lake.table(BACKFILL_MISSES).open()
     pending = pending_ids(lake.table(layout.BRONZE_IDS).read(), bronze.read())
     untried = missing_from(pending.toDF("movie_id"), misses.read([day.isoformat()]), ["movie_id"])
     with Scratch(lake.spark, "backfill") as scratch:

@@ -1,20 +1,26 @@
 """Start a lake from history that was collected before it."""
 
+import logging
 from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelhouse.plans import layout
 from reelhouse.plans.lake import Lake
 from reelhouse.plans.lists import episode_history
 from reelhouse.session import side_by_side
-from reelhouse.sources import feeds
+from reelhouse.sources import exports, feeds
 from reelhouse.sources.archive import Archive
+from reelhouse.sources.csv_files import parse_documents, read_documents
 from reelhouse.sources.feeds import Feed
 from reelhouse.sources.pages import in_feeds
+from reelhouse.sources.storage import staged
 from reelhouse.sources.tables import TableSpec
 
+log = logging.getLogger(__name__)
+
 
 def list_history(archive: Archive, feed: Feed) -> DataFrame:
     """A list's archived snapshots, with the columns of its daily files."""
@@ -37,11 +43,35 @@ _SOURCES: list[tuple[TableSpec, Callable[[Archive], DataFrame]]] = [
 
 
 def import_history(lake: Lake, archive: Archive, tables: Iterable[TableSpec] | None = None) -> None:
-    """Fill some bronze `tables`, or all, from an archive. None of them may exist yet."""
+    """Fill some bronze `tables`, or all, from an archive.
+
+    A table that already has rows is left alone, so a failed import can be run again.
+    """
+
+    def load(spec: TableSpec, read: Callable[[Archive], DataFrame]) -> None:
+        table = lake.table(spec)
+        if table.exists() and not table.read().isEmpty():
+            log.warning("%s already has rows; its history is not imported", table.path)
+        else:
+            table.append(read(archive))
+
     chosen = None if tables is None else {spec.name for spec in tables}
-    loads = [
-        (lake.table(spec), read) for spec, read in _SOURCES if chosen is None or spec.name in chosen
-    ]
-    if taken := [table.path for table, _ in loads if table.exists()]:
-        raise FileExistsError(f"History would overwrite {', '.join(taken)}")
-    side_by_side(lake.spark, *[partial(table.append, read(archive)) for table, read in loads])
+    wanted = [source for source in _SOURCES if chosen is None or source[0].name in chosen]
+    side_by_side(lake.spark, *[partial(load, *source) for source in wanted])
+
+
+def import_exports(lake: Lake, archive: Archive) -> None:
+    """Store an archive's export lines, if it has any, as the gzip files that the id job reads."""
+    exports.write_exports(archive.read_or_empty("export_lines"), lake.exports_dir)
+
+
+def import_daily_files(lake: Lake, feed: Feed, owner_id: int, folder: str) -> None:
+    """Take over one owner's daily CSV files of a list, which have no owner column.
+
+    They replace that owner's stored days. Other tools wrote them, so they are read leniently.
+    """
+    table = lake.table(layout.daily_files(feed)).open()
+    record = {name: kind for name, kind in table.spec.columns.items() if name != "owner_id"}
+    records = parse_documents(read_documents(lake.spark, folder), "csv_text", record)
+    with staged(records.withColumn("owner_id", F.lit(owner_id))) as rows:
+        table.replace_keys(rows.select("owner_id", table.spec.partitioning.source).distinct(), rows)

@@ -12,7 +12,7 @@ from reelhouse.plans import layout
 from reelhouse.plans.lake import Lake
 from reelhouse.session import side_by_side
 from reelhouse.sources import csv_files, exports, schemas
-from reelhouse.sources.storage import OwnFolder, staged
+from reelhouse.sources.storage import OwnFolder, Scratch
 from reelhouse.sources.tables import Table, TableSpec
 
 SOURCE_TYPE = "daily_dump"
@@ -35,13 +35,13 @@ def load_exports(lake: Lake, days: Sequence[date]) -> None:
     missing export is an error.
     """
     lines = exports.read_exports(lake.spark, lake.exports_dir, days)
-    table = lake.table(layout.BRONZE_IDS).create_if_absent()
-    with staged(exports.parse_lines(lines)) as parsed:
-        rejected = exports.rejected_files(parsed)
+    table = lake.table(layout.BRONZE_IDS).open()
+    with Scratch(lake.spark, "exports") as scratch:
+        accepted, rejected = exports.screen(lines, scratch)
         side_by_side(
             lake.spark,
             lambda: lake.report("rejected_export_files", max(days, default=None), rejected),
-            lambda: table.insert_new(id_rows(exports.accepted_ids(parsed)), ["id"]),
+            lambda: table.insert_new(id_rows(accepted), ["id"]),
         )
 
 
@@ -58,8 +58,9 @@ class IdStaging:
 
     def load(self, lines: DataFrame) -> None:
         """Replace the CSV with the distinct ids of one export, and the table with the CSV."""
-        ids = id_rows(exports.accepted_ids(exports.parse_lines(lines)))
-        csv_files.write_plain(ids, self.csv_path)
+        with Scratch(self.table.spark, "exports") as scratch:
+            accepted, _ = exports.screen(lines, scratch)
+            csv_files.write_plain(id_rows(accepted), self.csv_path)
         # Detection picks the narrowest type that fits; the table widens it to the declared one.
         self.table.replace(csv_files.read_detected(self.table.spark, self.csv_path))
 

@@ -51,7 +51,7 @@ def snapshot_rows(feed: Feed, pulls: DataFrame) -> DataFrame:
 
 
 def _write_snapshots(lake: Lake, feed: Feed, pulls: DataFrame) -> None:
-    files = lake.table(layout.daily_files(feed)).create_if_absent()
+    files = lake.table(layout.daily_files(feed)).open()
     day = F.col("run_date").alias(files.spec.partitioning.source)
     replaced = pages.accepted_pages(pulls).select("owner_id", day).distinct()
     files.replace_keys(replaced, snapshot_rows(feed, pulls))

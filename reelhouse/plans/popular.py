@@ -34,7 +34,7 @@ def load_charts(lake: Lake, day: date | None = None) -> None:
 
     A pull with an unreadable page is reported and dropped whole.
     """
-    bronze = lake.table(layout.BRONZE_POPULAR).create_if_absent()
+    bronze = lake.table(layout.BRONZE_POPULAR).open()
     with staged(pages.read_pulls(lake.pages([POPULAR], day), POPULAR.item)) as pulls:
         rows = chart_entries(pulls).drop("page", "place").distinct()
         runs = pulls.select(F.col("run_ts").alias("job_date"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import at_utc, utc_day, utc_instant
 from reelhouse.plans import catalog, daily, details, ids, layout, lists, popular, registry
-from reelhouse.plans.history import import_history, list_history
+from reelhouse.plans.history import import_exports, import_history, list_history
 from reelhouse.plans.lake import Lake
 from reelhouse.session import side_by_side
 from reelhouse.sources import documents, exports, feeds, schemas
@@ -33,123 +33,141 @@ FACT_RUNS = (
 
 
 def bronze_favorite_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each account's favorite movies to daily files and register their ids."""
+    """The daily favorite-movie files that the landed pulls produce.
+
+    One row per list entry and day. The ids also enter the movie registry as 'favorites'.
+    """
     return _bronze_list(spark, data_dir, feeds.FAVORITE_MOVIES)
 
 
 def bronze_now_playing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each region's movies in cinemas to daily files and register their ids."""
+    """The daily files of what each region's cinemas show.
+
+    One row per list entry and day. The ids also enter the movie registry as 'now_playing'.
+    """
     return _bronze_list(spark, data_dir, feeds.NOW_PLAYING)
 
 
 def bronze_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each account's movie ratings to daily files and register their ids."""
+    """The daily files of the ratings that accounts have given to movies.
+
+    One row per list entry and day. The ids also enter the movie registry as 'rated'.
+    """
     return _bronze_list(spark, data_dir, feeds.RATED_MOVIES)
 
 
 def bronze_upcoming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each region's distinct upcoming movies to daily files and register their ids."""
+    """The daily files of the movies announced in each region.
+
+    One row per distinct entry and day. The ids also enter the movie registry as 'upcoming'.
+    """
     return _bronze_list(spark, data_dir, feeds.UPCOMING)
 
 
 def bronze_watchlist_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each account's movie watchlist to daily files."""
+    """The daily files of the movies that accounts mean to watch. No registry takes these ids."""
     return _bronze_list(spark, data_dir, feeds.WATCHLIST_MOVIES)
 
 
 def bronze_favorite_tv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each account's favorite shows to daily files and register their ids."""
+    """The daily favorite-show files. The ids also enter the TV registry as 'favorites_tv'."""
     return _bronze_list(spark, data_dir, feeds.FAVORITE_TV)
 
 
 def bronze_rated_tv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each account's show ratings to daily files and register their ids."""
+    """The daily show-rating files. The ids also enter the TV registry as 'rated_tv'."""
     return _bronze_list(spark, data_dir, feeds.RATED_TV)
 
 
 def bronze_watchlist_tv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each account's show watchlist to daily files and register their ids."""
+    """The daily show-watchlist files. The ids also enter the TV registry as 'watchlist_tv'."""
     return _bronze_list(spark, data_dir, feeds.WATCHLIST_TV)
 
 
 def bronze_rated_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each account's rated episodes, with parsed air dates, to daily files."""
+    """The daily episode-rating files. An air date that is no real day is stored as null."""
     return _bronze_list(spark, data_dir, feeds.RATED_EPISODES)
 
 
 def episode_history_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all archived episode files as one typed table."""
+    """Every record of the archived episode CSV files, typed, with the account of its file.
+
+    These files came from other tools, so a field that does not convert costs only that field.
+    """
     return list_history(Archive(spark, data_dir), feeds.RATED_EPISODES)
 
 
 def movie_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the movie registry up to date with the accepted pulls of its four lists."""
+    """The movie registry after all whole pulls of its four lists were recorded in it.
+
+    A pull counts even if a later one replaced its snapshot, since its ids were still seen.
+    """
     return _merge_registry(spark, data_dir, registry.MOVIES)
 
 
 def tv_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the TV registry up to date with the accepted pulls of its three lists."""
+    """The TV registry after all whole pulls of its three lists were recorded in it."""
     return _merge_registry(spark, data_dir, registry.SHOWS)
 
 
 def silver_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of when each favorite movie was added and last seen."""
+    """The first and last day of each favorite, per account and title. Removed ones stay."""
     lake = _silver_list(spark, data_dir, feeds.FAVORITE_MOVIES)
     return lake.table(layout.SILVER_FAVORITES).read()
 
 
 def silver_now_playing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of each movie's latest titles and last day in a region's cinemas."""
+    """One row per region and movie ever shown there, with the titles of its last day."""
     return _silver_list(spark, data_dir, feeds.NOW_PLAYING).table(layout.SILVER_NOW_PLAYING).read()
 
 
 def silver_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of each rated movie's newest distinct rating and its first day."""
+    """One row per account and rated movie: the last rating that was new, and since when."""
     return _silver_list(spark, data_dir, feeds.RATED_MOVIES).table(layout.SILVER_RATED).read()
 
 
 def silver_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of each watchlist movie's latest title and last day."""
+    """One row per account and movie ever on its watchlist, with the title of its last day."""
     lake = _silver_list(spark, data_dir, feeds.WATCHLIST_MOVIES)
     return lake.table(layout.SILVER_WATCHLIST).read()
 
 
 def gold_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the silver watchlist as the dashboard's movies to watch."""
+    """The dashboard's copy of the stored silver watchlist, with `title` as `titulo`."""
     lake = _silver_list(spark, data_dir, feeds.WATCHLIST_MOVIES)
     lists.publish_watchlist(lake)
     return lake.table(layout.GOLD_WATCHLIST).read()
 
 
 def favorites_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take favorites from landed pages to silver, day by day."""
+    """Silver favorites after the archived history was extended by each landed day in turn."""
     return _list_chain(spark, data_dir, feeds.FAVORITE_MOVIES, "silver_favorites")
 
 
 def now_playing_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the cinema lists from landed pages to silver, day by day."""
+    """The silver cinema table after the history was extended by each landed day in turn."""
     return _list_chain(spark, data_dir, feeds.NOW_PLAYING, "silver_now_playing")
 
 
 def rated_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take movie ratings from landed pages to silver, day by day."""
+    """Silver ratings after the archived history was extended by each landed day in turn."""
     return _list_chain(spark, data_dir, feeds.RATED_MOVIES, "silver_rated")
 
 
 def watchlist_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the movie watchlists from landed pages to gold, day by day."""
+    """The gold watchlist after the archived history was extended by each landed day in turn."""
     return _list_chain(spark, data_dir, feeds.WATCHLIST_MOVIES, "gold_watchlist")
 
 
 def bronze_popular(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the landed chart pulls to the popularity series."""
+    """The archived popularity series plus the distinct rows of each readable chart pull."""
     lake = _lake(spark, data_dir, layout.BRONZE_POPULAR)
     popular.load_charts(lake)
     return lake.table(layout.BRONZE_POPULAR).read()
 
 
 def silver_popular(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the popularity series under the reporting names, without undated rows."""
+    """The popularity series as reports read it: dated rows only, under Portuguese names."""
     lake = _lake(spark, data_dir)
     popular.rebuild_silver(lake, lake.landing.read("popular_history"))
     return lake.table(layout.SILVER_POPULAR).read()
@@ -158,28 +176,28 @@ def silver_popular(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_popular_today(
     spark: SparkSession, data_dir: str, today: date = LAST_HISTORY_DAY
 ) -> DataFrame:
-    """Publish each movie that is popular `today` in a region, with its latest reading."""
+    """One row per region and movie that charted `today`, from the day's last run that had it."""
     lake = _lake(spark, data_dir)
     popular.publish_today(lake, today, popular.to_silver(lake.landing.read("popular_history")))
     return lake.table(layout.GOLD_POPULAR).read()
 
 
 def popular_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the charts from landed pages to gold, day by day."""
+    """The gold chart of the last landed day, after every day went through all three layers."""
     lake = _lake(spark, data_dir, layout.BRONZE_POPULAR)
     daily.run_days(lake, _page_days(lake, feeds.POPULAR), daily.chain_to("gold_popular_today"))
     return lake.table(layout.GOLD_POPULAR).read_or_empty()
 
 
 def bronze_id_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the unseen ids of every export to the id table."""
+    """The id table after all exports were loaded. A new id is dated by its first sound export."""
     lake = _lake_with_exports(spark, data_dir, [layout.BRONZE_IDS])
     ids.load_exports(lake, exports.export_days(spark, lake.exports_dir))
     return lake.table(layout.BRONZE_IDS).read()
 
 
 def export_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each export's ids through CSV into the staging table, which keeps the last load."""
+    """The staging table after each export in turn was handed over as CSV: the last one's ids."""
     lake = _lake(spark, data_dir)
     lines = lake.landing.read("export_lines")
     staging = ids.IdStaging(lake)
@@ -190,32 +208,32 @@ def export_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the change feed into each day's movies to refetch."""
+    """The non-adult movies that whole pulls of the change feed name, once per day."""
     return details.read_changes(_lake(spark, data_dir), None, Scratch(spark, "changes"))
 
 
 def pending_detail_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the fetch of the known ids without details, in batches of 100."""
+    """The requests still to make, one per known id without details, in batches of 100."""
     archive = Archive(spark, data_dir)
     pending = details.pending_ids(archive.read("known_ids"), archive.read("movie_details"))
     return details.plan_batches(pending)
 
 
 def detail_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each detail request why its movie was or was not loaded."""
+    """How each day's request for a movie ended: ok, not_found, invalid, adult or failed."""
     responses = Archive(spark, data_dir).read("detail_responses")
     return documents.assess_requests(responses).drop("movie")
 
 
 def detail_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten each day's valid movie documents into typed rows."""
+    """The bronze columns of every request that ended well, stamped with its day's run time."""
     assessed = documents.assess_requests(Archive(spark, data_dir).read("detail_responses"))
     movies = documents.movies(assessed, at_utc(F.col("run_date"), details.RUN_TIME))
     return movies.select(*schemas.MOVIE).drop("job_date")
 
 
 def bronze_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the bronze movie table current, day by day: append unseen movies, merge changed ones."""
+    """The bronze movie table after each landed day added unseen movies and merged changed ones."""
     lake = _lake(spark, data_dir, layout.BRONZE_IDS, layout.BRONZE_DETAILS)
     for run_ts in _detail_runs(lake):
         details.load_details(lake, run_ts)
@@ -223,7 +241,11 @@ def bronze_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def details_backfill_resume(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Work off the movies without details in saved batches, pausing once on the first day."""
+    """What became of each movie without details in a backfill over the landed days.
+
+    The first day's run ends after half of its `batches` and is then started again, as happens when
+    a long backlog outlasts its time slot.
+    """
     lake = _lake(spark, data_dir, layout.BRONZE_IDS, layout.BRONZE_DETAILS)
     runs = _detail_runs(lake)
     if runs:
@@ -238,7 +260,7 @@ def details_backfill_resume(spark: SparkSession, data_dir: str, batches: int = 2
 def silver_details(
     spark: SparkSession, data_dir: str, first_load: datetime = FIRST_LOAD
 ) -> DataFrame:
-    """Load silver with what had landed at `first_load`, then with the increment since."""
+    """Silver after two incremental loads: of what had landed at `first_load`, and of the rest."""
     lake = _lake(spark, data_dir)
     bronze = lake.landing.read("movie_details")
     catalog.refresh_silver(lake, first_load.date(), _landed_before(bronze, first_load))
@@ -249,7 +271,7 @@ def silver_details(
 def gold_dim_movie(
     spark: SparkSession, data_dir: str, first_load: datetime = FIRST_LOAD
 ) -> DataFrame:
-    """Upsert the catalog into the dimension as it stood at `first_load`, then as it stands."""
+    """The dimension after two upserts: of the catalog at `first_load`, and of the whole of it."""
     lake = _lake(spark, data_dir)
     bronze = lake.landing.read("movie_details")
     for seen in (_landed_before(bronze, first_load), bronze):
@@ -260,7 +282,7 @@ def gold_dim_movie(
 def gold_fact_movie(
     spark: SparkSession, data_dir: str, runs: Sequence[datetime] = (*FACT_RUNS, FACT_RUNS[-1])
 ) -> DataFrame:
-    """Append the catalog's measures as they stood at each run. A repeated run adds nothing."""
+    """Every movie's votes and popularity as known at each run. A repeated run adds nothing."""
     lake = _lake(spark, data_dir)
     bronze = lake.landing.read("movie_details")
     for run_ts in runs:
@@ -269,7 +291,7 @@ def gold_fact_movie(
 
 
 def catalog_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the catalog from exports to gold, day by day, and join the facts to the dimension."""
+    """The facts of each landed day, from export to gold, beside the final dimension's columns."""
     lake = _lake_with_exports(spark, data_dir, [layout.BRONZE_IDS, layout.BRONZE_DETAILS])
     for run_ts in _detail_runs(lake):
         catalog.run_catalog(lake, run_ts)
@@ -281,7 +303,7 @@ def catalog_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_jobs_daily_run(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DAY) -> DataFrame:
-    """Import all history, run all of one day's jobs, and count the rows of each job's output."""
+    """The size of each job's output after all history was imported and one whole day was run."""
     lake = _lake_with_exports(spark, data_dir, None)
     daily.run_day(lake, day)
     return daily.row_counts(lake)
@@ -299,7 +321,7 @@ def _lake_with_exports(spark: SparkSession, data_dir: str, history: list[TableSp
     side_by_side(
         spark,
         lambda: import_history(lake, lake.landing, history),
-        lambda: exports.write_exports(lake.landing.read("export_lines"), lake.exports_dir),
+        lambda: import_exports(lake, lake.landing),
     )
     return lake
 

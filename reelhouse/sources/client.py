@@ -24,8 +24,12 @@ _ROWS_PER_BATCH = 1_000
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Response:
     """The default transport. An error status is an answer like any other."""
+    request = urllib.request.Request(url)
+    for name, value in headers.items():
+        # A redirect must not carry the token to another host.
+        request.add_unredirected_header(name, value)
     try:
-        answer = urllib.request.urlopen(urllib.request.Request(url, None, headers), timeout=timeout)
+        answer = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as refusal:
         answer = refusal
     with answer:

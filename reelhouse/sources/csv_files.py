@@ -21,8 +21,8 @@ READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSch
 
 # Possessive quantifiers keep matching linear, and the stack flat, on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^;\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\z)({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = r"(?:\A\uFEFF)?+"
+_RECORD = rf"(?!\z){_BYTE_ORDER_MARK}({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +38,7 @@ def parse_documents(documents: DataFrame, text: str, fields: Columns) -> DataFra
     another number of fields than `fields`. A field that is empty or does not convert is null.
     """
     kept = [name for name in documents.columns if name != text]
-    records = F.regexp_extract_all(F.ltrim(F.col(text), F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD))
+    records = F.regexp_extract_all(text, F.lit(_RECORD))
     values = [
         from_text(_unquoted(F.col("_fields")[index]), data_type).alias(name)
         for index, (name, data_type) in enumerate(fields.items())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.joins import lookup
 from reelhouse.sources import schemas, storage
 from reelhouse.sources.json_text import with_json_object
+from reelhouse.sources.storage import Scratch
 
 FILE = ("export_date", "file_id")
 LINE = {"id": "bigint"}
@@ -66,12 +67,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*FILE, line.isNotNull().alias("is_object"), line["id"].alias("id"))
 
 
-def rejected_files(parsed: DataFrame) -> DataFrame:
-    """The files with a line that is no JSON object: they may be cut, so none of them is used."""
-    return parsed.where(~F.col("is_object")).groupBy(*FILE).agg(F.count("*").alias("bad_lines"))
+def screen(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The (`export_date`, `id`) of the lines in accepted files, and the rejected files.
 
-
-def accepted_ids(parsed: DataFrame) -> DataFrame:
-    """The (`export_date`, `id`) of every line with an id in a file that is not rejected."""
-    accepted = lookup(parsed, rejected_files(parsed), FILE, "left_anti")
-    return accepted.where(F.col("id").isNotNull()).select("export_date", "id")
+    A file with a line that is no JSON object may have been cut, so none of its lines is used.
+    """
+    parsed = scratch.keep(parse_lines(lines))
+    broken = parsed.where(~F.col("is_object"))
+    # Written, the rejected files have a known size; if that is small, the join needs no shuffle.
+    rejected = scratch.keep(broken.groupBy(*FILE).agg(F.count("*").alias("bad_lines")))
+    accepted = lookup(parsed.where(F.col("id").isNotNull()), rejected, FILE, "left_anti")
+    return accepted.select("export_date", "id"), rejected

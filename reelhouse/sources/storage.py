@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The file that Spark adds to an output folder last.
+FINISHED = "_SUCCESS"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -36,6 +38,25 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def finished_outputs(spark: SparkSession, prefix: str) -> list[str]:
+    """The folders whose path starts with `prefix` and that Spark wrote to the end, newest first."""
+    parent, _, start = prefix.rpartition("/")
+    finished_at = {}
+    for name in children(spark, parent):
+        if name.startswith(start):
+            file_system, marker = _locate(spark, f"{parent}/{name}/{FINISHED}")
+            if file_system.exists(marker):
+                finished_at[name] = file_system.getFileStatus(marker).getModificationTime()
+    return [f"{parent}/{name}" for name in sorted(finished_at, key=finished_at.get, reverse=True)]
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a folder to a path that is not taken."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot move {path} to {new_path}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 

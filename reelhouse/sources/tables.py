@@ -4,7 +4,7 @@ Every change goes through one of Spark's own writers. A table takes one writer a
 """
 
 import logging
-import time
+import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -17,11 +17,11 @@ from reelhouse.operators.joins import lookup, missing_from
 from reelhouse.sources import csv_files, storage
 from reelhouse.sources.schemas import Columns, conformed, ddl, no_rows
 
-# The name that Spark gives the partition of null values.
+# Spark's names for the partition of null values, and for the folder of partitions to swap in.
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
-# The file that Spark writes last, and the option that makes sure it does.
-_COMPLETE = "_SUCCESS"
-_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_SWAP_FOLDER = ".spark-staging-"
+_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_WORK_FOLDER_OPTION = "mapreduce.job.application.attempt.id"
 
 log = logging.getLogger(__name__)
 
@@ -121,15 +121,28 @@ class Table:
         """The labels of the partitions that `rows` belong to."""
         return [row[0] for row in rows.select(self.spec.partitioning.label()).distinct().collect()]
 
-    def create_if_absent(self) -> "Table":
-        """Create the table without rows, unless it exists."""
+    def open(self) -> "Table":
+        """Make the table ready for a job that writes it: create it if absent, or else repair it.
+
+        Spark swaps a partition by removing the old folder and then moving the new one in. If an
+        application was killed between the two, the move is made now.
+        """
         if not self.exists():
             storage.make_folder(self.spark, self.path)
+        elif self.spec.partitioning:
+            for swap in storage.finished_outputs(self.spark, f"{self.path}/{_SWAP_FOLDER}"):
+                stored = {*storage.children(self.spark, self.path), storage.FINISHED}
+                for name in set(storage.children(self.spark, swap)) - stored:
+                    log.warning("Restoring %s of %s from %s", name, self.path, swap)
+                    storage.move(self.spark, f"{swap}/{name}", f"{self.path}/{name}")
         return self
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._writer(rows).mode("append").save(self.path)
+        # All appends share one work folder by default, so this one would also publish the files
+        # that a killed one left there.
+        writer = self._writer(rows).option(_WORK_FOLDER_OPTION, secrets.randbits(31))
+        writer.mode("append").save(self.path)
 
     def replace(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Rebuild the whole table from rows that do not depend on it.
@@ -151,7 +164,7 @@ class Table:
         A full copy is written beside the table first. If overwriting the table then fails, the
         copy stays, and reads use it until a later rewrite succeeds.
         """
-        copy = storage.OwnFolder(self.spark, f"{self.path}.copy-{time.time_ns()}")
+        copy = storage.OwnFolder(self.spark, f"{self.path}.copy")
         try:
             self._writer(rows).save(copy.path)
         except Exception:
@@ -205,7 +218,7 @@ class Table:
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store `combine` of the new and the stored rows of the partitions that `rows` touch."""
         if labels := self.partitions_of(rows):
-            stored = self.read(labels)
+            stored = self.open().read(labels)
             self.replace_partitions(combine(stored.unionByName(rows.select(*stored.columns))))
 
     def _replace_keys(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> None:
@@ -239,16 +252,11 @@ class Table:
 
     def _current_path(self) -> str:
         """The table's folder, or the newest full copy if a rewrite left the table unfinished."""
-        if self.spec.partitioning or storage.exists(self.spark, f"{self.path}/{_COMPLETE}"):
+        if self.spec.partitioning or storage.exists(self.spark, f"{self.path}/{storage.FINISHED}"):
             return self.path
-        parent, _, name = self.path.rpartition("/")
-        for sibling in reversed(storage.children(self.spark, parent)):
-            copy = f"{parent}/{sibling}"
-            if sibling.startswith(f"{name}.copy-") and storage.exists(
-                self.spark, f"{copy}/{_COMPLETE}"
-            ):
-                log.warning("%s was left unfinished; reading %s instead", self.path, copy)
-                return copy
+        if copies := storage.finished_outputs(self.spark, f"{self.path}.copy-"):
+            log.warning("%s was left unfinished; reading %s instead", self.path, copies[0])
+            return copies[0]
         return self.path
 
     def _folder(self, label: str) -> str:
@@ -263,7 +271,7 @@ class Table:
         writer.mode("overwrite").option("partitionOverwriteMode", partition_mode).save(self.path)
 
     def _format(self, writer: DataFrameWriter) -> DataFrameWriter:
-        options = {**self.spec.format.write_options, **_MARK_COMPLETE}
+        options = {**self.spec.format.write_options, **_MARK_FINISHED}
         return writer.format(self.spec.format.name).options(**options)
 
     def _writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:

@@ -28,7 +28,7 @@ DAILY_POPULARITY = TableSpec(
 
 
 def _merge_readings(lake: Lake, readings: DataFrame, batch: int) -> None:
-    table = lake.table(DAILY_POPULARITY)
+    table = lake.table(DAILY_POPULARITY).open()
     stored = table.read(table.partitions_of(readings))
     counted = stored.where(F.col("batch") == batch).select(*_KEY)
     additions = (

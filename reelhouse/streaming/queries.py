@@ -9,42 +9,42 @@ from reelhouse.streaming.runner import StreamJob, replay
 
 
 def stream_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each movie's newest version as versions land, late ones included."""
+    """One row per movie, its newest version, in whatever order the versions landed."""
     return _replay(spark, data_dir, catalog.DETAILS_UPSERT)
 
 
 def stream_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register each movie id once as export lines land."""
+    """The known ids plus every streamed one, dated by its earliest export. Lines count singly."""
     return _replay(spark, data_dir, catalog.NEW_IDS)
 
 
 def stream_detail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the votes and popularity of each usable movie document as it lands."""
+    """The votes and popularity in each usable response, once however often it was delivered."""
     return _replay(spark, data_dir, catalog.DETAIL_INGEST)
 
 
 def stream_changes_answered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match change notices with the detail responses that answer them in time."""
+    """Each change notice with the day its movie was fetched again, if by the following day."""
     return _replay(spark, data_dir, catalog.CHANGES_ANSWERED)
 
 
 def stream_pull_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce each pull of a personal list once all its pages have landed."""
+    """The personal-list pulls that became whole, with their numbers of pages and entries."""
     return _replay(spark, data_dir, lists.PULL_COMPLETION)
 
 
 def stream_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the movie registry current as list pages land."""
+    """The movie registry after every readable list page was recorded as it landed."""
     return _replay(spark, data_dir, lists.REGISTRY)
 
 
 def stream_list_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each list entry's first day, last day and latest values as snapshots land."""
+    """One row per list entry with its first day, its last day and the values of that day."""
     return _replay(spark, data_dir, lists.LIST_STATE)
 
 
 def stream_popularity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each movie's daily popularity across regions as chart rows land."""
+    """Per movie and day: the number, mean and maximum of its readings in all regions."""
     return _replay(spark, data_dir, charts.POPULARITY_DAILY)
 
 

@@ -1,8 +1,10 @@
 """The API connector, through transports that use no network. Tokens and answers are made up."""
 
 import gzip
+import io
 import json
 from dataclasses import replace
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -66,6 +68,15 @@ def test_only_a_throttled_request_is_retried_once_after_ten_seconds(waits, answe
     assert waits == [10.0] * (len(answers) - 1)
 
 
+def test_http_get_returns_error_answers_and_keeps_the_token_from_redirects(monkeypatch):
+    def refuse(request, timeout):
+        assert (request.headers, request.get_header("Authorization")) == ({}, "Bearer made-up")
+        raise HTTPError(request.full_url, 429, "refused", {}, io.BytesIO("ação".encode()))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert client.http_get(BASE, {"Authorization": "Bearer made-up"}, 10.0) == (429, "ação")
+
+
 def test_each_feed_is_asked_with_its_parameters_up_to_its_last_page(lake, tmp_path):
     def answer(url):
         number = int(parse_qs(urlsplit(url).query)["page"][0])

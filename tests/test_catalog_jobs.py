@@ -61,8 +61,16 @@ def test_a_day_without_new_or_changed_movies_writes_nothing(lake):
     before = data_files(f"{lake.root}/bronze")
     details.load_details(lake, RUN_2)
     assert data_files(f"{lake.root}/bronze") == before
-    with pytest.raises(FileExistsError):
-        import_history(lake, lake.landing, [layout.BRONZE_IDS])
+
+
+def test_a_failed_import_can_be_run_again_without_doubling_rows(lake):
+    tables = [layout.BRONZE_IDS, layout.BRONZE_DETAILS]
+    land(lake.landing.folder, "known_ids", [(1, "daily_dump", at(D1))])
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        import_history(lake, lake.landing, tables)
+    land(lake.landing.folder, "movie_details", [version(1, 1, at(D1))])
+    import_history(lake, lake.landing, tables)
+    assert [lake.table(spec).read().count() for spec in tables] == [1, 1]
 
 
 def test_silver_misses_an_older_late_row_but_takes_a_tied_one(lake):

@@ -1,6 +1,7 @@
 import pytest
 
 from reelhouse.cli import main
+from reelhouse.plans.lists import read_snapshots
 from reelhouse.sources.schemas import FEED_PAGES
 from reelhouse.streaming.jobs import STREAM_JOBS
 from tests.builders import D1, D2, at, frame, land, page, rows_of
@@ -17,6 +18,19 @@ def test_run_then_query_the_lake_with_sql(lake, tmp_path):
     assert rows_of(lake.spark.read.parquet(output)) == [(1, D1, D2)]
 
 
+def test_import_list_takes_over_older_files_once(lake, tmp_path):
+    files = tmp_path / "old"
+    files.mkdir()
+    text = "\ufeffid;original_title;title;rating;job_date\r\n42.0;Ação;;7.5;2025-06-01\r\n"
+    (files / "rated_20250601.csv").write_bytes(text.encode())
+    command = ["import-list", "--root", lake.root, "rated_movies", "--files", str(files)]
+    for owner in ("7", "8", "7"):
+        main([*command, "--owner", owner], lake.spark)
+    assert rows_of(read_snapshots(lake)) == [
+        (owner, "rated_movies", 42, "Ação", None, 7.5, D1) for owner in (7, 8)
+    ]
+
+
 def test_stream_catches_up_with_the_landing_folder(lake):
     lake.landing.land("feed_pages", frame(lake.spark, FEED_PAGES, [page(1, [1])]), "feed")
     main(["stream", "--root", lake.root, "registry"], lake.spark)

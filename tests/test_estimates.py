@@ -138,7 +138,8 @@ def test_segments_explain_much_of_the_variance(current):
 
 def test_equal_movies_share_a_segment_even_if_there_are_few(spark):
     small = {"budget": 5, "revenue": 5, "runtime": 5, "vote_count": 5, "vote_average": 5.0}
-    catalog = movies(spark, small, small, small | {"budget": 500}, small | {"revenue": 0})
+    large = dict.fromkeys(small, 9)
+    catalog = movies(spark, small, small, large, small | {"revenue": 0})
     (_, first), (_, second), (_, third) = rows_of(segments.segment_movies(catalog))
     assert first == second != third
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.sources import csv_files, documents, exports, feeds, pages, schemas
 from reelhouse.sources.json_text import is_json, with_json_object
+from reelhouse.sources.storage import Scratch
 from tests.builders import D1, D2, at, frame, ordered, page, response, rows_of
 
 
@@ -138,9 +139,11 @@ def test_exports_are_gzip_files_and_one_bad_line_rejects_its_file(spark, tmp_pat
     assert b'{"id":1}\n' in gzip.decompress(stored.read_bytes())
     assert exports.export_days(spark, str(tmp_path)) == [D1]
 
-    parsed = exports.parse_lines(exports.read_exports(spark, str(tmp_path), [D1]))
-    assert rows_of(exports.accepted_ids(parsed)) == [(D1, 1)]
-    assert rows_of(exports.rejected_files(parsed)) == [(D1, 2, 1)]
+    with Scratch(spark, "test") as scratch:
+        read = exports.read_exports(spark, str(tmp_path), [D1])
+        accepted, rejected = exports.screen(read, scratch)
+        assert rows_of(accepted) == [(D1, 1)]
+        assert rows_of(rejected) == [(D1, 2, 1)]
 
 
 def test_a_missing_export_is_an_error(spark, tmp_path):

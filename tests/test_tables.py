@@ -1,4 +1,5 @@
 import itertools
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,9 +29,9 @@ def test_a_missing_table_is_an_error_and_a_new_one_is_empty(lake, rows):
     table = lake.table(DAILY)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         table.read()
-    assert table.read_or_empty().dtypes == table.create_if_absent().read().dtypes
+    assert table.read_or_empty().dtypes == table.open().read().dtypes
     table.append(rows((1, "a", D1)))
-    assert table.create_if_absent().read().count() == 1
+    assert table.open().read().count() == 1
 
 
 def test_rows_are_partitioned_and_clustered(lake, rows):
@@ -58,6 +59,22 @@ def test_insert_new_never_changes_a_stored_row(lake, rows):
     assert rows_of(table.read()) == [(1, "a", D1), (2, "b", D2)]
 
 
+def test_an_append_does_not_publish_the_files_of_a_killed_one(lake, rows):
+    table = lake.table(DAILY)
+    finished_task = f"{table.path}/_temporary/0/task_202506010400_0001_m_000000/day=2025-06-01"
+    rows((1, "a", D1)).write.parquet(finished_task)
+    table.insert_new(rows((1, "a", D1)), ["id"])
+    assert rows_of(table.read()) == [(1, "a", D1)]
+
+
+def test_a_partition_is_restored_if_its_writer_was_killed_during_the_swap(lake, rows):
+    table = lake.table(DAILY)
+    table.append(rows((2, "old", D2)))
+    swap = replace(DAILY, name=f"{DAILY.name}/.spark-staging-killed")
+    lake.table(swap).append(rows((1, "new", D1), (2, "new", D2)))
+    assert rows_of(table.open().read()) == [(1, "new", D1), (2, "old", D2)]
+
+
 def test_upsert_overwrites_with_nulls_and_rewrites_only_changed_partitions(lake, rows):
     table = lake.table(DAILY)
     table.append(rows((1, "a", D1), (2, "b", D2), (3, "c", D2)))
@@ -136,9 +153,9 @@ def test_a_rewrite_that_fails_early_leaves_the_table_and_no_copy(lake, rows):
 def test_a_rewrite_that_fails_while_overwriting_loses_nothing(lake, rows, monkeypatch):
     table = lake.table(FLAT_CSV)
     table.append(rows((1, "a", D1)))
-    replace = Table.replace
+    overwrite = Table.replace
     with monkeypatch.context() as patch, pytest.raises(Exception, match="task lost"):
-        patch.setattr(Table, "replace", lambda self, rows: replace(self, failing(rows)))
+        patch.setattr(Table, "replace", lambda self, rows: overwrite(self, failing(rows)))
         table.rewrite(table.read().union(rows((2, "b", D2))))
     assert not data_files(table.path)
     assert rows_of(table.read_or_empty(), "id") == [(1,), (2,)]

@@ -52,6 +52,11 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
+def compact_date(day: Column) -> Column:
+    """A date as the number yyyyMMdd."""
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
 def or_epoch(instant: Column) -> Column:
     """The timestamp, or 1970-01-01 if it is null."""
     return F.coalesce(instant, F.timestamp_seconds(F.lit(0)))

@@ -118,7 +118,7 @@ def backfill(lake: Lake, run_ts: datetime, batches: int, stop_after: int | None
             responses = present_in(extract.detail_responses(lake, ids, day), ids, ["movie_id"])
             fetched = scratch.keep(_assessed(ids, responses, day))
             _append_movies(bronze, fetched, run_ts)
-            misses.append(_misses(fetched))
+            misses.append(_misses(fetched), partitions=1)
 
 
 def backfill_progress(lake: Lake, backlog: DataFrame) -> DataFrame:
@@ -150,4 +150,4 @@ def _misses(fetched: DataFrame) -> DataFrame:
 def _append_movies(bronze: Table, fetched: DataFrame, run_ts: datetime) -> None:
     movies = documents.movies(fetched, F.lit(run_ts))
     if not movies.isEmpty():
-        bronze.append(movies.withColumn("row_id", F.lit(None)))
+        bronze.append(movies.withColumn("row_id", F.lit(None)), partitions=1)

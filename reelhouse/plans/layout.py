@@ -2,7 +2,14 @@
 
 from reelhouse.sources import feeds, schemas
 from reelhouse.sources.feeds import Feed
-from reelhouse.sources.tables import SEMICOLON_CSV, TableSpec, by_date, by_month, by_utc_day
+from reelhouse.sources.tables import (
+    SEMICOLON_CSV,
+    TableSpec,
+    by_compact_date,
+    by_date,
+    by_month,
+    by_utc_day,
+)
 
 EPISODE_RECORD = {**feeds.EPISODE_ITEM, "air_date": "date", "data_hora_execucao": "date"}
 
@@ -16,7 +23,7 @@ def daily_files(feed: Feed) -> TableSpec:
     return TableSpec(
         f"bronze/{feed.name}",
         {"owner_id": "bigint", **record},
-        by_date(day, "yyyyMMdd"),
+        by_compact_date(day),
         cluster_by=["owner_id"],
         format=SEMICOLON_CSV,
     )

@@ -111,7 +111,8 @@ def rebuild_silver(lake: Lake, feed: Feed, history: DataFrame | None = None) ->
     spec, summarize = SILVER[feed.name]
     if history is None:
         history = lake.table(layout.daily_files(feed)).read()
-    lake.table(spec).replace(summarize(history))
+    # The entries that are still listed all fall into the latest month or two.
+    lake.table(spec).replace(summarize(history), partitions=2)
 
 
 def publish_watchlist(lake: Lake) -> None:

@@ -72,4 +72,4 @@ def publish_today(lake: Lake, today: date, silver: DataFrame | None = None) -> N
     """Replace gold with today's slice of `silver`, by default the stored partition of that day."""
     if silver is None:
         silver = lake.table(layout.SILVER_POPULAR).read([today.isoformat()])
-    lake.table(layout.GOLD_POPULAR).replace(popular_on(silver, today))
+    lake.table(layout.GOLD_POPULAR).replace(popular_on(silver, today), partitions=1)

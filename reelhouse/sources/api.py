@@ -98,8 +98,9 @@ def fetch_export(
 
 
 def _send(requests: DataFrame, keys: list[str], api: Api, method, schema: pa.Schema) -> DataFrame:
-    # Partitioning by key gives a retried task the same requests as the lost one.
-    spread = requests.repartition(api.connections, *keys).sortWithinPartitions(*keys)
+    # A retried task gets the same requests as the lost one. The hash keeps Spark from reusing an
+    # earlier shuffle by these keys, whose few bytes it would then merge into a single task.
+    spread = requests.repartition(api.connections, F.xxhash64(*keys)).sortWithinPartitions(*keys)
     return spread.mapInArrow(client.answering(api, method, schema), from_arrow_schema(schema))
 
 

@@ -15,7 +15,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
+# Quoted line breaks mean that one task must read a whole file, so files are kept short.
+WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": "500000"}
 # A wrong header or a field of the wrong type fails the read instead of turning into nulls.
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 

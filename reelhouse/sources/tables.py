@@ -5,13 +5,13 @@ Every change goes through one of Spark's own writers. A table takes one writer a
 
 import logging
 import secrets
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.dates import month_start, utc_day
+from reelhouse.functions.dates import compact_date, month_start, utc_day
 from reelhouse.operators import merge
 from reelhouse.operators.joins import lookup, missing_from
 from reelhouse.sources import csv_files, storage
@@ -22,6 +22,7 @@ _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _SWAP_FOLDER = ".spark-staging-"
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _WORK_FOLDER_OPTION = "mapreduce.job.application.attempt.id"
+_LEAST_WRITERS = 32
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +48,13 @@ class Partitioning:
     source: str
     derive: Callable[[Column], Column]
 
+    def value(self) -> Column:
+        """Each row's partition, as a date or number called `name`."""
+        return self.derive(F.col(self.source)).alias(self.name)
+
     def label(self) -> Column:
-        """Each row's label, as a text column called `name`."""
-        value = self.derive(F.col(self.source)).cast("string")
-        return F.coalesce(value, F.lit(_NULL_LABEL)).alias(self.name)
+        """The column that `value` makes, as the text `label` that Spark names its folder by."""
+        return F.coalesce(F.col(self.name).cast("string"), F.lit(_NULL_LABEL)).alias("label")
 
 
 def by_utc_day(timestamp: str) -> Partitioning:
@@ -58,9 +62,14 @@ def by_utc_day(timestamp: str) -> Partitioning:
     return Partitioning("day", timestamp, utc_day)
 
 
-def by_date(day: str, pattern: str = "yyyy-MM-dd") -> Partitioning:
-    """One folder per value of a date column."""
-    return Partitioning("day", day, lambda value: F.date_format(value, pattern))
+def by_date(day: str) -> Partitioning:
+    """One folder per value of a date column, labelled yyyy-MM-dd."""
+    return Partitioning("day", day, lambda value: value)
+
+
+def by_compact_date(day: str) -> Partitioning:
+    """One folder per value of a date column, labelled yyyyMMdd."""
+    return Partitioning("day", day, compact_date)
 
 
 def by_month(day: str) -> Partitioning:
@@ -100,11 +109,11 @@ class Table:
         """A frame with the table's columns and no rows."""
         return no_rows(self.spark, self.spec.columns)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, in which case no other one is even listed."""
-        if partitions is None:
+    def read(self, labels: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of the partitions with these `labels`; no other is even listed."""
+        if labels is None:
             return self._load([self._current_path()])
-        found = sorted(set(partitions) & set(self.partitions()))
+        found = sorted(set(labels) & set(self.partitions()))
         return self._load([self._folder(label) for label in found]) if found else self.empty()
 
     def read_or_empty(self) -> DataFrame:
@@ -119,7 +128,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that `rows` belong to."""
-        return [row[0] for row in rows.select(self.spec.partitioning.label()).distinct().collect()]
+        values = rows.select(self.spec.partitioning.value()).distinct()
+        return [row.label for row in values.select(self.spec.partitioning.label()).collect()]
 
     def open(self) -> "Table":
         """Make the table ready for a job that writes it: create it if absent, or else repair it.
@@ -137,26 +147,26 @@ class Table:
                     storage.move(self.spark, f"{swap}/{name}", f"{self.path}/{name}")
         return self
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, partitions: int | None = None) -> None:
+        """Add rows. Saying that they fill only a few `partitions` spreads those over more tasks."""
         # All appends share one work folder by default, so this one would also publish the files
         # that a killed one left there.
-        writer = self._writer(rows).option(_WORK_FOLDER_OPTION, secrets.randbits(31))
+        writer = self._writer(rows, partitions).option(_WORK_FOLDER_OPTION, secrets.randbits(31))
         writer.mode("append").save(self.path)
 
-    def replace(self, rows: DataFrame, shuffle: bool = True) -> None:
+    def replace(self, rows: DataFrame, partitions: int | None = None, shuffle: bool = True) -> None:
         """Rebuild the whole table from rows that do not depend on it.
 
         Rows that come straight from a table with the same partitions need no `shuffle`.
         """
-        self._overwrite(self._writer(rows, shuffle), "static")
+        self._overwrite(self._writer(rows, partitions, shuffle), "static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: int | None = None) -> None:
         """Replace the partitions that `rows` belong to. The rows may be computed from them.
 
         Spark swaps the folders only once every task has succeeded.
         """
-        self._overwrite(self._writer(rows), "dynamic")
+        self._overwrite(self._writer(rows, partitions), "dynamic")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace an unpartitioned table by rows computed from it, with no moment of loss.
@@ -174,13 +184,13 @@ class Table:
         copy.drop()
 
     def insert_new(
-        self, rows: DataFrame, keys: Sequence[str], partitions: Iterable[str] | None = None
+        self, rows: DataFrame, keys: Sequence[str], labels: Collection[str] | None = None
     ) -> None:
         """Add the rows whose key is not stored yet, so that a replay adds nothing.
 
-        Name the `partitions` in which those keys can lie, if known, to leave the rest unread.
+        Give the `labels` of the partitions in which those keys can lie to leave the rest unread.
         """
-        self.append(missing_from(rows, self.read(partitions), keys))
+        self.append(missing_from(rows, self.read(labels), keys), len(labels) if labels else None)
 
     def update(self, source: DataFrame, keys: Sequence[str]) -> None:
         """Overwrite the columns that `source` has in all rows of its keys, nulls included.
@@ -192,7 +202,7 @@ class Table:
             raise ValueError("An update cannot move rows to other partitions; use upsert")
         matched = lookup(self.read(), merge.unique_keys(source, keys), keys, "left_semi")
         if labels := self.partitions_of(matched):
-            self.replace_partitions(merge.update(self.read(labels), source, keys))
+            self.replace_partitions(merge.update(self.read(labels), source, keys), len(labels))
 
     def upsert(self, source: DataFrame, keys: Sequence[str]) -> None:
         """In a partitioned table, replace the rows of matched keys and insert the other rows.
@@ -211,7 +221,7 @@ class Table:
         """
         labels = set(self.partitions_of(keys))
         if labels.isdisjoint(self.partitions()):
-            self.replace_partitions(rows)
+            self.replace_partitions(rows, len(labels))
         else:
             self._replace_keys(self.read(labels), keys, rows)
 
@@ -219,7 +229,8 @@ class Table:
         """Store `combine` of the new and the stored rows of the partitions that `rows` touch."""
         if labels := self.partitions_of(rows):
             stored = self.open().read(labels)
-            self.replace_partitions(combine(stored.unionByName(rows.select(*stored.columns))))
+            combined = combine(stored.unionByName(rows.select(*stored.columns)))
+            self.replace_partitions(combined, len(labels))
 
     def _replace_keys(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> None:
         """Rewrite the partitions that lose or gain rows, reading only those that keep old ones."""
@@ -227,7 +238,7 @@ class Table:
         if any(effect.keeps or effect.gains for effect in effects):
             survivors = self.read(effect.label for effect in effects if effect.keeps)
             rows = rows.select(*self.spec.columns)
-            self.replace_partitions(merge.replace_keys(survivors, keys, rows))
+            self.replace_partitions(merge.replace_keys(survivors, keys, rows), len(effects))
         # Spark leaves a partition alone if no row goes to it, so its old rows would survive.
         for effect in effects:
             if not (effect.keeps or effect.gains):
@@ -235,18 +246,19 @@ class Table:
 
     def _effects(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> list[Row]:
         """One row per changed partition: its `label`, and if it `keeps` or `gains` any rows."""
-        label = self.spec.partitioning.label()
+        partitioning = self.spec.partitioning
         replaced = F.col("_replaced").isNotNull()
         old = lookup(stored, keys.withColumn("_replaced", F.lit(True)), keys.columns)
-        fates = old.select(label, replaced, ~replaced, F.lit(False)).union(
-            rows.select(label, F.lit(False), F.lit(False), F.lit(True))
+        fates = old.select(partitioning.value(), replaced, ~replaced, F.lit(False)).union(
+            rows.select(partitioning.value(), F.lit(False), F.lit(False), F.lit(True))
         )
         flags = ["loses", "keeps", "gains"]
         return (
-            fates.toDF("label", *flags)
-            .groupBy("label")
+            fates.toDF(partitioning.name, *flags)
+            .groupBy(partitioning.name)
             .agg(*[F.bool_or(flag).alias(flag) for flag in flags])
             .where("loses OR gains")
+            .select(partitioning.label(), "keeps", "gains")
             .collect()
         )
 
@@ -274,16 +286,30 @@ class Table:
         options = {**self.spec.format.write_options, **_MARK_FINISHED}
         return writer.format(self.spec.format.name).options(**options)
 
-    def _writer(self, rows: DataFrame, shuffle: bool = True) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, partitions: int | None = None, shuffle: bool = True
+    ) -> DataFrameWriter:
         spec = self.spec
         rows = conformed(rows, spec.columns)
         if spec.partitioning is None:
             rows = rows.sortWithinPartitions(*spec.cluster_by) if spec.cluster_by else rows
             return self._format(rows.write)
         folder = spec.partitioning.name
-        rows = rows.select("*", spec.partitioning.label())
+        rows = rows.select("*", spec.partitioning.value())
         if shuffle:
-            # Rebalancing merges small partitions into few tasks and splits a large one over many.
-            rows = rows.hint("rebalance", folder)
+            rows = _rebalanced(rows, folder, partitions)
         rows = rows.sortWithinPartitions(folder, *spec.cluster_by)
         return self._format(rows.write).partitionBy(folder)
+
+
+def _rebalanced(rows: DataFrame, folder: str, partitions: int | None) -> DataFrame:
+    """Shuffle rows so that small partitions share a task and a large one is split over many.
+
+    Spark splits only past its advisory size. If the rows fill few `partitions`, each is also
+    salted, or one task would write most of a day.
+    """
+    salts = _LEAST_WRITERS // partitions if partitions else 1
+    if salts <= 1:
+        return rows.hint("rebalance", folder)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    return salted.hint("rebalance", folder, "_salt").drop("_salt")

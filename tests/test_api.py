@@ -8,6 +8,7 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from reelhouse.cli import SUBSCRIPTIONS
 from reelhouse.plans import details, extract, layout
@@ -103,6 +104,13 @@ def test_each_feed_is_asked_with_its_parameters_up_to_its_last_page(lake, tmp_pa
     assert lake.landing.read("feed_pages").count() == len(expected)
 
 
+def test_a_fetch_uses_as_many_tasks_as_it_has_connections(lake, tmp_path):
+    api = logged_api(tmp_path / "log", lambda url: (200, str(TaskContext.get().partitionId())))
+    lake = replace(lake, api=replace(api, connections=8))
+    responses = extract.detail_responses(lake, lake.spark.range(200).toDF("movie_id"), D1)
+    assert responses.select("body").distinct().count() == 8
+
+
 def test_a_regional_feed_needs_its_region(lake, tmp_path):
     lake = replace(lake, api=logged_api(tmp_path / "log", lambda url: (200, "{}")))
     subscriptions = frame(lake.spark, SUBSCRIPTIONS, [(5, "upcoming")])

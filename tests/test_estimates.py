@@ -19,6 +19,7 @@ from reelhouse.sources import feeds, rules_sql, schemas
 from reelhouse.sources.archive import Archive
 from tests.builders import D1, at, frame, ordered, rows_of, version
 from tests.compare import connect
+from tests.odd_archive import write_odd_archive
 
 
 @pytest.fixture(scope="module")
@@ -26,10 +27,13 @@ def archive(spark, data_root) -> Archive:
     return Archive(spark, str(data_root / "sf0.1"))
 
 
-@pytest.fixture(scope="module")
-def exact(archive):
-    with connect(archive.folder) as connection:
-        yield lambda sql: ordered(connection.sql(sql).fetchall())
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def any_archive(request, archive, tmp_path_factory) -> Archive:
+    if request.param == "sample":
+        return archive
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_archive(folder, seed=2)
+    return Archive(archive.spark, str(folder))
 
 
 @pytest.fixture(scope="module")
@@ -37,34 +41,41 @@ def current(archive):
     return current_versions(archive.read("movie_details"))
 
 
+def exact(archive: Archive, sql: str) -> list[tuple]:
+    with connect(archive.folder) as connection:
+        return ordered(connection.sql(sql).fetchall())
+
+
 def movies(spark, *fields: dict):
     rows = [version(number, number, at(D1), **values) for number, values in enumerate(fields, 1)]
     return frame(spark, schemas.MOVIE_DETAILS, rows)
 
 
-def test_pending_ids_are_cut_into_batches_of_100(archive, exact):
-    planned = rows_of(pending_detail_batches(archive.spark, archive.folder))
-    pending = exact("SELECT id FROM known_ids ANTI JOIN movie_details USING (id)")
+def test_pending_ids_are_cut_into_batches_of_100(any_archive):
+    planned = rows_of(pending_detail_batches(any_archive.spark, any_archive.folder))
+    pending = exact(any_archive, "SELECT id FROM known_ids ANTI JOIN movie_details USING (id)")
     assert [row[:2] for row in planned] == [(i, f"/3/movie/{i}?language=pt-BR") for (i,) in pending]
     assert Counter(row[2] for row in planned) == Counter(n // 100 + 1 for n in range(len(pending)))
 
 
-def test_reach_is_within_five_percent(archive, exact):
-    estimates = rows_of(sketches.list_reach(archive.read("list_snapshots")))
-    truths = exact("""
+def test_reach_is_within_five_percent(any_archive):
+    estimates = rows_of(sketches.list_reach(any_archive.read("list_snapshots")))
+    sql = """
         SELECT feed, CAST(date_trunc('week', job_date) AS DATE) AS week, count(DISTINCT id),
             count(DISTINCT (owner_id, id))
-        FROM list_snapshots WHERE id IS NOT NULL GROUP BY feed, ROLLUP (week)""")
+        FROM list_snapshots WHERE id IS NOT NULL GROUP BY feed, ROLLUP (week)"""
+    truths = exact(any_archive, sql)
     for estimate, truth in zip(estimates, truths, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
-def test_quantiles_are_near_their_true_positions(archive, exact):
-    estimates = rows_of(sketches.popularity_quantiles(archive.read("popular_history")))
-    days = exact(f"""
+def test_quantiles_are_near_their_true_positions(any_archive):
+    estimates = rows_of(sketches.popularity_quantiles(any_archive.read("popular_history")))
+    sql = f"""
         SELECT {rules_sql.utc_day("job_date")}, list(popularity ORDER BY popularity)
-        FROM popular_history WHERE popularity IS NOT NULL AND job_date IS NOT NULL GROUP BY 1""")
+        FROM popular_history WHERE popularity IS NOT NULL AND job_date IS NOT NULL GROUP BY 1"""
+    days = exact(any_archive, sql)
     for (day, count, *levels), (true_day, values) in zip(estimates, days, strict=True):
         assert (day, count) == (true_day, len(values))
         for level, share in zip(levels, sketches.QUANTILES.values()):
@@ -72,6 +83,43 @@ def test_quantiles_are_near_their_true_positions(archive, exact):
             assert min(abs(place - share * count) for place in places) <= 0.002 * count + 1
 
 
+def test_most_listed_misses_no_frequent_id_and_names_no_rare_one(any_archive):
+    found = rows_of(sketches.most_listed(any_archive.read("list_snapshots")))
+    estimates = {(feed, movie): counts for feed, movie, *counts in found}
+    sql = """
+        SELECT feed, id, count(*), sum(count(*)) OVER (PARTITION BY feed)
+        FROM list_snapshots WHERE id IS NOT NULL GROUP BY feed, id"""
+    for feed, movie, days, total in exact(any_archive, sql):
+        if estimate := estimates.pop((feed, movie), None):
+            assert days >= 0.003 * total
+            assert estimate == [pytest.approx(days, abs=0.002 * total), total]
+        else:
+            assert days < 0.005 * total
+    assert not estimates
+
+
+def test_each_movie_model_covers_exactly_its_movies(any_archive):
+    current = current_versions(any_archive.read("movie_details"))
+
+    def expected(columns: str, condition: str) -> list[tuple]:
+        sql = f"SELECT {columns} FROM ({rules_sql.CURRENT_MOVIES}) WHERE {condition}"
+        return exact(any_archive, sql)
+
+    def subset(labelled: str) -> str:
+        return f"if({labelled}, if(id % 5 = 0, 'test', 'train'), 'unknown')"
+
+    assert rows_of(revenue.estimate_revenue(current).rows, "id", "subset") == expected(
+        f"id, {subset('revenue > 0')}", "status = 'Released' AND budget > 0"
+    )
+    genre = "nullif(string_split(genres_name, ', ')[1], '')"
+    assert rows_of(genres.suggest_genres(current).rows, "id", "subset", "main_genre") == expected(
+        f"id, {subset(f'{genre} IS NOT NULL')}, {genre}", "overview <> ''"
+    )
+    assert rows_of(segments.segment_movies(current), "id") == expected(
+        "id", "budget > 0 AND revenue > 0 AND runtime > 0 AND vote_count > 0 AND vote_average > 0"
+    )
+
+
 def test_most_listed_finds_the_frequent_ids_among_far_more_than_it_tracks(spark):
     row = F.col("id")
     movie = F.when(row % 200 == 0, -1).when(row % 350 == 1, -2).otherwise(row)
@@ -144,7 +192,7 @@ def test_equal_movies_share_a_segment_even_if_there_are_few(spark):
     assert first == second != third
 
 
-def test_predicted_ratings_beat_the_mean_and_cover_the_watchlists(archive, current, exact):
+def test_predicted_ratings_beat_the_mean_and_cover_the_watchlists(archive, current):
     snapshots = archive.read("list_snapshots")
     watchlist = current_entries(snapshots, feeds.WATCHLIST_MOVIES)
     predictions = ratings.predict_ratings(current_ratings(snapshots), watchlist, current)
@@ -153,11 +201,12 @@ def test_predicted_ratings_beat_the_mean_and_cover_the_watchlists(archive, curre
 
     rows = rows_of(predictions.rows)
     assert all(0.5 <= row[-1] <= 10 for row in rows)
-    assert [row[:-1] for row in rows] == exact(f"""
+    sql = f"""
         WITH ratings AS ({rules_sql.CURRENT_RATINGS})
         SELECT owner_id, id, 'test', rating FROM ratings WHERE (owner_id + id) % 5 = 0
         UNION ALL SELECT *, 'watchlist', NULL FROM ({rules_sql.current_entries("watchlist_movies")})
-        ANTI JOIN ratings USING (owner_id, id)""")
+        ANTI JOIN ratings USING (owner_id, id)"""
+    assert [row[:-1] for row in rows] == exact(archive, sql)
 
 
 def test_a_held_out_rating_does_not_inform_its_prediction(spark):

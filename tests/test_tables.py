@@ -43,6 +43,14 @@ def test_rows_are_partitioned_and_clustered(lake, rows):
     assert table.read(["2025-06-02"]).isEmpty()
 
 
+def test_rows_of_one_constant_partition_are_clustered_too(lake, rows):
+    table = lake.table(DAILY)
+    stamped = rows(*[(key, "a", None) for key in range(50, 0, -1)]).withColumn("loaded", F.lit(D1))
+    table.insert_new(stamped, ["id"], ["2025-06-01"])
+    (file,) = data_files(table.path)
+    assert pq.read_table(file)["id"].to_pylist() == list(range(1, 51))
+
+
 def test_replace_leaves_no_old_partition(lake, rows, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     table = lake.table(DAILY)

@@ -12,7 +12,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution broadcasts `table` if its measured size allows, and otherwise splits a hot
     key of `rows` over many tasks. It can only split a join whose sides both come straight from a
     shuffle, which is not so when `table` was just aggregated by the same keys. The null-safe
-    comparison partitions differently from that aggregation, so the split always applies.
+    comparison partitions differently from that aggregation, so the split still applies.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import utc_date, utc_day
+from reelhouse.operators.history import latest_per_key
 from reelhouse.operators.joins import missing_from, present_in, with_presence
 from reelhouse.operators.ordered import with_batch
 from reelhouse.plans import extract, layout
@@ -123,7 +124,7 @@ def backfill(lake: Lake, run_ts: datetime, batches: int, stop_after: int | None
 
 def backfill_progress(lake: Lake, backlog: DataFrame) -> DataFrame:
     """For each `id` of a backlog: the day it was loaded, if ever, its days tried and its title."""
-    loaded = lake.table(layout.BRONZE_DETAILS).read()
+    loaded = latest_per_key(lake.table(layout.BRONZE_DETAILS).read(), ["id"], ["updated_date"])
     loaded = loaded.select("id", utc_day(F.col("job_date")).alias("loaded_on"), "title")
     misses = lake.table(BACKFILL_MISSES).read_or_empty()
     missed = misses.groupBy(F.col("movie_id").alias("id")).agg(F.count("*").alias("missed"))

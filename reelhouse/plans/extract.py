@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.dates import utc_date
 from reelhouse.operators.joins import missing_from
 from reelhouse.plans.lake import Lake
 from reelhouse.sources import api, exports
@@ -17,10 +18,11 @@ def land_pages(lake: Lake, subscriptions: DataFrame, run_ts: datetime) -> None:
 
     Pulls that have landed under this `run_ts` are skipped; use a later one to pull them again.
     """
-    landed = lake.landing.read_or_empty("feed_pages").where(F.col("run_ts") == F.lit(run_ts))
-    due = missing_from(subscriptions, landed, ["owner_id", "feed"])
+    if lake.landing.has("feed_pages"):
+        landed = lake.landing.pages_on(utc_date(run_ts)).where(F.col("run_ts") == F.lit(run_ts))
+        subscriptions = missing_from(subscriptions, landed, ["owner_id", "feed"])
     with Scratch(lake.spark, "extract") as scratch:
-        lake.landing.land("feed_pages", api.fetch_pages(due, lake.api, run_ts, scratch), "feed")
+        lake.landing.land("feed_pages", api.fetch_pages(subscriptions, lake.api, run_ts, scratch))
 
 
 def detail_responses(lake: Lake, ids: DataFrame, day: date) -> DataFrame:
@@ -33,8 +35,7 @@ def detail_responses(lake: Lake, ids: DataFrame, day: date) -> DataFrame:
         landed = lake.landing.read_or_empty("detail_responses").where(on_day)
         due = missing_from(ids, landed, ["movie_id"])
         with Scratch(lake.spark, "extract") as scratch:
-            answers = api.fetch_details(due, lake.api, day, scratch)
-            lake.landing.land("detail_responses", answers, "run_date")
+            lake.landing.land("detail_responses", api.fetch_details(due, lake.api, day, scratch))
     return lake.landing.read("detail_responses").where(on_day)
 
 
@@ -46,4 +47,4 @@ def land_export(lake: Lake, urls: Sequence[str], day: date) -> None:
     with Scratch(lake.spark, "extract") as scratch:
         lines = api.fetch_export(lake.spark, urls, day, scratch)
         exports.write_exports(lines, lake.exports_dir)
-        lake.landing.land("export_lines", lines, "export_date")
+        lake.landing.land("export_lines", lines)

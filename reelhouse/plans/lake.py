@@ -5,10 +5,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.functions.dates import on_utc_day
 from reelhouse.sources.archive import Archive
 from reelhouse.sources.client import Api
 from reelhouse.sources.feeds import Feed
@@ -62,8 +60,8 @@ class Lake:
 
     def pages(self, feeds: Iterable[Feed], day: date | None = None) -> DataFrame:
         """The landed pages of some feeds, for the runs of one UTC day or of all days."""
-        pages = self.landing.read("feed_pages").where(in_feeds(feeds))
-        return pages.where(on_utc_day(F.col("run_ts"), day)) if day else pages
+        pages = self.landing.pages_on(day) if day else self.landing.read("feed_pages")
+        return pages.where(in_feeds(feeds))
 
     def report(self, name: str, run: date | str | None, findings: DataFrame) -> int:
         """Store a run's findings in `reports/<name>`, log their number and return it.
@@ -71,9 +69,8 @@ class Lake:
         A rerun replaces its earlier report. Without a `run`, the findings are about all days.
         """
         path = f"{self.root}/reports/{name}/run={run or 'all'}"
-        counter = Observation()
-        findings.observe(counter, F.count("*").alias("rows")).write.parquet(path, "overwrite")
-        count = counter.get["rows"]
+        findings.write.parquet(path, "overwrite")
+        count = self.spark.read.schema(findings.schema).parquet(path).count()
         log.info("%s: %d rows in %s", name, count, path)
         return count
 

@@ -15,6 +15,7 @@ SETTINGS = {
     # Adaptive execution splits hot join keys and sizes the files that tables are written in.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no statistics, so filters on timestamps could not skip any data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lists, days and stream batches repeat the same plans; the default keeps only 100 compiled.

@@ -4,7 +4,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelhouse.functions.dates import on_utc_day, utc_day
 from reelhouse.sources import schemas, storage
 
 DATASETS = {
@@ -19,6 +21,11 @@ DATASETS = {
     "movie_registry": schemas.REGISTRY,
     "tv_registry": schemas.REGISTRY,
 }
+_FOLDERS = {
+    "export_lines": ["export_date"],
+    "feed_pages": ["run_date", "feed"],
+    "detail_responses": ["run_date"],
+}
 
 
 @dataclass(frozen=True)
@@ -32,22 +39,34 @@ class Archive:
         """Where a dataset lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether a dataset exists."""
+        return storage.exists(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """A dataset, with its declared schema."""
-        columns = DATASETS[name]
-        rows = self.spark.read.schema(schemas.ddl(columns)).parquet(self.path(name))
-        return rows.select(*columns)
+        return self._scan(name).select(*DATASETS[name])
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A dataset, or no rows if nothing has landed in it yet."""
-        if storage.exists(self.spark, self.path(name)):
-            return self.read(name)
-        return schemas.no_rows(self.spark, DATASETS[name])
-
-    def land(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Add rows to a dataset, in one folder per value of `partition_by`."""
-        writer = rows.select(*DATASETS[name]).write.mode("append").partitionBy(partition_by)
-        writer.parquet(self.path(name))
+        return self.read(name) if self.has(name) else schemas.no_rows(self.spark, DATASETS[name])
+
+    def pages_on(self, day: date) -> DataFrame:
+        """The feed pages of one UTC day's runs. If they lie in folders by day, only one is read."""
+        pages = self._scan("feed_pages").where(on_utc_day(F.col("run_ts"), day))
+        if "run_date" in pages.columns:
+            pages = pages.where(F.col("run_date") == F.lit(day))
+        return pages.select(*schemas.FEED_PAGES)
+
+    def land(self, name: str, rows: DataFrame) -> None:
+        """Add API responses to a dataset, in folders by day."""
+        rows = rows.select(*DATASETS[name])
+        if name == "feed_pages":
+            rows = rows.withColumn("run_date", utc_day(F.col("run_ts")))
+        storage.appending(rows.write).partitionBy(*_FOLDERS[name]).parquet(self.path(name))
+
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(DATASETS[name])).parquet(self.path(name))
 
 
 def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:

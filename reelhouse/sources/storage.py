@@ -1,11 +1,12 @@
 """Paths on any file system that Spark can reach, and scratch space on the cluster's shared one."""
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The file that Spark adds to an output folder last.
@@ -57,6 +58,15 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot move {path} to {new_path}")
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """The writer in append mode, with a work folder of its own.
+
+    By default all appends to a folder share one, and publish what a killed append left there.
+    """
+    own_attempt = secrets.randbits(31)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", own_attempt)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 

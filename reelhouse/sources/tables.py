@@ -4,7 +4,6 @@ Every change goes through one of Spark's own writers. A table takes one writer a
 """
 
 import logging
-import secrets
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -21,7 +20,6 @@ from reelhouse.sources.schemas import Columns, conformed, ddl, no_rows
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _SWAP_FOLDER = ".spark-staging-"
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_WORK_FOLDER_OPTION = "mapreduce.job.application.attempt.id"
 _LEAST_WRITERS = 32
 
 log = logging.getLogger(__name__)
@@ -149,10 +147,7 @@ class Table:
 
     def append(self, rows: DataFrame, partitions: int | None = None) -> None:
         """Add rows. Saying that they fill only a few `partitions` spreads those over more tasks."""
-        # All appends share one work folder by default, so this one would also publish the files
-        # that a killed one left there.
-        writer = self._writer(rows, partitions).option(_WORK_FOLDER_OPTION, secrets.randbits(31))
-        writer.mode("append").save(self.path)
+        storage.appending(self._writer(rows, partitions)).save(self.path)
 
     def replace(self, rows: DataFrame, partitions: int | None = None, shuffle: bool = True) -> None:
         """Rebuild the whole table from rows that do not depend on it.

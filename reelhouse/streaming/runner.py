@@ -36,8 +36,9 @@ class StreamJob:
 
 def watch(archive: Archive, dataset: str, files_per_batch: int = 1_000) -> DataFrame:
     """The stream of rows in the files that land in a dataset's folder."""
-    reader = archive.spark.readStream.schema(ddl(DATASETS[dataset]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(archive.path(dataset))
+    columns = DATASETS[dataset]
+    reader = archive.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(ddl(columns)).parquet(archive.path(dataset)).select(*columns)
 
 
 def start(

@@ -32,7 +32,7 @@ def test_import_list_takes_over_older_files_once(lake, tmp_path):
 
 
 def test_stream_catches_up_with_the_landing_folder(lake):
-    lake.landing.land("feed_pages", frame(lake.spark, FEED_PAGES, [page(1, [1])]), "feed")
+    lake.landing.land("feed_pages", frame(lake.spark, FEED_PAGES, [page(1, [1])]))
     main(["stream", "--root", lake.root, "registry"], lake.spark)
     assert rows_of(STREAM_JOBS["registry"].result(lake)) == [(1, D1, "favorites")]
 

@@ -10,10 +10,10 @@ from reelhouse.analytics import queries
 from reelhouse.operators.history import latest_per_key, since_high_mark
 from reelhouse.operators.joins import lookup
 from reelhouse.plans.lake import Lake
-from reelhouse.sources import feeds, pages
+from reelhouse.sources import feeds, pages, schemas
 from reelhouse.sources.archive import Archive
 from reelhouse.sources.tables import TableSpec, by_date
-from tests.builders import D1, D2, files_per_partition
+from tests.builders import D1, D2, at, files_per_partition, frame, page
 
 
 @pytest.fixture
@@ -30,6 +30,7 @@ def as_if_large(settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.shuffle.partitions": "32",
         }
     )
@@ -79,6 +80,16 @@ def test_a_days_pages_are_filtered_in_the_scan_and_parsed_once(archive, settings
     assert "EqualTo(feed,rated_tv)" in pushed and "GreaterThanOrEqual(run_ts" in pushed
 
 
+def test_pages_that_the_lake_landed_are_pruned_by_day_and_feed(lake, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    landed = [page(), page(run=at(D2)), page(feed="rated_tv")]
+    lake.landing.land("feed_pages", frame(lake.spark, schemas.FEED_PAGES, landed))
+    chosen = lake.pages([feeds.FAVORITE_MOVIES], D1)
+    (pruning,) = re.findall(r"PartitionFilters: \[(.*?)\]", executed_plan(chosen))
+    assert "2025-06-01" in pruning and "favorite_movies" in pruning
+    assert chosen.count() == 1
+
+
 def test_the_high_mark_reaches_the_scan(archive, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     versions = archive.read("movie_details")

@@ -39,6 +39,17 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_counted_twice(lake, tm
     assert_matches_sql(catch_up(lake, job, files_per_batch=1), expected, archive.folder)
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_takes_several_batches_and_copies_only_too_few_files(lake, tmp_path, files):
+    for part in range(files):
+        land(tmp_path, "movie_details", [version(n, n, at(D1)) for n in range(part, 12, files)])
+    sizes = []
+    job = replace(catalog.DETAILS_UPSERT, merge=lambda _, rows, batch: sizes.append(rows.count()))
+    runner.replay(lake, job, Archive(lake.spark, str(tmp_path)))
+    assert sizes == [4, 4, 4]
+    assert lake.landing.has("movie_details") == (files == 1)
+
+
 def test_a_late_older_version_does_not_replace_a_newer_one(lake):
     catch_up(lake, catalog.DETAILS_UPSERT, movie_details=[version(1, 1, at(D2))])
     late = [version(2, 1, at(D1)), version(3, 2, at(D1))]

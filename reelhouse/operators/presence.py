@@ -18,15 +18,10 @@ def spells(
     `first_date`, `last_date`, its number of `snapshots`, and the snapshot days next to it,
     `day_before` and `day_after`, which are null at the ends of the history.
 
-    The snapshots are shuffled once, by member. The arrays built hold one element per day.
+    The arrays that are built on the way hold one element per day at most.
     """
-    members = (
-        snapshots.where(F.col(member).isNotNull())
-        .groupBy(member, *keys)
-        .agg(F.collect_set(day).alias("_days"))
-    )
-    days = snapshots if days is None else days
-    calendars = days.groupBy(*keys).agg(F.sort_array(F.collect_set(day)).alias("_calendar"))
+    members = _day_sets(snapshots.where(F.col(member).isNotNull()), [*keys, member], day, "_days")
+    calendars = _day_sets(snapshots if days is None else days, keys, day, "_calendar")
     if keys:
         members = lookup(members, calendars, keys, "inner")
     else:
@@ -34,6 +29,10 @@ def spells(
 
     calendar, fences = F.col("_calendar"), F.col("_fences")
     left, right = F.col("_fence"), F.get(fences, F.col("_index") + 1)
+
+    def day_at(index: Column) -> Column:
+        return F.date_from_unix_date(F.get(calendar, index))
+
     return (
         members.withColumn("_fences", _fences(F.col("_days"), calendar))
         .select("*", F.posexplode_outer(fences).alias("_index", "_fence"))
@@ -41,11 +40,11 @@ def spells(
         .select(
             *keys,
             member,
-            F.get(calendar, left + 1).alias("first_date"),
-            F.get(calendar, right - 1).alias("last_date"),
+            day_at(left + 1).alias("first_date"),
+            day_at(right - 1).alias("last_date"),
             (right - left - 1).cast("bigint").alias("snapshots"),
-            F.get(calendar, left).alias("day_before"),
-            F.get(calendar, right).alias("day_after"),
+            day_at(left).alias("day_before"),
+            day_at(right).alias("day_after"),
         )
     )
 
@@ -68,6 +67,26 @@ def movements(stays: DataFrame, day: str) -> DataFrame:
     )
 
 
+def _day_sets(rows: DataFrame, keys: Sequence[str], day: str, name: str) -> DataFrame:
+    """Each key's distinct days, as an ascending array of days since the epoch.
+
+    Collecting them directly would sort all rows. Setting bits, 64 days to a word, needs no sort and
+    leaves only the words to collect.
+    """
+    words = (
+        rows.withColumn("_day", F.unix_date(day))
+        .groupBy(*keys, F.expr("_day - pmod(_day, 64)").alias("start"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, pmod(_day, 64))")).alias("bits"))
+    )
+
+    def days_in(word: Column) -> Column:
+        covered = F.sequence(word.start, word.start + 63)
+        return F.filter(covered, lambda _, place: F.bit_get(word.bits, place) == 1)
+
+    in_order = F.sort_array(F.collect_list(F.struct("start", "bits")))
+    return words.groupBy(*keys).agg(F.flatten(F.transform(in_order, days_in)).alias(name))
+
+
 def _fences(days: Column, calendar: Column) -> Column:
     """The ascending calendar indexes that enclose a member's spells.
 

@@ -3,7 +3,7 @@
 import itertools
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -131,6 +131,20 @@ def test_only_a_snapshot_without_the_member_ends_a_spell(spark):
     ]
 
 
+def test_spells_equal_brute_force_over_a_long_history(spark):
+    rng = random.Random(6)
+    days = [date(1969, 9, 1) + timedelta(days=n) for n in range(300) if rng.random() < 0.9]
+    rows = {(member, day) for member in range(5) for day in days if rng.random() < member / 4}
+    expected = []
+    for member in range(5):
+        for present, run in itertools.groupby(days, lambda day: (member, day) in rows):
+            if present:
+                stay = list(run)
+                expected.append((member, stay[0], stay[-1], len(stay)))
+    stays = presence.spells(frame(spark, "id int, day date", rows), [], "id", "day")
+    assert rows_of(stays, "id", "first_date", "last_date", "snapshots") == expected
+
+
 def test_groups_follow_long_chains_and_hot_marks(spark):
     chain = random.Random(4).sample(range(-100, 100), 200)
     marks = [(node, str(pair)) for pair in itertools.pairwise(chain) for node in pair]

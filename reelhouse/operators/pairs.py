@@ -73,8 +73,11 @@ def _pairs(baskets: DataFrame, keys: list[str]) -> DataFrame:
     )
     # Only tiles that have a leader get a copy of the basket.
     partners = baskets.select(*keys, "item", "leads").join(leaders.drop("leader").distinct(), keys)
+    # Few bytes go into this join and many rows come out, so Spark must not size it by its input.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        leaders.join(partners, [*keys, "tile"])
+        leaders.repartition(tasks, *keys, "tile")
+        .join(partners.hint("merge"), [*keys, "tile"])
         .where(~F.col("leads") | (F.col("leader") < F.col("item")))
         .select(
             F.least("leader", "item").alias("item_a"),

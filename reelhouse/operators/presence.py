@@ -75,15 +75,19 @@ def _day_sets(rows: DataFrame, keys: Sequence[str], day: str, name: str) -> Data
     """
     words = (
         rows.withColumn("_day", F.unix_date(day))
-        .groupBy(*keys, F.expr("_day - pmod(_day, 64)").alias("start"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, pmod(_day, 64))")).alias("bits"))
+        .groupBy(*keys, F.floor(F.col("_day") / 64))
+        .agg(
+            F.min("_day").alias("first"),
+            F.max("_day").alias("last"),
+            F.bit_or(F.expr("shiftleft(1L, pmod(_day, 64))")).alias("bits"),
+        )
     )
 
     def days_in(word: Column) -> Column:
-        covered = F.sequence(word.start, word.start + 63)
-        return F.filter(covered, lambda _, place: F.bit_get(word.bits, place) == 1)
+        span = F.sequence(word["first"], word["last"])
+        return F.filter(span, lambda number: F.bit_get(word["bits"], F.pmod(number, 64)) == 1)
 
-    in_order = F.sort_array(F.collect_list(F.struct("start", "bits")))
+    in_order = F.sort_array(F.collect_list(F.struct("first", "last", "bits")))
     return words.groupBy(*keys).agg(F.flatten(F.transform(in_order, days_in)).alias(name))
 
 

@@ -64,6 +64,8 @@ class Connection:
         self._ready_at = 0.0
         self._headers = {"Accept": "application/json"}
         if api.token_variable:
+            if api.token_variable not in os.environ:
+                raise RuntimeError(f"Set {api.token_variable} in the executors' environment")
             self._headers["Authorization"] = f"Bearer {os.environ[api.token_variable]}"
 
     def get(self, path: str, pause: float = 0.0) -> Response:

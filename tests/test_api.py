@@ -69,6 +69,12 @@ def test_only_a_throttled_request_is_retried_once_after_ten_seconds(waits, answe
     assert waits == [10.0] * (len(answers) - 1)
 
 
+def test_a_missing_token_is_an_error(monkeypatch):
+    monkeypatch.delenv("REELHOUSE_API_TOKEN", raising=False)
+    with pytest.raises(RuntimeError, match="Set REELHOUSE_API_TOKEN"):
+        Connection(Api(BASE))
+
+
 def test_http_get_returns_error_answers_and_keeps_the_token_from_redirects(monkeypatch):
     def refuse(request, timeout):
         assert (request.headers, request.get_header("Authorization")) == ({}, "Bearer made-up")

@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelhouse.sources.archive import DATASETS
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with one view per dataset of the archive."""
     connection = duckdb.connect()
-    for name in DATASETS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 

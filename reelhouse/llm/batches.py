@@ -24,7 +24,7 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     """Row ranges of about `SLICE_BYTES` with their whole texts, in which null has become empty."""
-    texts = texts.fill_null("")
+    texts = texts.fill_null("").cast(pa.string())
     for rows in bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
         yield rows, texts[rows]
 
@@ -44,8 +44,7 @@ def over_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kin
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the `len(texts) + 1` offsets that part them."""
     _, offsets, data = texts.buffers()
-    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
-    offsets = np.frombuffer(offsets, width)[texts.offset :][: len(texts) + 1].astype(np.int64)
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 

@@ -61,8 +61,11 @@ def draw_examples(
     counts = [F.count_if(F.col("label") == label).alias(str(label)) for label in (False, True)]
     with staged(distinct.observe(totals, *counts)) as candidates:
         for label in (False, True):
+            # Keys are uniform, so the smallest lie below this bound and tasks need send no others.
+            share = min((2 * max_texts + 100) / max(totals.get[str(label)], 1), 1)
+            early = (F.col("label") == label) & (F.col("key") <= (2 * share - 1) * 2.0**63)
             room = max_bytes
-            for row in candidates.where(F.col("label") == label).orderBy("key").take(max_texts):
+            for row in candidates.where(early).orderBy("key").take(max_texts):
                 if row.bytes <= room:
                     room -= row.bytes
                     chosen.append(row.asDict())

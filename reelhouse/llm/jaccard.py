@@ -57,7 +57,7 @@ def near_duplicates(
         raise ValueError("The similarity must be above 0 and at most 100 percent")
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        members = scratch.keep(_members(docs, shingle_words))
+        members = scratch.keep(_with_classes(scratch.keep(_fingerprinted(docs, shingle_words))))
         sets = scratch.keep(_linkable_sets(docs, members, shingle_words, percent))
         groups = scratch.keep(_grouped(sets, scratch.keep(_anchors(sets)), group_size))
         linked = _linked(groups, percent, count_links, scratch)
@@ -86,16 +86,20 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return kept.union(rivals.groupBy("row.doc_id").agg(greatest).select("row.*"))
 
 
-def _members(docs: DataFrame, width: int) -> DataFrame:
-    """Per doc_id: its set's `fingerprint`, and that set's smallest `id` and number of `copies`."""
+def _fingerprinted(docs: DataFrame, width: int) -> DataFrame:
+    """Per doc_id: the `fingerprint` of its set, and `n_rows`."""
     fingerprint = over_texts(
         "text", lambda texts: ShingleSets.of(texts, width).fingerprints(), FINGERPRINT
     )
-    marked = materialized(
+    return (
         docs.select("doc_id", fingerprint.alias("fingerprint"))
         .groupBy("doc_id")
         .agg(F.max("fingerprint").alias("fingerprint"), F.count("*").alias("n_rows"))
     )
+
+
+def _with_classes(marked: DataFrame) -> DataFrame:
+    """Add the smallest `id` among the documents with the same set, and their number as `copies`."""
     repeated = (
         marked.where("fingerprint.size > 0")
         .groupBy("fingerprint")

@@ -2,9 +2,9 @@
 
 Spark sums the sizes per membership pattern, and a min-cost flow (see `flow`) says how many words
 each pattern gives to each of its sources. A pattern's documents stand in a circle, in the order of
-a seeded *ticket*. Its sources take their words from that circle one after the other, each getting
-the documents whose middle it passes. So a source is off by at most one document per pattern, and
-no document is repeated before all others of its pattern have been used as often.
+a seeded *ticket*. Its sources take whole documents from that circle one after the other, and the
+last one makes up the remainder with the document that fits it best. So a source is off by less than
+one document per pattern, and none is repeated before the others of its pattern were used as often.
 """
 
 import json
@@ -31,7 +31,13 @@ _SOURCES = pa.schema(
     {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "routed": pa.int64()}
 )
 _STOPS = pa.schema(
-    {"pattern": pa.string(), "source": pa.string(), "laps": pa.int64(), "rest": pa.int64()}
+    {
+        "pattern": pa.string(),
+        "source": pa.string(),
+        "laps": pa.int64(),
+        "rest": pa.int64(),
+        "final": pa.bool_(),
+    }
 )
 
 
@@ -61,7 +67,7 @@ class Mixture:
         stops = F.col("stops")
 
         def passes(stop: Column) -> Column:
-            in_last_lap = F.col("ticket") <= stop["last"]
+            in_last_lap = (F.col("ticket") <= stop["last"]) | (F.col("ticket") == stop["filler"])
             return F.zeroifnull(stop["laps"]) + F.when(in_last_lap, 1).otherwise(0)
 
         def draw(stop: Column, place: Column) -> Column:
@@ -153,24 +159,38 @@ def _stops(
     names: Mapping[Pattern, str],
 ) -> pa.Table:
     """Where on each pattern's circle each of its sources stops: after `laps` and `rest` words."""
+    final = {pattern: source for source, inflow in flows.items() for pattern in inflow}
     travelled, rows = Counter(), []
     for source, inflow in flows.items():
         travelled.update(inflow)
-        rows += [(names[p], source, *divmod(travelled[p], sizes[p])) for p in inflow]
+        for pattern in inflow:
+            laps, rest = divmod(travelled[pattern], sizes[pattern])
+            rows.append((names[pattern], source, laps, rest, final[pattern] == source))
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(_STOPS)))
 
 
 def _circles(tickets: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per pattern its `stops` in order, each with the `last` ticket of its unfinished lap."""
-    ticket = F.col("ticket")
+    """Per pattern its `stops` in order. Each has the `last` ticket that fits in its unfinished
+    lap, and the final one may have a `filler`: the later ticket that best closes the gap."""
+    ticket, words, gap = F.col("ticket"), F.col("words"), F.col("gap")
     section = F.shiftright(ticket, _SECTION_SHIFT)
-    placed = look_back(tickets, ["pattern"], ticket, section, totals={"before": F.col("words")})
-    passed = 2 * F.col("before") + F.col("words") < 2 * F.col("rest")
-    stop = F.struct("laps", "rest", "last", "source")
-    return (
+    placed = look_back(tickets, ["pattern"], ticket, section, totals={"before": words})
+    room = F.col("rest") - F.col("before") - words
+    cuts = (
         placed.join(F.broadcast(stops), "pattern")
         .groupBy(*stops.columns)
-        .agg(F.max(F.when(passed, ticket)).alias("last"))
+        .agg(
+            F.max(F.when(room >= 0, ticket)).alias("last"),
+            F.coalesce(F.min(F.when(room >= 0, room)), "rest").alias("gap"),
+        )
+    )
+    unused = F.col("last").isNull() | (ticket > F.col("last"))
+    fit = F.when(F.col("final") & unused & (words < 2 * gap), F.struct(F.abs(words - gap), ticket))
+    stop = F.struct("laps", "rest", "last", "filler", "source")
+    return (
+        tickets.join(F.broadcast(cuts), "pattern")
+        .groupBy(*cuts.columns)
+        .agg(F.min_by(ticket, fit).alias("filler"))
         .groupBy("pattern")
         .agg(F.sort_array(F.collect_list(stop)).alias("stops"))
     )

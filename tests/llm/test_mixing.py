@@ -69,6 +69,7 @@ def test_the_sample_meets_its_targets_and_only_the_seed_changes_it(spark, data_r
         assert own[0].source_size == sum(row.size for row in own)
         assert own[0].target == pytest.approx(total * weights[name] / sum(weights.values()))
         assert abs(sum(r.taken for r in own) - own[0].target) <= max(r.size for r in own) / 2 + 1
+        assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.05)
         assert max(r.copies for r in own) <= min(3, min(r.copies for r in own) + 1)
 
     docs = spark.read.parquet(str(folder / "documents.parquet")).repartition(3)

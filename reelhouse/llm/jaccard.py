@@ -177,10 +177,9 @@ def _linked(groups: DataFrame, percent: int, count_links: bool, scratch: Scratch
     meet, which leaves no link between two components unseen.
     """
     asking = scratch.keep(_probes(groups, percent))
-    probes = asking.select("group_id", F.explode("tokens").alias("token"))
-    leaders = probes.groupBy("token").agg(F.min("group_id").alias("low"))
-    led = lookup(probes, leaders, ["token"], "inner").select("low", F.col("group_id").alias("high"))
-    first_pairs = scratch.keep(led.where("low < high").distinct())
+    probes = _per_token(asking)
+    leaders = probes.where("early").groupBy("token").agg(F.min("group_id").alias("rival_id"))
+    first_pairs = scratch.keep(_distinct_pairs(lookup(probes, leaders, ["token"], "inner")))
     found = scratch.keep(
         _links_inside(groups, percent).union(_links_between(first_pairs, groups, percent))
     )
@@ -200,7 +199,7 @@ def _linked(groups: DataFrame, percent: int, count_links: bool, scratch: Scratch
 
 
 def _probes(groups: DataFrame, percent: int) -> DataFrame:
-    """(group_id, ids, tokens): the members that must ask other groups, and by which tokens."""
+    """group_id and the arrays `ids`, `token` and `early` of `Group.probes`, if not empty."""
     matrix = groups.select("group_id", F.posexplode("group.tokens").alias("row", "token"))
     shared = matrix.groupBy("token").agg(F.count("*").alias("spread")).where("spread > 1")
     spreads = (
@@ -217,13 +216,15 @@ def _probes(groups: DataFrame, percent: int) -> DataFrame:
                 spread = np.ones(len(group.tokens), np.int64)
                 spread[rows.to_numpy()] = counts.to_numpy()
                 asked.append(group.probes(spread, percent))
-            ids, tokens = (pa.array(column, pa.list_(pa.int64())) for column in zip(*asked))
-            yield pa.record_batch({"group_id": batch["group_id"], "ids": ids, "tokens": tokens})
+            columns = [lists_of(np.concatenate(rows), [*map(len, rows)]) for rows in zip(*asked)]
+            names = ["group_id", "ids", "token", "early"]
+            yield pa.record_batch([batch["group_id"], *columns], names)
 
+    probed = "group_id long, ids array<long>, token array<long>, early array<boolean>"
     return (
         groups.join(spreads, "group_id")
         .where(100 * F.size("shared").cast("long") >= percent * F.array_min("group.sizes"))
-        .mapInArrow(probe, "group_id long, ids array<long>, tokens array<long>")
+        .mapInArrow(probe, probed)
         .where(F.size("ids") > 0)
     )
 
@@ -239,21 +240,25 @@ def _with_camps(asking: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def _pairs_apart(camps: DataFrame) -> DataFrame:
-    """(low, high): the groups of different camps that probe the same token."""
-    probes = camps.select("group_id", "camp", F.explode("tokens").alias("token"))
-    rivals = probes.toDF("rival_id", "rival_camp", "token")
-    return (
+    """The groups of different camps that probe the same token, at least one of them early."""
+    probes = _per_token(camps, "camp")
+    rivals = probes.where("early").drop("early").toDF("rival_id", "rival_camp", "token")
+    return _distinct_pairs(
         probes.join(rivals.drop("rival_id").distinct(), "token")
-        .where("camp < rival_camp")
+        .where("camp <> rival_camp")
         .join(rivals, ["token", "rival_camp"])
-        .select(
-            F.least("group_id", "rival_id").alias("low"),
-            F.greatest("group_id", "rival_id").alias("high"),
-        )
-        .distinct()
     )
 
 
+def _per_token(asking: DataFrame, *carried: str) -> DataFrame:
+    return asking.select("group_id", *carried, F.inline(F.arrays_zip("token", "early")))
+
+
+def _distinct_pairs(meetings: DataFrame) -> DataFrame:
+    low, high = F.least("group_id", "rival_id"), F.greatest("group_id", "rival_id")
+    return meetings.where(low < high).select(low.alias("low"), high.alias("high")).distinct()
+
+
 def _links_inside(groups: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

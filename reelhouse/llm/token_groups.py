@@ -51,22 +51,23 @@ class Group(NamedTuple):
         """For these rows of the matrix, a 0 or 1 per member."""
         return np.unpackbits(self.matrix[rows], axis=1, count=len(self.ids))
 
-    def probes(self, spread: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """The members that may have links to other groups, and the tokens by which to find those.
+    def probes(self, spread: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The members that may have links to other groups, the tokens by which to find those, and
+        whether each of these tokens is *early* in some member.
 
         `spread` is the number of groups that hold each token. If all sets are ordered by that and
-        then by token, two that link agree on a token among their first few: a set may lack at most
-        100 - `percent` of every hundred of its partner's tokens.
+        then by token, the first token that two linked sets share is among the leading ones of both,
+        as each may lack only so much of the other. In the smaller set it is even an early one.
         """
         order = np.argsort(spread, kind="stable")
-        holders = self.holders(order).T.astype(bool)
-        leading = self.sizes * (100 - percent) // 100 + 1
-        asking, probed = np.zeros(len(self.ids), bool), np.zeros(len(self.tokens), bool)
-        for member, (holds, count) in enumerate(zip(holders, leading)):
-            rows = order[holds][:count]
-            rows = rows[spread[rows] > 1]
-            asking[member], probed[rows] = len(rows) > 0, True
-        return self.ids[asking], self.tokens[probed]
+        holders, shared = self.holders(order).T.astype(bool), spread > 1
+        asking = np.zeros(len(self.ids), bool)
+        leading, early = np.zeros((2, len(self.tokens)), bool)
+        for member, spare in enumerate(self.sizes * (100 - percent)):
+            rows = order[holders[member]][: spare // 100 + 1]
+            asking[member] = shared[rows].any()
+            leading[rows] = early[rows[: spare // (100 + percent) + 1]] = True
+        return self.ids[asking], self.tokens[leading & shared], early[leading & shared]
 
     def links_inside(self, percent: int) -> pa.Table:
         """The links among the members, as `links.STARS` rows."""

@@ -70,7 +70,8 @@ def test_skipping_connected_groups_loses_no_component(spark, texts):
     assert {row.doc_id: row.component_id for row in found.collect()} == expected
 
 
-def test_a_large_family_of_near_copies_opens_few_pairs_of_groups(spark, monkeypatch):
+@pytest.mark.parametrize("family", ["near copies", "mostly one passage"])
+def test_a_large_family_opens_few_pairs_of_groups(spark, monkeypatch, family):
     opened, compare = [], jaccard._links_between
 
     def counting(pairs, *rest):
@@ -79,9 +80,12 @@ def test_a_large_family_of_near_copies_opens_few_pairs_of_groups(spark, monkeypa
 
     monkeypatch.setattr(jaccard, "_links_between", counting)
     original = prose(4, 200)
-    family = documents(spark, (edited(original, seed, 1) for seed in range(4_000)))
-    found = jaccard.near_duplicates(family, group_size=16)
-    assert {row.component_id for row in found.collect()} == {0}
+    if family == "near copies":
+        texts, expected = [edited(original, seed, 1) for seed in range(4_000)], 1
+    else:
+        texts, expected = [original + numbered(50 * n, 50 * n + 50) for n in range(4_000)], 4_000
+    found = jaccard.near_duplicates(documents(spark, texts), group_size=16)
+    assert len({row.component_id for row in found.collect()}) == expected
     assert sum(opened) < 10 * 4_000 / 16
 
 

@@ -1,22 +1,25 @@
 """Suggest a movie's main genre from its overview."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import main_genre
 from reelhouse.models.evaluation import TEST, TRAIN, Predictions, evaluated, in_subset, subset
-from reelhouse.sources.storage import materialized, staged
+from reelhouse.operators.joins import lookup
+from reelhouse.sources.storage import Scratch, materialized
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# Every overview gets this token, so that there is a vocabulary even if none of them has a word.
+# Every overview has this token once. It counts a genre's movies, and lets every genre compete for
+# an overview that shares no word with it.
 _START = "^"
 
 
 def suggest_genres(current: DataFrame) -> Predictions:
-    """Multinomial naive Bayes over the words of each whole overview."""
+    """Multinomial naive Bayes over all words of each whole overview.
+
+    The model is a table of counts per word and genre that is joined to the overviews, so there is
+    no limit to its vocabulary.
+    """
     genre = main_genre(F.col("genres_name"))
     words = F.regexp_extract_all(F.lower("overview"), F.lit(_WORD), 0)
     described = current.where(F.col("overview") != "").select(
@@ -25,32 +28,48 @@ def suggest_genres(current: DataFrame) -> Predictions:
         genre.alias("main_genre"),
         F.array_prepend(words, _START).alias("words"),
     )
-    with staged(described) as movies:
-        scored, genres = _classified(movies)
-        names = F.lit(genres).cast("array<string>")
-        suggested = F.get(names, F.col("prediction").cast("int")).alias("suggested_genre")
-        rows = materialized(scored.select("id", "subset", "main_genre", suggested))
+    with Scratch(current.sparkSession, "genres") as scratch:
+        movies = scratch.keep(described)
+        uses = movies.withColumn("word", F.explode("words"))
+        counts = scratch.keep(
+            uses.where(in_subset(TRAIN)).groupBy("word", F.col("main_genre").alias("genre")).count()
+        )
+        suggested = movies.drop("words").join(_likeliest(uses, counts), "id", "left")
+        rows = materialized(suggested)
+
     actual = F.col("main_genre")
+    commonest = rows.where(in_subset(TRAIN)).agg(F.mode(actual, deterministic=True)).first()[0]
     return evaluated(
         rows,
         "Share of wrong genres",
         rows.where(in_subset(TEST)),
         F.avg((actual != F.col("suggested_genre")).cast("int")),
-        F.avg((actual != F.get(names, 0)).cast("int")),
+        F.avg((actual != F.lit(commonest)).cast("int")),
     )
 
 
-def _classified(movies: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The movies with a `prediction`, which indexes the genres; the commonest comes first."""
-    train = movies.where(in_subset(TRAIN))
-    if train.isEmpty():
-        return movies.withColumn("prediction", F.lit(None)), []
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="main_genre", outputCol="label", handleInvalid="skip"),
-            CountVectorizer(inputCol="words", outputCol="features"),
-            NaiveBayes(rawPredictionCol="", probabilityCol=""),
-        ]
-    ).fit(train)
-    indexer, vectorizer, classifier = model.stages
-    return classifier.transform(vectorizer.transform(movies)), list(indexer.labels)
+def _likeliest(uses: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each movie's `suggested_genre`, with every count smoothed by 1. Unknown words say nothing.
+
+    The smoothing is the same for all words of a genre, so only the counts above 0 are joined.
+    """
+    seen = F.collect_list(F.struct("genre", "count")).alias("seen")
+    vocabulary = counts.groupBy("word").agg(seen)
+    genres = counts.groupBy("genre").agg(
+        F.log(F.sum(F.when(F.col("word") == _START, F.col("count")))).alias("prior"),
+        F.log(F.sum("count") + vocabulary.count()).alias("cost_per_word"),
+    )
+    evidence = (
+        lookup(uses.select("id", "word"), vocabulary, ["word"], "inner")
+        .select("id", F.posexplode("seen").alias("place", "in_genre"))
+        .groupBy("id", "in_genre.genre")
+        .agg(
+            F.sum(F.log1p("in_genre.count")).alias("support"),
+            F.count_if(F.col("place") == 0).alias("known"),
+        )
+        .withColumn("known", F.sum("known").over(Window.partitionBy("id")))
+    )
+    # Rounding keeps the order in which doubles were summed from deciding a tie.
+    surprise = F.round(F.expr("known * cost_per_word - support - prior"), 9)
+    best = F.min_by("genre", F.struct(surprise, "genre")).alias("suggested_genre")
+    return lookup(evidence, genres, ["genre"], "inner").groupBy("id").agg(best)

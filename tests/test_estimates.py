@@ -160,6 +160,15 @@ def test_genres_beat_the_commonest_one(current):
     assert suggestions.error <= suggestions.baseline_error - 0.15
 
 
+def test_rare_words_tell_the_genre_however_large_the_vocabulary_is(spark):
+    common = " ".join(f"w{number}" for number in range(270_000))
+    fillers = [{"overview": common, "genres_name": genre} for genre in "AB"]
+    examples = [{"overview": f"rare{n}", "genres_name": "AB"[n % 2]} for n in range(2)]
+    unlabelled = [{"overview": f"w1 rare{n} unseen"} for n in range(2)]
+    rows = genres.suggest_genres(movies(spark, *fillers, *examples, *unlabelled)).rows
+    assert rows_of(rows, "id", "suggested_genre")[4:] == [(5, "A"), (6, "B")]
+
+
 def test_genres_come_from_examples_only(spark):
     unlabelled = {"overview": "palavra", "genres_name": ""}
     assert rows_of(genres.suggest_genres(movies(spark, unlabelled)).rows) == [

@@ -14,17 +14,27 @@ _STRICT = {
 
 def _parse(text: Column, value: Columns) -> Column:
     # Spark stops reading after the first JSON value and would accept any rubbish behind it. Inside
-    # an envelope, the closing field is reached only if the text is one whole value.
+    # an envelope, the closing field is reached only if a whole value or further fields precede it.
     envelope = F.concat(F.lit('{"_value":'), text, F.lit(',"_closed":true}'))
     return F.from_json(envelope, ddl({**value, "_closed": "boolean", "_flaw": "string"}), _STRICT)
 
 
-def is_json(text: Column) -> Column:
-    """Whether `text` is one well-formed JSON value of any kind. Null is not."""
+def _fits_envelope(text: Column) -> Column:
     sound = F.struct(F.lit(True).alias("_closed"), F.lit(None).cast("string").alias("_flaw"))
     return _parse(text, {}).eqNullSafe(sound)
 
 
+def _is_one_element(text: Column) -> Column:
+    # What may follow a value in an object, a further field or a brace, may not in an array. So a
+    # text that fits both has nothing behind its first value.
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+
+
+def is_json(text: Column) -> Column:
+    """Whether `text` is one well-formed JSON value of any kind. Null is not."""
+    return _is_one_element(text) & _fits_envelope(text)
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Columns) -> DataFrame:
     """Add the struct column `name`, which is null unless `text` is a well-formed JSON object.
 
@@ -33,7 +43,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Columns)
     # Filters cannot move below a generator, so each text is parsed once and not again per filter.
     envelope = F.inline(F.array(_parse(text, {"_value": f"struct<{ddl(fields)}>"})))
     # Spark flags a field of another type just like bad syntax; only those rows are looked at twice.
-    well_formed = F.col("_closed") & (F.col("_flaw").isNull() | is_json(text))
+    fits = F.col("_closed") & (F.col("_flaw").isNull() | _fits_envelope(text))
+    well_formed = fits & _is_one_element(text)
     return rows.select("*", envelope).select(
         *rows.columns, F.when(well_formed, F.col("_value")).alias(name)
     )

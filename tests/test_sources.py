@@ -26,6 +26,17 @@ def test_only_one_whole_json_object_parses(spark):
     )
 
 
+def test_text_behind_a_json_value_is_rejected_in_lines_pages_and_documents(spark):
+    texts = ['{"id":1},"x":{"y":2}', '{"id":2},"_value":{"id":3}', '{"id":1},"adult":true']
+    texts += ['1,"a":2', '{"id":1},"_closed":true}', '{"id":1}],"x":[1', '{"id":1},{"id":2}']
+    lines = frame(spark, schemas.EXPORT_LINES, [(1, D1, text) for text in texts])
+    assert set(rows_of(exports.parse_lines(lines), "is_object", "id")) == {(False, None)}
+    landed = frame(spark, schemas.FEED_PAGES, [{**page(), "body": text} for text in texts])
+    assert set(rows_of(pages.parse_pages(landed, feeds.ID_ITEM), "readable")) == {(False,)}
+    answers = frame(spark, schemas.DETAIL_RESPONSES, [{**response(1), "body": t} for t in texts])
+    assert set(rows_of(documents.assess_responses(answers), "outcome")) == {("failed",)}
+
+
 PULLS = {
     "whole, one page twice": ("rated_tv", [(1, [1], 2), (2, [2], 9), (2, [2], 9)], [1, 2]),
     "pages past the total": ("rated_tv", [(1, [1], 0), (2, [2], 2), (3, "error")], [1]),

@@ -13,7 +13,7 @@ from reelhouse.operators.quality import profile
 from reelhouse.plans.registry import MOVIES
 from reelhouse.sources import documents, feeds
 from reelhouse.sources.exports import FILE, parse_lines
-from reelhouse.sources.pages import PAGE, PULL, check_pulls, in_feeds, parse_pages
+from reelhouse.sources.pages import ANY_ITEM, PAGE, PULL, check_pulls, in_feeds, parse_pages
 
 DASHBOARD_FIELDS = (
     "title",
@@ -32,14 +32,12 @@ DASHBOARD_FIELDS = (
     "runtime",
 )
 MOVIE_LISTS = (*MOVIES.feeds, feeds.WATCHLIST_MOVIES)
-# Every feed's items fit this, whether their ids are numbers or text.
-_ANY_ITEM = {"id": "string"}
 
 
 def pull_health(landed_pages: DataFrame) -> DataFrame:
     """Per feed and day: owners, pulls, pages, redeliveries, bad pages and pulls, and entries."""
     pages = (
-        parse_pages(landed_pages, _ANY_ITEM)
+        parse_pages(landed_pages, ANY_ITEM)
         .groupBy(*PAGE, "run_date", "readable", "entries")
         .agg(F.count("*").alias("deliveries"))
     )
@@ -60,7 +58,7 @@ def pull_health(landed_pages: DataFrame) -> DataFrame:
 
 def pulls_to_repeat(landed_pages: DataFrame) -> DataFrame:
     """The lists and charts that got no whole pull on a day, and what broke the last attempt."""
-    verdicts = check_pulls(parse_pages(landed_pages, _ANY_ITEM))
+    verdicts = check_pulls(parse_pages(landed_pages, ANY_ITEM))
     last_attempt = F.max(F.struct(F.col("run_ts").alias("last_run"), "failed_page", "problem"))
     return (
         verdicts.groupBy("owner_id", "feed", utc_day(F.col("run_ts")).alias("run_date"))

@@ -27,7 +27,7 @@ def profit_table(movies: DataFrame) -> DataFrame:
     return with_profit(movies).select(*columns)
 
 
-def slice_movies(
+def filtered(
     movies: DataFrame,
     released: tuple[date, date] | None = None,
     collections: Choice | None = None,
@@ -41,8 +41,18 @@ def slice_movies(
             movies = present_in(movies, chosen.toDF(column).dropna(), [column])
         elif chosen is not None:
             movies = movies.where(F.col(column).isin(list(chosen)))
+    return movies
+
+
+def slice_movies(
+    movies: DataFrame,
+    released: tuple[date, date] | None = None,
+    collections: Choice | None = None,
+    ids: Choice | None = None,
+) -> DataFrame:
+    """The `filtered` movies with their collection, release date and profit."""
     columns = ["id", "titulo", "id_colecao", "nome_colecao", "data_lancamento", "lucro"]
-    return with_profit(movies).select(*columns)
+    return with_profit(filtered(movies, released, collections, ids)).select(*columns)
 
 
 def series(movies: DataFrame) -> DataFrame:

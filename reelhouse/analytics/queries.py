@@ -1,228 +1,242 @@
-"""The reports and audits over an archive: each takes a session and the archive's folder."""
+"""The reports and audits. Each takes a session, and the folder of an archive or a lake."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.analytics import audits, charts, exports, lists, profit, sketches, taste, versions
+from reelhouse.analytics import (
+    audits,
+    charts,
+    drift,
+    exports,
+    lists,
+    profit,
+    sketches,
+    taste,
+    versions,
+)
 from reelhouse.operators.quality import duplicate_keys
 from reelhouse.plans.catalog import REPORTING_NAMES, VERSION_ORDER, current_versions
-from reelhouse.plans.lists import episode_history
+from reelhouse.plans.datasets import Source, read_dataset, read_datasets, read_episodes
 from reelhouse.sources import feeds
-from reelhouse.sources.archive import read_dataset, read_datasets
 from reelhouse.sources.pages import in_feeds, read_pulls
 
 DASHBOARD_PERIOD = (date(1990, 1, 1), date(2025, 5, 31))
 
 
-def report_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_profit(spark: SparkSession, source: Source) -> DataFrame:
     """One row per movie with its current budget, revenue and their difference, `lucro`."""
-    return profit.profit_table(_movies(spark, data_dir))
+    return profit.profit_table(_movies(spark, source))
 
 
 def report_slice(
-    spark: SparkSession, data_dir: str, released: tuple[date, date] | None = DASHBOARD_PERIOD
+    spark: SparkSession, source: Source, released: tuple[date, date] | None = DASHBOARD_PERIOD
 ) -> DataFrame:
     """The dashboard narrowed to a release period, to series of two or more and to listed movies."""
-    movies = _movies(spark, data_dir)
-    registered = read_dataset(spark, data_dir, "movie_registry").select("id")
+    movies = _movies(spark, source)
+    registered = read_dataset(spark, source, "movie_registry").select("id")
     return profit.slice_movies(movies, released, profit.series(movies), registered)
 
 
-def report_top_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_top_profit(spark: SparkSession, source: Source) -> DataFrame:
     """The dashboard's highlight: the ten movies whose revenue most exceeds their budget."""
-    return profit.top_profit(_movies(spark, data_dir))
+    return profit.top_profit(_movies(spark, source))
 
 
-def top_profit_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_profit_per_year(spark: SparkSession, source: Source) -> DataFrame:
     """A top ten by profit for every release year, so that recent money does not hide older hits."""
-    return profit.top_profit_per_year(_movies(spark, data_dir))
+    return profit.top_profit_per_year(_movies(spark, source))
 
 
-def collection_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_profit(spark: SparkSession, source: Source) -> DataFrame:
     """One row per collection with its movies' summed money and the id that earned the most."""
-    return profit.collection_profit(_movies(spark, data_dir), F.struct(*VERSION_ORDER))
+    return profit.collection_profit(_movies(spark, source), F.struct(*VERSION_ORDER))
 
 
-def genre_year_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_year_profit(spark: SparkSession, source: Source) -> DataFrame:
     """Summed money per genre and year, per genre, per year and overall, told apart by `grain`."""
-    return profit.genre_year_profit(_movies(spark, data_dir))
+    return profit.genre_year_profit(_movies(spark, source))
 
 
-def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """One row per dashboard field: how often it is null or blank, and how many values it takes."""
-    return audits.completeness(_current(spark, data_dir))
+    return audits.completeness(_current(spark, source))
 
 
-def details_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def details_duplicate_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The ids with several bronze rows, and how many. Silver has to choose among those."""
-    return duplicate_keys(read_dataset(spark, data_dir, "movie_details"), ["id"])
+    return duplicate_keys(read_dataset(spark, source, "movie_details"), ["id"])
 
 
-def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_movie_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The movies that were entered under several ids, each with its group's smallest id."""
-    return audits.same_movie_groups(_current(spark, data_dir))
+    return audits.same_movie_groups(_current(spark, source))
 
 
-def pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def pull_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Counts of pulls, pages, failures and entries per feed and day, to watch the extraction."""
-    return audits.pull_health(read_dataset(spark, data_dir, "feed_pages"))
+    return audits.pull_health(read_dataset(spark, source, "feed_pages"))
 
 
-def pulls_to_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+def pulls_to_repeat(spark: SparkSession, source: Source) -> DataFrame:
     """The lists and charts that got no whole pull on a day, and why."""
-    return audits.pulls_to_repeat(read_dataset(spark, data_dir, "feed_pages"))
+    return audits.pulls_to_repeat(read_dataset(spark, source, "feed_pages"))
 
 
-def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Each export file's lines and ids, and the new ids that its rejection holds back."""
-    return audits.export_health(*read_datasets(spark, data_dir, "export_lines", "known_ids"))
+    return audits.export_health(*read_datasets(spark, source, "export_lines", "known_ids"))
 
 
-def refetch_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refetch_field_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Which fields each day's refetches change, fill or clear in the stored catalog."""
-    responses = read_dataset(spark, data_dir, "detail_responses")
-    return audits.refetch_effect(responses, _current(spark, data_dir))
+    responses = read_dataset(spark, source, "detail_responses")
+    return audits.refetch_effect(responses, _current(spark, source))
 
 
-def detail_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Each day's fields and their types per source, to notice new, vanished and retyped ones."""
+    return drift.field_profile(*read_datasets(spark, source, "detail_responses", "feed_pages"))
+
+
+def detail_run_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Counts of each day's detail requests by how they ended, apart for new and stored movies."""
-    return audits.fetch_health(*read_datasets(spark, data_dir, "detail_responses", "movie_details"))
+    return audits.fetch_health(*read_datasets(spark, source, "detail_responses", "movie_details"))
 
 
-def registry_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_reconcile(spark: SparkSession, source: Source) -> DataFrame:
     """Where the list history proves the registry wrong: a missing id or tag, or a bad date."""
-    return audits.registry_gaps(*read_datasets(spark, data_dir, "movie_registry", "list_snapshots"))
+    return audits.registry_gaps(*read_datasets(spark, source, "movie_registry", "list_snapshots"))
 
 
-def listed_without_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def listed_without_details(spark: SparkSession, source: Source) -> DataFrame:
     """The movies that would show on the dashboard without details, and the feeds that name them."""
     names = ("list_snapshots", "popular_history", "movie_details", "known_ids")
-    return audits.undescribed_movies(*read_datasets(spark, data_dir, *names))
+    return audits.undescribed_movies(*read_datasets(spark, source, *names))
 
 
-def details_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def details_late_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The bronze rows that silver's high mark had already passed on the day they landed."""
-    return versions.late_rows(read_dataset(spark, data_dir, "movie_details"))
+    return versions.late_rows(read_dataset(spark, source, "movie_details"))
 
 
-def dim_movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_movie_history(spark: SparkSession, source: Source) -> DataFrame:
     """A type 2 dimension: one row per period in which a movie's main values stayed the same."""
-    return versions.validity_periods(read_dataset(spark, data_dir, "movie_details"))
+    return versions.validity_periods(read_dataset(spark, source, "movie_details"))
 
 
-def vote_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def vote_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each movie's last vote count of a week, and the change since the last week it was fetched."""
-    return versions.vote_growth(read_dataset(spark, data_dir, "movie_details"))
+    return versions.vote_growth(read_dataset(spark, source, "movie_details"))
 
 
-def export_daily_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_daily_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The ids by which each export differs from the one before it, as 'added' or 'removed'."""
-    return exports.daily_diff(*read_datasets(spark, data_dir, "export_lines", "known_ids"))
+    return exports.daily_diff(*read_datasets(spark, source, "export_lines", "known_ids"))
 
 
-def list_feed_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_feed_order(spark: SparkSession, source: Source) -> DataFrame:
     """Each entry's position in its personal list on each day; 1 is the oldest entry."""
-    landed = read_dataset(spark, data_dir, "feed_pages").where(in_feeds(feeds.PERSONAL_LISTS))
+    landed = read_dataset(spark, source, "feed_pages").where(in_feeds(feeds.PERSONAL_LISTS))
     return lists.entry_order(read_pulls(landed, feeds.ID_ITEM))
 
 
-def list_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_daily_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The snapshots as events: one row each time an id joins or leaves a list."""
-    return lists.daily_changes(_snapshots(spark, data_dir))
+    return lists.daily_changes(_snapshots(spark, source))
 
 
-def list_membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_membership_spells(spark: SparkSession, source: Source) -> DataFrame:
     """The snapshots as periods: one row from an id's joining a list to its leaving."""
-    return lists.membership_spells(_snapshots(spark, data_dir))
+    return lists.membership_spells(_snapshots(spark, source))
 
 
-def list_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_snapshot_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The days that each list missed, and the lists that have stopped arriving."""
-    return lists.snapshot_gaps(_snapshots(spark, data_dir))
+    return lists.snapshot_gaps(_snapshots(spark, source))
 
 
-def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_changes(spark: SparkSession, source: Source) -> DataFrame:
     """One row each time an account's rating of a movie or show differs from its previous one."""
-    return lists.rating_changes(_snapshots(spark, data_dir))
+    return lists.rating_changes(_snapshots(spark, source))
 
 
-def watchlist_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """Per account: the watchlist movies that it later rated, and the mean days until it did."""
-    return lists.watchlist_conversion(_snapshots(spark, data_dir))
+    return lists.watchlist_conversion(_snapshots(spark, source))
 
 
-def watchlist_in_cinemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_in_cinemas(spark: SparkSession, source: Source) -> DataFrame:
     """What each account could go and see: its watchlist movies that some region shows now."""
-    return lists.watchlist_in_cinemas(_snapshots(spark, data_dir), _movies(spark, data_dir))
+    return lists.watchlist_in_cinemas(_snapshots(spark, source), _movies(spark, source))
 
 
-def upcoming_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def upcoming_lead_time(spark: SparkSession, source: Source) -> DataFrame:
     """Per region and announced movie: the days until it opened, and the days it played."""
-    return lists.upcoming_lead_time(_snapshots(spark, data_dir))
+    return lists.upcoming_lead_time(_snapshots(spark, source))
 
 
-def rating_vs_crowd(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_vs_crowd(spark: SparkSession, source: Source) -> DataFrame:
     """Per account and genre: its mean rating, the public's mean vote and the minutes rated."""
-    ratings = taste.current_ratings(_snapshots(spark, data_dir))
-    return taste.rating_vs_crowd(ratings, _current(spark, data_dir))
+    ratings = taste.current_ratings(_snapshots(spark, source))
+    return taste.rating_vs_crowd(ratings, _current(spark, source))
 
 
-def season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Per season of a show: how many episodes and accounts have a rating, and the mean."""
-    return taste.season_ratings(episode_history(read_dataset(spark, data_dir, "episode_files")))
+    return taste.season_ratings(read_episodes(spark, source))
 
 
-def favorite_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def favorite_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """The movie pairs with two or more fans in common, for 'fans also like' suggestions."""
-    return taste.favorite_pairs(_snapshots(spark, data_dir))
+    return taste.favorite_pairs(_snapshots(spark, source))
 
 
-def popular_feed_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_feed_position(spark: SparkSession, source: Source) -> DataFrame:
     """The position at which the API ranked each distinct row of a chart pull."""
-    landed = read_dataset(spark, data_dir, "feed_pages").where(in_feeds([feeds.POPULAR]))
+    landed = read_dataset(spark, source, "feed_pages").where(in_feeds([feeds.POPULAR]))
     return charts.feed_positions(read_pulls(landed, feeds.POPULAR.item))
 
 
-def popular_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_rank_moves(spark: SparkSession, source: Source) -> DataFrame:
     """Each movie's rank per region and day, its rank on the chart before, and if it is new."""
-    return charts.rank_moves(read_dataset(spark, data_dir, "popular_history"))
+    return charts.rank_moves(read_dataset(spark, source, "popular_history"))
 
 
-def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each daily reading divided by the movie's mean of the seven days before, as `surge`."""
-    return charts.trend(read_dataset(spark, data_dir, "popular_history"))
+    return charts.trend(read_dataset(spark, source, "popular_history"))
 
 
-def popular_with_details_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_with_details_asof(spark: SparkSession, source: Source) -> DataFrame:
     """Each chart row with the details that were known at its time, and never later ones."""
-    inputs = read_datasets(spark, data_dir, "popular_history", "movie_details")
+    inputs = read_datasets(spark, source, "popular_history", "movie_details")
     return charts.with_details_as_of(*inputs)
 
 
-def approx_list_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_list_reach(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different titles and entries each feed held, by week and over all weeks."""
-    return sketches.list_reach(_snapshots(spark, data_dir))
+    return sketches.list_reach(_snapshots(spark, source))
 
 
-def approx_most_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_most_listed(spark: SparkSession, source: Source) -> DataFrame:
     """The titles that make up at least 0.4% of a feed's snapshot rows, by estimated count."""
-    return sketches.most_listed(_snapshots(spark, data_dir))
+    return sketches.most_listed(_snapshots(spark, source))
 
 
-def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_popularity_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The approximate 50th, 90th and 99th percentile of each day's chart popularity."""
-    return sketches.popularity_quantiles(read_dataset(spark, data_dir, "popular_history"))
+    return sketches.popularity_quantiles(read_dataset(spark, source, "popular_history"))
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "list_snapshots")
+def _snapshots(spark: SparkSession, source: Source) -> DataFrame:
+    return read_dataset(spark, source, "list_snapshots")
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_versions(read_dataset(spark, data_dir, "movie_details"))
+def _current(spark: SparkSession, source: Source) -> DataFrame:
+    return current_versions(read_dataset(spark, source, "movie_details"))
 
 
-def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _current(spark, data_dir).withColumnsRenamed(REPORTING_NAMES)
+def _movies(spark: SparkSession, source: Source) -> DataFrame:
+    return _current(spark, source).withColumnsRenamed(REPORTING_NAMES)

@@ -17,6 +17,7 @@ from reelhouse.sources.rules_sql import (
     current_entries,
     iso_date,
     items,
+    json_object,
     utc_day,
 )
 from reelhouse.sources.schemas import MOVIE
@@ -405,3 +406,23 @@ POPULAR_WITH_DETAILS_ASOF = """
     ASOF LEFT JOIN (
         SELECT DISTINCT ON (id, updated_date) * FROM movie_details ORDER BY row_id DESC) m
         ON m.id = p.id AND p.job_date >= m.updated_date"""
+
+PAYLOAD_FIELD_DRIFT = f"""
+    WITH records AS (
+        SELECT 'details' AS source, run_date, {json_object("body")} AS record
+        FROM (SELECT DISTINCT * FROM detail_responses WHERE http_status = 200)
+        WHERE record IS NOT NULL
+        UNION ALL SELECT feed, run_date, item FROM ({items(PAGES)}) WHERE json_type(item) = 'OBJECT'
+    ), fields AS (
+        SELECT DISTINCT source, unnest(json_keys(record)) AS field FROM records
+    ), typed AS (
+        SELECT source, run_date, field,
+            json_type(record, '/' || replace(replace(field, '~', '~0'), '/', '~1')) AS own,
+            CASE WHEN own IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                WHEN own = 'VARCHAR' THEN 'string' ELSE lower(own) END AS kind
+        FROM records JOIN fields USING (source)
+    )
+    SELECT source, run_date, field, count(*) AS records, count(*) - count(kind) AS absent_count,
+        count(*) FILTER (kind = 'null') AS null_count,
+        string_agg(DISTINCT kind, ',' ORDER BY kind) FILTER (kind <> 'null') AS value_types
+    FROM typed GROUP BY source, run_date, field"""

@@ -18,9 +18,9 @@ def validity_periods(bronze: DataFrame) -> DataFrame:
 
     The last period is open. `versions` counts the fetches that confirmed a period.
     """
-    versions = latest_per_key(
-        bronze.where(F.col("id").isNotNull()), ["id", "updated_date"], ["row_id"]
-    ).select("id", F.col("updated_date").alias("valid_from"), F.struct(*TRACKED).alias("state"))
+    movies = bronze.where(F.col("id").isNotNull()).withColumnRenamed("updated_date", "valid_from")
+    fetches = latest_per_key(movies, ["id", "valid_from"], ["row_id"])
+    versions = materialized(fetches.select("id", "valid_from", F.struct(*TRACKED).alias("state")))
     since = F.col("valid_from")
     compared = look_back(
         versions,

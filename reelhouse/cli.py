@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.analytics import dashboard
 from reelhouse.analytics import queries as analytics_queries
 from reelhouse.functions.dates import utc_instant
 from reelhouse.models import queries as model_queries
@@ -23,12 +25,18 @@ from reelhouse.streaming import queries as stream_queries
 from reelhouse.streaming import runner
 from reelhouse.streaming.jobs import STREAM_JOBS
 
-QUERIES = {
-    name: function
-    for module in (plan_queries, analytics_queries, stream_queries, model_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _functions_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+REPORTS = _functions_of(analytics_queries, model_queries)
+QUERIES = REPORTS | _functions_of(plan_queries, stream_queries)
 LIST_FEEDS = {feed.name: feed for feed in LISTS}
 SUBSCRIPTIONS = "owner_id bigint, feed string, region string"
 
@@ -60,9 +68,13 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     if lake.api is None:
         raise SystemExit("extract needs --api-url")
     wanted = spark.read.csv(options.subscriptions, SUBSCRIPTIONS, header=True, mode="FAILFAST")
-    extract.land_pages(lake, wanted, now)
-    if options.export_url:
-        extract.land_export(lake, options.export_url, now.date())
+    try:
+        extract.land_pages(lake, wanted, now)
+    except extract.ExtractionFailed as failure:
+        raise SystemExit(str(failure)) from failure
+    finally:
+        if options.export_url:
+            extract.land_export(lake, options.export_url, now.date())
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,12 +89,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a streaming job over the files in the landing folder."""
+    """Run a streaming job over what lands in the lake and what its daily jobs store."""
     lake, job = _lake(spark, options), STREAM_JOBS[options.job]
     if options.seed:
         job.seed(lake, Archive(spark, options.seed))
-    streams = [runner.watch(lake.landing, dataset) for dataset in job.datasets]
-    runner.start(lake, job, streams, options.every).awaitTermination()
+    runner.follow(lake, job, options.every).awaitTermination()
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,15 +102,36 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options.output)
 
 
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the dashboard's dataset from the gold tables."""
+    filters = options.released, options.collections, options.movies
+    _deliver(dashboard.dataset(_lake(spark, options), *filters), options.output)
+
+
+def _period(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report each movie's votes and popularity over a period."""
+    _deliver(dashboard.period_report(_lake(spark, options), *options.days), options.output)
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a named report, audit or model over the lake, as its jobs have left it."""
+    _deliver(REPORTS[options.name](spark, _lake(spark, options)), options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named report, model or replay over an archive."""
     _deliver(QUERIES[options.name](spark, options.archive), options.output)
 
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
-    api = Api(options.api_url, requests_per_second=options.rate) if options.api_url else None
+    api = options.api_url and Api(
+        options.api_url,
+        requests_per_second=options.rate,
+        connections=options.connections,
+        ids_per_step=options.ids_per_step,
+    )
     links = Links(options.title_url, options.image_url)
-    return Lake(spark, options.root, options.landing, api, links)
+    return Lake(spark, options.root, options.landing, api, links, not options.allow_missing_pulls)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -115,6 +147,11 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--landing", help="the landed responses (default: <root>/landing)")
     lake.add_argument("--api-url", help=f"the API's URL; the token is in ${Api.token_variable}")
     lake.add_argument("--rate", type=float, default=Api.requests_per_second, help="requests/second")
+    lake.add_argument("--connections", type=int, default=Api.connections, help="tasks that fetch")
+    lake.add_argument("--ids-per-step", type=int, default=Api.ids_per_step, help="ids per landing")
+    lake.add_argument(
+        "--allow-missing-pulls", action="store_true", help="go on if a feed has no whole pull"
+    )
     lake.add_argument("--title-url", default=Links.title, help="the prefix of title links")
     lake.add_argument("--image-url", default=Links.image, help="the prefix of image links")
     day = argparse.ArgumentParser(add_help=False)
@@ -159,6 +196,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command("sql", _sql, lake, output).add_argument("statement")
 
+    span = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
+    refresh = command("dashboard", _dashboard, lake, output)
+    refresh.add_argument("--released", **span, help="only movies released on these days")
+    refresh.add_argument("--collections", nargs="+", type=int, help="only these collections")
+    refresh.add_argument("--movies", nargs="+", type=int, help="only these movies")
+
+    command("period", _period, lake, output).add_argument("--days", **span, required=True)
+
+    report = command("report", _report, lake, output)
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help="%(choices)s")
+
     query = command("query", _query, archive, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
     return parser

@@ -1,4 +1,4 @@
-"""Fit each model on an archive: every function takes a session and the archive's folder."""
+"""Fit each model. Every function takes a session, and the folder of an archive or a lake."""
 
 from datetime import date
 
@@ -8,55 +8,55 @@ from reelhouse.analytics.lists import current_entries
 from reelhouse.analytics.taste import current_ratings
 from reelhouse.models import affinity, forecast, genres, ratings, revenue, segments
 from reelhouse.plans.catalog import current_versions
+from reelhouse.plans.datasets import Source, read_dataset
 from reelhouse.sources import feeds
-from reelhouse.sources.archive import read_dataset
 from reelhouse.sources.pages import in_feeds
 
 FORECAST_START = date(2025, 5, 25)
 
 
-def rating_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_bias_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Each movie's plain mean rating, and one that does not depend on who happened to rate it."""
-    return ratings.fair_ratings(current_ratings(read_dataset(spark, data_dir, "list_snapshots")))
+    return ratings.fair_ratings(current_ratings(read_dataset(spark, source, "list_snapshots")))
 
 
-def watchlist_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_recommend(spark: SparkSession, source: Source) -> DataFrame:
     """A predicted rating for each unrated watchlist entry, and for the held-out ratings."""
-    snapshots = read_dataset(spark, data_dir, "list_snapshots")
+    snapshots = read_dataset(spark, source, "list_snapshots")
     watchlist = current_entries(snapshots, feeds.WATCHLIST_MOVIES)
     given = current_ratings(snapshots)
-    return ratings.predict_ratings(given, watchlist, _current(spark, data_dir)).rows
+    return ratings.predict_ratings(given, watchlist, _current(spark, source)).rows
 
 
-def related_to_cinema_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_to_cinema_rank(spark: SparkSession, source: Source) -> DataFrame:
     """A score per favorite movie that is high if its fans also like what cinemas have shown."""
-    snapshots = read_dataset(spark, data_dir, "list_snapshots")
+    snapshots = read_dataset(spark, source, "list_snapshots")
     favorites = current_entries(snapshots, feeds.FAVORITE_MOVIES)
     return affinity.closeness_to(favorites, snapshots.where(in_feeds([feeds.NOW_PLAYING])))
 
 
-def revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """An estimated revenue for each released movie with a budget, to fill the profit report."""
-    return revenue.estimate_revenue(_current(spark, data_dir)).rows
+    return revenue.estimate_revenue(_current(spark, source)).rows
 
 
-def genre_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_fill(spark: SparkSession, source: Source) -> DataFrame:
     """A suggested main genre for each movie with an overview, to fill those that have none."""
-    return genres.suggest_genres(_current(spark, data_dir)).rows
+    return genres.suggest_genres(_current(spark, source)).rows
 
 
-def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_segments(spark: SparkSession, source: Source) -> DataFrame:
     """A segment from 0 to 5 for each movie whose money, length and votes are known."""
-    return segments.segment_movies(_current(spark, data_dir))
+    return segments.segment_movies(_current(spark, source))
 
 
 def popularity_forecast(
-    spark: SparkSession, data_dir: str, start: date = FORECAST_START
+    spark: SparkSession, source: Source, start: date = FORECAST_START
 ) -> DataFrame:
     """A week of forecasts from `start` for each regularly charting movie, beside the actuals."""
-    charts = read_dataset(spark, data_dir, "popular_history")
+    charts = read_dataset(spark, source, "popular_history")
     return forecast.forecast_popularity(charts, start).rows
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_versions(read_dataset(spark, data_dir, "movie_details"))
+def _current(spark: SparkSession, source: Source) -> DataFrame:
+    return current_versions(read_dataset(spark, source, "movie_details"))

@@ -15,18 +15,21 @@ def unique_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.assert_true(F.col("_rows") == 1, message).isNull()).drop("_rows")
 
 
-def replace_keys(target: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """The target without the rows of the distinct `keys`, and with `rows` added."""
-    return lookup(target, keys, keys.columns, "left_anti").unionByName(rows)
+def updated_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's rows of the source's keys, each with that source row's values.
 
+    Nulls overwrite too. Columns that the source lacks are kept, and unmatched source rows ignored.
+    """
+    kept = target.drop(*[name for name in source.columns if name not in keys])
+    return lookup(kept, source, keys, "inner").select(*target.columns)
 
-def update(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target after every row of a source key has taken that source row's values.
 
-    Nulls overwrite too. Columns that the source lacks are kept, and unmatched source rows ignored.
+def differing_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the source rows that the target lacks or has with other values.
+
+    Only keys and a 64-bit hash of each row are shuffled. Spark's hash passes over nulls, so their
+    places are hashed too.
     """
-    changed = [name for name in source.columns if name not in keys]
-    news = F.col("_news")
-    joined = lookup(target, source.select(*keys, F.struct(*changed).alias("_news")), keys)
-    values = {name: F.when(news.isNull(), F.col(name)).otherwise(news[name]) for name in changed}
-    return joined.withColumns(values).drop("_news")
+    digest = F.xxhash64(*target.columns, *[F.isnull(name) for name in target.columns])
+    new, old = (rows.select(*keys, digest.alias("_digest")) for rows in (source, target))
+    return new.join(old, new.columns, "left_anti").select(*keys)

@@ -16,6 +16,7 @@ from reelhouse.operators.joins import lookup
 _HASH_SECTIONS = 4_096
 # Sections per unit of asinh(score): each spans about a thousandth of its scores' size.
 _SCORE_RESOLUTION = 1024
+_KEY_SECTION_BITS = 18
 
 
 def look_back(
@@ -83,6 +84,14 @@ def with_rank(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> Da
     return lookup(rows, ranks, [*keys, score], "inner")
 
 
+def with_position(rows: DataFrame, score: str, key: str, name: str) -> DataFrame:
+    """Add `name`: 1, 2, 3, ... by falling `score`, ties going to the smaller whole number `key`."""
+    section = F.shiftright(key, _KEY_SECTION_BITS)
+    ranked = with_rank(rows, [], score, name)
+    tied = look_back(ranked, [score], F.col(key), section, totals={"_tied_before": F.lit(1)})
+    return tied.withColumn(name, F.col(name) + F.col("_tied_before")).drop("_tied_before")
+
+
 def as_of(
     rows: DataFrame,
     versions: DataFrame,

@@ -1,21 +1,23 @@
 """The refined catalog: one silver row per movie, the gold dimension and the daily fact."""
 
 import logging
+from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.casts import empty_as_null
 from reelhouse.functions.dates import utc_date
 from reelhouse.functions.text import prefixed
 from reelhouse.operators.history import latest_per_key, since_high_mark
+from reelhouse.operators.merge import differing_keys
 from reelhouse.operators.quality import duplicate_keys
 from reelhouse.plans import details, ids, layout
 from reelhouse.plans.lake import Lake, Links
 from reelhouse.session import side_by_side
 from reelhouse.sources import exports
-from reelhouse.sources.storage import staged
+from reelhouse.sources.storage import Scratch, staged
 
 VERSION_ORDER = ["updated_date", "row_id"]
 
@@ -84,11 +86,21 @@ def refresh_silver(
 
 
 def refresh_dimension(lake: Lake, silver: DataFrame | None = None) -> None:
-    """Upsert the descriptive columns of all of `silver`, by default the stored table."""
+    """Upsert the descriptive columns of `silver`, by default the stored table, where they differ.
+
+    `silver` is read more than once, so stage it if it is costly.
+    """
     if silver is None:
         silver = lake.table(layout.SILVER_DETAILS).read()
     dimension = lake.table(layout.GOLD_DIM_MOVIE).open()
-    dimension.upsert(silver.select(*dimension.spec.columns), ["id"])
+    movies = silver.select(*dimension.spec.columns)
+    if not dimension.partitions():
+        dimension.upsert(movies, ["id"])
+        return
+    with Scratch(lake.spark, "dimension") as scratch:
+        # Written, the ids have a known size; if that is small, the wide rows need no shuffle.
+        differing = scratch.keep(differing_keys(dimension.read(), movies, ["id"]))
+        dimension.upsert(scratch.keep(movies.join(differing, "id", "left_semi")), ["id"])
 
 
 def append_facts(lake: Lake, run_ts: datetime, silver: DataFrame | None = None) -> None:
@@ -100,6 +112,29 @@ def append_facts(lake: Lake, run_ts: datetime, silver: DataFrame | None = None)
     facts.insert_new(snapshot, ["id", "job_date"], [utc_date(run_ts).isoformat()])
 
 
+def backfill_facts(lake: Lake, versions: DataFrame, runs: Collection[datetime]) -> None:
+    """Append in one pass what `append_facts` would have at each of these `runs`, at least one.
+
+    A run sees the `versions` whose `landed_at` is before it. A replay adds nothing.
+    """
+    times = F.lit(sorted(set(runs)))
+    runs_missed = F.size(F.filter(times, lambda run: run <= F.col("landed_at")))
+    measures = ["vote_count", "vote_average", "popularity"]
+    # This leaves a movie one row per run, so the runs bound its window.
+    dated = versions.where(F.col("id").isNotNull()).withColumn("since", runs_missed)
+    arrivals = latest_per_key(dated, ["id", "since"], VERSION_ORDER)
+    in_order, since = Window.partitionBy("id").orderBy("since"), F.col("since")
+    newest = {name: F.max_by(name, F.struct(*VERSION_ORDER)).over(in_order) for name in measures}
+    snapshots = (
+        arrivals.withColumns(newest)
+        .withColumn("until", F.coalesce(F.lead(since).over(in_order), F.size(times)))
+        .withColumn("job_date", F.explode(F.slice(times, since + 1, F.col("until") - since)))
+        .withColumnsRenamed(REPORTING_NAMES)
+    )
+    days = {utc_date(run).isoformat() for run in runs}
+    lake.table(layout.GOLD_FACT_MOVIE).open().insert_new(snapshots, ["id", "job_date"], days)
+
+
 def run_catalog(lake: Lake, run_ts: datetime) -> None:
     """Take the catalog through a day: id export (if one landed), details, silver and gold.
 

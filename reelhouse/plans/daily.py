@@ -137,9 +137,12 @@ def run_days(lake: Lake, days: Iterable[date], jobs: Collection[str] | None = No
 
 
 def create_views(lake: Lake) -> None:
-    """Make each job's output available to SQL, as a temporary view with the job's name."""
+    """Make each job's output available to SQL, as a temporary view with the job's name.
+
+    A partitioned table shows its `day` or `month`; filter on that to leave the rest unread.
+    """
     for name, job in JOBS.items():
-        lake.table(job.output).read_or_empty().createOrReplaceTempView(name)
+        lake.table(job.output).view().createOrReplaceTempView(name)
 
 
 def row_counts(lake: Lake) -> DataFrame:

@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 from reelhouse.functions.dates import utc_date, utc_day
 from reelhouse.operators.history import latest_per_key
 from reelhouse.operators.joins import missing_from, present_in, with_presence
-from reelhouse.operators.ordered import with_batch
 from reelhouse.plans import extract, layout
 from reelhouse.plans.lake import Lake
 from reelhouse.session import side_by_side
 from reelhouse.sources import documents, pages
-from reelhouse.sources.api import detail_path
 from reelhouse.sources.feeds import CHANGES
-from reelhouse.sources.storage import Scratch
+from reelhouse.sources.storage import Scratch, materialized
 from reelhouse.sources.tables import Table, TableSpec, by_date
 
 RUN_TIME = time(9, 30)
-BATCH_SIZE = 100
 
 BACKFILL_MISSES = TableSpec(
     "bronze/backfill_misses",
@@ -33,10 +30,11 @@ def pending_ids(known_ids: DataFrame, bronze: DataFrame) -> DataFrame:
     return missing_from(known_ids.select("id"), bronze, ["id"])
 
 
-def plan_batches(pending: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Each pending id with its `request_path` and the number of its `batch` of `size` ids."""
-    path = detail_path(F.col("id")).alias("request_path")
-    return with_batch(pending, "id", size).select("id", path, "batch")
+def fetch_pending(lake: Lake, pending: DataFrame, day: date) -> DataFrame:
+    """Fetch and land the documents of the `pending` ids, and return those that gave no movie."""
+    responses = extract.detail_responses(lake, pending.toDF("movie_id"), day)
+    served = documents.assess_requests(responses).where(F.col("outcome") == documents.OK)
+    return materialized(missing_from(pending, served.withColumnRenamed("movie_id", "id"), ["id"]))
 
 
 def change_notices(change_pages: DataFrame) -> DataFrame:
@@ -56,13 +54,8 @@ def changed_ids(pulls: DataFrame) -> DataFrame:
 
 def read_changes(lake: Lake, day: date | None, scratch: Scratch) -> DataFrame:
     """The `changed_ids` of one day or of all days. Pulls that are not whole are reported."""
-    pulls = pages.read_pulls(lake.pages([CHANGES], day), CHANGES.item)
-    changed, _ = side_by_side(
-        lake.spark,
-        lambda: scratch.keep(changed_ids(pulls)),
-        lambda: lake.report(f"rejected_pulls/{CHANGES.name}", day, pages.rejected_pulls(pulls)),
-    )
-    return changed
+    with extract.landed_pulls(lake, CHANGES, day, optional=True) as pulls:
+        return scratch.keep(changed_ids(pulls))
 
 
 def wanted_ids(known_ids: DataFrame, changed: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -86,8 +79,11 @@ def load_details(lake: Lake, run_ts: datetime) -> None:
     day = utc_date(run_ts)
     bronze = lake.table(layout.BRONZE_DETAILS).open()
     known_ids = lake.table(layout.BRONZE_IDS).read()
-    with Scratch(lake.spark, "details") as scratch:
-        wanted = wanted_ids(known_ids, read_changes(lake, day, scratch), bronze.read())
+    with (
+        Scratch(lake.spark, "details") as scratch,
+        extract.landed_pulls(lake, CHANGES, day, optional=True) as pulls,
+    ):
+        wanted = wanted_ids(known_ids, change_notices(pages.accepted_pages(pulls)), bronze.read())
         fetched = scratch.keep(_assessed(wanted, extract.detail_responses(lake, wanted, day), day))
 
         def store() -> None:

@@ -1,42 +1,110 @@
 """Extraction: ask the live API and land its raw answers, from which all other jobs work."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import utc_date
 from reelhouse.operators.joins import missing_from
+from reelhouse.operators.ordered import with_batch
 from reelhouse.plans.lake import Lake
-from reelhouse.sources import api, exports
-from reelhouse.sources.storage import Scratch
+from reelhouse.session import in_background
+from reelhouse.sources import api, documents, exports, pages
+from reelhouse.sources.client import Api
+from reelhouse.sources.feeds import Feed
+from reelhouse.sources.storage import Scratch, staged
+
+BATCH_SIZE = 100
+# A run makes up to two attempts at a document. A later run of the day numbers its own 3 and 4.
+_ATTEMPTS_PER_RUN = 2
+
+
+class ExtractionFailed(RuntimeError):
+    """Some feeds have no whole pull, as happens when the API is down or refuses the token."""
 
 
 def land_pages(lake: Lake, subscriptions: DataFrame, run_ts: datetime) -> None:
     """Pull each (`owner_id`, `feed`, `region`) subscription and land its pages, good or bad.
 
-    Pulls that have landed under this `run_ts` are skipped; use a later one to pull them again.
+    Pulls that have landed under this `run_ts` are skipped; use a later one to pull them again. If
+    no pull of some feed is whole, `ExtractionFailed` is raised after everything has landed.
     """
+
+    def landed() -> DataFrame:
+        return lake.landing.pages_on(utc_date(run_ts)).where(F.col("run_ts") == F.lit(run_ts))
+
     if lake.landing.has("feed_pages"):
-        landed = lake.landing.pages_on(utc_date(run_ts)).where(F.col("run_ts") == F.lit(run_ts))
-        subscriptions = missing_from(subscriptions, landed, ["owner_id", "feed"])
+        subscriptions = missing_from(subscriptions, landed(), ["owner_id", "feed"])
     with Scratch(lake.spark, "extract") as scratch:
         lake.landing.land("feed_pages", api.fetch_pages(subscriptions, lake.api, run_ts, scratch))
 
+    pulls = pages.check_pulls(pages.parse_pages(landed(), pages.ANY_ITEM))
+    verdicts = pulls.groupBy("feed").agg(F.bool_or("accepted")).collect()
+    if failed := sorted(feed for feed, served in verdicts if not served):
+        raise ExtractionFailed(f"No whole pull of {', '.join(failed)} at {run_ts}")
 
-def detail_responses(lake: Lake, ids: DataFrame, day: date) -> DataFrame:
-    """A day's landed detail responses.
 
-    If the lake has an API, each `movie_id` of `ids` without a response that day is fetched first.
+@contextmanager
+def landed_pulls(
+    lake: Lake, feed: Feed, day: date | None, optional: bool = False
+) -> Iterator[DataFrame]:
+    """A feed's pulls of one day or of all, parsed once. Those that are not whole are reported.
+
+    If the lake requires pulls and none is whole, `ExtractionFailed` is raised before the block can
+    change a table. An `optional` feed may also have no pull at all.
     """
-    on_day = F.col("run_date") == F.lit(day)
+    counts = Observation()
+    pulls = pages.read_pulls(lake.pages([feed], day), feed.item).observe(
+        counts, F.count("*").alias("landed"), F.count_if("accepted").alias("accepted")
+    )
+    with staged(pulls) as pulls:
+        rejected = pages.rejected_pulls(pulls)
+        with in_background(lake.spark, lake.report, f"rejected_pulls/{feed.name}", day, rejected):
+            expected = lake.require_pulls and (counts.get["landed"] or not optional)
+            if expected and not counts.get["accepted"]:
+                raise ExtractionFailed(f"No whole pull of {feed.name} on {day or 'any day'}")
+            yield pulls
+
+
+def plan_batches(
+    pending: DataFrame, size: int = BATCH_SIZE, language: str = Api.language
+) -> DataFrame:
+    """Add to each distinct `id` its `request_path` and the number of its `batch` of `size` ids."""
+    requests = pending.withColumn("request_path", api.detail_path(F.col("id"), language))
+    return with_batch(requests, "id", size).select(*requests.columns, "batch")
+
+
+def land_details(lake: Lake, ids: DataFrame, day: date) -> None:
+    """Fetch each `movie_id` of `ids` that was not asked for on that day, or whose request failed.
+
+    The answers land step by step, so a stop loses only the requests of the step that it hits.
+    """
+    with Scratch(lake.spark, "extract") as scratch:
+        due = scratch.keep(_due(lake, ids, day))
+        if not (count := due.count()):
+            return
+        requests = scratch.keep(plan_batches(due, lake.api.ids_per_step, lake.api.language))
+        for step in range(1, -(-count // lake.api.ids_per_step) + 1):
+            asked = requests.where(F.col("batch") == step).withColumnRenamed("id", "movie_id")
+            lake.landing.land("detail_responses", api.fetch_details(asked, lake.api, day, scratch))
+
+
+def landed_details(lake: Lake) -> DataFrame:
+    """The detail responses of each movie's last request of a day, as its attempts 1 and 2."""
+    if lake.landing_dir and not lake.api:
+        # Another extractor landed these, so a third attempt is a surplus one and no later run.
+        return lake.landing.read("detail_responses")
+    return _last_requests(lake.landing.read_or_empty("detail_responses")).drop("run")
+
+
+def detail_responses(lake: Lake, ids: DataFrame, day: date) -> DataFrame:
+    """A day's `landed_details`. If the lake has an API, `land_details` of the `ids` runs first."""
     if lake.api:
-        landed = lake.landing.read_or_empty("detail_responses").where(on_day)
-        due = missing_from(ids, landed, ["movie_id"])
-        with Scratch(lake.spark, "extract") as scratch:
-            lake.landing.land("detail_responses", api.fetch_details(due, lake.api, day, scratch))
-    return lake.landing.read("detail_responses").where(on_day)
+        land_details(lake, ids, day)
+    return landed_details(lake).where(F.col("run_date") == F.lit(day))
 
 
 def land_export(lake: Lake, urls: Sequence[str], day: date) -> None:
@@ -48,3 +116,26 @@ def land_export(lake: Lake, urls: Sequence[str], day: date) -> None:
         lines = api.fetch_export(lake.spark, urls, day, scratch)
         exports.write_exports(lines, lake.exports_dir)
         lake.landing.land("export_lines", lines)
+
+
+def _last_requests(responses: DataFrame) -> DataFrame:
+    """Each movie's attempts in its last `run` of a day, counted from 0; those bound the window."""
+    run, earlier = F.col("run"), F.col("attempt") - 1
+    return (
+        responses.withColumn("run", F.floor(earlier / _ATTEMPTS_PER_RUN))
+        .withColumn("is_last", run == F.max(run).over(Window.partitionBy("movie_id", "run_date")))
+        .where("is_last")
+        .withColumn("attempt", earlier % _ATTEMPTS_PER_RUN + 1)
+        .drop("is_last")
+    )
+
+
+def _due(lake: Lake, ids: DataFrame, day: date) -> DataFrame:
+    """Each `id` to ask for, and the number of its `first_attempt`."""
+    landed = lake.landing.read_or_empty("detail_responses").where(F.col("run_date") == F.lit(day))
+    last = _last_requests(landed)
+    answered = documents.assess_requests(last).where(F.col("outcome") != documents.FAILED)
+    runs = last.groupBy("movie_id").agg((F.max("run") + 1).alias("runs"))
+    first_attempt = (F.zeroifnull("runs") * _ATTEMPTS_PER_RUN + 1).alias("first_attempt")
+    due = missing_from(ids.select("movie_id").dropna().distinct(), answered, ["movie_id"])
+    return due.join(runs, "movie_id", "left").select(F.col("movie_id").alias("id"), first_attempt)

@@ -45,15 +45,16 @@ _SOURCES: list[tuple[TableSpec, Callable[[Archive], DataFrame]]] = [
 def import_history(lake: Lake, archive: Archive, tables: Iterable[TableSpec] | None = None) -> None:
     """Fill some bronze `tables`, or all, from an archive.
 
-    A table that already has rows is left alone, so a failed import can be run again.
+    A table gets all of its history or none, and one that already has rows is left alone. So a
+    failed or killed import can be run again.
     """
 
     def load(spec: TableSpec, read: Callable[[Archive], DataFrame]) -> None:
         table = lake.table(spec)
-        if table.exists() and not table.read().isEmpty():
+        if table.exists() and not table.open().read().isEmpty():
             log.warning("%s already has rows; its history is not imported", table.path)
         else:
-            table.append(read(archive))
+            table.replace(read(archive))
 
     chosen = None if tables is None else {spec.name for spec in tables}
     wanted = [source for source in _SOURCES if chosen is None or source[0].name in chosen]

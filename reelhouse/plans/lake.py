@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.sources.archive import Archive
 from reelhouse.sources.client import Api
@@ -30,7 +31,8 @@ class Lake:
     """The tables under one storage `root`.
 
     Jobs read API responses from `landing_dir`, by default `<root>/landing`. With an `api`, the
-    detail jobs first fetch the documents that have not landed yet.
+    detail jobs first fetch the documents that have not landed yet. With `require_pulls`, a list or
+    chart job fails on a day without any whole pull, so that an outage changes no published table.
     """
 
     spark: SparkSession
@@ -38,11 +40,15 @@ class Lake:
     landing_dir: str | None = None
     api: Api | None = None
     links: Links = Links()
+    require_pulls: bool = True
 
     @classmethod
     def trial(cls, spark: SparkSession, landing_dir: str | None = None) -> "Lake":
-        """An empty lake in the cluster's shared folder, which lasts until the application ends."""
-        return cls(spark, Scratch(spark, "lake").path, landing_dir)
+        """An empty lake in the cluster's shared folder, which lasts until the application ends.
+
+        It is meant for replays, which go on through the days on which nothing was pulled.
+        """
+        return cls(spark, Scratch(spark, "lake").path, landing_dir, require_pulls=False)
 
     @property
     def landing(self) -> Archive:
@@ -69,8 +75,9 @@ class Lake:
         A rerun replaces its earlier report. Without a `run`, the findings are about all days.
         """
         path = f"{self.root}/reports/{name}/run={run or 'all'}"
-        findings.write.parquet(path, "overwrite")
-        count = self.spark.read.schema(findings.schema).parquet(path).count()
+        written = Observation()
+        findings.observe(written, F.count("*").alias("rows")).write.parquet(path, "overwrite")
+        count = written.get["rows"]
         log.info("%s: %d rows in %s", name, count, path)
         return count
 

@@ -39,7 +39,7 @@ BRONZE_DETAILS = TableSpec(
     "bronze/movie_details",
     {**schemas.MOVIE, "row_id": "bigint"},
     by_utc_day("job_date"),
-    cluster_by=["updated_date"],
+    cluster_by=["updated_date", "id"],
 )
 
 BRONZE_POPULAR = TableSpec("bronze/popular", schemas.POPULAR_HISTORY, by_utc_day("job_date"))
@@ -73,7 +73,7 @@ SILVER_DETAILS = TableSpec(
         "updated_date": "timestamp",
     },
     by_utc_day("job_date"),
-    cluster_by=["updated_date"],
+    cluster_by=["updated_date", "id"],
 )
 
 _ENTRY = {"owner_id": "bigint", "id": "bigint"}

@@ -1,6 +1,8 @@
 """Lists: daily snapshots in bronze, and what silver and gold derive from their history."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +10,14 @@ from pyspark.sql import functions as F
 from reelhouse.functions.casts import from_text
 from reelhouse.operators.history import first_last_seen, latest_new_value, latest_value
 from reelhouse.plans import layout
+from reelhouse.plans.extract import landed_pulls
 from reelhouse.plans.lake import Lake
 from reelhouse.plans.registry import registry_of
 from reelhouse.session import side_by_side
 from reelhouse.sources import feeds, pages, schemas
 from reelhouse.sources.csv_files import parse_documents
 from reelhouse.sources.feeds import Feed
-from reelhouse.sources.storage import staged
+from reelhouse.sources.tables import Table
 
 ENTRY = ["owner_id", "id"]
 
@@ -25,11 +28,8 @@ def load_list(lake: Lake, feed: Feed, day: date | None = None) -> None:
     Each owner's latest whole pull of a day replaces that owner's day, even if it is empty. Pulls
     that are not whole are reported and change nothing, so a failed page never looks like a removal.
     """
-    with staged(pages.read_pulls(lake.pages([feed], day), feed.item)) as pulls:
-        steps = [
-            lambda: lake.report(f"rejected_pulls/{feed.name}", day, pages.rejected_pulls(pulls)),
-            lambda: _write_snapshots(lake, feed, pulls),
-        ]
+    with landed_pulls(lake, feed, day) as pulls:
+        steps = [lambda: _write_snapshots(lake, feed, pulls)]
         if registry := registry_of(feed):
             steps.append(lambda: registry.register(lake, pages.accepted_pages(pulls)))
         side_by_side(lake.spark, *steps)
@@ -57,16 +57,28 @@ def _write_snapshots(lake: Lake, feed: Feed, pulls: DataFrame) -> None:
     files.replace_keys(replaced, snapshot_rows(feed, pulls))
 
 
-def read_snapshots(lake: Lake) -> DataFrame:
-    """The daily files of all movie and TV lists as one table, as `analytics` takes them."""
-    show_titles = {"original_name": "original_title", "name": "title"}
-    snapshots = schemas.no_rows(lake.spark, schemas.LIST_SNAPSHOTS)
-    for feed in feeds.LISTS:
-        if feed is not feeds.RATED_EPISODES:
-            rows = lake.table(layout.daily_files(feed)).read_or_empty()
-            rows = rows.withColumnsRenamed(show_titles).withColumn("feed", F.lit(feed.name))
-            snapshots = snapshots.unionByName(rows, allowMissingColumns=True)
-    return snapshots
+def read_snapshots(lake: Lake, days: tuple[date, date] | None = None) -> DataFrame:
+    """The daily files of all movie and TV lists as one table, as `analytics` takes them.
+
+    Given a first and a last day, only the folders of those `days` are read.
+    """
+    if days is None:
+        return as_snapshots(lake, Table.read_or_empty)
+    return as_snapshots(lake, lambda files: files.read_days(*days))
+
+
+def as_snapshots(lake: Lake, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """What `read` gives for each list's daily files, under common names and with its `feed`."""
+
+    def rows_of(feed: Feed) -> DataFrame:
+        rows = read(lake.table(layout.daily_files(feed)))
+        rows = rows.withColumnsRenamed({"original_name": "original_title", "name": "title"})
+        rating = F.col("rating") if "rating" in feed.item else F.lit(None)
+        rows = rows.withColumns({"feed": F.lit(feed.name), "rating": rating})
+        return schemas.conformed(rows, schemas.LIST_SNAPSHOTS)
+
+    titled = [feed for feed in feeds.LISTS if feed is not feeds.RATED_EPISODES]
+    return reduce(DataFrame.union, map(rows_of, titled))
 
 
 def episode_history(files: DataFrame) -> DataFrame:

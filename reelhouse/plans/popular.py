@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from reelhouse.functions.casts import finite_number, whole_number
 from reelhouse.functions.dates import on_utc_day
 from reelhouse.operators.history import latest_per_key
+from reelhouse.operators.joins import missing_from
 from reelhouse.plans import layout
+from reelhouse.plans.extract import landed_pulls
 from reelhouse.plans.lake import Lake
-from reelhouse.session import side_by_side
 from reelhouse.sources import pages
 from reelhouse.sources.feeds import POPULAR
-from reelhouse.sources.storage import staged
 
 
 def chart_entries(pulls: DataFrame) -> DataFrame:
@@ -32,18 +32,16 @@ def chart_entries(pulls: DataFrame) -> DataFrame:
 def load_charts(lake: Lake, day: date | None = None) -> None:
     """Append the distinct rows of each chart pull, of one day or of all, unless it is stored.
 
-    A pull with an unreadable page is reported and dropped whole.
+    A pull with an unreadable page is reported and dropped whole. The others are stored whole too,
+    as a rerun skips every pull of which it finds a row.
     """
     bronze = lake.table(layout.BRONZE_POPULAR).open()
-    with staged(pages.read_pulls(lake.pages([POPULAR], day), POPULAR.item)) as pulls:
+    with landed_pulls(lake, POPULAR, day) as pulls:
         rows = chart_entries(pulls).drop("page", "place").distinct()
         runs = pulls.select(F.col("run_ts").alias("job_date"))
         days = [day.isoformat()] if day else bronze.partitions_of(runs)
-        side_by_side(
-            lake.spark,
-            lambda: lake.report(f"rejected_pulls/{POPULAR.name}", day, pages.rejected_pulls(pulls)),
-            lambda: bronze.insert_new(rows, ["owner_id", "job_date"], days),
-        )
+        unseen = missing_from(rows, bronze.read(days), ["owner_id", "job_date"])
+        bronze.append_whole(unseen, len(days))
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:

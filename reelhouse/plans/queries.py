@@ -5,20 +5,21 @@ both the earlier history and the landed responses. The archive itself is never c
 """
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.analytics import dashboard
 from reelhouse.functions.dates import at_utc, utc_day, utc_instant
-from reelhouse.plans import catalog, daily, details, ids, layout, lists, popular, registry
+from reelhouse.plans import catalog, daily, details, extract, ids, layout, lists, popular, registry
 from reelhouse.plans.history import import_exports, import_history, list_history
 from reelhouse.plans.lake import Lake
 from reelhouse.session import side_by_side
 from reelhouse.sources import documents, exports, feeds, schemas
 from reelhouse.sources.archive import Archive, days_of
 from reelhouse.sources.feeds import Feed
-from reelhouse.sources.storage import Scratch
+from reelhouse.sources.storage import Scratch, staged
 from reelhouse.sources.tables import TableSpec
 
 # The default calendar of a replay.
@@ -30,6 +31,8 @@ FACT_RUNS = (
     datetime(2025, 5, 31, 10, tzinfo=UTC),
     datetime(2025, 6, 1, 10, tzinfo=UTC),
 )
+FACT_HISTORY = tuple(datetime(2025, 4, 22, 10, tzinfo=UTC) + timedelta(days) for days in range(41))
+REPORT_PERIOD = (date(2025, 5, 1), date(2025, 5, 31))
 
 
 def bronze_favorite_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,14 +187,15 @@ def gold_popular_today(
 
 def popular_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold chart of the last landed day, after every day went through all three layers."""
-    lake = _lake(spark, data_dir, layout.BRONZE_POPULAR)
-    daily.run_days(lake, _page_days(lake, feeds.POPULAR), daily.chain_to("gold_popular_today"))
+    lake = _lake(spark, data_dir)
+    _replay_charts(lake)
     return lake.table(layout.GOLD_POPULAR).read_or_empty()
 
 
 def bronze_id_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id table after all exports were loaded. A new id is dated by its first sound export."""
-    lake = _lake_with_exports(spark, data_dir, [layout.BRONZE_IDS])
+    lake = _lake(spark, data_dir)
+    _import_with_exports(lake, [layout.BRONZE_IDS])
     ids.load_exports(lake, exports.export_days(spark, lake.exports_dir))
     return lake.table(layout.BRONZE_IDS).read()
 
@@ -216,7 +220,7 @@ def pending_detail_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests still to make, one per known id without details, in batches of 100."""
     archive = Archive(spark, data_dir)
     pending = details.pending_ids(archive.read("known_ids"), archive.read("movie_details"))
-    return details.plan_batches(pending)
+    return extract.plan_batches(pending)
 
 
 def detail_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +279,7 @@ def gold_dim_movie(
     lake = _lake(spark, data_dir)
     bronze = lake.landing.read("movie_details")
     for seen in (_landed_before(bronze, first_load), bronze):
-        catalog.refresh_dimension(lake, catalog.to_silver(seen, lake.links))
+        _upsert_dimension(lake, seen)
     return lake.table(layout.GOLD_DIM_MOVIE).read()
 
 
@@ -292,9 +296,8 @@ def gold_fact_movie(
 
 def catalog_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of each landed day, from export to gold, beside the final dimension's columns."""
-    lake = _lake_with_exports(spark, data_dir, [layout.BRONZE_IDS, layout.BRONZE_DETAILS])
-    for run_ts in _detail_runs(lake):
-        catalog.run_catalog(lake, run_ts)
+    lake = _lake(spark, data_dir)
+    _replay_catalog(lake)
     facts = lake.table(layout.GOLD_FACT_MOVIE).read_or_empty()
     movies = lake.table(layout.GOLD_DIM_MOVIE).read_or_empty()
     return facts.select("id", "job_date", "votos", "media_votos", "popularidade").join(
@@ -304,11 +307,41 @@ def catalog_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_jobs_daily_run(spark: SparkSession, data_dir: str, day: date = FIRST_RUN_DAY) -> DataFrame:
     """The size of each job's output after all history was imported and one whole day was run."""
-    lake = _lake_with_exports(spark, data_dir, None)
+    lake = _lake(spark, data_dir)
+    _import_with_exports(lake, None)
     daily.run_day(lake, day)
     return daily.row_counts(lake)
 
 
+def dashboard_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's dataset after the catalog, chart and watchlist chains ran on every day."""
+    lake = _lake(spark, data_dir)
+    side_by_side(
+        spark,
+        lambda: _replay_catalog(lake),
+        lambda: _replay_charts(lake),
+        lambda: _replay_list(lake, feeds.WATCHLIST_MOVIES, "gold_watchlist"),
+    )
+    return dashboard.dataset(lake)
+
+
+def fact_period_report(
+    spark: SparkSession,
+    data_dir: str,
+    period: tuple[date, date] = REPORT_PERIOD,
+    runs: Sequence[datetime] = FACT_HISTORY,
+) -> DataFrame:
+    """Each movie's votes and popularity over a `period`, from a fact table that has all `runs`."""
+    lake = _lake(spark, data_dir)
+    bronze = lake.landing.read("movie_details")
+    side_by_side(
+        spark,
+        lambda: _upsert_dimension(lake, bronze),
+        lambda: catalog.backfill_facts(lake, bronze, runs),
+    )
+    return dashboard.period_report(lake, *period)
+
+
 def _lake(spark: SparkSession, data_dir: str, *history: TableSpec) -> Lake:
     """A trial lake whose landed responses are the archive's, with some tables imported from it."""
     lake = Lake.trial(spark, data_dir)
@@ -316,14 +349,34 @@ def _lake(spark: SparkSession, data_dir: str, *history: TableSpec) -> Lake:
     return lake
 
 
-def _lake_with_exports(spark: SparkSession, data_dir: str, history: list[TableSpec] | None) -> Lake:
-    lake = Lake.trial(spark, data_dir)
+def _import_with_exports(lake: Lake, history: list[TableSpec] | None) -> None:
     side_by_side(
-        spark,
+        lake.spark,
         lambda: import_history(lake, lake.landing, history),
         lambda: import_exports(lake, lake.landing),
     )
-    return lake
+
+
+def _replay_catalog(lake: Lake) -> None:
+    _import_with_exports(lake, [layout.BRONZE_IDS, layout.BRONZE_DETAILS])
+    for run_ts in _detail_runs(lake):
+        catalog.run_catalog(lake, run_ts)
+
+
+def _replay_charts(lake: Lake) -> None:
+    import_history(lake, lake.landing, [layout.BRONZE_POPULAR])
+    daily.run_days(lake, _page_days(lake, feeds.POPULAR), daily.chain_to("gold_popular_today"))
+
+
+def _replay_list(lake: Lake, feed: Feed, last_job: str) -> None:
+    import_history(lake, lake.landing, [layout.daily_files(feed), *_registries(feed)])
+    # Without any landed page, one run still builds the later layers from the history.
+    daily.run_days(lake, _page_days(lake, feed) or [FIRST_RUN_DAY], daily.chain_to(last_job))
+
+
+def _upsert_dimension(lake: Lake, bronze: DataFrame) -> None:
+    with staged(catalog.to_silver(bronze, lake.links)) as silver:
+        catalog.refresh_dimension(lake, silver)
 
 
 def _registries(feed: Feed) -> list[TableSpec]:
@@ -350,9 +403,8 @@ def _silver_list(spark: SparkSession, data_dir: str, feed: Feed) -> Lake:
 
 
 def _list_chain(spark: SparkSession, data_dir: str, feed: Feed, last_job: str) -> DataFrame:
-    lake = _lake(spark, data_dir, layout.daily_files(feed), *_registries(feed))
-    # Without any landed page, one run still builds the later layers from the history.
-    daily.run_days(lake, _page_days(lake, feed) or [FIRST_RUN_DAY], daily.chain_to(last_job))
+    lake = _lake(spark, data_dir)
+    _replay_list(lake, feed, last_job)
     return lake.table(daily.JOBS[last_job].output).read()
 
 

@@ -64,16 +64,9 @@ BRONZE_RATED_EPISODES = _snapshots(
 )
 EPISODE_HISTORY_READ = EPISODE_HISTORY
 
-
-def _registry_file(name: str) -> str:
-    return f"(SELECT * REPLACE (nullif(source_types, '') AS source_types) FROM {name})"
-
-
-MOVIE_REGISTRY_MERGE = merged_registry(
-    _registry_file("movie_registry"), ACCEPTED_PAGES, MOVIE_REGISTRY_FEEDS
-)
+MOVIE_REGISTRY_MERGE = merged_registry("movie_registry", ACCEPTED_PAGES, MOVIE_REGISTRY_FEEDS)
 TV_REGISTRY_MERGE = merged_registry(
-    _registry_file("tv_registry"), ACCEPTED_PAGES, "('favorite_tv', 'rated_tv', 'watchlist_tv')"
+    "tv_registry", ACCEPTED_PAGES, "('favorite_tv', 'rated_tv', 'watchlist_tv')"
 )
 
 
@@ -349,3 +342,31 @@ ALL_JOBS_DAILY_RUN = f"""
         SELECT id FROM ({_applied_fetches(_KNOWN_OR_EXPORTED)}) ANTI JOIN movie_details USING (id)
     )
     {_counts(_JOB_OUTPUTS)}"""
+
+DASHBOARD_REFRESH_RUN = f"""
+    WITH versions AS (
+        SELECT * FROM movie_details UNION ALL BY NAME ({_applied_fetches(_KNOWN_OR_EXPORTED)})
+    ), charted AS ({POPULAR_DAILY_RUN}), listed AS ({WATCHLIST_DAILY_RUN})
+    SELECT id, titulo, generos, nome_colecao, data_lancamento, duracao, orcamento, receita,
+        receita - orcamento AS lucro,
+        CASE WHEN lucro IS NOT NULL THEN row_number() OVER (ORDER BY lucro DESC NULLS LAST, id) END
+            AS profit_rank,
+        votos, media_votos, popularidade,
+        (SELECT count(*) FROM charted WHERE charted.id = m.id) AS popular_regions,
+        (SELECT count(*) FROM listed WHERE listed.id = m.id) AS watchlist_accounts
+    FROM ({_silver(newest_versions("versions"))}) m
+    WHERE EXISTS (FROM detail_responses)"""
+
+FACT_PERIOD_REPORT = f"""
+    WITH facts AS (
+        SELECT DISTINCT ON (id, day) id, day, vote_count, vote_average, popularity
+        FROM movie_details JOIN (SELECT DATE '2025-05-01' + range::INT AS day FROM range(31))
+            ON landed_at < {at_utc("day", "10:00")}
+        ORDER BY updated_date DESC, row_id DESC
+    )
+    SELECT id, title AS titulo, name_collection AS nome_colecao, count(*) AS snapshots,
+        last(f.vote_count ORDER BY day) AS votos, last(f.vote_average ORDER BY day) AS media_votos,
+        votos - first(f.vote_count ORDER BY day) AS votes_gained,
+        avg(f.popularity) AS mean_popularity, max(f.popularity) AS peak_popularity,
+        first(day ORDER BY f.popularity DESC, day) FILTER (f.popularity IS NOT NULL) AS peak_date
+    FROM facts f JOIN ({CURRENT_MOVIES}) USING (id) GROUP BY id, title, name_collection"""

@@ -35,14 +35,17 @@ class Registry:
         stored = lake.table(self.spec).read_or_empty()
         return stored.withColumn("insertion_date", leading_date(F.col("insertion_date")))
 
+    def sightings(self, parsed_pages: DataFrame) -> DataFrame:
+        """(`id`, `run_date`, `tag`) for each result on these pages that has an id."""
+        listed = pages.items(parsed_pages).where(F.col("id").isNotNull())
+        return listed.select("id", "run_date", translated(F.col("feed"), self.tags).alias("tag"))
+
     def register(self, lake: Lake, parsed_pages: DataFrame) -> None:
         """Record the ids on these pages. Their order and repetition make no difference."""
-        sightings = pages.items(parsed_pages).select(
-            "id", "run_date", translated(F.col("feed"), self.tags).alias("tag")
-        )
+        sightings = self.sightings(parsed_pages)
         # Jobs that run side by side take turns, or the last one would undo the others' tags.
         with self._lock:
-            lake.table(self.spec).rewrite(merge_sightings(self.read(lake), sightings))
+            lake.table(self.spec).replace(merge_sightings(self.read(lake), sightings))
 
     def update(self, lake: Lake, day: date | None = None) -> None:
         """Record the accepted pulls of all the registry's feeds in one rewrite."""
@@ -76,14 +79,16 @@ def merge_sightings(registry: DataFrame, sightings: DataFrame) -> DataFrame:
     A new id gets its first day and its tags. A known id gains the tags and keeps the earlier date.
     Rows without a sighting stay exactly as they are.
     """
-    seen = (
-        sightings.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min("run_date").alias("first_seen"), F.collect_set("tag").alias("tags"))
+    seen = sightings.groupBy("id").agg(
+        F.min("run_date").alias("first_seen"), F.collect_set("tag").alias("tags")
     )
+    return entries(registry.withColumn("known", F.lit(True)).join(seen, "id", "full"))
+
+
+def entries(evidence: DataFrame) -> DataFrame:
+    """Registry rows from each id's stored values if `known`, and its `first_seen` and `tags`."""
     first_seen, tags, stored_tags = F.col("first_seen"), F.col("tags"), F.col("source_types")
-    joined = registry.withColumn("known", F.lit(True)).join(seen, "id", "full")
-    return joined.select(
+    return evidence.select(
         "id",
         F.when(F.col("known"), earliest(F.col("insertion_date"), first_seen))
         .otherwise(first_seen)

@@ -46,6 +46,15 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
+@contextmanager
+def in_background(spark: SparkSession, step: Callable[..., object], *arguments) -> Iterator[None]:
+    """Run a step beside a `with` block, and wait for it at the block's end."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(step), *arguments)
+        yield
+        future.result()
+
+
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees a query's shuffle files as soon as the query ends.

@@ -40,10 +40,8 @@ def detail_path(movie_id: Column, language: str = Api.language) -> Column:
     return F.concat(F.lit("/3/movie/"), movie_id.cast("string"), F.lit(f"?{query}"))
 
 
-def fetch_details(ids: DataFrame, api: Api, day: date, scratch: Scratch) -> DataFrame:
-    """Ask for the document of each distinct `movie_id`. Returns one row per attempt."""
-    requests = ids.select("movie_id").dropna().distinct()
-    requests = requests.withColumn("request_path", detail_path(F.col("movie_id"), api.language))
+def fetch_details(requests: DataFrame, api: Api, day: date, scratch: Scratch) -> DataFrame:
+    """Send (`movie_id`, `request_path`, `first_attempt`) requests. Returns one row per attempt."""
     answers = _send(requests, ["movie_id"], api, Connection.document, _DOCUMENT)
     answers = answers.withColumn("run_date", F.lit(day))
     return scratch.keep(answers.select(*schemas.DETAIL_RESPONSES))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.casts import empty_as_null
 from reelhouse.functions.dates import on_utc_day, utc_day
 from reelhouse.sources import schemas, storage
 
@@ -59,24 +60,29 @@ class Archive:
         return pages.select(*schemas.FEED_PAGES)
 
     def land(self, name: str, rows: DataFrame) -> None:
-        """Add API responses to a dataset, in folders by day."""
+        """Add rows to a dataset. API responses go into folders by day."""
         rows = rows.select(*DATASETS[name])
         if name == "feed_pages":
             rows = rows.withColumn("run_date", utc_day(F.col("run_ts")))
-        storage.appending(rows.write).partitionBy(*_FOLDERS[name]).parquet(self.path(name))
-
-    def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(DATASETS[name])).parquet(self.path(name))
+        storage.appending(rows.write).partitionBy(*_FOLDERS.get(name, [])).parquet(self.path(name))
 
+    def watch(self, name: str, files_per_batch: int = 1_000) -> DataFrame:
+        """The stream of the rows that land in a dataset, which need not exist yet."""
+        if not self.has(name):
+            storage.make_folder(self.spark, self.path(name))
+        columns = DATASETS[name]
+        reader = storage.watching(self.spark, files_per_batch).schema(schemas.ddl(columns))
 
-def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One dataset of the archive in `folder`."""
-    return Archive(spark, folder).read(name)
+        def restored(column: str) -> Column:
+            label = F.regexp_extract("_metadata.file_path", f".*/{column}=([^/]+)/", 1)
+            return F.coalesce(column, empty_as_null(label).try_cast(columns[column]))
 
+        in_folders = [column for column in _FOLDERS.get(name, []) if column in columns]
+        rows = reader.parquet(self.path(name))
+        return rows.withColumns({column: restored(column) for column in in_folders})
 
-def read_datasets(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several datasets of the archive in `folder`."""
-    return [read_dataset(spark, folder, name) for name in names]
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(DATASETS[name])).parquet(self.path(name))
 
 
 def days_of(rows: DataFrame, day: Column) -> list[date]:

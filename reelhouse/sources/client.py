@@ -42,7 +42,8 @@ class Api:
 
     The bearer token is read on each executor from the environment variable `token_variable`, so it
     never appears in a plan or a log. `requests_per_second` holds for the whole cluster: a fetch
-    runs as `connections` tasks, each of which keeps to its share.
+    runs as `connections` tasks, each of which keeps to its share. Documents are fetched and landed
+    `ids_per_step` at a time.
     """
 
     base_url: str
@@ -50,6 +51,7 @@ class Api:
     language: str = "pt-BR"
     requests_per_second: float = 10.0
     connections: int = 4
+    ids_per_step: int = 5_000
     timeout: float = 10.0
     retry_delay: float = 10.0
     transport: Transport = http_get
@@ -81,12 +83,13 @@ class Connection:
 
     def document(self, request: dict) -> Iterator[dict]:
         """The attempts at one document: a second one, after a delay, only if throttled."""
+        attempt = request.get("first_attempt", 1)
         status, body = self.get(request["request_path"])
-        yield {**request, "attempt": 1, "http_status": status, "body": body}
+        yield {**request, "attempt": attempt, "http_status": status, "body": body}
         if status == HTTPStatus.TOO_MANY_REQUESTS:
             self._api.sleep(self._api.retry_delay)
             status, body = self.get(request["request_path"])
-            yield {**request, "attempt": 2, "http_status": status, "body": body}
+            yield {**request, "attempt": attempt + 1, "http_status": status, "body": body}
 
     def pages(self, request: dict) -> Iterator[dict]:
         """The requested page and, if the request says `read_on`, the rest of its pull."""

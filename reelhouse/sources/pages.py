@@ -17,6 +17,8 @@ from reelhouse.sources.schemas import Columns, ddl
 
 PULL = ("owner_id", "feed", "run_ts")
 PAGE = (*PULL, "page")
+# Every feed's items fit this, whether their ids are numbers or text.
+ANY_ITEM = {"id": "string"}
 
 
 def in_feeds(feeds: Iterable[Feed]) -> Column:

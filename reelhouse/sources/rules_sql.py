@@ -169,7 +169,9 @@ def merged_registry(registry: str, pages: str, feeds: str) -> str:
     """A `registry` after the ids on the `pages` of some `feeds` were recorded."""
     return f"""
     WITH stored AS (
-        SELECT id, {iso_date("left(insertion_date, 10)")} AS day, source_types FROM {registry}
+        SELECT id, {iso_date("left(insertion_date, 10)")} AS day,
+            nullif(source_types, '') AS source_types
+        FROM {registry}
     ), seen AS (
         SELECT CAST(item ->> 'id' AS BIGINT) AS id, min(run_date) AS day,
             list({TAG_OF_FEED}) AS tags

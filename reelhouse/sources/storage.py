@@ -1,12 +1,15 @@
 """Paths on any file system that Spark can reach, and scratch space on the cluster's shared one."""
 
+import re
 import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The file that Spark adds to an output folder last.
@@ -15,7 +18,7 @@ FINISHED = "_SUCCESS"
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,10 +34,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+class Usage(NamedTuple):
+    """How much lies at a path."""
+
+    bytes: int
+    files: int
+
+
+def usage(spark: SparkSession, path: str) -> Usage:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return Usage(summary.getLength(), summary.getFileCount())
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return usage(spark, path).bytes
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -53,14 +69,10 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def finished_outputs(spark: SparkSession, prefix: str) -> list[str]:
     """The folders whose path starts with `prefix` and that Spark wrote to the end, newest first."""
-    parent, _, start = prefix.rpartition("/")
-    finished_at = {}
-    for name in children(spark, parent):
-        if name.startswith(start):
-            file_system, marker = _locate(spark, f"{parent}/{name}/{FINISHED}")
-            if file_system.exists(marker):
-                finished_at[name] = file_system.getFileStatus(marker).getModificationTime()
-    return [f"{parent}/{name}" for name in sorted(finished_at, key=finished_at.get, reverse=True)]
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix)
+    file_system, pattern = _locate(spark, f"{literal}*/{FINISHED}")
+    markers = sorted(file_system.globStatus(pattern), key=lambda file: -file.getModificationTime())
+    return [marker.getPath().getParent().toString() for marker in markers]
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
@@ -79,6 +91,15 @@ def appending(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("append").option("mapreduce.job.application.attempt.id", own_attempt)
 
 
+def watching(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of the files that arrive anywhere below a folder.
+
+    It takes no columns from the names of subfolders. Spark would fix those when the stream starts,
+    and fail once the first subfolder appears in a folder that was empty then.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 

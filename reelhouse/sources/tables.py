@@ -6,8 +6,9 @@ Every change goes through one of Spark's own writers. A table takes one writer a
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import compact_date, month_start, utc_day
@@ -19,8 +20,11 @@ from reelhouse.sources.schemas import Columns, conformed, ddl, no_rows
 # Spark's names for the partition of null values, and for the folder of partitions to swap in.
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _SWAP_FOLDER = ".spark-staging-"
+_ADDITION_FOLDER = ".addition"
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _LEAST_WRITERS = 32
+# Up to this many merge keys are sent to every task, so that the stored rows need no shuffle.
+_MAX_BROADCAST_KEYS = 2_000_000
 
 log = logging.getLogger(__name__)
 
@@ -44,10 +48,11 @@ class Partitioning:
 
     name: str
     source: str
-    derive: Callable[[Column], Column]
+    derive: Callable[[Column], Column] = lambda value: value
+    kind: str = "date"
 
     def value(self) -> Column:
-        """Each row's partition, as a date or number called `name`."""
+        """Each row's partition, as a column of type `kind` called `name`."""
         return self.derive(F.col(self.source)).alias(self.name)
 
     def label(self) -> Column:
@@ -62,12 +67,12 @@ def by_utc_day(timestamp: str) -> Partitioning:
 
 def by_date(day: str) -> Partitioning:
     """One folder per value of a date column, labelled yyyy-MM-dd."""
-    return Partitioning("day", day, lambda value: value)
+    return Partitioning("day", day)
 
 
 def by_compact_date(day: str) -> Partitioning:
     """One folder per value of a date column, labelled yyyyMMdd."""
-    return Partitioning("day", day, compact_date)
+    return Partitioning("day", day, compact_date, "int")
 
 
 def by_month(day: str) -> Partitioning:
@@ -75,14 +80,13 @@ def by_month(day: str) -> Partitioning:
     return Partitioning("month", day, month_start)
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """A fixed number of folders. It does not limit parallelism: each takes any number of files."""
-    return Partitioning("bucket", key, lambda value: F.pmod(F.xxhash64(value), F.lit(buckets)))
-
-
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's folder below a root, its columns and its layout."""
+    """A table's folder below a root, its columns and its layout.
+
+    Every file is sorted by `cluster_by`. In Parquet, where readers can skip files, the files that
+    one write adds to a partition also hold disjoint ranges of it.
+    """
 
     name: str
     columns: Columns
@@ -109,19 +113,47 @@ class Table:
 
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the partitions with these `labels`; no other is even listed."""
+        path = self._current_path()
         if labels is None:
-            return self._load([self._current_path()])
+            return self._load([path])
         found = sorted(set(labels) & set(self.partitions()))
-        return self._load([self._folder(label) for label in found]) if found else self.empty()
+        return self._load([self.folder(label, path) for label in found]) if found else self.empty()
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table is missing. An unreadable table is still an error."""
         return self.read() if self.exists() else self.empty()
 
+    def view(self) -> DataFrame:
+        """Like `read_or_empty`, plus the partition column. A filter on that skips whole folders."""
+        columns, partitioning = dict(self.spec.columns), self.spec.partitioning
+        if partitioning:
+            columns[partitioning.name] = partitioning.kind
+        if not self.exists():
+            return no_rows(self.spark, columns)
+        return self._load([self._current_path()], columns)
+
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """From a table with a folder per day, only the folders from `first` to `last`."""
+        bounds = [F.lit(first), F.lit(last)]
+        if self.spec.partitioning.kind != "date":
+            bounds = map(self.spec.partitioning.derive, bounds)
+        return self.view().where(F.col("day").between(*bounds)).drop("day")
+
+    def watch(self, files_per_batch: int) -> DataFrame:
+        """The stream of the rows in all files that the table gets. Rewritten rows come again."""
+        form = self.open().spec.format
+        reader = storage.watching(self.spark, files_per_batch).option("ignoreMissingFiles", True)
+        reader = reader.format(form.name).options(**form.read_options)
+        return reader.schema(ddl(self.spec.columns)).load(self.path)
+
+    def folder(self, label: str, path: str | None = None) -> str:
+        """The folder of one partition."""
+        return f"{path or self.path}/{self.spec.partitioning.name}={label}"
+
     def partitions(self) -> list[str]:
         """The labels of the stored partitions."""
         prefix = f"{self.spec.partitioning.name}="
-        names = storage.children(self.spark, self.path)
+        names = storage.children(self.spark, self._current_path())
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -132,10 +164,13 @@ class Table:
     def open(self) -> "Table":
         """Make the table ready for a job that writes it: create it if absent, or else repair it.
 
-        Spark swaps a partition by removing the old folder and then moving the new one in. If an
-        application was killed between the two, the move is made now.
+        Replacements, swapped partitions and whole additions are first written to the end somewhere
+        else. If an application was killed while it put one of those in place, that is done now.
         """
-        if not self.exists():
+        current = self._current_path()
+        if current != self.path:
+            self._overwrite_from(current)
+        elif not storage.exists(self.spark, self.path):
             storage.make_folder(self.spark, self.path)
         elif self.spec.partitioning:
             for swap in storage.finished_outputs(self.spark, f"{self.path}/{_SWAP_FOLDER}"):
@@ -143,40 +178,46 @@ class Table:
                 for name in set(storage.children(self.spark, swap)) - stored:
                     log.warning("Restoring %s of %s from %s", name, self.path, swap)
                     storage.move(self.spark, f"{swap}/{name}", f"{self.path}/{name}")
+            for addition in storage.finished_outputs(self.spark, f"{self.path}/{_ADDITION_FOLDER}"):
+                self._move_in(addition)
         return self
 
     def append(self, rows: DataFrame, partitions: int | None = None) -> None:
-        """Add rows. Saying that they fill only a few `partitions` spreads those over more tasks."""
-        storage.appending(self._writer(rows, partitions)).save(self.path)
+        """Add rows. Saying how many `partitions` they fill spreads them better over the tasks."""
+        storage.appending(self._writer(self._arranged(rows, partitions))).save(self.path)
+
+    def append_whole(self, rows: DataFrame, partitions: int | None = None) -> None:
+        """Add all rows to a partitioned table or none, as seen after the next `open`."""
+        addition = self._written_aside(rows, partitions, f"{self.path}/{_ADDITION_FOLDER}")
+        self._move_in(addition.path)
+        addition.drop()
 
     def replace(self, rows: DataFrame, partitions: int | None = None, shuffle: bool = True) -> None:
-        """Rebuild the whole table from rows that do not depend on it.
+        """Rebuild the whole table, with no moment of loss. The rows may be computed from it.
 
+        They are written beside the table first, so a failure there leaves the old rows. If
+        overwriting the table then fails, the copy stays, and reads use it until a later write.
         Rows that come straight from a table with the same partitions need no `shuffle`.
         """
-        self._overwrite(self._writer(rows, partitions, shuffle), "static")
+        copy = self._written_aside(rows, partitions, f"{self.path}.copy", shuffle)
+        if storage.exists(self.spark, self.path):
+            self._overwrite_from(copy.path)
+            copy.drop()
+        else:
+            storage.move(self.spark, copy.path, self.path)
 
-    def replace_partitions(self, rows: DataFrame, partitions: int | None = None) -> None:
-        """Replace the partitions that `rows` belong to. The rows may be computed from them.
+    def replace_partitions(
+        self, rows: DataFrame, partitions: int | None = None, survivors: DataFrame | None = None
+    ) -> None:
+        """Replace the partitions that `rows` and `survivors` belong to; both may come from them.
 
+        `survivors` are stored rows, which go from their scan to the new files without a shuffle.
         Spark swaps the folders only once every task has succeeded.
         """
-        self._overwrite(self._writer(rows, partitions), "dynamic")
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace an unpartitioned table by rows computed from it, with no moment of loss.
-
-        A full copy is written beside the table first. If overwriting the table then fails, the
-        copy stays, and reads use it until a later rewrite succeeds.
-        """
-        copy = storage.OwnFolder(self.spark, f"{self.path}.copy")
-        try:
-            self._writer(rows).save(copy.path)
-        except Exception:
-            copy.drop()
-            raise
-        self.replace(self._load([copy.path]))
-        copy.drop()
+        arranged = self._arranged(rows, partitions)
+        if survivors is not None:
+            arranged = arranged.union(self._arranged(survivors, shuffle=False))
+        self._overwrite(arranged, "dynamic")
 
     def insert_new(
         self, rows: DataFrame, keys: Sequence[str], labels: Collection[str] | None = None
@@ -193,11 +234,17 @@ class Table:
         The table is partitioned, by a column that `source` lacks. Only the partitions with a match
         are rewritten. `source` must hold each key once.
         """
-        if self.spec.partitioning.source in set(source.columns) - set(keys):
+        partitioning = self.spec.partitioning
+        if partitioning.source in set(source.columns) - set(keys):
             raise ValueError("An update cannot move rows to other partitions; use upsert")
-        matched = lookup(self.read(), merge.unique_keys(source, keys), keys, "left_semi")
-        if labels := self.partitions_of(matched):
-            self.replace_partitions(merge.update(self.read(labels), source, keys), len(labels))
+        touched = Observation()
+        updated = merge.updated_rows(self.read(), source, keys).select("*", partitioning.value())
+        extent = F.collect_set(partitioning.label()).alias("labels"), F.count("*").alias("rows")
+        with storage.staged(updated.observe(touched, *extent)) as rows:
+            if labels := touched.get["labels"]:
+                matched = lookup(merge.unique_keys(source, keys), rows, keys, "left_semi")
+                survivors = self._survivors(labels, matched, touched.get["rows"])
+                self.replace_partitions(rows, len(labels), survivors)
 
     def upsert(self, source: DataFrame, keys: Sequence[str]) -> None:
         """In a partitioned table, replace the rows of matched keys and insert the other rows.
@@ -207,7 +254,7 @@ class Table:
         if self.partitions():
             self._replace_keys(self.read(), merge.unique_keys(source, keys), source)
         else:
-            self.append(source)
+            self.append(source, len(self.partitions_of(source)))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of the distinct `keys` by `rows`, which may lack some of those keys.
@@ -220,24 +267,20 @@ class Table:
         else:
             self._replace_keys(self.read(labels), keys, rows)
 
-    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Store `combine` of the new and the stored rows of the partitions that `rows` touch."""
-        if labels := self.partitions_of(rows):
-            stored = self.open().read(labels)
-            combined = combine(stored.unionByName(rows.select(*stored.columns)))
-            self.replace_partitions(combined, len(labels))
-
     def _replace_keys(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> None:
         """Rewrite the partitions that lose or gain rows, reading only those that keep old ones."""
-        effects = self._effects(stored, keys, rows)
+        key_count = keys.count()
+        effects = self._effects(stored, _sent_if_few(keys, key_count), rows)
         if any(effect.keeps or effect.gains for effect in effects):
-            survivors = self.read(effect.label for effect in effects if effect.keeps)
-            rows = rows.select(*self.spec.columns)
-            self.replace_partitions(merge.replace_keys(survivors, keys, rows), len(effects))
+            keeping = [effect.label for effect in effects if effect.keeps]
+            self.replace_partitions(rows, len(effects), self._survivors(keeping, keys, key_count))
         # Spark leaves a partition alone if no row goes to it, so its old rows would survive.
         for effect in effects:
             if not (effect.keeps or effect.gains):
-                self._format(self.empty().write).mode("overwrite").save(self._folder(effect.label))
+                self._format(self.empty().write).mode("overwrite").save(self.folder(effect.label))
+
+    def _survivors(self, labels: Iterable[str], keys: DataFrame, most_keys: int) -> DataFrame:
+        return lookup(self.read(labels), _sent_if_few(keys, most_keys), keys.columns, "left_anti")
 
     def _effects(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> list[Row]:
         """One row per changed partition: its `label`, and if it `keeps` or `gains` any rows."""
@@ -258,43 +301,84 @@ class Table:
         )
 
     def _current_path(self) -> str:
-        """The table's folder, or the newest full copy if a rewrite left the table unfinished."""
-        if self.spec.partitioning or storage.exists(self.spark, f"{self.path}/{storage.FINISHED}"):
+        """The table's folder, or the newest full copy if a replacement left it unfinished."""
+        if storage.exists(self.spark, f"{self.path}/{storage.FINISHED}"):
             return self.path
         if copies := storage.finished_outputs(self.spark, f"{self.path}.copy-"):
-            log.warning("%s was left unfinished; reading %s instead", self.path, copies[0])
+            log.warning("%s is unfinished; reading %s instead", self.path, copies[0])
             return copies[0]
         return self.path
 
-    def _folder(self, label: str) -> str:
-        return f"{self.path}/{self.spec.partitioning.name}={label}"
+    def _load(self, paths: list[str], columns: Columns | None = None) -> DataFrame:
+        form, columns = self.spec.format, columns or self.spec.columns
+        reader = self.spark.read.format(form.name).options(**form.read_options)
+        return reader.schema(ddl(columns)).load(paths).select(*columns)
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        spec = self.spec
-        reader = self.spark.read.format(spec.format.name).options(**spec.format.read_options)
-        return reader.schema(ddl(spec.columns)).load(paths).select(*spec.columns)
+    def _written_aside(
+        self, rows: DataFrame, partitions: int | None, prefix: str, shuffle: bool = True
+    ) -> storage.OwnFolder:
+        aside = storage.OwnFolder(self.spark, prefix)
+        try:
+            self._writer(self._arranged(rows, partitions, shuffle)).save(aside.path)
+        except Exception:
+            aside.drop()
+            raise
+        return aside
+
+    def _move_in(self, addition: str) -> None:
+        for folder in set(storage.children(self.spark, addition)) - {storage.FINISHED}:
+            source, target = f"{addition}/{folder}", f"{self.path}/{folder}"
+            storage.make_folder(self.spark, target)
+            for name in storage.children(self.spark, source):
+                storage.move(self.spark, f"{source}/{name}", f"{target}/{name}")
 
-    def _overwrite(self, writer: DataFrameWriter, partition_mode: str) -> None:
-        writer.mode("overwrite").option("partitionOverwriteMode", partition_mode).save(self.path)
+    def _overwrite_from(self, copy: str) -> None:
+        self._overwrite(self._arranged(self._load([copy]), shuffle=False), "static")
+
+    def _overwrite(self, arranged: DataFrame, partition_mode: str) -> None:
+        writer = self._writer(arranged).option("partitionOverwriteMode", partition_mode)
+        writer.mode("overwrite").save(self.path)
 
     def _format(self, writer: DataFrameWriter) -> DataFrameWriter:
         options = {**self.spec.format.write_options, **_MARK_FINISHED}
         return writer.format(self.spec.format.name).options(**options)
 
-    def _writer(
+    def _arranged(
         self, rows: DataFrame, partitions: int | None = None, shuffle: bool = True
-    ) -> DataFrameWriter:
+    ) -> DataFrame:
+        """The rows with the table's columns and their partition, dealt to the writing tasks."""
         spec = self.spec
         rows = conformed(rows, spec.columns)
         if spec.partitioning is None:
-            rows = rows.sortWithinPartitions(*spec.cluster_by) if spec.cluster_by else rows
-            return self._format(rows.write)
-        folder = spec.partitioning.name
+            return rows
         rows = rows.select("*", spec.partitioning.value())
-        if shuffle:
-            rows = _rebalanced(rows, folder, partitions)
-        rows = rows.sortWithinPartitions(folder, *spec.cluster_by)
-        return self._format(rows.write).partitionBy(folder)
+        if not shuffle:
+            return rows
+        if spec.cluster_by and spec.format is PARQUET:
+            return _in_ranges(rows, [spec.partitioning.name, *spec.cluster_by], partitions)
+        return _rebalanced(rows, spec.partitioning.name, partitions)
+
+    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+        folders = [self.spec.partitioning.name] if self.spec.partitioning else []
+        if order := [*folders, *self.spec.cluster_by]:
+            arranged = arranged.sortWithinPartitions(*order)
+        return self._format(arranged.write).partitionBy(*folders)
+
+
+def _sent_if_few(keys: DataFrame, most_keys: int) -> DataFrame:
+    return F.broadcast(keys) if most_keys <= _MAX_BROADCAST_KEYS else keys
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:
+    """Give each task one range of `order`. A hash of the row comes last, to split a hot key.
+
+    Spark merges tasks that have few bytes. That is ruled out if they have many folders to write.
+    """
+    bounds = [*order, F.xxhash64(*rows.columns)]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions and partitions >= tasks:
+        return rows.repartitionByRange(tasks, *bounds)
+    return rows.repartitionByRange(*bounds)
 
 
 def _rebalanced(rows: DataFrame, folder: str, partitions: int | None) -> DataFrame:

@@ -13,44 +13,33 @@ from reelhouse.sources.archive import Archive
 from reelhouse.sources.feeds import CHANGES
 from reelhouse.sources.pages import in_feeds, parse_pages
 from reelhouse.sources.storage import staged
-from reelhouse.sources.tables import TableSpec, by_date, by_hash
+from reelhouse.sources.tables import TableSpec, by_date
 from reelhouse.streaming.runner import StreamJob
+from reelhouse.streaming.state import State
 
-_ID_BUCKETS = 8
-
-CURRENT_MOVIES = TableSpec(
-    "live/movies", {**schemas.MOVIE, "row_id": "bigint"}, by_hash("id", _ID_BUCKETS)
-)
-
-
-def _merge_versions(lake: Lake, versions: DataFrame, batch: int) -> None:
-    lake.table(CURRENT_MOVIES).fold(versions, current_versions)
-
+CURRENT_MOVIES = State("live/movies", {**schemas.MOVIE, "row_id": "bigint"}, current_versions)
 
 DETAILS_UPSERT = StreamJob(
     "details_upsert",
     ["movie_details"],
     prepare=lambda versions: versions.where(F.col("id").isNotNull()).drop("landed_at"),
-    merge=_merge_versions,
-    result=lambda lake: lake.table(CURRENT_MOVIES).read_or_empty(),
+    merge=lambda lake, versions, batch: CURRENT_MOVIES.add(lake, versions),
+    result=CURRENT_MOVIES.read,
 )
 """Keeps each movie's newest version; an older one that lands late never replaces it."""
 
 
-# A late line may move an id's date back, but only if the stream itself added the id.
-MOVIE_IDS = TableSpec(
-    "live/movie_ids", {**schemas.KNOWN_IDS, "streamed": "boolean"}, by_hash("id", _ID_BUCKETS)
-)
+def _first_row_per_id(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("streamed", "data_processamento", "source_type"))
+    return rows.groupBy("id").agg(first.alias("first")).select("id", "first.*")
 
 
-def _seed_ids(lake: Lake, archive: Archive) -> None:
-    known = archive.read("known_ids").withColumn("streamed", F.lit(False))
-    lake.table(MOVIE_IDS).fold(known, _first_row_per_id)
+# A late line may move an id's date back, but only if the stream itself added the id.
+MOVIE_IDS = State("live/movie_ids", {**schemas.KNOWN_IDS, "streamed": "boolean"}, _first_row_per_id)
 
 
-def _first_row_per_id(rows: DataFrame) -> DataFrame:
-    first = F.min(F.struct("streamed", "data_processamento", "source_type"))
-    return rows.groupBy("id").agg(first.alias("first")).select("id", "first.*")
+def _seed_ids(lake: Lake, archive: Archive) -> None:
+    MOVIE_IDS.add(lake, archive.read("known_ids").withColumn("streamed", F.lit(False)))
 
 
 def _merge_lines(lake: Lake, parsed: DataFrame, batch: int) -> None:
@@ -60,7 +49,7 @@ def _merge_lines(lake: Lake, parsed: DataFrame, batch: int) -> None:
         skipped = lines.where(F.col("id").isNull()).select(*exports.FILE, problem)
         side_by_side(
             lake.spark,
-            lambda: lake.table(MOVIE_IDS).fold(rows, _first_row_per_id),
+            lambda: MOVIE_IDS.add(lake, rows),
             lambda: lake.report("skipped_export_lines", f"batch-{batch}", skipped),
         )
 
@@ -70,7 +59,7 @@ NEW_IDS = StreamJob(
     ["export_lines"],
     prepare=exports.parse_lines,
     merge=_merge_lines,
-    result=lambda lake: lake.table(MOVIE_IDS).read_or_empty().drop("streamed"),
+    result=lambda lake: MOVIE_IDS.read(lake).drop("streamed"),
     seed=_seed_ids,
 )
 """Registers each exported id once, dated by its earliest export."""
@@ -113,14 +102,6 @@ DETAIL_INGEST = StreamJob(
 """Appends the votes and popularity of each usable response once."""
 
 
-# A response that lands before its notice waits here in a row that is not `noticed` yet.
-CHANGE_MATCHES = TableSpec(
-    "live/change_matches",
-    {"id": "bigint", "change_date": "date", "answered_on": "date", "noticed": "boolean"},
-    by_date("change_date"),
-)
-
-
 def _notices_and_answers(landed_pages: DataFrame, responses: DataFrame) -> DataFrame:
     change_pages = parse_pages(landed_pages.where(in_feeds([CHANGES])), CHANGES.item)
     notices = change_notices(change_pages).select(
@@ -142,11 +123,18 @@ def _matched(rows: DataFrame) -> DataFrame:
     )
 
 
+# A response that lands before its notice waits here in a row that is not `noticed` yet.
+CHANGE_MATCHES = State(
+    "live/change_matches",
+    {"id": "bigint", "change_date": "date", "answered_on": "date", "noticed": "boolean"},
+    _matched,
+)
+
 CHANGES_ANSWERED = StreamJob(
     "changes_answered",
     ["feed_pages", "detail_responses"],
     prepare=_notices_and_answers,
-    merge=lambda lake, events, batch: lake.table(CHANGE_MATCHES).fold(events, _matched),
-    result=lambda lake: lake.table(CHANGE_MATCHES).read_or_empty().where("noticed").drop("noticed"),
+    merge=lambda lake, events, batch: CHANGE_MATCHES.add(lake, events),
+    result=lambda lake: CHANGE_MATCHES.read(lake).where("noticed").drop("noticed"),
 )
 """Shows for each change notice the day on which the movie was fetched again, if in time."""

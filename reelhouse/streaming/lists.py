@@ -1,19 +1,19 @@
 """Streams of the lists: completed pulls, the movie registry and the state of every entry."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.casts import empty_as_null, leading_date
 from reelhouse.operators.joins import lookup, present_in
 from reelhouse.plans.lake import Lake
-from reelhouse.plans.registry import MOVIES
-from reelhouse.sources import feeds, pages, schemas
+from reelhouse.plans.registry import MOVIES, entries
+from reelhouse.sources import feeds, pages
 from reelhouse.sources.archive import Archive
 from reelhouse.sources.pages import PAGE, PULL, in_feeds, parse_pages
 from reelhouse.sources.storage import staged
-from reelhouse.sources.tables import TableSpec, by_hash, by_utc_day
+from reelhouse.sources.tables import TableSpec, by_utc_day
 from reelhouse.streaming.runner import StreamJob
+from reelhouse.streaming.state import State
 
 _PULL = {"owner_id": "bigint", "feed": "string", "run_ts": "timestamp"}
 SEEN_PAGES = TableSpec(
@@ -58,47 +58,65 @@ PULL_COMPLETION = StreamJob(
 """Appends each pull of a personal list once, in the batch that brings its last missing page."""
 
 
-# The stream counts pages singly, not only those of whole pulls, so it keeps its own registry.
-LIVE_REGISTRY = replace(MOVIES, spec=TableSpec("live/movie_registry", schemas.REGISTRY))
+def _combined_evidence(rows: DataFrame) -> DataFrame:
+    stored = [F.max(name).alias(name) for name in ("known", "insertion_date", "source_types")]
+    first_seen = F.min("first_seen")
+    tags = F.when(first_seen.isNotNull(), F.array_distinct(F.flatten(F.collect_set("tags"))))
+    return rows.groupBy("id").agg(*stored, first_seen.alias("first_seen"), tags.alias("tags"))
+
+
+# The stream counts pages singly, not only those of whole pulls, so it keeps its own registry. What
+# it started from stays apart from what it has sighted, so that the order of the two cannot matter.
+LIVE_REGISTRY = State(
+    "live/movie_registry",
+    {
+        "id": "bigint",
+        "known": "boolean",
+        "insertion_date": "date",
+        "source_types": "string",
+        "first_seen": "date",
+        "tags": "array<string>",
+    },
+    _combined_evidence,
+)
+
+
+def _as_evidence(rows: DataFrame, **values: Column) -> DataFrame:
+    return rows.withColumns(
+        {name: values.get(name, F.lit(None)) for name in LIVE_REGISTRY.columns if name != "id"}
+    )
 
 
 def _seed_registry(lake: Lake, archive: Archive) -> None:
-    table = lake.table(LIVE_REGISTRY.spec)
-    if not table.exists():
-        table.rewrite(archive.read("movie_registry"))
+    stored = _as_evidence(
+        archive.read("movie_registry"),
+        known=F.lit(True),
+        insertion_date=leading_date(F.col("insertion_date")),
+        source_types=empty_as_null(F.col("source_types")),
+    )
+    LIVE_REGISTRY.add(lake, stored)
+
+
+def _sighted(landed: DataFrame) -> DataFrame:
+    sightings = MOVIES.sightings(parse_pages(landed.where(in_feeds(MOVIES.feeds)), feeds.ID_ITEM))
+    return _as_evidence(sightings, first_seen=F.col("run_date"), tags=F.array("tag"))
 
 
 REGISTRY = StreamJob(
     "registry",
     ["feed_pages"],
-    prepare=lambda landed: parse_pages(landed.where(in_feeds(MOVIES.feeds)), feeds.ID_ITEM),
-    merge=lambda lake, parsed, batch: LIVE_REGISTRY.register(lake, parsed),
-    result=LIVE_REGISTRY.read,
+    prepare=_sighted,
+    merge=lambda lake, sighted, batch: LIVE_REGISTRY.add(lake, sighted),
+    result=lambda lake: entries(LIVE_REGISTRY.read(lake)),
     seed=_seed_registry,
 )
 """Keeps every listed movie's tags and first date current."""
 
 
-LIST_STATE_TABLE = TableSpec(
-    "live/list_state",
-    {
-        "owner_id": "bigint",
-        "feed": "string",
-        "id": "bigint",
-        "add_date": "date",
-        "last_date": "date",
-        "title": "string",
-        "rating": "double",
-    },
-    # The feeds land at different times of day, so a batch usually rewrites only one of these.
-    by_hash("feed", 64),
-)
-
-
 def _as_state(snapshots: DataFrame) -> DataFrame:
     days = dict.fromkeys(["add_date", "last_date"], F.col("job_date"))
-    entries = snapshots.where(F.col("id").isNotNull())
-    return entries.withColumns(days).select(*LIST_STATE_TABLE.columns)
+    listed = snapshots.where(F.col("id").isNotNull())
+    return listed.withColumns(days).select(*LIST_ENTRIES.columns)
 
 
 def _combined_state(rows: DataFrame) -> DataFrame:
@@ -110,11 +128,25 @@ def _combined_state(rows: DataFrame) -> DataFrame:
     return values.groupBy(*key).agg(first, latest).select(*key, "add_date", "latest.*")
 
 
+LIST_ENTRIES = State(
+    "live/list_state",
+    {
+        "owner_id": "bigint",
+        "feed": "string",
+        "id": "bigint",
+        "add_date": "date",
+        "last_date": "date",
+        "title": "string",
+        "rating": "double",
+    },
+    _combined_state,
+)
+
 LIST_STATE = StreamJob(
     "list_state",
     ["list_snapshots"],
     prepare=_as_state,
-    merge=lambda lake, rows, batch: lake.table(LIST_STATE_TABLE).fold(rows, _combined_state),
-    result=lambda lake: lake.table(LIST_STATE_TABLE).read_or_empty(),
+    merge=lambda lake, rows, batch: LIST_ENTRIES.add(lake, rows),
+    result=LIST_ENTRIES.read,
 )
 """Keeps each list entry's first day, last day and latest values, without rereading snapshots."""

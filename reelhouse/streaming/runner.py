@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reelhouse.plans.datasets import watch_dataset
 from reelhouse.plans.lake import Lake
-from reelhouse.sources.archive import DATASETS, Archive
-from reelhouse.sources.schemas import ddl
+from reelhouse.sources.archive import Archive
 
 
 @dataclass(frozen=True)
@@ -34,13 +34,6 @@ class StreamJob:
     seed: Callable[[Lake, Archive], None] = lambda lake, archive: None
 
 
-def watch(archive: Archive, dataset: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The stream of rows in the files that land in a dataset's folder."""
-    columns = DATASETS[dataset]
-    reader = archive.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.schema(ddl(columns)).parquet(archive.path(dataset)).select(*columns)
-
-
 def start(
     lake: Lake, job: StreamJob, streams: Sequence[DataFrame], every: str | None = None
 ) -> StreamingQuery:
@@ -57,6 +50,11 @@ def start(
     )
 
 
+def follow(lake: Lake, job: StreamJob, every: str | None = None) -> StreamingQuery:
+    """`start` a job on what lands in a lake and what its jobs store. The lake may be empty."""
+    return start(lake, job, [watch_dataset(lake, dataset) for dataset in job.datasets], every)
+
+
 def replay(lake: Lake, job: StreamJob, archive: Archive, batches: int = 3) -> DataFrame:
     """Stream all that an archive holds through a job, in about `batches` steps."""
     job.seed(lake, archive)
@@ -77,4 +75,4 @@ def _replayed(lake: Lake, archive: Archive, dataset: str, batches: int) -> DataF
         archive = lake.landing
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(archive.path(dataset))
     files = len(archive.read(dataset).inputFiles())
-    return watch(archive, dataset, max(math.ceil(files / batches), 1))
+    return archive.watch(dataset, max(math.ceil(files / batches), 1))

@@ -10,11 +10,12 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 from pyspark import TaskContext
 
+from reelhouse import cli
 from reelhouse.cli import SUBSCRIPTIONS
 from reelhouse.plans import details, extract, layout
 from reelhouse.sources import client, exports, schemas
 from reelhouse.sources.client import Api, Connection
-from tests.builders import D1, D2, at, frame, rows_of
+from tests.builders import D1, D2, at, frame, land, rows_of
 
 BASE = "https://api.example"
 
@@ -147,6 +148,65 @@ def test_a_restarted_backfill_asks_only_for_what_is_still_missing(lake, tmp_path
     ]
 
 
+def movie_in(url: str) -> int:
+    return int(urlsplit(url).path.rpartition("/")[2])
+
+
+def test_a_rerun_on_the_same_day_loads_the_ids_that_failed(lake, tmp_path):
+    def during_outage(url):
+        movie = int(urlsplit(url).path.rpartition("/")[2])
+        if movie == 0:
+            raise TimeoutError
+        return [(503, ""), (429, ""), (200, '{"id":'), (404, ""), (200, '{"id":5}')][movie - 1]
+
+    known = frame(lake.spark, schemas.KNOWN_IDS, [(movie, "daily_dump") for movie in range(6)])
+    lake.table(layout.BRONZE_IDS).append(known)
+    land(lake.landing.folder, "feed_pages", [])
+    for hour, answer in ((9, during_outage), (15, lambda url: (200, '{"id":1}'))):
+        live = replace(lake, api=logged_api(tmp_path / f"log-{hour}", answer))
+        details.load_details(live, at(D1, hour))
+
+    assert sorted(map(movie_in, (tmp_path / "log-15").read_text().split())) == [0, 1, 2, 3]
+    assert rows_of(lake.table(layout.BRONZE_DETAILS).read(), "id") == [(0,), (1,), (2,), (3,), (5,)]
+    attempts = rows_of(lake.landing.read("detail_responses"), "movie_id", "attempt")
+    assert len(set(attempts)) == len(attempts) == 11
+
+
+def test_a_stopped_fetch_keeps_its_finished_steps(lake, tmp_path):
+    log = tmp_path / "log"
+
+    def stopping(url):
+        if len(log.read_text().split()) > 20:
+            raise RuntimeError("stopped")
+        return 200, '{"id":1}'
+
+    ids = lake.spark.range(35).toDF("movie_id")
+    with pytest.raises(Exception, match="stopped"):
+        api = replace(logged_api(log, stopping), ids_per_step=10)
+        extract.land_details(replace(lake, api=api), ids, D1)
+    assert lake.landing.read("detail_responses").count() == 20
+
+    api = logged_api(tmp_path / "resumed", lambda url: (200, '{"id":1}'))
+    extract.land_details(replace(lake, api=api), ids, D1)
+    assert len((tmp_path / "resumed").read_text().split()) == 15
+    assert rows_of(lake.landing.read("detail_responses"), "movie_id") == rows_of(ids)
+
+
+def test_extract_lands_the_refusals_of_an_outage_and_then_fails(lake, tmp_path, monkeypatch):
+    def refusing_lake(spark, options):
+        configured = build_lake(spark, options)
+        assert configured.api.connections == 2
+        return replace(configured, api=logged_api(tmp_path / "log", lambda url: (401, "{}")))
+
+    build_lake = cli._lake
+    monkeypatch.setattr(cli, "_lake", refusing_lake)
+    (tmp_path / "wanted.csv").write_text("owner_id,feed,region\n7,rated_tv,\n5,popular,BR\n")
+    command = ["extract", "--root", lake.root, "--api-url", BASE, "--connections", "2"]
+    with pytest.raises(SystemExit, match="No whole pull of popular, rated_tv"):
+        cli.main([*command, "--subscriptions", str(tmp_path / "wanted.csv")], lake.spark)
+    assert rows_of(lake.landing.read("feed_pages"), "http_status") == [(401,)] * 55
+
+
 def test_an_export_is_downloaded_by_its_label(lake, tmp_path):
     (tmp_path / "ids_06_01_2025.json.gz").write_bytes(gzip.compress(b'{"id":1}\n{"id":2}\n'))
     urls = [f"{tmp_path.as_uri()}/ids_{{label}}.json.gz"]

@@ -73,6 +73,43 @@ def test_a_failed_import_can_be_run_again_without_doubling_rows(lake):
     assert [lake.table(spec).read().count() for spec in tables] == [1, 1]
 
 
+def test_an_import_that_is_killed_before_it_publishes_is_redone(lake, monkeypatch):
+    land(lake.landing.folder, "movie_details", [version(1, 1, at(D1)), version(2, 2, at(D2))])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "move", lambda *arguments: 1 / 0)
+        import_history(lake, lake.landing, [layout.BRONZE_DETAILS])
+    # As if the kill had come during Spark's commit: one file and the marker are missing.
+    (copy,) = Path(lake.root, "bronze").iterdir()
+    data_files(copy).pop().unlink()
+    (copy / storage.FINISHED).unlink()
+    import_history(lake, lake.landing, [layout.BRONZE_DETAILS])
+    assert rows_of(lake.table(layout.BRONZE_DETAILS).read(), "id") == [(1,), (2,)]
+
+
+def test_the_dimension_takes_only_the_movies_that_differ(lake):
+    def refresh(**second_movie) -> set[Path]:
+        rows = [version(1, 1, at(D1)), version(2, 2, at(D2), **second_movie)]
+        silver = catalog.to_silver(frame(lake.spark, schemas.MOVIE_DETAILS, rows))
+        catalog.refresh_dimension(lake, silver)
+        return data_files(f"{lake.root}/gold")
+
+    first = refresh(title="same")
+    assert refresh(title="same", vote_count=9) == first
+    kept = first & refresh(original_title="same")
+    assert [file.parent.name for file in kept] == ["day=2025-06-01"]
+    assert rows_of(lake.table(layout.GOLD_DIM_MOVIE).read(), "titulo") == [(None,), (None,)]
+
+
+def test_a_backfill_of_facts_equals_the_daily_runs(lake):
+    rows = [version(1, 1, at(D1), vote_count=1), version(2, 1, at(D2, 10), vote_count=2)]
+    rows += [version(3, 1, at(D1, 1), vote_count=0, landed_at=at(D2)), version(4, 2, at(D3, 11))]
+    versions = frame(lake.spark, schemas.MOVIE_DETAILS, rows)
+    for days in ([D1, D3], [D1, D2, D3]):
+        catalog.backfill_facts(lake, versions, [at(day, 10) for day in days])
+    facts = rows_of(lake.table(layout.GOLD_FACT_MOVIE).read(), "id", "job_date", "votos")
+    assert facts == [(1, at(D1, 10), 1), (1, at(D2, 10), 1), (1, at(D3, 10), 2)]
+
+
 def test_silver_misses_an_older_late_row_but_takes_a_tied_one(lake):
     first = [version(1, 1, at(D2), title="first")]
     late = [version(2, 2, at(D1)), version(3, 1, at(D2), title="tied"), version(4, None, at(D3))]

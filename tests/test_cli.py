@@ -1,10 +1,14 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
-from reelhouse.cli import main
+from reelhouse.cli import REPORTS, main
 from reelhouse.plans.lists import read_snapshots
+from reelhouse.sources.archive import DATASETS
 from reelhouse.sources.schemas import FEED_PAGES
 from reelhouse.streaming.jobs import STREAM_JOBS
-from tests.builders import D1, D2, at, frame, land, page, rows_of
+from tests.builders import D1, D2, at, frame, land, page, response, rows_of, version
 
 
 def test_run_then_query_the_lake_with_sql(lake, tmp_path):
@@ -45,3 +49,31 @@ def test_query_prints_a_report(spark, data_root, capsys):
 def test_extract_needs_an_api(lake):
     with pytest.raises(SystemExit, match="--api-url"):
         main(["extract", "--root", lake.root, "--subscriptions", "none.csv"], lake.spark)
+
+
+def test_reports_on_the_lake_show_a_movie_that_was_fetched_that_day(lake, tmp_path):
+    archive = tmp_path / "archive"
+    history = {
+        "movie_details": [version(1, 1, at(D1), budget=1, revenue=5)],
+        "export_lines": [(1, D2, '{"id":2}')],
+    }
+    for dataset in DATASETS:
+        land(archive, dataset, history.get(dataset, []))
+    land(lake.landing.folder, "feed_pages", [page(1, [2], feed="popular", run=at(D2))])
+    land(lake.landing.folder, "detail_responses", [response(2, D2, revenue=9, vote_count=3)])
+
+    def run(*command: str) -> DataFrame:
+        output = str(tmp_path / command[0])
+        main([*command, "--root", lake.root, "--output", output], lake.spark)
+        return lake.spark.read.parquet(output)
+
+    main(["import", "--root", lake.root, "--archive", str(archive)], lake.spark)
+    main(["run", "--root", lake.root, "--day", str(D2), "--allow-missing-pulls"], lake.spark)
+    best = run("report", "report_top_profit")
+    assert rows_of(best, "profit_rank", "id", "lucro") == [(1, 2, 9), (2, 1, 4)]
+    shown = run("dashboard", "--movies", "2")
+    assert rows_of(shown, "id", "votos", "popular_regions", "watchlist_accounts") == [(2, 3, 1, 0)]
+    period = run("period", "--days", str(D1), str(D2))
+    assert rows_of(period, "id", "snapshots") == [(1, 1), (2, 1)]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda report: report(lake.spark, lake).collect(), REPORTS.values()))

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from reelhouse.plans import layout, lists, popular, registry
+from reelhouse.plans import daily, layout, lists, popular, registry
 from reelhouse.session import side_by_side
-from reelhouse.sources import feeds
+from reelhouse.sources import feeds, storage
 from tests.builders import D1, D2, D3, at, data_files, land, page, rows_of
 
 FAVORITES = layout.daily_files(feeds.FAVORITE_MOVIES)
@@ -95,3 +95,35 @@ def test_a_replayed_chart_pull_adds_nothing_and_gold_keeps_only_today(lake):
     assert rows_of(gold.read()) == [(1, 1, None, 6.0, D1)]
     popular.publish_today(lake, D3)
     assert rows_of(gold.read()) == []
+
+
+def test_a_chart_pull_that_was_half_stored_is_completed_by_the_rerun(lake, monkeypatch, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "5"})
+    land(lake.landing.folder, "feed_pages", [page(1, range(20), feed="popular")])
+    moves = iter([storage.move, lambda *arguments: 1 / 0])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "move", lambda *arguments: next(moves)(*arguments))
+        popular.load_charts(lake, D1)
+    bronze = lake.table(layout.BRONZE_POPULAR)
+    assert 0 < bronze.read().count() < 20
+    popular.load_charts(lake, D1)
+    assert rows_of(bronze.read(), "id") == [(movie,) for movie in range(20)]
+
+
+def test_an_outage_fails_its_own_chain_and_leaves_the_published_rows(lake):
+    jobs = [*daily.chain_to("gold_popular_today"), *daily.chain_to("silver_favorites")]
+    gold, silver = lake.table(layout.GOLD_POPULAR), lake.table(layout.SILVER_FAVORITES)
+    land(lake.landing.folder, "feed_pages", [page(1, [1]), page(1, [1], feed="popular")])
+    daily.run_day(lake, D1, jobs)
+
+    refused = page(1, feed="popular", run=at(D2), status=401)
+    land(lake.landing.folder, "feed_pages", [page(1, [1], run=at(D2)), refused])
+    with pytest.raises(daily.JobsFailed, match=r"failed \['bronze_popular'\]"):
+        daily.run_day(lake, D2, jobs)
+    assert rows_of(gold.read(), "id", "job_date") == [(1, D1)]
+    assert rows_of(silver.read(), "last_date") == [(D2,)]
+    assert lake.read_report("rejected_pulls/popular").count() == 1
+
+    land(lake.landing.folder, "feed_pages", [page(1, [2], feed="popular", run=at(D2, 12))])
+    daily.run_day(lake, D2, jobs)
+    assert rows_of(gold.read(), "id", "job_date") == [(2, D2)]

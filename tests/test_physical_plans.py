@@ -1,19 +1,22 @@
 """The properties of Spark's plans on which the library relies at scale."""
 
 import re
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.analytics import queries
+from reelhouse.analytics import dashboard, queries
 from reelhouse.operators.history import latest_per_key, since_high_mark
 from reelhouse.operators.joins import lookup
+from reelhouse.plans import catalog, daily, layout, lists
 from reelhouse.plans.lake import Lake
 from reelhouse.sources import feeds, pages, schemas
 from reelhouse.sources.archive import Archive
-from reelhouse.sources.tables import TableSpec, by_date
-from tests.builders import D1, D2, at, files_per_partition, frame, page
+from reelhouse.sources.tables import Table, TableSpec, by_date
+from tests.builders import D1, D2, at, data_files, files_per_partition, frame, land, page
 
 
 @pytest.fixture
@@ -65,6 +68,46 @@ def test_a_hot_partition_is_written_by_several_tasks(as_if_large, lake, skewed):
     assert files["day=2025-06-01"] == 1 and files["day=2025-06-02"] > 1
 
 
+def test_the_files_of_a_large_partition_hold_disjoint_id_ranges(as_if_large, lake, skewed):
+    facts = lake.table(layout.GOLD_FACT_MOVIE)
+    measures = dict.fromkeys(["votos", "media_votos", "popularidade"], F.col("key"))
+    catalog.append_facts(lake, at(D1), skewed.withColumns({"id": F.col("value"), **measures}))
+    ids = sorted(pq.read_table(file)["id"].to_pylist() for file in data_files(facts.path))
+    assert len(ids) > 3 and all(low[-1] < high[0] for low, high in pairwise(ids))
+    assert all(own == sorted(own) for own in ids)
+
+
+@pytest.mark.parametrize("change", [Table.upsert, Table.update])
+def test_a_merge_shuffles_only_the_changed_rows(as_if_large, lake, skewed, monkeypatch, change):
+    columns = {"value": "bigint", "key": "bigint", "on": "date"}
+    table = lake.table(TableSpec("merged", columns, by_date("on"), cluster_by=["value"]))
+    table.append(skewed.withColumn("on", F.lit(D1)))
+    plans = []
+    monkeypatch.setattr(table, "_overwrite", lambda rows, mode: plans.append(executed_plan(rows)))
+    news = skewed.where("key = 1").withColumn("on", F.lit(D1))
+    change(table, news if change is Table.upsert else news.drop("on"), ["value"])
+    _, survivors = re.split(r"\n {3,6}\+- ", plans[0].partition("Union")[2], maxsplit=1)
+    above_scan = survivors.partition("FileScan")[0]
+    assert "LeftAnti" in above_scan and "Exchange" not in above_scan
+
+
+def test_a_day_filter_on_a_view_or_the_snapshots_skips_the_other_folders(lake, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    land(lake.landing.folder, "feed_pages", [page(1, [1]), page(1, [2], run=at(D2))])
+    lists.load_list(lake, feeds.FAVORITE_MOVIES)
+    silver = frame(lake.spark, layout.GOLD_FACT_MOVIE.columns, [(1,)])
+    for day in (D1, D2):
+        catalog.append_facts(lake, at(day), silver)
+    daily.create_views(lake)
+    for rows, label in (
+        (lake.spark.sql("SELECT id FROM gold_fact_movie WHERE day = '2025-06-02'"), "2025-06-02"),
+        (dashboard.period_report(lake, D2, D2), "2025-06-02"),
+        (lists.read_snapshots(lake, (D2, D2)), "20250602"),
+    ):
+        (pruning,) = re.findall(r"PartitionFilters: \[(.*?)\]", executed_plan(rows))
+        assert label in pruning and rows.count() == 1
+
+
 def test_a_report_reads_only_its_columns(archive):
     plan = executed_plan(queries.report_top_profit(archive.spark, archive.folder))
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)

@@ -1,12 +1,17 @@
 from dataclasses import replace
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelhouse.plans import daily
+from reelhouse.plans.catalog import run_catalog
+from reelhouse.session import side_by_side
 from reelhouse.sources.archive import Archive
 from reelhouse.streaming import catalog, lists, queries_sql, runner
 from reelhouse.streaming.jobs import STREAM_JOBS
-from tests.builders import D1, D2, D3, at, land, page, response, rows_of, version
+from tests.builders import D1, D2, D3, at, data_files, land, page, response, rows_of, version
 from tests.compare import assert_matches_sql
 from tests.odd_archive import write_odd_archive
 
@@ -15,7 +20,7 @@ def catch_up(lake, job, files_per_batch=1_000, **arrivals):
     """Land some rows, run the job until it has read everything, and return its result."""
     for dataset, rows in arrivals.items():
         land(lake.landing.folder, dataset, rows)
-    streams = [runner.watch(lake.landing, dataset, files_per_batch) for dataset in job.datasets]
+    streams = [lake.landing.watch(dataset, files_per_batch) for dataset in job.datasets]
     runner.start(lake, job, streams).awaitTermination()
     return job.result(lake)
 
@@ -71,3 +76,65 @@ def test_a_response_may_land_before_its_notice(lake):
     assert rows_of(early) == []
     matches = catch_up(lake, job, feed_pages=[page(1, [1, 2], feed="changes")])
     assert rows_of(matches) == [(1, D1, D2), (2, D1, None)]
+
+
+ARRIVALS = {
+    "details_upsert": lambda key, day: version(key, key, at(day)),
+    "new_ids": lambda key, day: (1, day, f'{{"id":{key}}}'),
+    "registry": lambda key, day: page(1, [key], owner=key, run=at(day)),
+    "list_state": lambda key, day: (1, "rated_tv", key, None, "title", 7.0, day),
+}
+
+
+@pytest.mark.parametrize("name", ARRIVALS)
+def test_a_small_batch_writes_only_its_own_rows_into_a_large_state(lake, name):
+    job, arrival = STREAM_JOBS[name], ARRIVALS[name]
+    (dataset,) = job.datasets
+    catch_up(lake, job, **{dataset: [arrival(key, D1) for key in range(10_000)]})
+    before = data_files(f"{lake.root}/live")
+    result = catch_up(lake, job, **{dataset: [arrival(key, D2) for key in range(9_975, 10_025)]})
+    after = data_files(f"{lake.root}/live")
+    assert before <= after and sum(pq.read_metadata(file).num_rows for file in after - before) == 50
+    assert result.count() == 10_025
+
+
+def test_the_state_is_compacted_once_recent_rows_outweigh_it(lake):
+    job = catalog.DETAILS_UPSERT
+    catch_up(lake, job, movie_details=[version(1, 1, at(D1))])
+    catch_up(lake, job, movie_details=[version(key, key, at(D2)) for key in range(500)])
+    stored = catalog.CURRENT_MOVIES.table(lake)
+    assert stored.partitions() == ["compacted"]
+    assert rows_of(stored.read(), "id", "updated_date") == [(key, at(D2)) for key in range(500)]
+
+
+def test_every_stream_starts_on_a_new_lake_and_picks_up_what_lands_later(lake, tmp_path):
+    archive = Archive(lake.spark, str(tmp_path))
+    write_odd_archive(tmp_path, seed=3)
+    running = {name: runner.follow(lake, job, "1 second") for name, job in STREAM_JOBS.items()}
+
+    def check(name: str) -> None:
+        running[name].processAllAvailable()
+        expected = getattr(queries_sql, f"STREAM_{name.upper()}")
+        assert_matches_sql(STREAM_JOBS[name].result(lake), expected, archive.folder)
+
+    try:
+        for name, job in STREAM_JOBS.items():
+            running[name].processAllAvailable()
+            job.seed(lake, archive)
+        for dataset in {dataset for job in STREAM_JOBS.values() for dataset in job.datasets}:
+            lake.landing.land(dataset, archive.read(dataset))
+        side_by_side(lake.spark, *[partial(check, name) for name in running])
+    finally:
+        for query in running.values():
+            query.stop()
+
+
+def test_streams_follow_what_the_daily_jobs_store(lake):
+    chart = page(1, [{"id": 7, "popularity": 2.5}], feed="popular")
+    land(lake.landing.folder, "feed_pages", [page(1, [7]), page(1, [7], feed="changes"), chart])
+    land(lake.landing.folder, "detail_responses", [response(7)])
+    run_catalog(lake, at(D1, 9))
+    daily.run_day(lake, D1, ["bronze_popular", "bronze_favorite_movies"])
+    for name in ("details_upsert", "list_state", "popularity_daily"):
+        runner.follow(lake, STREAM_JOBS[name]).awaitTermination()
+        assert rows_of(STREAM_JOBS[name].result(lake), "id") == [(7,)]

@@ -119,7 +119,7 @@ def test_a_task_that_is_lost_halfway_through_a_write_doubles_no_row(lake, settin
             yield batch
 
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
-    for spec, change in ((DAILY, Table.replace_partitions), (FLAT_CSV, Table.rewrite)):
+    for spec, change in ((DAILY, Table.replace_partitions), (FLAT_CSV, Table.replace)):
         table = lake.table(spec)
         ids = lake.spark.range(100, numPartitions=1)
         table.append(ids.withColumns({"name": F.lit("a"), "loaded": F.lit(D1)}))
@@ -149,26 +149,28 @@ def test_any_text_survives_csv(lake, rows):
     assert rows_of(table.read()) == written
 
 
-def test_a_rewrite_that_fails_early_leaves_the_table_and_no_copy(lake, rows):
-    table = lake.table(FLAT_CSV)
-    table.append(rows((1, "a", D1)))
+@pytest.mark.parametrize("spec", [FLAT_CSV, DAILY], ids=lambda spec: spec.name)
+def test_a_replace_that_fails_early_leaves_the_table_and_no_copy(lake, rows, spec):
+    table = lake.table(spec)
+    table.replace(rows((1, "a", D1)))
     with pytest.raises(Exception, match="task lost"):
-        table.rewrite(failing(table.read()))
+        table.replace(failing(table.read()))
     assert rows_of(table.read()) == [(1, "a", D1)]
-    assert storage.children(lake.spark, lake.root) == ["flat"]
+    assert storage.children(lake.spark, lake.root) == [spec.name]
 
 
-def test_a_rewrite_that_fails_while_overwriting_loses_nothing(lake, rows, monkeypatch):
-    table = lake.table(FLAT_CSV)
-    table.append(rows((1, "a", D1)))
-    overwrite = Table.replace
+@pytest.mark.parametrize("spec", [FLAT_CSV, DAILY], ids=lambda spec: spec.name)
+def test_a_replace_that_fails_while_overwriting_loses_nothing(lake, rows, monkeypatch, spec):
+    table = lake.table(spec)
+    table.replace(rows((1, "a", D1)))
+    overwrite = Table._overwrite
     with monkeypatch.context() as patch, pytest.raises(Exception, match="task lost"):
-        patch.setattr(Table, "replace", lambda self, rows: overwrite(self, failing(rows)))
-        table.rewrite(table.read().union(rows((2, "b", D2))))
+        patch.setattr(Table, "_overwrite", lambda t, rows, mode: overwrite(t, failing(rows), mode))
+        table.replace(table.read().union(rows((2, "b", D2))))
     assert not data_files(table.path)
-    assert rows_of(table.read_or_empty(), "id") == [(1,), (2,)]
+    assert rows_of(table.read_or_empty(), "id") == rows_of(table.view(), "id") == [(1,), (2,)]
 
-    table.rewrite(table.read().union(rows((3, "c", D3))))
+    table.open().append(rows((3, "c", D3)))
     assert data_files(table.path)
     assert rows_of(table.read(), "id") == [(1,), (2,), (3,)]
 

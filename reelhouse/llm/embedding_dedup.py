@@ -1,8 +1,9 @@
 """Near-duplicate vectors: random-hyperplane hashing, exact cosines and connected components.
 
 Each of several tables hashes a vector to the signs of its projections on random hyperplanes
-(Charikar, 2002). Vectors that share a bucket are compared exactly. A large bucket is cut into
-blocks, and each pair of blocks is a *tile* that any task can work on.
+(Charikar, 2002). A large bucket is cut into blocks, and each pair of blocks is a *tile* that any
+task can work on. At first a vector enters its tiles only as a *sketch* of 128 further signs. The
+vector itself follows only where a similar sketch was met, and is compared there exactly.
 """
 
 import math
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import lists_of, run_starts
@@ -20,6 +21,8 @@ from reelhouse.llm.links import STARS, components, link_counts, stars
 from reelhouse.operators.joins import lookup
 from reelhouse.sources.storage import Scratch, materialized
 
+SKETCH_BITS = 128
+
 _BUCKET = ["dimension", "table", "bucket"]
 _TILE = ["table", "bucket", "low_block", "high_block"]
 # Numbers in the largest array that a task works on at a time.
@@ -28,27 +31,43 @@ _WORKING_SET = 1 << 20
 
 @dataclass(frozen=True)
 class Hyperplanes:
-    """`tables` hash tables of `bits` hyperplanes each."""
+    """`tables` hash tables of `bits` hyperplanes each, and those of the sketch.
+
+    Two sketches are similar if they differ in at most `sketch_slack` signs.
+    """
 
     bits: int
     tables: int
+    sketch_slack: int
     seed: int
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, miss: float, seed: int) -> "Hyperplanes":
-        """Enough bits that strangers seldom meet, and enough tables that a pair whose cosine is
-        just the `threshold` shares no bucket with a chance of at most `miss`."""
-        bits = min(vectors.bit_length() + 4, 62)
-        meet = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(miss) / math.log1p(-meet)), seed)
+        """Enough bits for buckets of a few vectors, and enough tables and slack that a pair whose
+        cosine is just the `threshold` is overlooked with a chance of at most `miss`."""
+        bits, differ = max(vectors.bit_length() - 2, 1), math.acos(threshold) / math.pi
+        tables = math.ceil(math.log(0.99 * miss) / math.log1p(-((1 - differ) ** bits)))
+        chances = [
+            math.comb(SKETCH_BITS, signs) * differ**signs * (1 - differ) ** (SKETCH_BITS - signs)
+            for signs in range(SKETCH_BITS + 1)
+        ]
+        return cls(bits, tables, int(np.searchsorted(np.cumsum(chances), 1 - 0.01 * miss)), seed)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each row of `vectors` in each table."""
-        shape = (vectors.shape[1], self.tables * self.bits)
-        planes = np.random.default_rng(self.seed).standard_normal(shape)
-        parts = np.array_split(vectors, len(vectors) * shape[1] // _WORKING_SET + 1)
-        signs = ((part @ planes > 0).reshape(-1, self.tables, self.bits) for part in parts)
-        return np.concatenate([part @ (1 << np.arange(self.bits)) for part in signs])
+        signs = self._signs(vectors, self.tables * self.bits, family=0)
+        values = 1 << np.arange(self.bits)
+        return np.concatenate([part.reshape(-1, self.tables, self.bits) @ values for part in signs])
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """The sketch of each row of `vectors`, as a row of bytes."""
+        return np.packbits(np.concatenate([*self._signs(vectors, SKETCH_BITS, family=1)]), axis=1)
+
+    def _signs(self, vectors: np.ndarray, count: int, family: int) -> Iterator[np.ndarray]:
+        rng = np.random.default_rng([self.seed, family])
+        planes = rng.standard_normal((vectors.shape[1], count))
+        parts = np.array_split(vectors, len(vectors) * count // _WORKING_SET + 1)
+        return (part @ planes > 0 for part in parts)
 
 
 def near_duplicates(
@@ -83,7 +102,7 @@ def near_duplicates(
             )
         )
         planes = Hyperplanes.sized_for(distinct.count(), threshold, miss, seed)
-        seats = scratch.keep(_seats(scratch.keep(_hashed(distinct, planes)), block))
+        seats = _promising_seats(scratch.keep(_hashed(distinct, planes)), planes, block, scratch)
         found = scratch.keep(_verified(seats, distinct, planes, threshold))
 
         rows = lookup(members.drop("vector"), distinct.drop("vector"), ["fingerprint"])
@@ -113,77 +132,100 @@ def _fingerprinted(vectors: DataFrame) -> DataFrame:
 
 
 def _hashed(distinct: DataFrame, planes: Hyperplanes) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def buckets_of(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<buckets: array<long>, sketch: binary>")
+    def signs_of(vectors: pa.Array) -> pa.Array:
         dimensions = pc.list_value_length(vectors).to_numpy()
         buckets = np.empty((len(vectors), planes.tables), np.int64)
+        sketches = np.empty((len(vectors), SKETCH_BITS // 8), np.uint8)
         for dimension in np.unique(dimensions):
             rows = dimensions == dimension
-            buckets[rows] = planes.buckets(_matrix(vectors.filter(rows)))
-        return lists_of(buckets.ravel(), np.full(len(vectors), planes.tables))
+            matrix = _matrix(vectors.filter(rows))
+            buckets[rows], sketches[rows] = planes.buckets(matrix), planes.sketches(matrix)
+        columns = lists_of(buckets.ravel(), [planes.tables] * len(vectors)), [*map(bytes, sketches)]
+        return pa.StructArray.from_arrays(columns, ["buckets", "sketch"])
 
     dimension = F.size("vector").alias("dimension")
-    return distinct.select("id", dimension, buckets_of("vector").alias("buckets"))
+    return distinct.withColumn("signs", signs_of("vector")).select("id", dimension, "signs.*")
 
 
-def _seats(hashed: DataFrame, block: int) -> DataFrame:
-    """One row for each tile that a vector takes part in. A vector alone in its bucket gets none."""
-    placed = hashed.select("id", "dimension", F.posexplode("buckets").alias("table", "bucket"))
-    shared = placed.groupBy(*_BUCKET).agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / block)
-    return (
-        lookup(placed, shared, _BUCKET, "inner")
+def _promising_seats(
+    hashed: DataFrame, planes: Hyperplanes, block: int, scratch: Scratch
+) -> DataFrame:
+    """One row for each tile in which a vector meets a similar sketch."""
+    placed = hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
+    crowded = scratch.keep(
+        placed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block).alias("n")).where("n > 1")
+    )
+    blocks = F.coalesce("n", F.lit(1))
+    seats = (
+        lookup(placed, crowded, _BUCKET)
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .select("id", "dimension", "block", *_TILE)
+        .select("id", "dimension", "block", *_TILE, "sketch")
     )
+    seat = seats.drop("sketch").schema
+    least_cosine = 1 - (2 * planes.sketch_slack + 1) / SKETCH_BITS
+
+    def screen(rows: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_numpy()), np.uint8)
+        signs = np.unpackbits(sketches).reshape(-1, SKETCH_BITS) - np.float32(0.5)
+        met = np.zeros(len(rows), bool)
+        for left, right in _close_seats(rows, signs, least_cosine):
+            met[left] = met[right] = True
+        return rows.select(seat.names).filter(met)
+
+    count = hashed.count() * planes.tables + _total(crowded, "n * n") * block
+    return scratch.keep(_bundled(seats, count * SKETCH_BITS).applyInArrow(screen, seat))
 
 
 def _verified(
     seats: DataFrame, distinct: DataFrame, planes: Hyperplanes, threshold: float
 ) -> DataFrame:
-    """The links inside all tiles. Most tiles are tiny, so they are verified in bundles."""
-    numbers = seats.agg(F.zeroifnull(F.sum("dimension"))).first()[0]
+    """The links inside all tiles, as `links.STARS` rows."""
+
+    def verify(rows: pa.Table) -> pa.Table:
+        ids, firsts, items, _ = np.unique_all(rows["id"].to_numpy())
+        vectors, tables = _matrix(rows["vector"].combine_chunks()), rows["table"].to_numpy()
+        copies, buckets = rows["copies"].to_numpy()[firsts], planes.buckets(vectors[firsts])
+        return pa.concat_tables(
+            stars(ids, copies, *_first_meetings(items[left], items[right], tables[left], buckets))
+            for left, right in _close_seats(rows, vectors, threshold)
+        )
+
+    filled = lookup(seats, distinct.drop("fingerprint"), ["id"], "inner")
+    return _bundled(filled, _total(seats, "dimension")).applyInArrow(verify, STARS)
+
+
+def _total(rows: DataFrame, expression: str) -> int:
+    return rows.agg(F.zeroifnull(F.sum(F.expr(expression)))).first()[0]
+
+
+def _bundled(seats: DataFrame, numbers: int) -> GroupedData:
+    """Most tiles are tiny, so they reach Python in bundles that hold a working set of `numbers`."""
     tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bundle = F.pmod(F.xxhash64(*_TILE), F.lit(max(numbers // _WORKING_SET, 2 * tasks)))
-    return (
-        lookup(seats, distinct.drop("fingerprint"), ["id"], "inner")
-        .withColumn("bundle", bundle)
-        .groupBy("dimension", "bundle")
-        .applyInArrow(lambda rows: _bundle_links(rows, planes, threshold), STARS)
-    )
+    return seats.withColumn("bundle", bundle).groupBy("dimension", "bundle")
 
 
-def _bundle_links(rows: pa.Table, planes: Hyperplanes, threshold: float) -> pa.Table:
-    rows = rows.sort_by([(name, "ascending") for name in _TILE])
-    tables, blocks = rows["table"].to_numpy(), rows["block"].to_numpy()
-    within_block = pc.equal(rows["low_block"], rows["high_block"]).to_numpy()
-    ids, firsts, items = np.unique(rows["id"].to_numpy(), return_index=True, return_inverse=True)
-    copies = rows["copies"].to_numpy()[firsts]
-    vectors = _matrix(rows["vector"].take(firsts).combine_chunks())
-    norms, buckets = np.linalg.norm(vectors, axis=1), planes.buckets(vectors)
-
-    found = []
-    for tiles in _stacked_tiles(run_starts(*(rows[name].to_numpy() for name in _TILE)), len(rows)):
-        stack, lengths = vectors[items[tiles]], norms[items[tiles]]
-        cosines = stack @ stack.transpose(0, 2, 1) / (lengths[:, :, None] * lengths[:, None, :])
-        tile, first, second = np.nonzero(np.triu(cosines >= threshold, 1))
-        left, right = tiles[tile, first], tiles[tile, second]
-        own = within_block[left] | (blocks[left] != blocks[right])
-        pairs = _first_meetings(items[left[own]], items[right[own]], tables[left[own]], buckets)
-        found.append(stars(ids, copies, *pairs))
-    return pa.concat_tables(found)
-
-
-def _stacked_tiles(starts: np.ndarray, count: int) -> Iterator[np.ndarray]:
-    """Row numbers by (tile, seat), for a bounded stack of equally large tiles at a time."""
-    sizes = np.diff(starts, append=count)
+def _close_seats(
+    rows: pa.Table, vectors: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In bounded portions, the pairs of `rows` that a tile compares and whose cosine is enough."""
+    keys = [rows[name].to_numpy() for name in _TILE]
+    order, blocks, within_block = np.lexsort(keys), rows["block"].to_numpy(), keys[2] == keys[3]
+    starts = run_starts(*(key[order] for key in keys))
+    sizes, norms = np.diff(starts, append=len(rows)), np.linalg.norm(vectors, axis=1)
     for size in np.unique(sizes):
-        tiles = starts[sizes == size, None] + np.arange(size)
-        step = max(_WORKING_SET // size**2, 1)
-        yield from (tiles[start : start + step] for start in range(0, len(tiles), step))
+        equal = order[starts[sizes == size, None] + np.arange(size)]
+        for tiles in np.array_split(equal, min(equal.size * size // _WORKING_SET + 1, len(equal))):
+            stack, lengths = vectors[tiles], norms[tiles]
+            cosines = stack @ stack.mT / (lengths[:, :, None] * lengths[:, None, :])
+            tile, first, second = np.nonzero(np.triu(cosines >= threshold, 1))
+            left, right = tiles[tile, first], tiles[tile, second]
+            own = within_block[left] | (blocks[left] != blocks[right])
+            yield left[own], right[own]
 
 
 def _first_meetings(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import compact_date, month_start, utc_day
 from reelhouse.operators import merge
-from reelhouse.operators.joins import lookup, missing_from
+from reelhouse.operators.joins import lookup, missing_from, present_in
 from reelhouse.sources import csv_files, storage
 from reelhouse.sources.schemas import Columns, conformed, ddl, no_rows
 
@@ -242,7 +242,7 @@ class Table:
         extent = F.collect_set(partitioning.label()).alias("labels"), F.count("*").alias("rows")
         with storage.staged(updated.observe(touched, *extent)) as rows:
             if labels := touched.get["labels"]:
-                matched = lookup(merge.unique_keys(source, keys), rows, keys, "left_semi")
+                matched = present_in(merge.unique_keys(source, keys), rows, keys)
                 survivors = self._survivors(labels, matched, touched.get["rows"])
                 self.replace_partitions(rows, len(labels), survivors)
 

@@ -137,7 +137,8 @@ def _linkable_sets(docs: DataFrame, members: DataFrame, width: int, percent: int
 
 
 def _anchors(sets: DataFrame) -> DataFrame:
-    """(id, size, anchor): the smallest of a set's tokens that are about as common as most of them.
+    """Per id and size: its `anchor`, the smallest of its tokens that are about as common as most of
+    them, and the `rarest` (count, token) that it shares with another set.
 
     Near copies get the same anchor, because their own edits are too rare for that and passages
     which they share with strangers too common. The choice affects only the speed of the join.
@@ -151,15 +152,20 @@ def _anchors(sets: DataFrame) -> DataFrame:
         lambda median: F.filter("tokens", lambda t: t["count"].between(0.6 * median, 2 * median)),
     )
     anchor = F.array_min(typical["token"]).alias("anchor")
-    return counted.groupBy("id", "size").agg(tokens).select("id", "size", anchor)
+    rarest = F.get(F.filter("tokens", lambda t: t["count"] > 1), 0).alias("rarest")
+    return counted.groupBy("id", "size").agg(tokens).select("id", "size", anchor, rarest)
 
 
 def _grouped(sets: DataFrame, anchors: DataFrame, group_size: int) -> DataFrame:
-    """(group_id, group): the sets of each anchor, dealt over as many groups as they fill."""
+    """(group_id, group): the sets of each anchor, dealt over as many groups as they fill.
+
+    A few sets that share a rare token are dealt together, so that their links stay inside a group.
+    """
     fill = F.greatest(F.col("size") / _GROUP_TOKENS, F.lit(1 / group_size))
     parts = anchors.groupBy("anchor").agg(F.ceil(F.sum(fill.cast("decimal(18, 9)"))).alias("parts"))
+    kin = F.when(F.col("rarest.count") * fill <= 0.25, F.col("rarest.token")).otherwise(F.col("id"))
     seats = lookup(anchors, parts, ["anchor"], "inner").select(
-        "id", "anchor", F.pmod(F.xxhash64("id"), F.col("parts").cast("long")).alias("part")
+        "id", "anchor", F.pmod(F.xxhash64(kin), F.col("parts").cast("long")).alias("part")
     )
     return (
         sets.join(seats, "id")

@@ -70,7 +70,7 @@ def test_skipping_connected_groups_loses_no_component(spark, texts):
     assert {row.doc_id: row.component_id for row in found.collect()} == expected
 
 
-@pytest.mark.parametrize("family", ["near copies", "mostly one passage"])
+@pytest.mark.parametrize("family", ["near copies", "mostly one passage", "pairs with one passage"])
 def test_a_large_family_opens_few_pairs_of_groups(spark, monkeypatch, family):
     opened, compare = [], jaccard._links_between
 
@@ -82,11 +82,14 @@ def test_a_large_family_opens_few_pairs_of_groups(spark, monkeypatch, family):
     original = prose(4, 200)
     if family == "near copies":
         texts, expected = [edited(original, seed, 1) for seed in range(4_000)], 1
-    else:
+    elif family == "mostly one passage":
         texts, expected = [original + numbered(50 * n, 50 * n + 50) for n in range(4_000)], 4_000
+    else:
+        tails = [numbered(120 * n, 120 * n + 120 - cut) for n in range(2_000) for cut in (0, 1)]
+        texts, expected = [original + tail for tail in tails], 2_000
     found = jaccard.near_duplicates(documents(spark, texts), group_size=16)
     assert len({row.component_id for row in found.collect()}) == expected
-    assert sum(opened) < 10 * 4_000 / 16
+    assert sum(opened) < (10 if expected == 1 else 1) * 4_000 / 16
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

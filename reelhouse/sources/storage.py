@@ -53,6 +53,11 @@ def size(spark: SparkSession, path: str) -> int:
     return usage(spark, path).bytes
 
 
+def open_cost(spark: SparkSession) -> int:
+    """The bytes that Spark reckons it could scan in the time it takes to open a file."""
+    return spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)

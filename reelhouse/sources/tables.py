@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import compact_date, month_start, utc_day
 from reelhouse.operators import merge
-from reelhouse.operators.joins import lookup, missing_from, present_in
+from reelhouse.operators.joins import lookup, missing_from
+from reelhouse.session import in_background
 from reelhouse.sources import csv_files, storage
 from reelhouse.sources.schemas import Columns, conformed, ddl, no_rows
 
@@ -206,18 +207,12 @@ class Table:
         else:
             storage.move(self.spark, copy.path, self.path)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: int | None = None, survivors: DataFrame | None = None
-    ) -> None:
-        """Replace the partitions that `rows` and `survivors` belong to; both may come from them.
+    def replace_partitions(self, rows: DataFrame, partitions: int | None = None) -> None:
+        """Replace the partitions that `rows` belong to. The rows may be computed from them.
 
-        `survivors` are stored rows, which go from their scan to the new files without a shuffle.
         Spark swaps the folders only once every task has succeeded.
         """
-        arranged = self._arranged(rows, partitions)
-        if survivors is not None:
-            arranged = arranged.union(self._arranged(survivors, shuffle=False))
-        self._overwrite(arranged, "dynamic")
+        self._overwrite(self._arranged(rows, partitions), "dynamic")
 
     def insert_new(
         self, rows: DataFrame, keys: Sequence[str], labels: Collection[str] | None = None
@@ -240,21 +235,22 @@ class Table:
         touched = Observation()
         updated = merge.updated_rows(self.read(), source, keys).select("*", partitioning.value())
         extent = F.collect_set(partitioning.label()).alias("labels"), F.count("*").alias("rows")
-        with storage.staged(updated.observe(touched, *extent)) as rows:
+        with storage.Scratch(self.spark, "update") as scratch:
+            with in_background(self.spark, lambda: merge.unique_keys(source, keys).count()):
+                rows = scratch.keep(updated.observe(touched, *extent))
             if labels := touched.get["labels"]:
-                matched = present_in(merge.unique_keys(source, keys), rows, keys)
-                survivors = self._survivors(labels, matched, touched.get["rows"])
-                self.replace_partitions(rows, len(labels), survivors)
+                matched = _for_joining(rows.select(*keys), touched.get["rows"])
+                self._merge(labels, matched, rows, len(labels))
 
     def upsert(self, source: DataFrame, keys: Sequence[str]) -> None:
         """In a partitioned table, replace the rows of matched keys and insert the other rows.
 
         `source` must hold each key once. It is read several times, so stage it if it is costly.
         """
-        if self.partitions():
-            self._replace_keys(self.read(), merge.unique_keys(source, keys), source)
-        else:
+        if not self.partitions():
             self.append(source, len(self.partitions_of(source)))
+        elif count := merge.unique_keys(source, keys).count():
+            self._replace_keys(self.read(), _for_joining(source.select(*keys), count), source)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of the distinct `keys` by `rows`, which may lack some of those keys.
@@ -265,22 +261,37 @@ class Table:
         if labels.isdisjoint(self.partitions()):
             self.replace_partitions(rows, len(labels))
         else:
-            self._replace_keys(self.read(labels), keys, rows)
+            self._replace_keys(self.read(labels), _for_joining(keys, keys.count()), rows)
 
     def _replace_keys(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> None:
         """Rewrite the partitions that lose or gain rows, reading only those that keep old ones."""
-        key_count = keys.count()
-        effects = self._effects(stored, _sent_if_few(keys, key_count), rows)
+        effects = self._effects(stored, keys, rows)
         if any(effect.keeps or effect.gains for effect in effects):
             keeping = [effect.label for effect in effects if effect.keeps]
-            self.replace_partitions(rows, len(effects), self._survivors(keeping, keys, key_count))
+            self._merge(keeping, keys, rows, len(effects))
         # Spark leaves a partition alone if no row goes to it, so its old rows would survive.
         for effect in effects:
             if not (effect.keeps or effect.gains):
                 self._format(self.empty().write).mode("overwrite").save(self.folder(effect.label))
 
-    def _survivors(self, labels: Iterable[str], keys: DataFrame, most_keys: int) -> DataFrame:
-        return lookup(self.read(labels), _sent_if_few(keys, most_keys), keys.columns, "left_anti")
+    def _merge(self, keeping: list[str], keys: DataFrame, rows: DataFrame, partitions: int) -> None:
+        """Replace partitions by `rows` and by what the `keeping` ones have apart from the `keys`.
+
+        Those survivors go from their scan to the new files without a shuffle. Only files so small
+        that opening them costs more than reading them are shuffled in with the new rows; otherwise
+        every merge would leave one more of them in each partition.
+        """
+        if not keeping:
+            self.replace_partitions(rows, partitions)
+            return
+        stored = self._load([self.folder(label) for label in keeping])
+        is_tiny = F.col("_metadata.file_size") < storage.open_cost(self.spark)
+        tiny, large = (
+            lookup(stored.where(chosen), keys, keys.columns, "left_anti")
+            for chosen in (is_tiny, ~is_tiny)
+        )
+        shuffled = self._arranged(tiny.union(rows.select(*tiny.columns)), partitions)
+        self._overwrite(shuffled.union(self._arranged(large, shuffle=False)), "dynamic")
 
     def _effects(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> list[Row]:
         """One row per changed partition: its `label`, and if it `keeps` or `gains` any rows."""
@@ -365,8 +376,8 @@ class Table:
         return self._format(arranged.write).partitionBy(*folders)
 
 
-def _sent_if_few(keys: DataFrame, most_keys: int) -> DataFrame:
-    return F.broadcast(keys) if most_keys <= _MAX_BROADCAST_KEYS else keys
+def _for_joining(keys: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys.distinct()
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:

@@ -34,6 +34,7 @@ def as_if_large(settings):
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.files.openCostInBytes": "1k",
             "spark.sql.shuffle.partitions": "32",
         }
     )
@@ -89,6 +90,7 @@ def test_a_merge_shuffles_only_the_changed_rows(as_if_large, lake, skewed, monke
     _, survivors = re.split(r"\n {3,6}\+- ", plans[0].partition("Union")[2], maxsplit=1)
     above_scan = survivors.partition("FileScan")[0]
     assert "LeftAnti" in above_scan and "Exchange" not in above_scan
+    assert all(file.stat().st_size > 1024 for file in data_files(table.path))
 
 
 def test_a_day_filter_on_a_view_or_the_snapshots_skips_the_other_folders(lake, settings):

@@ -92,6 +92,17 @@ def test_upsert_overwrites_with_nulls_and_rewrites_only_changed_partitions(lake,
     assert untouched <= data_files(table.path)
 
 
+def test_repeated_merges_do_not_pile_up_small_files(lake, rows):
+    table = lake.table(DAILY)
+    table.append(rows((1, "a", D1), (2, "a", D1), (3, "a", D1)))
+    table.upsert(rows((1, "b", D1)), ["id"])
+    table.update(rows((2, "b", D1)).drop("loaded"), ["id"])
+    assert len(data_files(table.path)) == 1
+    with pytest.raises(Exception, match="repeats the key"):
+        table.update(rows((3, "b", D1), (3, "c", D1)).drop("loaded"), ["id"])
+    assert rows_of(table.read(), "name") == [("a",), ("b",), ("b",)]
+
+
 def test_a_row_that_moves_to_another_partition_leaves_nothing_behind(lake, rows):
     table = lake.table(DAILY)
     table.append(rows((1, "a", D1)))

@@ -2,9 +2,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from reelhouse.llm import packing, queries
+from reelhouse.llm import packing, queries, training_order
 from reelhouse.llm.feistel import Permutation
 from reelhouse.llm.training_order import Shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
@@ -88,6 +89,24 @@ def test_the_bytes_do_not_depend_on_partitions_or_waves(docs, vocabulary, shards
         write_shards(docs, str(tmp_path), vocabulary)
 
 
+def test_a_task_that_is_lost_halfway_leaves_no_broken_shard(
+    docs, vocabulary, shards, tmp_path, monkeypatch
+):
+    publish = training_order._publish
+
+    def lost_on_first_attempt(parts):
+        for number, part in enumerate(parts):
+            if number == 5 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("task lost")
+            yield part
+
+    monkeypatch.setattr(
+        training_order, "_publish", lambda uri, parts: publish(uri, lost_on_first_attempt(parts))
+    )
+    again = write_shards(docs, str(tmp_path), vocabulary, waves=1, **LAYOUT)
+    assert list(tmp_path.glob("*.partial")) and np.array_equal(stored(again), stored(shards))
+
+
 def test_no_text_gives_a_manifest_and_no_shard(spark, vocabulary, tmp_path):
     empty = write_shards(documents(spark, []), str(tmp_path), vocabulary)
     assert Shards.open(str(tmp_path)).count == 0 and empty.read(spark).collect() == []

@@ -54,6 +54,15 @@ def test_chunks_overlap_and_cover_every_byte():
         assert np.array_equal(own[:-1, quality_net.CHUNK_STRIDE :], own[1:, :4])
 
 
+def test_a_huge_example_is_trained_on_in_stretches_and_scored_to_its_end():
+    good = [prose(seed, 100) for seed in range(30)]
+    junk = [text.upper().replace(" ", "!! ") for text in good]
+    net = quality_net.train(examples(junk, [*good, good[0] * 10_000, ""]), 60, 2_000, seed=0)
+    long = prose(99, 5_000)
+    whole, spoilt = net.probabilities(pa.array([long, long + junk[0] * 200]))
+    assert spoilt < 0.5 and whole >= queries.DECISION_SCORE
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     weights = [part.astype(float) for part in quality_net.Weights.random(rng)]

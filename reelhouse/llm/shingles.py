@@ -62,9 +62,11 @@ class ShingleSets(NamedTuple):
 def private_counts(docs: DataFrame, width: int, shingles: int) -> DataFrame:
     """(`doc_id`, `private`): at least so many of the document's shingles occur in no other row.
 
-    `shingles` is their total over `docs`. A shingle travels as a bucket number and 32 bits; if two
-    collide, both merely look shared. Each slice of texts sends a shingle once, however many of its
-    texts have it, so common passages and large groups of copies make no hot bucket.
+    `shingles` is their total over `docs`. Each slice of texts credits a document with the shingles
+    that it alone has there, and sends each of its shingles once to a bucket; so common passages and
+    large groups of copies make no hot bucket. A bucket takes back the credit for those that another
+    slice has too, which are the few. A shingle travels as its bucket's number and 32 bits; if two
+    collide, both merely look shared.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(shingles / _SHINGLES_PER_BUCKET), tasks)
@@ -73,13 +75,13 @@ def private_counts(docs: DataFrame, width: int, shingles: int) -> DataFrame:
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
                 ids = batch["doc_id"][rows].to_numpy()
-                yield _parcels(ids, ShingleSets.of(texts, width), buckets)
+                yield from _parcels(ids, ShingleSets.of(texts, width), buckets)
 
     parcel = "bucket long, owners array<long>, counts array<int>, marks array<int>"
     return (
         docs.mapInArrow(deal, parcel)
         .groupBy("bucket")
-        .applyInArrow(_count_private, "doc_id long, private long")
+        .applyInArrow(_credits_and_debits, "doc_id long, private long")
         .groupBy("doc_id")
         .agg(F.sum("private").alias("private"))
     )
@@ -96,14 +98,24 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[encoded.indices.to_numpy()[real]], np.bincount(owners[real], minlength=len(texts))
 
 
-def _parcels(ids: np.ndarray, sets: ShingleSets, buckets: int) -> pa.RecordBatch:
-    """Per bucket, the `marks` of each of its `owners` in turn, then those known to be shared."""
+def _parcels(ids: np.ndarray, sets: ShingleSets, buckets: int) -> Iterator[pa.RecordBatch]:
+    """First a parcel without marks, whose `counts` are the credits of its `owners`. Then one per
+    bucket, with so many `marks` of each owner in turn, followed by those known to be shared."""
     order = np.argsort(sets.tokens)
     starts = run_starts(sets.tokens[order])
     tokens = sets.tokens[order[starts]]
     alone = np.diff(starts, append=len(order)) == 1
     nobody = len(ids)
     owners = np.where(alone, owners_of(sets.sizes)[order[starts]], nobody)
+    credits = np.bincount(owners[alone], minlength=nobody).astype(np.int32)
+    yield pa.record_batch(
+        {
+            "bucket": ids[:1] % buckets,
+            "owners": lists_of(ids, [nobody]),
+            "counts": lists_of(credits, [nobody]),
+            "marks": pa.nulls(1, pa.list_(pa.int32())),
+        }
+    )
 
     cells = (tokens >> 32) % buckets * (nobody + 1) + owners
     order = np.argsort(cells)
@@ -113,7 +125,7 @@ def _parcels(ids: np.ndarray, sets: ShingleSets, buckets: int) -> pa.RecordBatch
     used, rows = np.unique(cell_buckets, return_inverse=True)
     owned = owners != nobody
     owner_counts = np.bincount(rows[owned], minlength=len(used))
-    return pa.record_batch(
+    yield pa.record_batch(
         {
             "bucket": used,
             "owners": lists_of(ids[owners[owned]], owner_counts),
@@ -123,16 +135,23 @@ def _parcels(ids: np.ndarray, sets: ShingleSets, buckets: int) -> pa.RecordBatch
     )
 
 
-def _count_private(parcels: pa.Table) -> pa.Table:
-    marks, owners, counts = (
-        pc.list_flatten(parcels[name]).to_numpy() for name in ("marks", "owners", "counts")
-    )
+def _credits_and_debits(parcels: pa.Table) -> pa.Table:
+    def flat(rows: pa.Table, name: str) -> np.ndarray:
+        return pc.list_flatten(rows[name]).to_numpy()
+
+    credits, parcels = parcels.filter(pc.field("marks").is_null()), parcels.drop_null()
+    marks, counts = flat(parcels, "marks"), flat(parcels, "counts")
     order = np.argsort(marks)
     starts = run_starts(marks[order])
-    once = np.zeros(len(marks), bool)
-    once[order[starts[np.diff(starts, append=len(order)) == 1]]] = True
+    shared = np.ones(len(marks), bool)
+    shared[order[starts[np.diff(starts, append=len(order)) == 1]]] = False
 
     sizes, cells = (pc.list_value_length(parcels[name]).to_numpy() for name in ("marks", "counts"))
     owned = places_in(sizes) < np.repeat(np.bincount(owners_of(cells), counts, len(sizes)), sizes)
-    private = np.bincount(owners_of(counts)[once[owned]], minlength=len(owners))
-    return pa.table({"doc_id": owners, "private": private}).filter(private > 0)
+    debtors = np.repeat(flat(parcels, "owners"), counts)[shared[owned]]
+    return pa.table(
+        {
+            "doc_id": np.append(flat(credits, "owners"), debtors),
+            "private": np.append(flat(credits, "counts"), np.full(len(debtors), -1)),
+        }
+    )

@@ -5,11 +5,21 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are up to 20 times the size of their text, so text is worked on in slices.
 SLICE_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python half a slice at a time, unless its batch size was chosen.
+
+    Spark's default of 64 MB is buffered on both sides, and workers keep the memory they once used.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES // 2)
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

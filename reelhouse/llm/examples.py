@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reelhouse.llm.batches import prefer_small_batches
 from reelhouse.llm.expressions import text_or_empty
 from reelhouse.operators.joins import lookup
 from reelhouse.sources.storage import staged
@@ -49,6 +50,7 @@ def draw_examples(
     Copies of a text count once. Texts are taken in the order of a seeded hash, so the sample does
     not depend on how the rows are partitioned.
     """
+    prefer_small_batches(docs.sparkSession)
     text = text_or_empty()
     keyed = docs.select("doc_id", text.alias("text"), F.xxhash64(F.lit(seed), text).alias("key"))
     sized = keyed.select("doc_id", "key", F.octet_length("text").alias("bytes"))

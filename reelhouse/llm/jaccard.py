@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import lists_of, over_texts, text_slices
+from reelhouse.llm.batches import lists_of, over_texts, prefer_small_batches, text_slices
 from reelhouse.llm.corpus import join_narrow
 from reelhouse.llm.expressions import let
 from reelhouse.llm.links import STARS, components, link_counts
@@ -55,6 +55,7 @@ def near_duplicates(
     """
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent")
+    prefer_small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         members = scratch.keep(_with_classes(scratch.keep(_fingerprinted(docs, shingle_words))))

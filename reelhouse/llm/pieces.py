@@ -22,7 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from reelhouse.llm.batches import lists_of, offsets_of, text_slices, utf8_bytes
+from reelhouse.llm.batches import (
+    lists_of,
+    offsets_of,
+    prefer_small_batches,
+    text_slices,
+    utf8_bytes,
+)
 from reelhouse.sources.storage import staged
 
 MARKER = "▁"
@@ -126,6 +132,7 @@ def build_encoder(docs: DataFrame, model_file: str, max_chunks: int = 300_000) -
     """
     model = Path(model_file).read_bytes()
     _require_separable_words(SentencePieceProcessor(model_proto=model))
+    prefer_small_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _Codec(model)

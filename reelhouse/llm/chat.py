@@ -9,7 +9,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from itertools import permutations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.expressions import let, text_or_empty
@@ -99,38 +99,15 @@ def segments(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataF
     then role and text. A null role or text is empty, and the null conv_id is one conversation.
     Other columns are ignored.
     """
-    role, learned = F.col("role"), F.col("role").isin(*template.learned_roles)
-    name, body = template.escaped(role), template.escaped(F.col("text"))
-    header = F.concat(F.lit(template.turn_start), name, F.lit(template.text_start))
-    end = F.lit(template.turn_end + template.separator)
-    header_bytes, body_bytes, end_bytes = (F.octet_length(part) for part in (header, body, end))
-
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
-    )
     walked = look_back(
-        rows,
+        _turn_rows(turns).withColumn("conversation", F.struct("conv_id")),
         ["conversation"],
         F.struct("turn", "role", "text"),
         F.coalesce(F.floor(F.col("turn") / _SECTION_TURNS), F.lit(_LAST_SECTION)),
-        totals={"position": F.lit(1), "offset": header_bytes + body_bytes + end_bytes},
-        previous={"state": role},
-    )
-
-    def segment(skip: Column | int, text: Column, loss: Column) -> Column:
-        start = F.col("offset") + skip
-        return F.struct(start.alias("start"), text.alias("text"), loss.alias("loss"))
-
-    parts = F.array(
-        segment(0, header, F.lit(False)),
-        segment(header_bytes, body, learned),
-        segment(header_bytes + body_bytes, end, learned & F.lit(template.learn_end)),
+        totals={"position": F.lit(1), "offset": _turn_bytes(template)},
+        previous={"state": F.col("role")},
     )
-    in_order = template.allows(F.col("state"), role).alias("in_order")
-    return walked.select("conversation.conv_id", "position", "role", in_order, F.inline(parts))
+    return _emitted(walked, template)
 
 
 def validate(segmented: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -158,6 +135,23 @@ def assemble(segmented: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """The rows of `assemble(segments(turns))`, odd ones included, from a single shuffle.
+
+    An assembled conversation has to meet in one task anyway, so the machine walks it there.
+    """
+    in_turn = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    walked = _turn_rows(turns).withColumns(
+        {
+            "position": F.count("*").over(earlier),
+            "offset": F.zeroifnull(F.sum(_turn_bytes(template)).over(earlier)),
+            "state": F.last("role").over(earlier),
+        }
+    )
+    return assemble(_emitted(walked, template), template)
+
+
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The array of (role, text) that a formatted conversation holds."""
 
@@ -183,6 +177,41 @@ def learned_text(
     return F.concat_ws("", F.transform(pieces, lambda p: template.unescaped(p.cast("string"))))
 
 
+def _turn_rows(turns: DataFrame) -> DataFrame:
+    role, text = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    return turns.select("conv_id", "turn", role, text)
+
+
+def _turn_parts(template: ChatTemplate) -> tuple[Column, Column, Column]:
+    """A turn's header, text and end, as they are written."""
+    name, body = template.escaped(F.col("role")), template.escaped(F.col("text"))
+    header = F.concat(F.lit(template.turn_start), name, F.lit(template.text_start))
+    return header, body, F.lit(template.turn_end + template.separator)
+
+
+def _turn_bytes(template: ChatTemplate) -> Column:
+    return sum(map(F.octet_length, _turn_parts(template)))
+
+
+def _emitted(walked: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The segments of turns that know their `position`, byte `offset` and the machine's `state`."""
+    header, body, end = _turn_parts(template)
+    learned = F.col("role").isin(*template.learned_roles)
+
+    def segment(skip: Column | int, text: Column, loss: Column) -> Column:
+        start = F.col("offset") + skip
+        return F.struct(start.alias("start"), text.alias("text"), loss.alias("loss"))
+
+    header_bytes, body_bytes = F.octet_length(header), F.octet_length(body)
+    parts = F.array(
+        segment(0, header, F.lit(False)),
+        segment(header_bytes, body, learned),
+        segment(header_bytes + body_bytes, end, learned & F.lit(template.learn_end)),
+    )
+    in_order = template.allows(F.col("state"), F.col("role")).alias("in_order")
+    return walked.select("conv_id", "position", "role", in_order, F.inline(parts))
+
+
 def _verdict(template: ChatTemplate) -> list[Column]:
     fault = F.min(F.when(~F.col("in_order"), F.col("position")))
     may_end = F.max_by(F.col("role").isin(*template.last_roles), "position")

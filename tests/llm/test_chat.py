@@ -14,7 +14,10 @@ BRACKETS = ChatTemplate("<|start|>", "\n", "<|end|>", separator="", escape="~")
 
 
 def read_back(turns, template=ChatTemplate()):
-    whole = chat.assemble(chat.segments(turns, template), template)
+    """Each conversation's turns and learned text. Formatting it in sections must give the same."""
+    whole = chat.format_conversations(turns, template)
+    in_sections = chat.assemble(chat.segments(turns, template), template)
+    assert sorted(whole.collect(), key=repr) == sorted(in_sections.collect(), key=repr)
     parsed = chat.parse_turns(F.col("formatted"), template)
     learned = chat.learned_text(F.col("formatted"), F.col("loss_spans"), template)
     return {row[0]: tuple(row[1:]) for row in whole.select("conv_id", parsed, learned).collect()}
@@ -80,6 +83,13 @@ def test_a_huge_conversation_is_checked_across_its_sections(spark):
     assert read_back(turns)[0][1] == "é" * 15_000
 
 
+def test_whole_conversations_take_one_shuffle_and_no_python(spark):
+    turns = spark.range(100).selectExpr("id % 9 conv_id", "id turn", "'user' role", "'x' text")
+    whole = chat.format_conversations(turns)
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert not runs_python(whole)
+
+
 @pytest.mark.parametrize(
     "change",
     [{"turn_end": "##"}, {"turn_end": "turn"}, {"turn_end": "\\e"}, {"text_start": ""}],

@@ -4,11 +4,15 @@ Each of several tables hashes a vector to the signs of its projections on random
 (Charikar, 2002). A large bucket is cut into blocks, and each pair of blocks is a *tile* that any
 task can work on. At first a vector enters its tiles only as a *sketch* of 128 further signs. The
 vector itself follows only where a similar sketch was met, and is compared there exactly.
+
+A larger corpus needs more tables, and each table shuffles a row per vector. So the tables are
+worked off in *waves*, and only one wave's shuffle files exist at a time.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +22,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import lists_of, run_starts
 from reelhouse.llm.links import STARS, components, link_counts, stars
-from reelhouse.operators.joins import lookup
-from reelhouse.sources.storage import Scratch, materialized
+from reelhouse.operators.joins import lookup, present_in
+from reelhouse.session import prompt_shuffle_cleanup
+from reelhouse.sources.storage import Scratch, materialized, staged
 
 SKETCH_BITS = 128
 
@@ -53,6 +58,10 @@ class Hyperplanes:
         ]
         return cls(bits, tables, int(np.searchsorted(np.cumsum(chances), 1 - 0.01 * miss)), seed)
 
+    def waves(self, size: int) -> list[range]:
+        """The numbers of all tables, in runs of at most `size`."""
+        return [range(self.tables)[first : first + size] for first in range(0, self.tables, size)]
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each row of `vectors` in each table."""
         signs = self._signs(vectors, self.tables * self.bits, family=0)
@@ -76,6 +85,7 @@ def near_duplicates(
     threshold: float = 0.95,
     miss: float = 1e-4,
     block: int = 512,
+    wave_tables: int = 12,
     seed: int = 0,
 ) -> DataFrame:
     """Link the `vectors` (vec_id, embedding) whose double-precision cosine reaches `threshold`.
@@ -83,6 +93,7 @@ def near_duplicates(
     Returns one row per id: `vec_id`, `n_links` (vectors linked directly), `component_id` (the
     smallest id reachable by links) and `kept` (whether that is its own). No link is below the
     threshold. One just at it is missed with the chance `miss`, and closer ones far less often.
+    The result depends neither on `block` nor on `wave_tables`, which bound memory and disk.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     and vectors of different lengths not with each other. Rows without an id are left out; of rows
@@ -90,22 +101,22 @@ def near_duplicates(
     """
     if not (0 < threshold < 1 and 0 < miss < 1):
         raise ValueError("The threshold and the chance of a miss must lie between 0 and 1")
-    with Scratch(vectors.sparkSession, "embedding-dedup") as scratch:
-        members = scratch.keep(_fingerprinted(vectors))
-        distinct = scratch.keep(
-            members.where(F.col("vector").isNotNull())
-            .groupBy("fingerprint")
-            .agg(
-                F.min("vec_id").alias("id"),
-                F.count("*").alias("copies"),
-                F.first("vector").alias("vector"),
-            )
-        )
-        planes = Hyperplanes.sized_for(distinct.count(), threshold, miss, seed)
-        seats = _promising_seats(scratch.keep(_hashed(distinct, planes)), planes, block, scratch)
-        found = scratch.keep(_verified(seats, distinct, planes, threshold))
-
-        rows = lookup(members.drop("vector"), distinct.drop("vector"), ["fingerprint"])
+    if min(block, wave_tables) < 1:
+        raise ValueError("A block needs at least one vector, and a wave at least one table")
+    spark = vectors.sparkSession
+    with prompt_shuffle_cleanup(spark), Scratch(spark, "embedding-dedup") as scratch:
+        with staged(_fingerprinted(vectors)) as usable:
+            members, distinct = scratch.keep(usable.drop("vector")), scratch.keep(_merged(usable))
+        count = distinct.count()
+        planes = Hyperplanes.sized_for(count, threshold, miss, seed)
+        waves = planes.waves(wave_tables)
+        with staged(_hashed(distinct, planes)) as hashed:
+            seats = [_promising_seats(hashed, count, own, planes, block, scratch) for own in waves]
+        candidates = scratch.keep(present_in(distinct, reduce(DataFrame.union, seats), ["id"]))
+        links = [scratch.keep(_verified(own, candidates, planes, threshold)) for own in seats]
+        found = reduce(DataFrame.union, links)
+
+        rows = lookup(members, distinct.drop("vector"), ["fingerprint"])
         linked = components(found).join(link_counts(found), "id")
         component = F.coalesce("component_id", "id", "vec_id")
         return materialized(
@@ -131,6 +142,19 @@ def _fingerprinted(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _merged(usable: DataFrame) -> DataFrame:
+    """One row per distinct vector, with its smallest `id` and its number of `copies`."""
+    return (
+        usable.where(F.col("vector").isNotNull())
+        .groupBy("fingerprint")
+        .agg(
+            F.min("vec_id").alias("id"),
+            F.count("*").alias("copies"),
+            F.first("vector").alias("vector"),
+        )
+    )
+
+
 def _hashed(distinct: DataFrame, planes: Hyperplanes) -> DataFrame:
     @F.arrow_udf("struct<buckets: array<long>, sketch: binary>")
     def signs_of(vectors: pa.Array) -> pa.Array:
@@ -149,10 +173,15 @@ def _hashed(distinct: DataFrame, planes: Hyperplanes) -> DataFrame:
 
 
 def _promising_seats(
-    hashed: DataFrame, planes: Hyperplanes, block: int, scratch: Scratch
+    hashed: DataFrame, count: int, wave: range, planes: Hyperplanes, block: int, scratch: Scratch
 ) -> DataFrame:
-    """One row for each tile in which a vector meets a similar sketch."""
-    placed = hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
+    """A row for each tile of the `wave` where one of the `count` vectors meets a similar sketch."""
+    buckets = F.slice("buckets", wave.start + 1, len(wave))
+    placed = (
+        hashed.select("*", F.posexplode(buckets).alias("table", "bucket"))
+        .withColumn("table", F.col("table") + wave.start)
+        .drop("buckets")
+    )
     crowded = scratch.keep(
         placed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block).alias("n")).where("n > 1")
     )
@@ -176,8 +205,8 @@ def _promising_seats(
             met[left] = met[right] = True
         return rows.select(seat.names).filter(met)
 
-    count = hashed.count() * planes.tables + _total(crowded, "n * n") * block
-    return scratch.keep(_bundled(seats, count * SKETCH_BITS).applyInArrow(screen, seat))
+    taken = count * len(wave) + _total(crowded, "n * n") * block
+    return scratch.keep(_bundled(seats, taken * SKETCH_BITS).applyInArrow(screen, seat))
 
 
 def _verified(

@@ -31,14 +31,16 @@ def vectors():
     return rng.permutation(made + [made[-1]] * 20)
 
 
-def test_every_close_pair_that_shares_a_bucket_is_linked_once(spark, vectors):
+@pytest.mark.parametrize("wave_tables", [5, 1_000])
+def test_every_close_pair_that_shares_a_bucket_is_linked_once(spark, vectors, wave_tables):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     close = np.argwhere(np.triu(units @ units.T >= 0.95, 1)).tolist()
     buckets = Hyperplanes.sized_for(len(vectors), 0.95, 1e-4, seed=0).buckets(vectors)
     pairs = [(a, b) for a, b in close if (buckets[a] == buckets[b]).any()]
     assert len(pairs) >= 0.998 * len(close)
 
-    found = near_duplicates(frame(spark, enumerate(vectors.tolist()), VECTORS), block=16).collect()
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    found = near_duplicates(table, block=16, wave_tables=wave_tables).collect()
     actual = {row.vec_id: (row.n_links, row.component_id) for row in found}
     assert actual == linked(range(len(vectors)), pairs)
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)

@@ -15,10 +15,12 @@ from reelhouse.llm import (
     pieces,
     quality_net,
     quality_rules,
+    sharding,
     toxicity,
     training_order,
 )
 from reelhouse.llm.corpus import read_documents, read_table
+from reelhouse.llm.expressions import text_or_empty
 from reelhouse.llm.flow import Source
 from reelhouse.llm.packing import Vocabulary
 from reelhouse.operators.joins import lookup
@@ -118,6 +120,23 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard.near_duplicates(read_documents(spark, folder)).drop("n_rows")
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a uniform shuffle into eight shards of equally many rows.
+
+    `size` is its text's bytes plus one, and `text_crc32` a checksum of them. The `law` 'rows' says
+    that shards are even by count. Another number of shards reshuffles all, so no row has a
+    `grown_shard` that it would keep.
+    """
+    text = text_or_empty()
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    return sharding.shuffle(docs, 8).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

@@ -96,3 +96,5 @@ SELECT doc_id, len(w) AS n_words,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM parts LEFT JOIN covered USING (doc_id)
 """
+
+DOCUMENT_SIZES = "SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size FROM documents"

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from reelhouse.functions.casts import empty_as_null
 from reelhouse.functions.dates import utc_day
 from reelhouse.functions.text import join_tags
+from reelhouse.session import switched_on
 from reelhouse.sources.json_text import is_json
 from reelhouse.sources.pages import PAGE
 from reelhouse.sources.storage import materialized
 
 DETAILS = "details"
 _DAY = ["source", "run_date"]
+# The loads take the last value of a key that repeats; without this, such a body would not parse.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def field_profile(responses: DataFrame, landed_pages: DataFrame) -> DataFrame:
@@ -20,16 +23,9 @@ def field_profile(responses: DataFrame, landed_pages: DataFrame) -> DataFrame:
     A record is a movie document or a result on a page; its source is 'details' or the feed. A field
     that a source shows on any day gets a row on all its days, so one that vanishes stands out.
     """
-    documents = _bodies(responses, ["movie_id", "run_date", "attempt"]).select(
-        F.lit(DETAILS).alias("source"), "run_date", "record"
-    )
-    results = _bodies(landed_pages, list(PAGE)).select(
-        "feed",
-        utc_day(F.col("run_ts")),
-        F.explode(F.try_variant_get("record", "$.results", "array<variant>")),
-    )
-    # One row per source, day and field, and one with a null field that counts the records.
-    seen = materialized(_field_counts(documents.union(results)))
+    with switched_on(responses.sparkSession, _REPEATED_KEYS):
+        # One row per source, day and field, and one with a null field that counts the records.
+        seen = materialized(_field_counts(_records(responses, landed_pages)))
 
     days = seen.where(F.col("field").isNull()).select(*_DAY, F.col("present").alias("records"))
     fields = seen.select("source", "field").dropna().distinct()
@@ -47,6 +43,18 @@ def field_profile(responses: DataFrame, landed_pages: DataFrame) -> DataFrame:
     )
 
 
+def _records(responses: DataFrame, landed_pages: DataFrame) -> DataFrame:
+    documents = _bodies(responses, ["movie_id", "run_date", "attempt"]).select(
+        F.lit(DETAILS).alias("source"), "run_date", "record"
+    )
+    results = _bodies(landed_pages, list(PAGE)).select(
+        "feed",
+        utc_day(F.col("run_ts")),
+        F.explode(F.try_variant_get("record", "$.results", "array<variant>")),
+    )
+    return documents.union(results)
+
+
 def _bodies(answers: DataFrame, key: list[str]) -> DataFrame:
     body = F.col("body")
     served = answers.where(F.col("http_status") == 200).select(*key, body).distinct()

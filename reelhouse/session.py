@@ -1,8 +1,9 @@
 """The Spark session for the command line, and a way to share one session between jobs."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,10 @@ T = TypeVar("T")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session and flag that is switched on: how many blocks need it, and its value before them.
+_switched: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_switching = threading.Lock()
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -56,14 +61,26 @@ def in_background(spark: SparkSession, step: Callable[..., object], *arguments)
 
 
 @contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def switched_on(spark: SparkSession, flag: str) -> Iterator[None]:
+    """Turn a boolean setting on until the last block that needs it, in any thread, has ended."""
+    with _switching:
+        blocks, before = _switched.get((spark, flag), (0, spark.conf.get(flag)))
+        _switched[spark, flag] = blocks + 1, before
+        spark.conf.set(flag, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            blocks, before = _switched.pop((spark, flag))
+            if blocks > 1:
+                _switched[spark, flag] = blocks - 1, before
+            else:
+                spark.conf.set(flag, before)
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees a query's shuffle files as soon as the query ends.
 
     By default they wait for a garbage collection, so a job of many steps holds them all at once.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return switched_on(spark, _SHUFFLE_CLEANUP)

@@ -136,6 +136,17 @@ def test_a_field_that_vanishes_or_changes_type_stands_out(spark):
     ]
 
 
+def test_a_body_with_a_repeated_key_is_profiled_as_it_is_loaded(spark):
+    body = '{"id":1,"x":{"a":1,"a":2},"budget":"first","budget":5}'
+    answers, landed = [{**response(1), "body": body}], {**page(), "body": f'{{"results":[{body}]}}'}
+    profile = drift.field_profile(
+        frame(spark, schemas.DETAIL_RESPONSES, answers), frame(spark, schemas.FEED_PAGES, [landed])
+    )
+    fields = [("budget", 1, "number"), ("id", 1, "number"), ("x", 1, "object")]
+    assert rows_of(profile, "field", "records", "value_types") == sorted(fields * 2)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_positions_break_ties_by_key_across_sections(spark):
     rows = frame(spark, "id bigint, score bigint", [(2**40, 0), (-1, 0), (5, 0), (9, 7), (1, -3)])
     positions = rows_of(with_position(rows, "score", "id", "position"), "position", "id")

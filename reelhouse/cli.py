@@ -9,6 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse import upkeep
 from reelhouse.analytics import dashboard
 from reelhouse.analytics import queries as analytics_queries
 from reelhouse.functions.dates import utc_instant
@@ -17,10 +18,12 @@ from reelhouse.plans import daily, details, extract
 from reelhouse.plans import queries as plan_queries
 from reelhouse.plans.history import import_daily_files, import_exports, import_history
 from reelhouse.plans.lake import Lake, Links
+from reelhouse.plans.retirement import retire_movies
 from reelhouse.session import build_session
 from reelhouse.sources.archive import Archive
 from reelhouse.sources.client import Api
 from reelhouse.sources.feeds import LISTS
+from reelhouse.sources.versions import open_table
 from reelhouse.streaming import queries as stream_queries
 from reelhouse.streaming import runner
 from reelhouse.streaming.jobs import STREAM_JOBS
@@ -88,6 +91,27 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     details.backfill(_lake(spark, options), run_ts, options.batches, options.stop_after)
 
 
+def _retire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Quarantine the movies that a day's requests found deleted or adult, and restore others."""
+    retire_movies(_lake(spark, options), options.day)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the small files of versioned tables into fewer, without disturbing readers."""
+    small_bytes = options.small_mb and options.small_mb << 20
+    upkeep.compact(_lake(spark, options), options.tables, small_bytes)
+
+
+def _unused_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the data files of earlier runs that no reader needs any more."""
+    _deliver(upkeep.unused_files(_lake(spark, options)), options.output)
+
+
+def _read(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Read the current version of a table."""
+    _deliver(open_table(spark, options.root, options.table), options.output)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over what lands in the lake and what its daily jobs store."""
     lake, job = _lake(spark, options), STREAM_JOBS[options.job]
@@ -189,6 +213,15 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--batches", type=int, default=16, help="how many times to save")
     backfill.add_argument("--stop-after", type=int, help="end after this many batches")
 
+    command("retire", _retire, lake, day)
+
+    tables = {"choices": upkeep.VERSIONED, "metavar": "TABLE", "help": "%(choices)s"}
+    compact = command("compact", _compact, lake)
+    compact.add_argument("--tables", nargs="+", **tables)
+    compact.add_argument("--small-mb", type=int, help="a file is small below this (default: 4)")
+    command("unused-files", _unused_files, lake, output)
+    command("read", _read, lake, output).add_argument("table", **tables)
+
     stream = command("stream", _stream, lake)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--seed", help="an archive of the history that the job continues")

@@ -13,8 +13,9 @@ from reelhouse.functions.text import prefixed
 from reelhouse.operators.history import latest_per_key, since_high_mark
 from reelhouse.operators.merge import differing_keys
 from reelhouse.operators.quality import duplicate_keys
-from reelhouse.plans import details, ids, layout
+from reelhouse.plans import details, extract, ids, layout
 from reelhouse.plans.lake import Lake, Links
+from reelhouse.plans.retirement import without_retired
 from reelhouse.session import side_by_side
 from reelhouse.sources import exports
 from reelhouse.sources.storage import Scratch, staged
@@ -64,20 +65,28 @@ def to_silver(bronze: DataFrame, links: Links = Links()) -> DataFrame:
 
 
 def refresh_silver(
-    lake: Lake, day: date | None = None, bronze: DataFrame | None = None, strict: bool = False
+    lake: Lake,
+    day: date | None = None,
+    bronze: DataFrame | None = None,
+    strict: bool = False,
+    compact_from: int = details.COMPACT_FROM,
 ) -> None:
     """Upsert what is new in `bronze`, by default the stored table, and check for duplicate ids.
 
     New means updated at or after silver's newest row, so an older row that lands late is missed;
     `analytics.versions.late_rows` finds those. Duplicates are reported; they stop the run only if
     it is `strict`.
+
+    Days that then have `compact_from` small files are compacted. Both steps are published as one
+    version, so a report that opened silver before this run can still read it afterwards.
     """
     if bronze is None:
         bronze = lake.table(layout.BRONZE_DETAILS).read()
     silver = lake.table(layout.SILVER_DETAILS).open()
     increment = since_high_mark(bronze, silver.read(), "updated_date")
-    with staged(to_silver(increment, lake.links)) as rows:
+    with staged(to_silver(increment, lake.links)) as rows, silver.revision():
         silver.upsert(rows, ["id"])
+        silver.compact(compact_from)
     if duplicates := lake.report("duplicate_ids", day, duplicate_keys(silver.read(), ["id"])):
         finding = f"{duplicates} ids are stored more than once in {silver.path}"
         if strict:
@@ -88,19 +97,20 @@ def refresh_silver(
 def refresh_dimension(lake: Lake, silver: DataFrame | None = None) -> None:
     """Upsert the descriptive columns of `silver`, by default the stored table, where they differ.
 
-    `silver` is read more than once, so stage it if it is costly.
+    Retired movies stay out. `silver` is read more than once, so stage it if it is costly.
     """
     if silver is None:
         silver = lake.table(layout.SILVER_DETAILS).read()
     dimension = lake.table(layout.GOLD_DIM_MOVIE).open()
-    movies = silver.select(*dimension.spec.columns)
+    movies = without_retired(lake, silver.select(*dimension.spec.columns))
     if not dimension.partitions():
         dimension.upsert(movies, ["id"])
         return
-    with Scratch(lake.spark, "dimension") as scratch:
+    with Scratch(lake.spark, "dimension") as scratch, dimension.revision():
         # Written, the ids have a known size; if that is small, the wide rows need no shuffle.
         differing = scratch.keep(differing_keys(dimension.read(), movies, ["id"]))
         dimension.upsert(scratch.keep(movies.join(differing, "id", "left_semi")), ["id"])
+        dimension.compact(details.COMPACT_FROM)
 
 
 def append_facts(lake: Lake, run_ts: datetime, silver: DataFrame | None = None) -> None:
@@ -139,7 +149,7 @@ def run_catalog(lake: Lake, run_ts: datetime) -> None:
     """Take the catalog through a day: id export (if one landed), details, silver and gold.
 
     Each layer reads the stored layer before it and can be repeated, so after a stop the same call
-    finishes the day.
+    finishes the day. Only a call after that asks again for the movies whose request failed.
     """
     day = utc_date(run_ts)
     if day in exports.export_days(lake.spark, lake.exports_dir):
@@ -147,7 +157,7 @@ def run_catalog(lake: Lake, run_ts: datetime) -> None:
     else:
         log.warning("No id export has landed for %s; going on with the known ids", day)
         lake.table(layout.BRONZE_IDS).open()
-    details.load_details(lake, run_ts)
+    details.load_details(lake, run_ts, finish=False)
     refresh_silver(lake, day)
     silver = lake.table(layout.SILVER_DETAILS).read()
     side_by_side(
@@ -155,3 +165,4 @@ def run_catalog(lake: Lake, run_ts: datetime) -> None:
         lambda: refresh_dimension(lake, silver),
         lambda: append_facts(lake, run_ts, silver),
     )
+    extract.finish_fetch(lake, day)

@@ -4,7 +4,7 @@ import hashlib
 import itertools
 import logging
 from collections.abc import Callable, Collection, Iterable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.dates import utc_instant
 from reelhouse.plans import catalog, details, ids, layout, lists, popular
 from reelhouse.plans.lake import Lake
+from reelhouse.plans.registry import MOVIES, SHOWS, Registry, registry_of
 from reelhouse.sources import feeds, storage
 from reelhouse.sources.feeds import Feed
 from reelhouse.sources.tables import TableSpec
@@ -25,15 +26,23 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Job:
-    """A step that can be repeated safely, the table it writes, and the job it comes after."""
+    """A step that can be repeated safely, the table it writes, and the job it comes after.
+
+    A list job also notes its ids for a `registry`.
+    """
 
     run: Callable[[Lake, date], None]
     output: TableSpec
     after: str | None = None
+    registry: Registry | None = None
 
 
 def _bronze_list(feed: Feed) -> Job:
-    return Job(lambda lake, day: lists.load_list(lake, feed, day), layout.daily_files(feed))
+    return Job(
+        lambda lake, day: lists.load_list(lake, feed, day, register=False),
+        layout.daily_files(feed),
+        registry=registry_of(feed),
+    )
 
 
 def _silver_list(feed: Feed) -> Job:
@@ -100,13 +109,20 @@ def run_day(lake: Lake, day: date, jobs: Collection[str] | None = None) -> None:
 
     A failure holds back only the jobs that need the failed one, and is raised as `JobsFailed` at
     the end. The same call then resumes: it skips what is done. Once all is done, it starts afresh.
+
+    A registry is rewritten once, when all of its lists have ended, whether they failed or not.
     """
     if unknown := set(jobs or ()) - JOBS.keys():
         raise ValueError(f"Unknown jobs: {sorted(unknown)}")
     names = [name for name in JOBS if jobs is None or name in jobs]
     if not names:
         return
-    progress = _progress_folder(lake, day, names)
+    noting = {
+        registry.name: (registry, own)
+        for registry in (MOVIES, SHOWS)
+        if (own := [name for name in names if JOBS[name].registry is registry])
+    }
+    progress = _progress_folder(lake, day, [*names, *noting])
     done = set(storage.children(lake.spark, progress))
 
     def run(name: str, needed: Future | None) -> bool:
@@ -118,11 +134,20 @@ def run_day(lake: Lake, day: date, jobs: Collection[str] | None = None) -> None:
             log.info("%s: %s is done", day, name)
         return True
 
+    def merge(registry: Registry, list_jobs: list[Future]) -> None:
+        wait(list_jobs)
+        # Never skipped: a list that is resumed notes ids that an earlier merge did not see.
+        registry.merge_noted(lake)
+        storage.make_folder(lake.spark, f"{progress}/{registry.name}")
+
     futures: dict[str, Future] = {}
-    with ThreadPoolExecutor(len(names)) as pool:
+    with ThreadPoolExecutor(len(names) + len(noting)) as pool:
         for name in names:
             target = inheritable_thread_target(lake.spark)(run)
             futures[name] = pool.submit(target, name, futures.get(JOBS[name].after))
+        for name, (registry, own) in noting.items():
+            target = inheritable_thread_target(lake.spark)(merge)
+            futures[name] = pool.submit(target, registry, [futures[job] for job in own])
 
     errors = {name: error for name, future in futures.items() if (error := future.exception())}
     if errors:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelhouse.plans import layout, lists
 from reelhouse.plans.extract import landed_details
 from reelhouse.plans.lake import Lake
-from reelhouse.sources import feeds
+from reelhouse.sources import feeds, fetch_runs
 from reelhouse.sources.archive import DATASETS, Archive
 from reelhouse.sources.tables import Table
 
@@ -30,7 +30,10 @@ _TABLES = {
 def read_dataset(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One dataset, with the columns that `sources.archive` declares for it."""
     if not isinstance(source, Lake):
-        return Archive(spark, source).read(name)
+        archive = Archive(spark, source)
+        if name == "detail_responses":
+            return fetch_runs.last_requests(archive, required=True)
+        return archive.read(name)
     if name == "detail_responses":
         return landed_details(source)
     built = _built_by_jobs(source, name, Table.read_or_empty)

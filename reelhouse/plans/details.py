@@ -17,6 +17,8 @@ from reelhouse.sources.storage import Scratch, materialized
 from reelhouse.sources.tables import Table, TableSpec, by_date
 
 RUN_TIME = time(9, 30)
+# A daily merge compacts a partition once that has this many small files.
+COMPACT_FROM = 4
 
 BACKFILL_MISSES = TableSpec(
     "bronze/backfill_misses",
@@ -34,7 +36,9 @@ def fetch_pending(lake: Lake, pending: DataFrame, day: date) -> DataFrame:
     """Fetch and land the documents of the `pending` ids, and return those that gave no movie."""
     responses = extract.detail_responses(lake, pending.toDF("movie_id"), day)
     served = documents.assess_requests(responses).where(F.col("outcome") == documents.OK)
-    return materialized(missing_from(pending, served.withColumnRenamed("movie_id", "id"), ["id"]))
+    left = materialized(missing_from(pending, served.withColumnRenamed("movie_id", "id"), ["id"]))
+    extract.finish_fetch(lake, day)
+    return left
 
 
 def change_notices(change_pages: DataFrame) -> DataFrame:
@@ -70,11 +74,12 @@ def wanted_ids(known_ids: DataFrame, changed: DataFrame, bronze: DataFrame) -> D
     return wanted.select(F.col("id").alias("movie_id"), "stored")
 
 
-def load_details(lake: Lake, run_ts: datetime) -> None:
+def load_details(lake: Lake, run_ts: datetime, finish: bool = True) -> None:
     """Append the movies that have no details yet, then merge those that the change feed names.
 
     Each id is fetched once. A merge keeps `job_date`, the time of the first load. Ids that give no
     movie are reported and change nothing, so a missing one is tried again by the next run.
+    Without `finish`, the fetch stays open, so a further call is a restart and not that next run.
     """
     day = utc_date(run_ts)
     bronze = lake.table(layout.BRONZE_DETAILS).open()
@@ -87,11 +92,15 @@ def load_details(lake: Lake, run_ts: datetime) -> None:
         fetched = scratch.keep(_assessed(wanted, extract.detail_responses(lake, wanted, day), day))
 
         def store() -> None:
-            _append_movies(bronze, fetched.where("NOT stored"), run_ts)
             refreshed = documents.movies(fetched.where("stored"), F.lit(run_ts))
-            bronze.update(refreshed.drop("job_date"), ["id"])
+            with bronze.revision():
+                _append_movies(bronze, fetched.where("NOT stored"), run_ts)
+                bronze.update(refreshed.drop("job_date"), ["id"])
+                bronze.compact(COMPACT_FROM)
 
         side_by_side(lake.spark, store, lambda: lake.report("unloaded_ids", day, _misses(fetched)))
+    if finish:
+        extract.finish_fetch(lake, day)
 
 
 def backfill(lake: Lake, run_ts: datetime, batches: int, stop_after: int | None = None) -> None:
@@ -116,6 +125,8 @@ def backfill(lake: Lake, run_ts: datetime, batches: int, stop_after: int | None
             fetched = scratch.keep(_assessed(ids, responses, day))
             _append_movies(bronze, fetched, run_ts)
             misses.append(_misses(fetched), partitions=1)
+    if remaining[:stop_after] == remaining:
+        extract.finish_fetch(lake, day)
 
 
 def backfill_progress(lake: Lake, backlog: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import utc_date
@@ -12,14 +12,12 @@ from reelhouse.operators.joins import missing_from
 from reelhouse.operators.ordered import with_batch
 from reelhouse.plans.lake import Lake
 from reelhouse.session import in_background
-from reelhouse.sources import api, documents, exports, pages
+from reelhouse.sources import api, exports, fetch_runs, pages
 from reelhouse.sources.client import Api
 from reelhouse.sources.feeds import Feed
 from reelhouse.sources.storage import Scratch, staged
 
 BATCH_SIZE = 100
-# A run makes up to two attempts at a document. A later run of the day numbers its own 3 and 4.
-_ATTEMPTS_PER_RUN = 2
 
 
 class ExtractionFailed(RuntimeError):
@@ -77,34 +75,38 @@ def plan_batches(
     return with_batch(requests, "id", size).select(*requests.columns, "batch")
 
 
-def land_details(lake: Lake, ids: DataFrame, day: date) -> None:
-    """Fetch each `movie_id` of `ids` that was not asked for on that day, or whose request failed.
+def land_details(lake: Lake, ids: DataFrame, day: date, stop_after: int | None = None) -> None:
+    """Fetch the documents of `ids` (movie_id) in one run, or restart the day's unfinished run.
 
-    The answers land step by step, so a stop loses only the requests of the step that it hits.
+    The answers land step by step, so a stop loses only the requests of the step that it hits, and
+    a restart lands just what an unbroken run would have. `stop_after` stops it after that many
+    steps. Once a run is finished, the next one asks again for the ids whose request failed.
     """
-    with Scratch(lake.spark, "extract") as scratch:
-        due = scratch.keep(_due(lake, ids, day))
-        if not (count := due.count()):
-            return
-        requests = scratch.keep(plan_batches(due, lake.api.ids_per_step, lake.api.language))
-        for step in range(1, -(-count // lake.api.ids_per_step) + 1):
-            asked = requests.where(F.col("batch") == step).withColumnRenamed("id", "movie_id")
-            lake.landing.land("detail_responses", api.fetch_details(asked, lake.api, day, scratch))
+    if _land_steps(lake, ids, day, stop_after):
+        finish_fetch(lake, day)
+
 
+def detail_responses(lake: Lake, ids: DataFrame, day: date) -> DataFrame:
+    """A day's `landed_details`. If the lake has an API, the `ids` are fetched first.
 
-def landed_details(lake: Lake) -> DataFrame:
-    """The detail responses of each movie's last request of a day, as its attempts 1 and 2."""
-    if lake.landing_dir and not lake.api:
-        # Another extractor landed these, so a third attempt is a surplus one and no later run.
-        return lake.landing.read("detail_responses")
-    return _last_requests(lake.landing.read_or_empty("detail_responses")).drop("run")
+    The run stays open for more ids. Call `finish_fetch` once all that was fetched has been used.
+    """
+    if lake.api:
+        _land_steps(lake, ids, day)
+    return landed_details(lake, day)
 
 
-def detail_responses(lake: Lake, ids: DataFrame, day: date) -> DataFrame:
-    """A day's `landed_details`. If the lake has an API, `land_details` of the `ids` runs first."""
+def finish_fetch(lake: Lake, day: date) -> None:
+    """End the day's run. A lake without an API only reads what landed, so it ends nobody's run."""
     if lake.api:
-        land_details(lake, ids, day)
-    return landed_details(lake).where(F.col("run_date") == F.lit(day))
+        fetch_runs.finish(lake.landing, day)
+
+
+def landed_details(lake: Lake, day: date | None = None) -> DataFrame:
+    """The responses to each movie's last request of a day, or of every day, as attempts 1 and 2."""
+    # If somebody else is to land them, their absence means a wrong folder and not a quiet day.
+    required = bool(lake.landing_dir and not lake.api)
+    return fetch_runs.last_requests(lake.landing, day, required)
 
 
 def land_export(lake: Lake, urls: Sequence[str], day: date) -> None:
@@ -118,24 +120,17 @@ def land_export(lake: Lake, urls: Sequence[str], day: date) -> None:
         lake.landing.land("export_lines", lines)
 
 
-def _last_requests(responses: DataFrame) -> DataFrame:
-    """Each movie's attempts in its last `run` of a day, counted from 0; those bound the window."""
-    run, earlier = F.col("run"), F.col("attempt") - 1
-    return (
-        responses.withColumn("run", F.floor(earlier / _ATTEMPTS_PER_RUN))
-        .withColumn("is_last", run == F.max(run).over(Window.partitionBy("movie_id", "run_date")))
-        .where("is_last")
-        .withColumn("attempt", earlier % _ATTEMPTS_PER_RUN + 1)
-        .drop("is_last")
-    )
-
-
-def _due(lake: Lake, ids: DataFrame, day: date) -> DataFrame:
-    """Each `id` to ask for, and the number of its `first_attempt`."""
-    landed = lake.landing.read_or_empty("detail_responses").where(F.col("run_date") == F.lit(day))
-    last = _last_requests(landed)
-    answered = documents.assess_requests(last).where(F.col("outcome") != documents.FAILED)
-    runs = last.groupBy("movie_id").agg((F.max("run") + 1).alias("runs"))
-    first_attempt = (F.zeroifnull("runs") * _ATTEMPTS_PER_RUN + 1).alias("first_attempt")
-    due = missing_from(ids.select("movie_id").dropna().distinct(), answered, ["movie_id"])
-    return due.join(runs, "movie_id", "left").select(F.col("movie_id").alias("id"), first_attempt)
+def _land_steps(lake: Lake, ids: DataFrame, day: date, stop_after: int | None = None) -> bool:
+    """Land what the day's run still has to fetch of `ids`. Returns whether that is done."""
+    run = fetch_runs.begin(lake.landing, day)
+    with Scratch(lake.spark, "extract") as scratch:
+        due = scratch.keep(fetch_runs.due(lake.landing, run, ids).toDF("id"))
+        steps = range(1, -(-due.count() // lake.api.ids_per_step) + 1)
+        if not steps:
+            return True
+        planned = plan_batches(due, lake.api.ids_per_step, lake.api.language)
+        requests = scratch.keep(planned.withColumn("first_attempt", F.lit(run.first_attempt)))
+        for step in steps[:stop_after]:
+            asked = requests.where(F.col("batch") == step).withColumnRenamed("id", "movie_id")
+            lake.landing.land("detail_responses", api.fetch_details(asked, lake.api, day, scratch))
+        return steps[:stop_after] == steps

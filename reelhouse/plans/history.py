@@ -54,7 +54,7 @@ def import_history(lake: Lake, archive: Archive, tables: Iterable[TableSpec] | N
         if table.exists() and not table.open().read().isEmpty():
             log.warning("%s already has rows; its history is not imported", table.path)
         else:
-            table.replace(read(archive))
+            table.append_whole(read(archive))
 
     chosen = None if tables is None else {spec.name for spec in tables}
     wanted = [source for source in _SOURCES if chosen is None or source[0].name in chosen]

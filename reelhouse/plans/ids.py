@@ -13,7 +13,8 @@ from reelhouse.plans.lake import Lake
 from reelhouse.session import side_by_side
 from reelhouse.sources import csv_files, exports, schemas
 from reelhouse.sources.storage import OwnFolder, Scratch
-from reelhouse.sources.tables import Table, TableSpec
+from reelhouse.sources.tables import TableSpec
+from reelhouse.sources.versioned_tables import VersionedTable
 
 SOURCE_TYPE = "daily_dump"
 LOAD_TIME = time(9, 0)
@@ -54,7 +55,8 @@ class IdStaging:
     def __init__(self, lake: Lake):
         self.csv_path = f"{lake.root}/staging/movie_ids.csv"
         self._folder = OwnFolder(lake.spark, f"{lake.root}/staging/load")
-        self.table = Table(lake.spark, self._folder.path, TableSpec("movie_ids", schemas.KNOWN_IDS))
+        spec = TableSpec("movie_ids", schemas.KNOWN_IDS, versioned=True)
+        self.table = VersionedTable(lake.spark, self._folder.path, spec)
 
     def load(self, lines: DataFrame) -> None:
         """Replace the CSV with the distinct ids of one export, and the table with the CSV."""

@@ -1,8 +1,9 @@
 """What every job needs: the storage root, the landed responses and a place for its reports."""
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from reelhouse.sources.archive import Archive
 from reelhouse.sources.client import Api
 from reelhouse.sources.feeds import Feed
+from reelhouse.sources.folder_tables import FolderTable
 from reelhouse.sources.pages import in_feeds
 from reelhouse.sources.storage import Scratch
-from reelhouse.sources.tables import Table, TableSpec
+from reelhouse.sources.tables import TableSpec
+from reelhouse.sources.versioned_tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +44,7 @@ class Lake:
     api: Api | None = None
     links: Links = Links()
     require_pulls: bool = True
+    _drafts: Mapping[str, VersionedTable] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def trial(cls, spark: SparkSession, landing_dir: str | None = None) -> "Lake":
@@ -60,9 +64,24 @@ class Lake:
         """The folder of the landed id exports."""
         return f"{self.root}/exports"
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec) -> FolderTable | VersionedTable:
         """One of the lake's tables."""
-        return Table(self.spark, self.root, spec)
+        kind = VersionedTable if spec.versioned else FolderTable
+        return self._drafts.get(spec.name) or kind(self.spark, self.root, spec)
+
+    @contextmanager
+    def drafting(self, *specs: TableSpec) -> Iterator["Lake"]:
+        """A view of the lake in which jobs change these versioned tables unseen by anyone else.
+
+        The block can inspect the new rows there. If it ends without an error, the tables are
+        published one by one in the given order; otherwise they all stay as they were.
+        """
+        with ExitStack() as revisions:
+            drafts = {
+                spec.name: revisions.enter_context(self.table(spec).revision())
+                for spec in reversed(specs)
+            }
+            yield replace(self, _drafts={**self._drafts, **drafts})
 
     def pages(self, feeds: Iterable[Feed], day: date | None = None) -> DataFrame:
         """The landed pages of some feeds, for the runs of one UTC day or of all days."""

@@ -1,5 +1,7 @@
 """The lake's tables. Silver and gold use the dashboard's Portuguese column names."""
 
+from functools import partial
+
 from reelhouse.sources import feeds, schemas
 from reelhouse.sources.feeds import Feed
 from reelhouse.sources.tables import (
@@ -13,6 +15,9 @@ from reelhouse.sources.tables import (
 
 EPISODE_RECORD = {**feeds.EPISODE_ITEM, "air_date": "date", "data_hora_execucao": "date"}
 
+# Tables whose stored rows change are published in versions. The others are plain folders.
+_versioned = partial(TableSpec, versioned=True)
+
 
 def daily_files(feed: Feed) -> TableSpec:
     """A list's snapshots: one folder of CSV files per day, shared by all owners."""
@@ -29,13 +34,13 @@ def daily_files(feed: Feed) -> TableSpec:
     )
 
 
-MOVIE_REGISTRY = TableSpec("bronze/movie_registry", schemas.REGISTRY, format=SEMICOLON_CSV)
-TV_REGISTRY = TableSpec("bronze/tv_registry", schemas.REGISTRY, format=SEMICOLON_CSV)
+MOVIE_REGISTRY = _versioned("bronze/movie_registry", schemas.REGISTRY, format=SEMICOLON_CSV)
+TV_REGISTRY = _versioned("bronze/tv_registry", schemas.REGISTRY, format=SEMICOLON_CSV)
 
 BRONZE_IDS = TableSpec("bronze/movie_ids", schemas.KNOWN_IDS)
 
 # Imported history may hold tied versions of a movie; `row_id` orders those. Fetched rows have none.
-BRONZE_DETAILS = TableSpec(
+BRONZE_DETAILS = _versioned(
     "bronze/movie_details",
     {**schemas.MOVIE, "row_id": "bigint"},
     by_utc_day("job_date"),
@@ -44,7 +49,7 @@ BRONZE_DETAILS = TableSpec(
 
 BRONZE_POPULAR = TableSpec("bronze/popular", schemas.POPULAR_HISTORY, by_utc_day("job_date"))
 
-SILVER_DETAILS = TableSpec(
+SILVER_DETAILS = _versioned(
     "silver/movie_details",
     {
         "id": "bigint",
@@ -80,23 +85,23 @@ _ENTRY = {"owner_id": "bigint", "id": "bigint"}
 _TITLES = {"original_title": "string", "title": "string"}
 _READING = {**_ENTRY, "titulo": "string", "popularidade": "double"}
 
-SILVER_POPULAR = TableSpec(
+SILVER_POPULAR = _versioned(
     "silver/popular", {**_READING, "job_date": "timestamp"}, by_utc_day("job_date")
 )
-SILVER_FAVORITES = TableSpec(
+SILVER_FAVORITES = _versioned(
     "silver/favorites",
     {**_ENTRY, "title": "string", "add_date": "date", "last_date": "date"},
     by_month("last_date"),
 )
-SILVER_NOW_PLAYING = TableSpec(
+SILVER_NOW_PLAYING = _versioned(
     "silver/now_playing", {**_ENTRY, **_TITLES, "last_date": "date"}, by_month("last_date")
 )
-SILVER_RATED = TableSpec(
+SILVER_RATED = _versioned(
     "silver/rated",
     {**_ENTRY, **_TITLES, "rating": "double", "rated_date": "date"},
     by_month("rated_date"),
 )
-SILVER_WATCHLIST = TableSpec(
+SILVER_WATCHLIST = _versioned(
     "silver/watchlist", {**_ENTRY, "title": "string", "last_date": "date"}, by_month("last_date")
 )
 
@@ -105,7 +110,7 @@ def _of_silver(*names: str) -> schemas.Columns:
     return {name: SILVER_DETAILS.columns[name] for name in names}
 
 
-GOLD_DIM_MOVIE = TableSpec(
+GOLD_DIM_MOVIE = _versioned(
     "gold/dim_movie",
     _of_silver(
         "id",
@@ -132,13 +137,19 @@ GOLD_DIM_MOVIE = TableSpec(
     by_utc_day("updated_date"),
     cluster_by=["id"],
 )
+GOLD_RETIRED_MOVIES = _versioned(
+    "gold/retired_movies",
+    {**GOLD_DIM_MOVIE.columns, "reason": "string", "retired_on": "date"},
+    by_date("retired_on"),
+    cluster_by=["id"],
+)
 GOLD_FACT_MOVIE = TableSpec(
     "gold/fact_movie",
     _of_silver("id", "votos", "media_votos", "popularidade", "job_date"),
     by_utc_day("job_date"),
     cluster_by=["id"],
 )
-GOLD_POPULAR = TableSpec(
+GOLD_POPULAR = _versioned(
     "gold/popular_today", {**_READING, "job_date": "date"}, by_date("job_date")
 )
-GOLD_WATCHLIST = TableSpec("gold/watchlist", {**_ENTRY, "titulo": "string", "last_date": "date"})
+GOLD_WATCHLIST = _versioned("gold/watchlist", {**_ENTRY, "titulo": "string", "last_date": "date"})

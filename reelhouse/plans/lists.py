@@ -22,16 +22,20 @@ from reelhouse.sources.tables import Table
 ENTRY = ["owner_id", "id"]
 
 
-def load_list(lake: Lake, feed: Feed, day: date | None = None) -> None:
+def load_list(lake: Lake, feed: Feed, day: date | None = None, register: bool = True) -> None:
     """Turn a list's landed pages, of one day or of all, into daily files and registry entries.
 
     Each owner's latest whole pull of a day replaces that owner's day, even if it is empty. Pulls
     that are not whole are reported and change nothing, so a failed page never looks like a removal.
+    Without `register`, the ids are only noted, and wait for `Registry.merge_noted`.
     """
+    registry = registry_of(feed)
     with landed_pulls(lake, feed, day) as pulls:
         steps = [lambda: _write_snapshots(lake, feed, pulls)]
-        if registry := registry_of(feed):
+        if registry and register:
             steps.append(lambda: registry.register(lake, pages.accepted_pages(pulls)))
+        elif registry:
+            steps.append(lambda: registry.note(lake, feed, pages.accepted_pages(pulls)))
         side_by_side(lake.spark, *steps)
 
 

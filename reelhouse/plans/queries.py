@@ -6,6 +6,7 @@ both the earlier history and the landed responses. The archive itself is never c
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 from reelhouse.analytics import dashboard
 from reelhouse.functions.dates import at_utc, utc_day, utc_instant
 from reelhouse.plans import catalog, daily, details, extract, ids, layout, lists, popular, registry
+from reelhouse.plans.datasets import read_dataset
 from reelhouse.plans.history import import_exports, import_history, list_history
 from reelhouse.plans.lake import Lake
+from reelhouse.plans.retirement import movie_states, retire_movies
 from reelhouse.session import side_by_side
 from reelhouse.sources import documents, exports, feeds, schemas
 from reelhouse.sources.archive import Archive, days_of
 from reelhouse.sources.feeds import Feed
-from reelhouse.sources.storage import Scratch, staged
+from reelhouse.sources.storage import Scratch, materialized, staged
 from reelhouse.sources.tables import TableSpec
+from reelhouse.sources.versions import open_table
 
 # The default calendar of a replay.
 FIRST_LOAD = datetime(2025, 5, 15, tzinfo=UTC)
@@ -32,6 +36,7 @@ FACT_RUNS = (
     datetime(2025, 6, 1, 10, tzinfo=UTC),
 )
 FACT_HISTORY = tuple(datetime(2025, 4, 22, 10, tzinfo=UTC) + timedelta(days) for days in range(41))
+MAINTENANCE_RUNS = (datetime(2025, 5, 30, tzinfo=UTC), datetime(2025, 5, 31, tzinfo=UTC))
 REPORT_PERIOD = (date(2025, 5, 1), date(2025, 5, 31))
 
 
@@ -225,13 +230,13 @@ def pending_detail_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's request for a movie ended: ok, not_found, invalid, adult or failed."""
-    responses = Archive(spark, data_dir).read("detail_responses")
+    responses = read_dataset(spark, data_dir, "detail_responses")
     return documents.assess_requests(responses).drop("movie")
 
 
 def detail_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze columns of every request that ended well, stamped with its day's run time."""
-    assessed = documents.assess_requests(Archive(spark, data_dir).read("detail_responses"))
+    assessed = documents.assess_requests(read_dataset(spark, data_dir, "detail_responses"))
     movies = documents.movies(assessed, at_utc(F.col("run_date"), details.RUN_TIME))
     return movies.select(*schemas.MOVIE).drop("job_date")
 
@@ -272,6 +277,27 @@ def silver_details(
     return lake.table(layout.SILVER_DETAILS).read()
 
 
+def silver_maintenance_run(
+    spark: SparkSession, data_dir: str, runs: Sequence[datetime] = MAINTENANCE_RUNS
+) -> DataFrame:
+    """What reports read that open silver after one run and are still at it after the next.
+
+    Each of the `runs` merges what had landed by then, compacts and cleans up; a last one takes the
+    rest. The rows of a `run_number` are those of the report that opened silver after that run.
+    """
+    lake = _lake(spark, data_dir)
+    bronze = lake.landing.read("movie_details")
+    shown = ["titulo", "orcamento", "receita", "votos", "popularidade", "job_date", "updated_date"]
+    reports = []
+    for number, landed in enumerate([*(_landed_before(bronze, run) for run in runs), bronze], 1):
+        catalog.refresh_silver(lake, None, landed, compact_from=2)
+        if reports:
+            reports[-1] = materialized(reports[-1])
+        opened = open_table(spark, lake.root, layout.SILVER_DETAILS.name)
+        reports.append(opened.select(F.lit(number).alias("run_number"), "id", *shown))
+    return reduce(DataFrame.union, reports)
+
+
 def gold_dim_movie(
     spark: SparkSession, data_dir: str, first_load: datetime = FIRST_LOAD
 ) -> DataFrame:
@@ -283,6 +309,21 @@ def gold_dim_movie(
     return lake.table(layout.GOLD_DIM_MOVIE).read()
 
 
+def catalog_retire_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie of the dimension as published or retired, after every landed day's requests.
+
+    The dimension is then loaded once more from silver, which must bring no retired movie back.
+    """
+    lake = _lake(spark, data_dir)
+    with staged(catalog.to_silver(lake.landing.read("movie_details"), lake.links)) as silver:
+        catalog.refresh_dimension(lake, silver)
+        for run_ts in _detail_runs(lake):
+            retire_movies(lake, run_ts.date())
+        catalog.refresh_dimension(lake, silver)
+    states = movie_states(lake)
+    return states.select("id", "titulo", "updated_date", "state", "reason", "retired_on")
+
+
 def gold_fact_movie(
     spark: SparkSession, data_dir: str, runs: Sequence[datetime] = (*FACT_RUNS, FACT_RUNS[-1])
 ) -> DataFrame:

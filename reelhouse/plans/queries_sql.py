@@ -108,7 +108,8 @@ def _rated(history: str) -> str:
         rating DESC NULLS LAST"""
 
 
-def _watchlist(history: str, title: str) -> str:
+def watchlist(history: str, title: str) -> str:
+    """Each entry's last day in a watchlist's `history`, and its title then, called `title`."""
     return f"""
     SELECT DISTINCT ON (owner_id, id) owner_id, id, title AS {title}, job_date AS last_date
     FROM ({history}) ORDER BY job_date DESC, title DESC NULLS LAST"""
@@ -117,12 +118,12 @@ def _watchlist(history: str, title: str) -> str:
 SILVER_FAVORITES = _favorites(_archived("favorite_movies"))
 SILVER_NOW_PLAYING = _now_playing(_archived("now_playing"))
 SILVER_RATED = _rated(_archived("rated_movies"))
-SILVER_WATCHLIST = _watchlist(_archived("watchlist_movies"), "title")
-GOLD_WATCHLIST = _watchlist(_archived("watchlist_movies"), "titulo")
+SILVER_WATCHLIST = watchlist(_archived("watchlist_movies"), "title")
+GOLD_WATCHLIST = watchlist(_archived("watchlist_movies"), "titulo")
 FAVORITES_DAILY_RUN = _favorites(_extended("favorite_movies"))
 NOW_PLAYING_DAILY_RUN = _now_playing(_extended("now_playing"))
 RATED_DAILY_RUN = _rated(_extended("rated_movies"))
-WATCHLIST_DAILY_RUN = _watchlist(_extended("watchlist_movies"), "titulo")
+WATCHLIST_DAILY_RUN = watchlist(_extended("watchlist_movies"), "titulo")
 
 BRONZE_POPULAR = f"""
     SELECT * FROM popular_history
@@ -135,7 +136,8 @@ SILVER_POPULAR = """
     FROM popular_history WHERE job_date IS NOT NULL"""
 
 
-def _popular_on(series: str, today: str) -> str:
+def popular_on(series: str, today: str) -> str:
+    """Each region's latest reading of each movie in a `series` on the day `today`."""
     return f"""
     SELECT owner_id, id, title AS titulo, popularity AS popularidade, {today} AS job_date
     FROM {series} s WHERE {utc_day("s.job_date")} = {today}
@@ -143,8 +145,8 @@ def _popular_on(series: str, today: str) -> str:
         ORDER BY s.job_date DESC, popularity DESC NULLS LAST, title DESC NULLS LAST) = 1"""
 
 
-GOLD_POPULAR_TODAY = _popular_on("popular_history", "DATE '2025-05-31'")
-POPULAR_DAILY_RUN = _popular_on(
+GOLD_POPULAR_TODAY = popular_on("popular_history", "DATE '2025-05-31'")
+POPULAR_DAILY_RUN = popular_on(
     f"({BRONZE_POPULAR})",
     f"(SELECT {utc_day('max(run_ts)')} FROM feed_pages WHERE feed = 'popular')",
 )
@@ -257,6 +259,38 @@ SILVER_DETAILS = _silver(newest_versions(f"""(
         SELECT greatest(max(updated_date), {_EPOCH}) FROM movie_details
         WHERE id IS NOT NULL AND {_IN_FIRST_LOAD}))"""))
 
+# A run takes the landed rows from silver's newest on. That is the newest of all that had landed by
+# the run before, so each run's increment can be stated without the others.
+SILVER_MAINTENANCE_RUN = f"""
+    WITH runs(run_number, since, until) AS (
+        VALUES (1, TIMESTAMPTZ '-infinity', TIMESTAMPTZ '2025-05-30 00:00:00+00'),
+            (2, TIMESTAMPTZ '2025-05-30 00:00:00+00', TIMESTAMPTZ '2025-05-31 00:00:00+00'),
+            (3, TIMESTAMPTZ '2025-05-31 00:00:00+00', TIMESTAMPTZ 'infinity')
+    ), versions AS (
+        FROM movie_details WHERE id IS NOT NULL
+    ), increments AS (
+        SELECT v.*, run_number AS taken_in FROM versions v JOIN runs ON v.landed_at < until
+        WHERE v.updated_date >= (
+            SELECT greatest(max(updated_date), {_EPOCH}) FROM versions WHERE landed_at < since)
+    )
+    SELECT DISTINCT ON (run_number, id) run_number, id, title AS titulo, budget AS orcamento,
+        revenue AS receita, vote_count AS votos, popularity AS popularidade, job_date, updated_date
+    FROM increments JOIN runs ON taken_in <= run_number
+    ORDER BY taken_in DESC, updated_date DESC, row_id DESC"""
+
+CATALOG_RETIRE_RUN = f"""
+    WITH retired AS (
+        SELECT movie_id AS id, arg_min(outcome, run_date) AS reason, min(run_date) AS retired_on
+        FROM (
+            SELECT *, max(run_date) FILTER (outcome = 'ok') OVER (PARTITION BY movie_id) AS last_ok
+            FROM ({ASSESSED_REQUESTS}))
+        WHERE outcome IN ('not_found', 'adult') AND (last_ok IS NULL OR run_date > last_ok)
+        GROUP BY ALL
+    )
+    SELECT id, title AS titulo, updated_date, if(reason IS NULL, 'published', 'retired') AS state,
+        reason, retired_on
+    FROM ({CURRENT_MOVIES}) LEFT JOIN retired USING (id)"""
+
 GOLD_DIM_MOVIE = f"""
     SELECT id, id_colecao, titulo, titulo_original, status_lancamento, nome_colecao,
         data_lancamento, idioma_original, generos, sinopse, homepage, orcamento, receita, duracao,
@@ -327,7 +361,7 @@ _JOB_OUTPUTS = {
     "silver_watchlist": WATCHLIST_DAILY_RUN,
     "gold_dim_movie": _CATALOG,
     "gold_fact_movie": _CATALOG,
-    "gold_popular_today": _popular_on(f"({BRONZE_POPULAR})", "DATE '2025-06-01'"),
+    "gold_popular_today": popular_on(f"({BRONZE_POPULAR})", "DATE '2025-06-01'"),
     "gold_watchlist": WATCHLIST_DAILY_RUN,
 }
 

@@ -1,9 +1,9 @@
 """The id registries: when each movie or show was first listed, and on which kinds of list."""
 
-import threading
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +11,33 @@ from pyspark.sql import functions as F
 from reelhouse.functions.casts import leading_date
 from reelhouse.functions.dates import earliest
 from reelhouse.functions.text import add_tags, translated
+from reelhouse.operators import history
 from reelhouse.plans import layout
 from reelhouse.plans.lake import Lake
 from reelhouse.sources import feeds, pages
+from reelhouse.sources.feeds import Feed
 from reelhouse.sources.tables import TableSpec
 
+_SIGHTING = {"id": "bigint", "run_date": "date", "tag": "string"}
+
 
 @dataclass(frozen=True)
 class Registry:
-    """A registry's table, and the tag that each feed leaves in it."""
+    """A registry's table, and the tag that each feed leaves in it.
+
+    The table is rewritten whole. So when several lists are loaded, each only `note`s its ids in an
+    inbox of its own, and `merge_noted` then records them all in one rewrite.
+    """
 
     spec: TableSpec
     tags: Mapping[str, str]
-    _lock: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
 
     @property
-    def feeds(self) -> list[feeds.Feed]:
+    def name(self) -> str:
+        return self.spec.name.rpartition("/")[2]
+
+    @property
+    def feeds(self) -> list[Feed]:
         """The feeds whose ids are registered here."""
         return [feed for feed in feeds.LISTS if feed.name in self.tags]
 
@@ -42,16 +53,41 @@ class Registry:
 
     def register(self, lake: Lake, parsed_pages: DataFrame) -> None:
         """Record the ids on these pages. Their order and repetition make no difference."""
-        sightings = self.sightings(parsed_pages)
-        # Jobs that run side by side take turns, or the last one would undo the others' tags.
-        with self._lock:
-            lake.table(self.spec).replace(merge_sightings(self.read(lake), sightings))
+        with lake.drafting(self.spec) as draft:
+            self._rewrite(draft, self.sightings(parsed_pages))
+
+    def inbox(self, feed: Feed) -> TableSpec:
+        """The table of a feed's sightings that the registry does not have yet."""
+        return TableSpec(f"bronze/sightings/{feed.name}", _SIGHTING, versioned=True)
+
+    def note(self, lake: Lake, feed: Feed, parsed_pages: DataFrame) -> None:
+        """Store each id on a feed's pages once, for the next `merge_noted` of any application."""
+        first = history.first_seen(self.sightings(parsed_pages), ["id", "tag"], "run_date", "day")
+        lake.table(self.inbox(feed)).append(first.withColumnRenamed("day", "run_date"))
+
+    def merge_noted(self, lake: Lake) -> None:
+        """Record all that the inboxes hold in one rewrite, or in none if they are empty.
+
+        They are emptied only after the registry is published. A stop in between does no harm,
+        since a sighting can be recorded any number of times.
+        """
+        waiting = [spec for spec in map(self.inbox, self.feeds) if lake.table(spec).files()]
+        if not waiting:
+            return
+        with lake.drafting(self.spec, *waiting) as draft:
+            inboxes = [draft.table(spec) for spec in waiting]
+            self._rewrite(draft, reduce(DataFrame.union, [inbox.read() for inbox in inboxes]))
+            for inbox in inboxes:
+                inbox.clear()
 
     def update(self, lake: Lake, day: date | None = None) -> None:
         """Record the accepted pulls of all the registry's feeds in one rewrite."""
         pulls = pages.read_pulls(lake.pages(self.feeds, day), feeds.ID_ITEM)
         self.register(lake, pages.accepted_pages(pulls))
 
+    def _rewrite(self, lake: Lake, sightings: DataFrame) -> None:
+        lake.table(self.spec).replace(merge_sightings(self.read(lake), sightings))
+
 
 MOVIES = Registry(
     layout.MOVIE_REGISTRY,
@@ -68,7 +104,7 @@ SHOWS = Registry(
 )
 
 
-def registry_of(feed: feeds.Feed) -> Registry | None:
+def registry_of(feed: Feed) -> Registry | None:
     """The registry that a feed's ids go to. The movie watchlist and episodes have none."""
     return next((registry for registry in (MOVIES, SHOWS) if feed.name in registry.tags), None)
 

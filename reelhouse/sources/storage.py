@@ -4,9 +4,8 @@ import re
 import secrets
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -15,6 +14,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The file that Spark adds to an output folder last.
 FINISHED = "_SUCCESS"
 
+# The single files that this application wrote, and that it may therefore remove again.
+_own_files: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
@@ -28,29 +30,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` as a full URI, which means the same to every machine and library."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at `path`."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.isFile(location)
 
 
-class Usage(NamedTuple):
-    """How much lies at a path."""
-
-    bytes: int
-    files: int
-
-
-def usage(spark: SparkSession, path: str) -> Usage:
-    """The size of a file, or of all files below a folder."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same to every machine and library."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return Usage(summary.getLength(), summary.getFileCount())
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files below a folder."""
-    return usage(spark, path).bytes
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def open_cost(spark: SparkSession) -> int:
@@ -72,6 +67,55 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, root: str, path: str) -> dict[str, int]:
+    """The files that Spark would read at `<root>/<path>`: their paths below `root`, and bytes."""
+    file_system, location = _locate(spark, f"{root}/{path}")
+
+    def found(status, path: str) -> Iterator[tuple[str, int]]:
+        if status.isFile():
+            yield path, status.getLen()
+            return
+        for child in file_system.listStatus(status.getPath()):
+            if not (name := child.getPath().getName()).startswith(("_", ".")):
+                yield from found(child, f"{path}/{name}")
+
+    is_there = file_system.exists(location)
+    return dict(found(file_system.getFileStatus(location), path)) if is_there else {}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear, whole or not at all, at a path that is not taken."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    with closing(file_system.create(_locate(spark, draft)[1])) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+    note_own([path])
+
+
+def note_own(paths: Iterable[str]) -> None:
+    """Remember that this application has just written these files."""
+    _own_files.update(paths)
+
+
+def remove_own(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Remove those of the files that this application wrote. Any others are left alone."""
+    for path in paths:
+        if path in _own_files:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, False)
+            _own_files.discard(path)
+
+
 def finished_outputs(spark: SparkSession, prefix: str) -> list[str]:
     """The folders whose path starts with `prefix` and that Spark wrote to the end, newest first."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix)
@@ -81,19 +125,26 @@ def finished_outputs(spark: SparkSession, prefix: str) -> list[str]:
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Rename a folder to a path that is not taken."""
+    """Rename a file or folder to a path that is not taken."""
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"Cannot move {path} to {new_path}")
 
 
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
-    """The writer in append mode, with a work folder of its own.
+    """The writer in append mode."""
+    return _with_own_work_folder(writer).mode("append")
 
-    By default all appends to a folder share one, and publish what a killed append left there.
-    """
-    own_attempt = secrets.randbits(31)
-    return writer.mode("append").option("mapreduce.job.application.attempt.id", own_attempt)
+
+def overwriting(writer: DataFrameWriter) -> DataFrameWriter:
+    """The writer in the mode that replaces its whole folder, whatever the session prefers."""
+    whole = _with_own_work_folder(writer).option("partitionOverwriteMode", "static")
+    return whole.mode("overwrite")
+
+
+def _with_own_work_folder(writer: DataFrameWriter) -> DataFrameWriter:
+    """By default all writes to a folder share one, and publish what a killed write left there."""
+    return writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
 
 
 def watching(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -125,7 +176,7 @@ def shared_folder(spark: SparkSession) -> str:
 class OwnFolder:
     """A folder that belongs to this run, because its name is `prefix` plus a random suffix.
 
-    These are the only folders that the library ever removes.
+    These are the only folders that the library ever removes, as `remove_own` has the only files.
     """
 
     def __init__(self, spark: SparkSession, prefix: str):

@@ -1,34 +1,30 @@
-"""Stored tables: plain Parquet or CSV folders with a declared schema and layout.
+"""Stored tables: Parquet or CSV files with a declared schema and layout.
 
-Every change goes through one of Spark's own writers. A table takes one writer at a time.
+This is what all tables share. One that only grows is a plain folder (`folder_tables`); one whose
+rows are replaced or merged is published in versions (`versioned_tables`).
 """
 
-import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import compact_date, month_start, utc_day
-from reelhouse.operators import merge
 from reelhouse.operators.joins import lookup, missing_from
-from reelhouse.session import in_background
 from reelhouse.sources import csv_files, storage
 from reelhouse.sources.schemas import Columns, conformed, ddl, no_rows
 
-# Spark's names for the partition of null values, and for the folder of partitions to swap in.
+# Spark's name for the partition of null values.
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
-_SWAP_FOLDER = ".spark-staging-"
-_ADDITION_FOLDER = ".addition"
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _LEAST_WRITERS = 32
 # Up to this many merge keys are sent to every task, so that the stored rows need no shuffle.
 _MAX_BROADCAST_KEYS = 2_000_000
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -86,7 +82,8 @@ class TableSpec:
     """A table's folder below a root, its columns and its layout.
 
     Every file is sorted by `cluster_by`. In Parquet, where readers can skip files, the files that
-    one write adds to a partition also hold disjoint ranges of it.
+    one load adds to a partition also hold disjoint ranges of it. Only a `versioned` table can be
+    replaced whole, merged into and compacted.
     """
 
     name: str
@@ -94,31 +91,35 @@ class TableSpec:
     partitioning: Partitioning | None = None
     cluster_by: Sequence[str] = ()
     format: FileFormat = PARQUET
+    versioned: bool = False
 
 
-class Table:
+class Table(ABC):
     """A `TableSpec` stored under a root."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
+        self._folders = [spec.partitioning.name] if spec.partitioning else []
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return storage.exists(self.spark, self._current_path())
+        return storage.exists(self.spark, self.path)
+
+    def open(self) -> Self:
+        """Make the table ready for a job that writes it: create it if it is absent."""
+        if not self.exists():
+            storage.make_folder(self.spark, self.path)
+        return self
 
     def empty(self) -> DataFrame:
         """A frame with the table's columns and no rows."""
         return no_rows(self.spark, self.spec.columns)
 
+    @abstractmethod
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the partitions with these `labels`; no other is even listed."""
-        path = self._current_path()
-        if labels is None:
-            return self._load([path])
-        found = sorted(set(labels) & set(self.partitions()))
-        return self._load([self.folder(label, path) for label in found]) if found else self.empty()
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table is missing. An unreadable table is still an error."""
@@ -126,12 +127,12 @@ class Table:
 
     def view(self) -> DataFrame:
         """Like `read_or_empty`, plus the partition column. A filter on that skips whole folders."""
-        columns, partitioning = dict(self.spec.columns), self.spec.partitioning
-        if partitioning:
-            columns[partitioning.name] = partitioning.kind
+        if not (partitioning := self.spec.partitioning):
+            return self.read_or_empty()
+        columns = {**self.spec.columns, partitioning.name: partitioning.kind}
         if not self.exists():
             return no_rows(self.spark, columns)
-        return self._load([self._current_path()], columns)
+        return self._with_partition_column(columns)
 
     def read_days(self, first: date, last: date) -> DataFrame:
         """From a table with a folder per day, only the folders from `first` to `last`."""
@@ -142,77 +143,24 @@ class Table:
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """The stream of the rows in all files that the table gets. Rewritten rows come again."""
-        form = self.open().spec.format
-        reader = storage.watching(self.spark, files_per_batch).option("ignoreMissingFiles", True)
-        reader = reader.format(form.name).options(**form.read_options)
-        return reader.schema(ddl(self.spec.columns)).load(self.path)
-
-    def folder(self, label: str, path: str | None = None) -> str:
-        """The folder of one partition."""
-        return f"{path or self.path}/{self.spec.partitioning.name}={label}"
+        return self._watch(self.open().path, files_per_batch)
 
+    @abstractmethod
     def partitions(self) -> list[str]:
-        """The labels of the stored partitions."""
-        prefix = f"{self.spec.partitioning.name}="
-        names = storage.children(self.spark, self._current_path())
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        """The labels of the stored partitions, ascending."""
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that `rows` belong to."""
         values = rows.select(self.spec.partitioning.value()).distinct()
         return [row.label for row in values.select(self.spec.partitioning.label()).collect()]
 
-    def open(self) -> "Table":
-        """Make the table ready for a job that writes it: create it if absent, or else repair it.
-
-        Replacements, swapped partitions and whole additions are first written to the end somewhere
-        else. If an application was killed while it put one of those in place, that is done now.
-        """
-        current = self._current_path()
-        if current != self.path:
-            self._overwrite_from(current)
-        elif not storage.exists(self.spark, self.path):
-            storage.make_folder(self.spark, self.path)
-        elif self.spec.partitioning:
-            for swap in storage.finished_outputs(self.spark, f"{self.path}/{_SWAP_FOLDER}"):
-                stored = {*storage.children(self.spark, self.path), storage.FINISHED}
-                for name in set(storage.children(self.spark, swap)) - stored:
-                    log.warning("Restoring %s of %s from %s", name, self.path, swap)
-                    storage.move(self.spark, f"{swap}/{name}", f"{self.path}/{name}")
-            for addition in storage.finished_outputs(self.spark, f"{self.path}/{_ADDITION_FOLDER}"):
-                self._move_in(addition)
-        return self
-
+    @abstractmethod
     def append(self, rows: DataFrame, partitions: int | None = None) -> None:
         """Add rows. Saying how many `partitions` they fill spreads them better over the tasks."""
-        storage.appending(self._writer(self._arranged(rows, partitions))).save(self.path)
 
+    @abstractmethod
     def append_whole(self, rows: DataFrame, partitions: int | None = None) -> None:
-        """Add all rows to a partitioned table or none, as seen after the next `open`."""
-        addition = self._written_aside(rows, partitions, f"{self.path}/{_ADDITION_FOLDER}")
-        self._move_in(addition.path)
-        addition.drop()
-
-    def replace(self, rows: DataFrame, partitions: int | None = None, shuffle: bool = True) -> None:
-        """Rebuild the whole table, with no moment of loss. The rows may be computed from it.
-
-        They are written beside the table first, so a failure there leaves the old rows. If
-        overwriting the table then fails, the copy stays, and reads use it until a later write.
-        Rows that come straight from a table with the same partitions need no `shuffle`.
-        """
-        copy = self._written_aside(rows, partitions, f"{self.path}.copy", shuffle)
-        if storage.exists(self.spark, self.path):
-            self._overwrite_from(copy.path)
-            copy.drop()
-        else:
-            storage.move(self.spark, copy.path, self.path)
-
-    def replace_partitions(self, rows: DataFrame, partitions: int | None = None) -> None:
-        """Replace the partitions that `rows` belong to. The rows may be computed from them.
-
-        Spark swaps the folders only once every task has succeeded.
-        """
-        self._overwrite(self._arranged(rows, partitions), "dynamic")
+        """Add all rows or none, as seen after the next `open`."""
 
     def insert_new(
         self, rows: DataFrame, keys: Sequence[str], labels: Collection[str] | None = None
@@ -223,132 +171,53 @@ class Table:
         """
         self.append(missing_from(rows, self.read(labels), keys), len(labels) if labels else None)
 
-    def update(self, source: DataFrame, keys: Sequence[str]) -> None:
-        """Overwrite the columns that `source` has in all rows of its keys, nulls included.
-
-        The table is partitioned, by a column that `source` lacks. Only the partitions with a match
-        are rewritten. `source` must hold each key once.
-        """
-        partitioning = self.spec.partitioning
-        if partitioning.source in set(source.columns) - set(keys):
-            raise ValueError("An update cannot move rows to other partitions; use upsert")
-        touched = Observation()
-        updated = merge.updated_rows(self.read(), source, keys).select("*", partitioning.value())
-        extent = F.collect_set(partitioning.label()).alias("labels"), F.count("*").alias("rows")
-        with storage.Scratch(self.spark, "update") as scratch:
-            with in_background(self.spark, lambda: merge.unique_keys(source, keys).count()):
-                rows = scratch.keep(updated.observe(touched, *extent))
-            if labels := touched.get["labels"]:
-                matched = _for_joining(rows.select(*keys), touched.get["rows"])
-                self._merge(labels, matched, rows, len(labels))
-
-    def upsert(self, source: DataFrame, keys: Sequence[str]) -> None:
-        """In a partitioned table, replace the rows of matched keys and insert the other rows.
-
-        `source` must hold each key once. It is read several times, so stage it if it is costly.
-        """
-        if not self.partitions():
-            self.append(source, len(self.partitions_of(source)))
-        elif count := merge.unique_keys(source, keys).count():
-            self._replace_keys(self.read(), _for_joining(source.select(*keys), count), source)
+    @abstractmethod
+    def replace_partitions(self, rows: DataFrame, partitions: int | None = None) -> None:
+        """Replace the partitions that `rows` belong to. The rows may be computed from them."""
 
+    @abstractmethod
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Replace all rows of the distinct `keys` by `rows`, which may lack some of those keys.
+        """Replace all rows of the distinct `keys` by `rows`, which may lack some of those keys."""
 
-        The keys include the column that the table is partitioned by.
-        """
-        labels = set(self.partitions_of(keys))
-        if labels.isdisjoint(self.partitions()):
-            self.replace_partitions(rows, len(labels))
-        else:
-            self._replace_keys(self.read(labels), _for_joining(keys, keys.count()), rows)
-
-    def _replace_keys(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> None:
-        """Rewrite the partitions that lose or gain rows, reading only those that keep old ones."""
-        effects = self._effects(stored, keys, rows)
-        if any(effect.keeps or effect.gains for effect in effects):
-            keeping = [effect.label for effect in effects if effect.keeps]
-            self._merge(keeping, keys, rows, len(effects))
-        # Spark leaves a partition alone if no row goes to it, so its old rows would survive.
-        for effect in effects:
-            if not (effect.keeps or effect.gains):
-                self._format(self.empty().write).mode("overwrite").save(self.folder(effect.label))
-
-    def _merge(self, keeping: list[str], keys: DataFrame, rows: DataFrame, partitions: int) -> None:
-        """Replace partitions by `rows` and by what the `keeping` ones have apart from the `keys`.
-
-        Those survivors go from their scan to the new files without a shuffle. Only files so small
-        that opening them costs more than reading them are shuffled in with the new rows; otherwise
-        every merge would leave one more of them in each partition.
-        """
-        if not keeping:
-            self.replace_partitions(rows, partitions)
-            return
-        stored = self._load([self.folder(label) for label in keeping])
-        is_tiny = F.col("_metadata.file_size") < storage.open_cost(self.spark)
-        tiny, large = (
-            lookup(stored.where(chosen), keys, keys.columns, "left_anti")
-            for chosen in (is_tiny, ~is_tiny)
-        )
-        shuffled = self._arranged(tiny.union(rows.select(*tiny.columns)), partitions)
-        self._overwrite(shuffled.union(self._arranged(large, shuffle=False)), "dynamic")
-
-    def _effects(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> list[Row]:
-        """One row per changed partition: its `label`, and if it `keeps` or `gains` any rows."""
-        partitioning = self.spec.partitioning
-        replaced = F.col("_replaced").isNotNull()
-        old = lookup(stored, keys.withColumn("_replaced", F.lit(True)), keys.columns)
-        fates = old.select(partitioning.value(), replaced, ~replaced, F.lit(False)).union(
-            rows.select(partitioning.value(), F.lit(False), F.lit(False), F.lit(True))
-        )
-        flags = ["loses", "keeps", "gains"]
-        return (
-            fates.toDF(partitioning.name, *flags)
-            .groupBy(partitioning.name)
-            .agg(*[F.bool_or(flag).alias(flag) for flag in flags])
-            .where("loses OR gains")
-            .select(partitioning.label(), "keeps", "gains")
-            .collect()
-        )
-
-    def _current_path(self) -> str:
-        """The table's folder, or the newest full copy if a replacement left it unfinished."""
-        if storage.exists(self.spark, f"{self.path}/{storage.FINISHED}"):
-            return self.path
-        if copies := storage.finished_outputs(self.spark, f"{self.path}.copy-"):
-            log.warning("%s is unfinished; reading %s instead", self.path, copies[0])
-            return copies[0]
-        return self.path
+    @abstractmethod
+    def _with_partition_column(self, columns: Columns) -> DataFrame:
+        """All rows, with the last of the `columns` taken from the names of their folders."""
 
-    def _load(self, paths: list[str], columns: Columns | None = None) -> DataFrame:
+    def _load(self, paths: list[str], columns: Columns | None = None, **options: str) -> DataFrame:
         form, columns = self.spec.format, columns or self.spec.columns
-        reader = self.spark.read.format(form.name).options(**form.read_options)
+        reader = self.spark.read.format(form.name).options(**form.read_options, **options)
         return reader.schema(ddl(columns)).load(paths).select(*columns)
 
-    def _written_aside(
-        self, rows: DataFrame, partitions: int | None, prefix: str, shuffle: bool = True
-    ) -> storage.OwnFolder:
-        aside = storage.OwnFolder(self.spark, prefix)
-        try:
-            self._writer(self._arranged(rows, partitions, shuffle)).save(aside.path)
-        except Exception:
-            aside.drop()
-            raise
-        return aside
-
-    def _move_in(self, addition: str) -> None:
-        for folder in set(storage.children(self.spark, addition)) - {storage.FINISHED}:
-            source, target = f"{addition}/{folder}", f"{self.path}/{folder}"
-            storage.make_folder(self.spark, target)
-            for name in storage.children(self.spark, source):
-                storage.move(self.spark, f"{source}/{name}", f"{target}/{name}")
-
-    def _overwrite_from(self, copy: str) -> None:
-        self._overwrite(self._arranged(self._load([copy]), shuffle=False), "static")
-
-    def _overwrite(self, arranged: DataFrame, partition_mode: str) -> None:
-        writer = self._writer(arranged).option("partitionOverwriteMode", partition_mode)
-        writer.mode("overwrite").save(self.path)
+    def _watch(self, folder: str, files_per_batch: int) -> DataFrame:
+        form = self.spec.format
+        storage.make_folder(self.spark, folder)
+        reader = storage.watching(self.spark, files_per_batch).option("ignoreMissingFiles", True)
+        reader = reader.format(form.name).options(**form.read_options)
+        return reader.schema(ddl(self.spec.columns)).load(folder)
+
+    def _merged(
+        self,
+        tiny: DataFrame,
+        large: DataFrame,
+        keys: DataFrame,
+        count: int,
+        rows: DataFrame,
+        partitions: int,
+    ) -> DataFrame:
+        """`rows`, and what `tiny` and `large` files hold apart from the `count` `keys`, arranged.
+
+        The survivors of large files go from their scan to the new files without a shuffle. Those
+        of tiny files are shuffled in with the new rows, or every merge would leave more of them.
+        """
+        tiny, large = (
+            lookup(stored, for_joining(keys, count), keys.columns, "left_anti")
+            for stored in (tiny, large)
+        )
+        shuffled = tiny.union(conformed(rows, self.spec.columns))
+        if count > _MAX_BROADCAST_KEYS:
+            # The join has dealt the survivors by key, so each task would write to every partition.
+            return self._arranged(shuffled.union(large), partitions)
+        return self._arranged(shuffled, partitions).union(self._arranged(large, shuffle=False))
 
     def _format(self, writer: DataFrameWriter) -> DataFrameWriter:
         options = {**self.spec.format.write_options, **_MARK_FINISHED}
@@ -370,13 +239,13 @@ class Table:
         return _rebalanced(rows, spec.partitioning.name, partitions)
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
-        folders = [self.spec.partitioning.name] if self.spec.partitioning else []
-        if order := [*folders, *self.spec.cluster_by]:
+        if order := [*self._folders, *self.spec.cluster_by]:
             arranged = arranged.sortWithinPartitions(*order)
-        return self._format(arranged.write).partitionBy(*folders)
+        return self._format(arranged.write).partitionBy(*self._folders)
 
 
-def _for_joining(keys: DataFrame, count: int) -> DataFrame:
+def for_joining(keys: DataFrame, count: int) -> DataFrame:
+    """Merge keys that were counted, marked for a broadcast if they are few enough."""
     return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys.distinct()
 
 

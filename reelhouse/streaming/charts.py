@@ -24,6 +24,7 @@ DAILY_POPULARITY = TableSpec(
         "batch": "bigint",
     },
     by_date("chart_date"),
+    versioned=True,
 )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.plans.lake import Lake
-from reelhouse.sources import storage
 from reelhouse.sources.schemas import Columns, conformed
-from reelhouse.sources.tables import Partitioning, Table, TableSpec
+from reelhouse.sources.tables import Partitioning, TableSpec
+from reelhouse.sources.versioned_tables import VersionedTable
 
 _COMPACTED, _RECENT = "compacted", "recent"
 # However small they are, the recent files may outnumber the compacted ones by only this many.
@@ -28,32 +28,41 @@ class State:
     columns: Columns
     combine: Callable[[DataFrame], DataFrame]
 
-    def table(self, lake: Lake) -> Table:
-        """The stored rows, in one folder for the compacted and one for the recent ones."""
+    @property
+    def spec(self) -> TableSpec:
+        """The stored rows, in one partition for the compacted and one for the recent ones."""
         folders = Partitioning("rows", "age", kind="string")
-        return lake.table(TableSpec(self.name, {**self.columns, "age": "string"}, folders))
+        return TableSpec(self.name, {**self.columns, "age": "string"}, folders, versioned=True)
+
+    def table(self, lake: Lake) -> VersionedTable:
+        return lake.table(self.spec)
 
     def read(self, lake: Lake) -> DataFrame:
-        """The current state: one row per key, after every batch that was added."""
+        """The current state: one row per key, after every batch that was added.
+
+        The frame keeps giving these rows while the stream goes on, until the second compaction
+        from now.
+        """
         return self._combined(self.table(lake).read_or_empty())
 
     def add(self, lake: Lake, rows: DataFrame) -> None:
-        """Store a batch, and compact once the recent rows outweigh the others.
+        """Store a batch or a seed, and compact once the recent rows outweigh the others.
 
         The table has at least doubled by then, so compacting costs a fixed factor per added row.
+        Readers see all of the rows or none.
         """
-        table = self.table(lake).open()
-        age = _RECENT if table.partitions() else _COMPACTED
+        table = self.table(lake)
+        age = _RECENT if table.files() else _COMPACTED
         table.append(self._combined(rows).withColumn("age", F.lit(age)))
-        if len(labels := table.partitions()) > 1:
-            compacted, recent = (storage.usage(lake.spark, table.folder(label)) for label in labels)
-            if recent.bytes > compacted.bytes or recent.files > compacted.files + _SPARE_FILES:
-                self.compact(lake)
+        compacted, recent = (table.files([label]).values() for label in (_COMPACTED, _RECENT))
+        if sum(recent) > sum(compacted) or len(recent) > len(compacted) + _SPARE_FILES:
+            self.compact(lake)
 
     def compact(self, lake: Lake) -> None:
-        """Store each key once."""
-        current = self.read(lake).withColumn("age", F.lit(_COMPACTED))
-        self.table(lake).replace(current, shuffle=False)
+        """Store each key once. The files that this supersedes stay until the next compaction."""
+        with self.table(lake).revision() as table:
+            current = self._combined(table.read_or_empty())
+            table.replace(current.withColumn("age", F.lit(_COMPACTED)), shuffle=False)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self.combine(conformed(rows, self.columns)).select(*self.columns)

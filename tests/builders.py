@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.sources.archive import DATASETS
 from reelhouse.sources.schemas import Columns
+from reelhouse.sources.versioned_tables import VersionedTable
 
 D1, D2, D3 = date(2025, 6, 1), date(2025, 6, 2), date(2025, 6, 3)
 
@@ -65,6 +66,12 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def current_files(table: VersionedTable, *labels: str) -> set[Path]:
+    """The files of the table's current version, or of some of its partitions."""
+    root = table.path.removesuffix(table.spec.name)
+    return {Path(root, path) for path in table.files(labels or None)}
+
+
 def files_per_partition(folder: str | Path) -> Counter:
     return Counter(path.parent.name for path in data_files(folder))
 

@@ -12,10 +12,11 @@ from pyspark import TaskContext
 
 from reelhouse import cli
 from reelhouse.cli import SUBSCRIPTIONS
-from reelhouse.plans import details, extract, layout
-from reelhouse.sources import client, exports, schemas
+from reelhouse.plans import catalog, details, extract, layout
+from reelhouse.plans.datasets import read_dataset
+from reelhouse.sources import client, documents, exports, schemas
 from reelhouse.sources.client import Api, Connection
-from tests.builders import D1, D2, at, frame, land, rows_of
+from tests.builders import D1, D2, at, frame, land, response, rows_of
 
 BASE = "https://api.example"
 
@@ -192,6 +193,60 @@ def test_a_stopped_fetch_keeps_its_finished_steps(lake, tmp_path):
     assert rows_of(lake.landing.read("detail_responses"), "movie_id") == rows_of(ids)
 
 
+def unreliable_api(log, stop_after: int | None = None) -> Api:
+    """Of every four ids, one is served, one unknown, one fails and one is always throttled."""
+
+    def answer(url):
+        if stop_after is not None and len(set(log.read_text().split())) > stop_after:
+            raise RuntimeError("stopped")
+        return [(200, '{"id":1}'), (404, ""), (500, ""), (429, "")][movie_in(url) % 4]
+
+    return replace(logged_api(log, answer), ids_per_step=6, connections=1)
+
+
+def test_a_restart_lands_the_rows_of_an_unbroken_run_and_only_a_further_run_retries(lake, tmp_path):
+    ids, expected = lake.spark.range(16).toDF("movie_id"), []
+    for first, asked in ((1, range(16)), (3, [movie for movie in range(16) if movie % 4 > 1])):
+        with pytest.raises(Exception, match="stopped"):
+            stopping = unreliable_api(tmp_path / f"stopped-{first}", stop_after=6)
+            extract.land_details(replace(lake, api=stopping), ids, D1)
+        log = tmp_path / f"restarted-{first}"
+        extract.land_details(replace(lake, api=unreliable_api(log)), ids, D1)
+
+        assert len(set(log.read_text().split())) == len(asked) - 6
+        expected += [(movie, first) for movie in asked]
+        expected += [(movie, first + 1) for movie in asked if movie % 4 == 3]
+        landed = lake.landing.read("detail_responses")
+        assert rows_of(landed, "movie_id", "attempt") == sorted(expected)
+
+
+def test_a_catalog_run_that_stops_after_its_fetch_asks_nothing_again(lake, tmp_path, monkeypatch):
+    known = frame(lake.spark, schemas.KNOWN_IDS, [(0, "daily_dump"), (2, "daily_dump")])
+    lake.table(layout.BRONZE_IDS).append(known)
+    land(lake.landing.folder, "feed_pages", [])
+    live = replace(lake, api=unreliable_api(tmp_path / "log"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(catalog, "refresh_silver", lambda *arguments: 1 / 0)
+        catalog.run_catalog(live, at(D1))
+    catalog.run_catalog(live, at(D1))
+    assert sorted(map(movie_in, (tmp_path / "log").read_text().split())) == [0, 2]
+
+    extract.land_details(live, known.select("id").toDF("movie_id"), D1)
+    assert sorted(map(movie_in, (tmp_path / "log").read_text().split())) == [0, 2, 2]
+
+
+def test_every_reader_tells_a_further_run_from_a_surplus_attempt(lake, tmp_path):
+    outside = replace(lake, landing_dir=str(tmp_path / "outside"))
+    landed = [response(movie, http_status=500) for movie in (4, 5)] + [response(5, attempt=3)]
+    outside.landing.land("detail_responses", frame(lake.spark, schemas.DETAIL_RESPONSES, landed))
+    live = replace(outside, api=unreliable_api(tmp_path / "log"))
+    extract.land_details(live, lake.spark.range(4, 5).toDF("movie_id"), D1)
+
+    for source in (live, outside, outside.landing_dir):
+        outcomes = documents.assess_requests(read_dataset(lake.spark, source, "detail_responses"))
+        assert rows_of(outcomes, "movie_id", "outcome") == [(4, "ok"), (5, "failed")]
+
+
 def test_extract_lands_the_refusals_of_an_outage_and_then_fails(lake, tmp_path, monkeypatch):
     def refusing_lake(spark, options):
         configured = build_lake(spark, options)

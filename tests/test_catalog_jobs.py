@@ -5,7 +5,20 @@ import pytest
 from reelhouse.plans import catalog, details, ids, layout
 from reelhouse.plans.history import import_history
 from reelhouse.sources import exports, schemas, storage
-from tests.builders import D1, D2, D3, at, data_files, frame, land, page, response, rows_of, version
+from tests.builders import (
+    D1,
+    D2,
+    D3,
+    at,
+    current_files,
+    data_files,
+    frame,
+    land,
+    page,
+    response,
+    rows_of,
+    version,
+)
 
 RUN_1, RUN_2 = at(D1, 9, 30), at(D2, 9, 30)
 
@@ -73,17 +86,20 @@ def test_a_failed_import_can_be_run_again_without_doubling_rows(lake):
     assert [lake.table(spec).read().count() for spec in tables] == [1, 1]
 
 
-def test_an_import_that_is_killed_before_it_publishes_is_redone(lake, monkeypatch):
+@pytest.mark.parametrize("spec", [layout.BRONZE_DETAILS, layout.BRONZE_POPULAR])
+def test_an_import_that_is_killed_before_it_publishes_is_redone(lake, monkeypatch, spec):
     land(lake.landing.folder, "movie_details", [version(1, 1, at(D1)), version(2, 2, at(D2))])
+    land(lake.landing.folder, "popular_history", [(5, 1, "", 0.0, at(D1)), (5, 2, "", 0.0, at(D2))])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(storage, "move", lambda *arguments: 1 / 0)
-        import_history(lake, lake.landing, [layout.BRONZE_DETAILS])
+        patch.setattr(storage, "remove_own", lambda *arguments: None)
+        import_history(lake, lake.landing, [spec])
     # As if the kill had come during Spark's commit: one file and the marker are missing.
-    (copy,) = Path(lake.root, "bronze").iterdir()
-    data_files(copy).pop().unlink()
-    (copy / storage.FINISHED).unlink()
-    import_history(lake, lake.landing, [layout.BRONZE_DETAILS])
-    assert rows_of(lake.table(layout.BRONZE_DETAILS).read(), "id") == [(1,), (2,)]
+    (marker,) = Path(lake.root, "bronze").rglob(storage.FINISHED)
+    data_files(marker.parent).pop().unlink()
+    marker.unlink()
+    import_history(lake, lake.landing, [spec])
+    assert rows_of(lake.table(spec).read(), "id") == [(1,), (2,)]
 
 
 def test_the_dimension_takes_only_the_movies_that_differ(lake):
@@ -91,7 +107,7 @@ def test_the_dimension_takes_only_the_movies_that_differ(lake):
         rows = [version(1, 1, at(D1)), version(2, 2, at(D2), **second_movie)]
         silver = catalog.to_silver(frame(lake.spark, schemas.MOVIE_DETAILS, rows))
         catalog.refresh_dimension(lake, silver)
-        return data_files(f"{lake.root}/gold")
+        return current_files(lake.table(layout.GOLD_DIM_MOVIE))
 
     first = refresh(title="same")
     assert refresh(title="same", vote_count=9) == first

@@ -76,6 +76,36 @@ def test_lists_loaded_side_by_side_keep_each_others_tags(lake):
     assert rows_of(lists.read_snapshots(lake), "feed", "id") == [(feed.name, 1) for feed in shows]
 
 
+SHOW_JOBS = [f"bronze_{feed.name}" for feed in registry.SHOWS.feeds]
+
+
+def test_a_run_rewrites_a_registry_once_and_a_failed_list_costs_no_others_tags(lake):
+    pulled = [page(1, [1], feed="favorite_tv"), page(1, [1, 2], feed="watchlist_tv")]
+    land(lake.landing.folder, "feed_pages", [*pulled, page(feed="rated_tv", status=500)])
+    versions = lake.table(layout.TV_REGISTRY).versions
+    with pytest.raises(daily.JobsFailed, match=r"failed \['bronze_rated_tv'\]"):
+        daily.run_day(lake, D1, SHOW_JOBS)
+    tags = [(1, "favorites_tv,watchlist_tv"), (2, "watchlist_tv")]
+    assert rows_of(registry.SHOWS.read(lake), "id", "source_types") == tags
+    assert versions.newest().number == 1
+
+    land(lake.landing.folder, "feed_pages", [page(1, [3], feed="rated_tv", run=at(D1, 12))])
+    daily.run_day(lake, D1, SHOW_JOBS)
+    registry.SHOWS.merge_noted(lake)
+    assert rows_of(registry.SHOWS.read(lake), "id", "source_types") == [*tags, (3, "rated_tv")]
+    assert versions.newest().number == 2
+
+
+def test_sightings_whose_merge_failed_enter_the_registry_with_any_later_run(lake, monkeypatch):
+    pulled = [page(1, [1], feed="favorite_tv"), page(1, [1], feed="rated_tv", run=at(D2))]
+    land(lake.landing.folder, "feed_pages", pulled)
+    with monkeypatch.context() as patch, pytest.raises(daily.JobsFailed, match="tv_registry"):
+        patch.setattr(registry, "merge_sightings", lambda *arguments: 1 / 0)
+        daily.run_day(lake, D1, ["bronze_favorite_tv"])
+    daily.run_day(lake, D2, ["bronze_rated_tv"])
+    assert rows_of(registry.SHOWS.read(lake)) == [(1, D1, "favorites_tv,rated_tv")]
+
+
 def test_silver_is_partitioned_by_month(lake):
     load(lake, None, page(1, [1, 2], run=at(date(2025, 5, 31))), page(1, [2], run=at(D2)))
     lists.rebuild_silver(lake, feeds.FAVORITE_MOVIES)

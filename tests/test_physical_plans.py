@@ -15,7 +15,7 @@ from reelhouse.plans import catalog, daily, layout, lists
 from reelhouse.plans.lake import Lake
 from reelhouse.sources import feeds, pages, schemas
 from reelhouse.sources.archive import Archive
-from reelhouse.sources.tables import Table, TableSpec, by_date
+from reelhouse.sources.tables import TableSpec, by_date
 from tests.builders import D1, D2, at, data_files, files_per_partition, frame, land, page
 
 
@@ -78,15 +78,15 @@ def test_the_files_of_a_large_partition_hold_disjoint_id_ranges(as_if_large, lak
     assert all(own == sorted(own) for own in ids)
 
 
-@pytest.mark.parametrize("change", [Table.upsert, Table.update])
+@pytest.mark.parametrize("change", ["upsert", "update"])
 def test_a_merge_shuffles_only_the_changed_rows(as_if_large, lake, skewed, monkeypatch, change):
     columns = {"value": "bigint", "key": "bigint", "on": "date"}
-    table = lake.table(TableSpec("merged", columns, by_date("on"), cluster_by=["value"]))
+    table = lake.table(TableSpec("merged", columns, by_date("on"), ["value"], versioned=True))
     table.append(skewed.withColumn("on", F.lit(D1)))
     plans = []
-    monkeypatch.setattr(table, "_overwrite", lambda rows, mode: plans.append(executed_plan(rows)))
+    monkeypatch.setattr(table, "_write", lambda rows, **_: plans.append(executed_plan(rows)))
     news = skewed.where("key = 1").withColumn("on", F.lit(D1))
-    change(table, news if change is Table.upsert else news.drop("on"), ["value"])
+    getattr(table, change)(news if change == "upsert" else news.drop("on"), ["value"])
     _, survivors = re.split(r"\n {3,6}\+- ", plans[0].partition("Union")[2], maxsplit=1)
     above_scan = survivors.partition("FileScan")[0]
     assert "LeftAnti" in above_scan and "Exchange" not in above_scan

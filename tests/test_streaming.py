@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from reelhouse.plans import daily
 from reelhouse.plans.catalog import run_catalog
 from reelhouse.session import side_by_side
+from reelhouse.sources import storage
 from reelhouse.sources.archive import Archive
 from reelhouse.streaming import catalog, lists, queries_sql, runner
 from reelhouse.streaming.jobs import STREAM_JOBS
@@ -107,6 +108,28 @@ def test_the_state_is_compacted_once_recent_rows_outweigh_it(lake):
     assert rows_of(stored.read(), "id", "updated_date") == [(key, at(D2)) for key in range(500)]
 
 
+@pytest.mark.parametrize("name", ["details_upsert", "new_ids"])
+def test_a_frame_outlasts_the_next_compaction_and_the_batches_around_it(lake, tmp_path, name):
+    job, arrival = STREAM_JOBS[name], ARRIVALS[name]
+    state = catalog.MOVIE_IDS if name == "new_ids" else catalog.CURRENT_MOVIES
+    land(tmp_path, "known_ids", [(-1, "daily_dump", at(D1))])
+    job.seed(lake, Archive(lake.spark, str(tmp_path)))
+
+    def batch(keys: range):
+        return catch_up(lake, job, **{job.datasets[0]: [arrival(key, D2) for key in keys]})
+
+    held = batch(range(1))
+    batch(range(5_000))
+    assert state.table(lake).partitions() == ["compacted"]
+    newer = batch(range(5_000, 5_001))
+    seeded = [(-1,)] if name == "new_ids" else []
+    assert rows_of(held, "id") == [*seeded, (0,)]
+
+    state.compact(lake)
+    assert not any(storage.exists(lake.spark, file) for file in held.inputFiles())
+    assert newer.count() == job.result(lake).count() == 5_001 + len(seeded)
+
+
 def test_every_stream_starts_on_a_new_lake_and_picks_up_what_lands_later(lake, tmp_path):
     archive = Archive(lake.spark, str(tmp_path))
     write_odd_archive(tmp_path, seed=3)

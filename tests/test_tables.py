@@ -8,12 +8,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelhouse.sources import storage
-from reelhouse.sources.tables import SEMICOLON_CSV, Table, TableSpec, by_date
-from tests.builders import D1, D2, D3, data_files, frame, rows_of
+from reelhouse.sources.tables import SEMICOLON_CSV, TableSpec, by_date
+from tests.builders import D1, D2, D3, current_files, data_files, frame, rows_of
 
 COLUMNS = {"id": "bigint", "name": "string", "loaded": "date"}
 DAILY = TableSpec("daily", COLUMNS, by_date("loaded"), cluster_by=["id"])
-FLAT_CSV = TableSpec("flat", COLUMNS, format=SEMICOLON_CSV)
+VERSIONED = replace(DAILY, name="versioned", versioned=True)
+FLAT_CSV = TableSpec("flat", COLUMNS, format=SEMICOLON_CSV, versioned=True)
+
+either_kind = pytest.mark.parametrize("spec", [DAILY, VERSIONED], ids=lambda spec: spec.name)
 
 
 @pytest.fixture
@@ -25,8 +28,9 @@ def failing(rows):
     return rows.withColumn("name", F.raise_error(F.lit("task lost")).cast("string"))
 
 
-def test_a_missing_table_is_an_error_and_a_new_one_is_empty(lake, rows):
-    table = lake.table(DAILY)
+@either_kind
+def test_a_missing_table_is_an_error_and_a_new_one_is_empty(lake, rows, spec):
+    table = lake.table(spec)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         table.read()
     assert table.read_or_empty().dtypes == table.open().read().dtypes
@@ -34,17 +38,19 @@ def test_a_missing_table_is_an_error_and_a_new_one_is_empty(lake, rows):
     assert table.open().read().count() == 1
 
 
-def test_rows_are_partitioned_and_clustered(lake, rows):
-    table = lake.table(DAILY)
+@either_kind
+def test_rows_are_partitioned_and_clustered(lake, rows, spec):
+    table = lake.table(spec)
     table.append(rows((3, "c", D1), (1, "a", D1), (2, "b", D1), (4, "d", None)))
-    (file,) = data_files(f"{table.path}/day=2025-06-01")
+    (file,) = (path for path in data_files(table.path) if path.parent.name == "day=2025-06-01")
     assert pq.read_table(file)["id"].to_pylist() == [1, 2, 3]
     assert rows_of(table.read(table.partitions_of(rows((9, "", None))))) == [(4, "d", None)]
     assert table.read(["2025-06-02"]).isEmpty()
 
 
-def test_rows_of_one_constant_partition_are_clustered_too(lake, rows):
-    table = lake.table(DAILY)
+@either_kind
+def test_rows_of_one_constant_partition_are_clustered_too(lake, rows, spec):
+    table = lake.table(spec)
     stamped = rows(*[(key, "a", None) for key in range(50, 0, -1)]).withColumn("loaded", F.lit(D1))
     table.insert_new(stamped, ["id"], ["2025-06-01"])
     (file,) = data_files(table.path)
@@ -53,14 +59,15 @@ def test_rows_of_one_constant_partition_are_clustered_too(lake, rows):
 
 def test_replace_leaves_no_old_partition(lake, rows, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    table = lake.table(DAILY)
+    table = lake.table(VERSIONED)
     table.replace(rows((1, "a", D1)))
     table.replace(rows((2, "b", D2)))
     assert table.partitions() == ["2025-06-02"]
 
 
-def test_insert_new_never_changes_a_stored_row(lake, rows):
-    table = lake.table(DAILY)
+@either_kind
+def test_insert_new_never_changes_a_stored_row(lake, rows, spec):
+    table = lake.table(spec)
     table.append(rows((1, "a", D1)))
     for _ in range(2):
         table.insert_new(rows((1, "b", D2), (2, "b", D2)), ["id"])
@@ -84,40 +91,40 @@ def test_a_partition_is_restored_if_its_writer_was_killed_during_the_swap(lake,
 
 
 def test_upsert_overwrites_with_nulls_and_rewrites_only_changed_partitions(lake, rows):
-    table = lake.table(DAILY)
+    table = lake.table(VERSIONED)
     table.append(rows((1, "a", D1), (2, "b", D2), (3, "c", D2)))
-    untouched = data_files(f"{table.path}/day=2025-06-01")
+    untouched = current_files(table, "2025-06-01")
     table.upsert(rows((2, None, D2), (4, "d", D3)), ["id"])
     assert rows_of(table.read()) == [(1, "a", D1), (2, None, D2), (3, "c", D2), (4, "d", D3)]
-    assert untouched <= data_files(table.path)
+    assert untouched and untouched <= current_files(table)
 
 
 def test_repeated_merges_do_not_pile_up_small_files(lake, rows):
-    table = lake.table(DAILY)
+    table = lake.table(VERSIONED)
     table.append(rows((1, "a", D1), (2, "a", D1), (3, "a", D1)))
     table.upsert(rows((1, "b", D1)), ["id"])
     table.update(rows((2, "b", D1)).drop("loaded"), ["id"])
-    assert len(data_files(table.path)) == 1
+    assert len(current_files(table)) == 1 and not table.versions.unused_files()
     with pytest.raises(Exception, match="repeats the key"):
         table.update(rows((3, "b", D1), (3, "c", D1)).drop("loaded"), ["id"])
     assert rows_of(table.read(), "name") == [("a",), ("b",), ("b",)]
 
 
 def test_a_row_that_moves_to_another_partition_leaves_nothing_behind(lake, rows):
-    table = lake.table(DAILY)
+    table = lake.table(VERSIONED)
     table.append(rows((1, "a", D1)))
     table.upsert(rows((1, "b", D2)), ["id"])
     assert rows_of(table.read()) == [(1, "b", D2)]
 
 
 def test_update_changes_every_matched_row_but_only_the_given_columns(lake, rows):
-    table = lake.table(DAILY)
+    table = lake.table(VERSIONED)
     table.append(rows((1, "a", D1), (1, "b", D2), (None, "c", D1), (2, "d", D3)))
-    untouched = data_files(f"{table.path}/day=2025-06-03")
+    untouched = current_files(table, "2025-06-03")
     news = rows((1, None, D3), (9, "unmatched", D3))
     table.update(news.drop("loaded"), ["id"])
     assert rows_of(table.read()) == [(None, "c", D1), (1, None, D1), (1, None, D2), (2, "d", D3)]
-    assert untouched <= data_files(table.path)
+    assert untouched and untouched <= current_files(table)
     with pytest.raises(ValueError, match="use upsert"):
         table.update(news, ["id"])
 
@@ -130,17 +137,17 @@ def test_a_task_that_is_lost_halfway_through_a_write_doubles_no_row(lake, settin
             yield batch
 
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
-    for spec, change in ((DAILY, Table.replace_partitions), (FLAT_CSV, Table.replace)):
+    for spec, change in ((DAILY, "replace_partitions"), (FLAT_CSV, "replace")):
         table = lake.table(spec)
         ids = lake.spark.range(100, numPartitions=1)
         table.append(ids.withColumns({"name": F.lit("a"), "loaded": F.lit(D1)}))
         stored = table.read()
-        change(table, stored.mapInArrow(lost_on_first_attempt, stored.schema))
+        getattr(table, change)(stored.mapInArrow(lost_on_first_attempt, stored.schema))
         assert rows_of(table.read(), "id") == rows_of(ids)
 
 
 def test_an_empty_or_failed_upsert_changes_no_file(lake, rows):
-    table = lake.table(DAILY)
+    table = lake.table(VERSIONED)
     table.append(rows((1, "a", D1)))
     before = data_files(table.path)
     table.upsert(rows(), ["id"])
@@ -160,7 +167,7 @@ def test_any_text_survives_csv(lake, rows):
     assert rows_of(table.read()) == written
 
 
-@pytest.mark.parametrize("spec", [FLAT_CSV, DAILY], ids=lambda spec: spec.name)
+@pytest.mark.parametrize("spec", [FLAT_CSV, VERSIONED], ids=lambda spec: spec.name)
 def test_a_replace_that_fails_early_leaves_the_table_and_no_copy(lake, rows, spec):
     table = lake.table(spec)
     table.replace(rows((1, "a", D1)))
@@ -168,22 +175,30 @@ def test_a_replace_that_fails_early_leaves_the_table_and_no_copy(lake, rows, spe
         table.replace(failing(table.read()))
     assert rows_of(table.read()) == [(1, "a", D1)]
     assert storage.children(lake.spark, lake.root) == [spec.name]
+    assert not table.versions.unused_files()
 
 
-@pytest.mark.parametrize("spec", [FLAT_CSV, DAILY], ids=lambda spec: spec.name)
-def test_a_replace_that_fails_while_overwriting_loses_nothing(lake, rows, monkeypatch, spec):
-    table = lake.table(spec)
+@pytest.mark.parametrize("spec", [FLAT_CSV, VERSIONED], ids=lambda spec: spec.name)
+@pytest.mark.parametrize("renamed", [False, True])
+def test_a_replace_that_fails_while_publishing_is_whole_or_undone(
+    lake, rows, monkeypatch, spec, renamed
+):
+    def failing_move(*arguments):
+        if renamed:
+            move(*arguments)
+        raise OSError("no answer")
+
+    table, move = lake.table(spec), storage.move
     table.replace(rows((1, "a", D1)))
-    overwrite = Table._overwrite
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="task lost"):
-        patch.setattr(Table, "_overwrite", lambda t, rows, mode: overwrite(t, failing(rows), mode))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="no answer"):
+        patch.setattr(storage, "move", failing_move)
         table.replace(table.read().union(rows((2, "b", D2))))
-    assert not data_files(table.path)
-    assert rows_of(table.read_or_empty(), "id") == rows_of(table.view(), "id") == [(1,), (2,)]
+    expected = [(1,), (2,)] if renamed else [(1,)]
+    assert rows_of(table.read_or_empty(), "id") == rows_of(table.view(), "id") == expected
 
-    table.open().append(rows((3, "c", D3)))
-    assert data_files(table.path)
-    assert rows_of(table.read(), "id") == [(1,), (2,), (3,)]
+    table.append(rows((3, "c", D3)))
+    assert rows_of(table.view(), "id") == [*expected, (3,)]
+    assert not table.versions.unused_files()
 
 
 def test_staged_rows_lie_in_the_shared_folder_and_only_they_are_removed(spark, rows):

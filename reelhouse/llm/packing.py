@@ -2,7 +2,6 @@
 
 import base64
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
@@ -10,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,12 @@ MAX_LANES = 1 << 18
 
 # The usual pattern by which byte-level BPE vocabularies split text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The tokenizer cannot take an endless word, so long texts go to it in stretches.
-_STRETCH_CHARS = 1 << 15
-_UP_TO_LAST_WORD_END = re.compile(r".*\S(?= )", re.DOTALL)
+# The tokenizer's time grows with the square of a word's length, and an endless word crashes it.
+MAX_WORD_CHARS = 1 << 15
+_ENDLESS_WORD = "|".join(
+    f"(?<!{kind}){kind}{{{MAX_WORD_CHARS},}}+"
+    for kind in (r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]", r"\s")
+)
 _SEQUENCE = pa.struct(
     {"lane": pa.int64(), "place": pa.int64(), "n_tokens": pa.int64(), "tokens": pa.binary()}
 )
@@ -65,7 +68,12 @@ class Vocabulary:
         )
 
     def tokenize(self, text: Column) -> Column:
-        """Each text's ids and the end id, as bytes. Special tokens in a text are ordinary text."""
+        """Each text's ids and the end id, as bytes. Special tokens in a text are ordinary text.
+
+        They are exactly the tokenizer's ids, however long the text. Only an unbroken run of more
+        than `MAX_WORD_CHARS` letters, digits, signs or blanks is encoded in parts of that length,
+        which still decode to the whole run.
+        """
 
         @F.arrow_udf("binary")
         def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -89,7 +97,8 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, length: int) -> DataFrame:
     A hash deals the `docs` (doc_id, text) to lanes. A lane's documents follow each other by id and
     run on across sequences, so nothing is cut off and only a lane's last sequence is padded. The
     result does not depend on how the rows are partitioned. Null and empty texts are left out;
-    repeated rows and rows without an id all count; other columns are ignored.
+    repeated rows and rows without an id all count; other columns are ignored. A very long text
+    fills as many sequences as it needs, with the ids that `Vocabulary.tokenize` describes.
     """
     docs = docs.select("doc_id", "text").where(text_or_empty() != "")
     text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
@@ -118,13 +127,12 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, length: int) -> DataFrame:
 
 
 def _stretches(text: str) -> Iterator[str]:
-    """Cuts fall between a word and a blank, where no token crosses, if there is such a place."""
+    """The whole text at once, unless it has to be cut inside an endless word."""
     start = 0
-    while len(text) - start > _STRETCH_CHARS:
-        words = _UP_TO_LAST_WORD_END.match(text, start, start + _STRETCH_CHARS)
-        stop = words.end() if words else start + _STRETCH_CHARS
-        yield text[start:stop]
-        start = stop
+    for word in regex.finditer(_ENDLESS_WORD, text) if len(text) > MAX_WORD_CHARS else ():
+        for cut in range(word.start() + MAX_WORD_CHARS, word.end(), MAX_WORD_CHARS):
+            yield text[start:cut]
+            start = cut
     yield text[start:]
 
 

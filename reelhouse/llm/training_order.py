@@ -198,9 +198,9 @@ def _write_range(slotted: DataFrame, shards: Shards, wanted: range) -> None:
 
 
 def _publish(uri: str, parts: Iterator[bytes]) -> None:
-    """Write under a private name and rename, so that a lost task leaves no half shard."""
+    """Write under a hidden name and rename, so that a lost task leaves no half shard."""
     file_system, path = _locate(uri)
-    draft = f"{path}.{uuid.uuid4().hex}.partial"
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.partial"
     with file_system.open_output_stream(draft, buffer_size=1 << 20) as file:
         for part in parts:
             file.write(part)

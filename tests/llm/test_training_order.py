@@ -105,6 +105,17 @@ def test_a_task_that_is_lost_halfway_leaves_no_broken_shard(
     )
     again = write_shards(docs, str(tmp_path), vocabulary, waves=1, **LAYOUT)
     assert list(tmp_path.glob("*.partial")) and np.array_equal(stored(again), stored(shards))
+    assert len(list(tmp_path.glob("shard-*"))) == again.count
+
+
+def test_long_texts_get_the_tokenizers_ids_whatever_parts_their_words(spark, vocabulary):
+    words, encoding = prose(1, 30_000).replace(".", "").split(), vocabulary.encoding()
+    texts = [mark.join(words) for mark in ("\n", "\t", "。", "'s", "7", "\r\n ")]
+    endless = f"start {'ab' * 50_000}{' ' * 40_000}end"
+    rows = documents(spark, [*texts, endless]).select("doc_id", vocabulary.tokenize(F.col("text")))
+    *ids, cut = (np.frombuffer(row[1], vocabulary.dtype)[:-1] for row in sorted(rows.collect()))
+    assert [own.tolist() for own in ids] == [encoding.encode_ordinary(text) for text in texts]
+    assert encoding.decode(cut.tolist()) == endless
 
 
 def test_no_text_gives_a_manifest_and_no_shard(spark, vocabulary, tmp_path):

@@ -14,7 +14,14 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 
-from reelhouse.llm.batches import offsets_of, over_texts, owners_of, places_in, utf8_bytes
+from reelhouse.llm.batches import (
+    offsets_of,
+    over_texts,
+    owners_of,
+    places_in,
+    text_slices,
+    utf8_bytes,
+)
 from reelhouse.llm.examples import Examples, draw_examples, sigmoid
 
 FILTER_BYTES = 5
@@ -85,37 +92,31 @@ def fit(
     max_texts: int = 2_000,
     max_bytes: int = 8 << 20,
     steps: int = 400,
-    stretch_bytes: int = 1 << 14,
     seed: int = 0,
 ) -> QualityNet:
     """Learn from `docs` (doc_id, text) and their `labels` (doc_id, quality as 0 or 1).
 
     The model is fitted on a sample of at most `max_texts` whole texts and `max_bytes` per label.
-    A training step sees a random stretch of a text longer than `stretch_bytes`; scoring reads all.
+    Training and scoring both read every byte of a text, however long it is.
     Null and contradicting labels, null ids and other columns are ignored, and copies of a text
     count once. Without examples of both labels, every text scores the share of good labels.
     """
     examples = draw_examples(docs, labels, "quality", max_texts, max_bytes, seed)
-    return train(examples, steps, stretch_bytes, seed)
+    return train(examples, steps, seed)
 
 
-def train(examples: Examples, steps: int, stretch_bytes: int, seed: int) -> QualityNet:
+def train(examples: Examples, steps: int, seed: int) -> QualityNet:
     """Minimize the cross-entropy with Adam, at a rate that falls to zero over the `steps`."""
     rng = np.random.default_rng(seed)
     weights = Weights.random(rng)
     if not examples.has_both_labels:
         return QualityNet(weights._replace(output=0 * weights.output), examples.prior_log_odds)
 
-    def stretch_of(row: int) -> bytes:
-        text = examples.texts[row].as_buffer()
-        start = int(rng.integers(max(len(text) - stretch_bytes, 0) + 1))
-        return text[start : start + stretch_bytes].to_pybytes()
-
     by_label = [np.flatnonzero(examples.labels == label) for label in (False, True)]
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in weights]
     for step in range(1, steps + 1):
         rows = np.concatenate([rng.choice(own, _TEXTS_PER_LABEL_AND_STEP) for own in by_label])
-        slopes = gradients(weights, pa.array(map(stretch_of, rows)), examples.labels[rows])
+        slopes = _mean_gradients(weights, examples, rows)
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
         for part, slope, (mean, square) in zip(weights, slopes, moments):
             mean += 0.1 * (slope - mean)
@@ -171,6 +172,15 @@ def gradients(weights: Weights, texts: pa.Array, labels: np.ndarray) -> Weights:
     )
 
 
+def _mean_gradients(weights: Weights, examples: Examples, rows: np.ndarray) -> Weights:
+    """The `gradients` of these whole examples, worked out a slice of texts at a time."""
+    total = [0] * len(weights)
+    for own, texts in text_slices(examples.texts.take(rows)):
+        slopes = gradients(weights, texts, examples.labels[rows[own]])
+        total = [before + slope * (len(texts) / len(rows)) for before, slope in zip(total, slopes)]
+    return Weights(*total)
+
+
 def _responses(weights: Weights, chunks: np.ndarray) -> Iterator[np.ndarray]:
     """For each block of chunks, the filters' responses by (place, chunk, filter)."""
     for start in range(0, len(chunks), _BLOCK):

@@ -7,7 +7,8 @@ does. Both thresholds, and the curve from hits to a probability, are calibrated
 Abuse is often two or three words among hundreds, so a toxic document is nearly all ordinary text.
 Two things follow. Windows are short, because in a long one the chance differences between two
 dictionaries outweigh a word. And the toxic dictionary learns only from those windows of toxic
-documents that set them apart.
+documents that set them apart. With the default window of one word, the model therefore acts much
+like a learnt word list. Wider windows learn phrases of harmless words, and miss more single words.
 """
 
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ _FRAME = "    "
 # Lower levels settle for the first match that they find, which makes lengths a matter of luck.
 _LEVEL = 7
 _DICTIONARY_BYTES = 128 << 10
+# The trainer refuses to work on fewer than five samples, so these always go with them.
+_BLANK_SAMPLES = [(2 * _FRAME).encode()] * 5
 _FOLDS = 3
 
 
@@ -174,11 +177,9 @@ def _blame(texts: np.ndarray, codes: np.ndarray, ordinary: np.ndarray) -> np.nda
 
 
 def _trained(windows: pa.Array, weights: np.ndarray) -> bytes:
-    """A dictionary for the windows of positive weight: all of them, or their best cover."""
+    """A dictionary that covers the windows of positive weight, however few or many they are."""
     order = np.argsort(weights, kind="stable")
-    samples = windows.take(order[weights[order] > 0]).to_pylist()
-    if sum(map(len, samples)) <= _DICTIONARY_BYTES or len(samples) < 100:
-        return b"".join(samples)[-_DICTIONARY_BYTES:]
+    samples = windows.take(order[weights[order] > 0]).to_pylist() + _BLANK_SAMPLES
     return zstandard.train_dictionary(
         _DICTIONARY_BYTES, samples, k=256, d=8, split_point=1.0, level=_LEVEL
     ).as_bytes()

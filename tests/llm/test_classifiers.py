@@ -1,11 +1,14 @@
 """The toxicity and the quality classifier. All insults and junk here are made up for the tests."""
 
+import math
 import random
+import string
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from reelhouse.llm import quality_net, queries, toxicity
@@ -46,6 +49,29 @@ def test_wider_windows_learn_phrases_of_harmless_words():
     assert (model.probabilities(pa.array(unseen)) >= 0.7).tolist() == [False] * 20 + [True] * 20
 
 
+def test_toxicity_equals_compressing_window_by_window():
+    rude = [with_words(prose(i, 80), i, random.Random(i).sample(INSULTS, 2)) for i in range(40)]
+    model = toxicity.train(examples([prose(i, 80) for i in range(100, 200)], rude))
+    dictionaries = [*map(zstandard.ZstdCompressionDict, model.dictionaries)]
+    assert all(dictionary.dict_id() for dictionary in dictionaries)
+    compressors = [zstandard.ZstdCompressor(7, own, write_dict_id=False) for own in dictionaries]
+
+    def is_hit(word: str) -> bool:
+        window = f"    {word.lower().strip(string.punctuation)}    ".encode()
+        toxic, ordinary = (len(compressor.compress(window)) for compressor in compressors)
+        return toxic <= model.thresholds.length and ordinary - toxic >= model.thresholds.gain
+
+    def score(text: str) -> float:
+        hits = [*map(is_hit, text.split())]
+        worst = max(sum(hits[start : start + 1_000]) for start in range(len(hits)))
+        evidence = [1, math.log1p(worst), math.log1p(100 * worst / min(len(hits), 1_000))]
+        return 1 / (1 + math.exp(-model.weights @ evidence))
+
+    texts = [with_words(prose(n, 30 + 700 * n), n, ["Snorq!", *INSULTS] * n) for n in range(4)]
+    scores = model.probabilities(pa.array(texts))
+    assert scores == pytest.approx([*map(score, texts)]) and len(set(scores)) > 2
+
+
 def test_chunks_overlap_and_cover_every_byte():
     texts = ["", "é" * 32, prose(0, 100)]
     chunks, sizes = quality_net.cut_chunks(pa.array(["skipped", *texts])[1:])
@@ -54,15 +80,42 @@ def test_chunks_overlap_and_cover_every_byte():
         assert np.array_equal(own[:-1, quality_net.CHUNK_STRIDE :], own[1:, :4])
 
 
-def test_a_huge_example_is_trained_on_in_stretches_and_scored_to_its_end():
+def test_a_huge_example_is_trained_on_whole_and_scored_to_its_end(monkeypatch):
+    def noting(weights, texts, labels):
+        seen.update(texts.to_pylist())
+        return gradients(weights, texts, labels)
+
+    seen, gradients = set(), quality_net.gradients
+    monkeypatch.setattr(quality_net, "gradients", noting)
     good = [prose(seed, 100) for seed in range(30)]
     junk = [text.upper().replace(" ", "!! ") for text in good]
-    net = quality_net.train(examples(junk, [*good, good[0] * 10_000, ""]), 60, 2_000, seed=0)
+    given = examples(junk, [*good, good[0] * 10_000, ""])
+    net = quality_net.train(given, 60, seed=0)
+    assert seen == set(given.texts.to_pylist())
     long = prose(99, 5_000)
     whole, spoilt = net.probabilities(pa.array([long, long + junk[0] * 200]))
     assert spoilt < 0.5 and whole >= queries.DECISION_SCORE
 
 
+@pytest.mark.parametrize("text", ["", "é" * 32, prose(3, 1_200)], ids=len)
+def test_the_network_equals_a_forward_pass_in_plain_loops(text):
+    rng = np.random.default_rng(0)
+    weights = quality_net.Weights(
+        *(part + rng.normal(0, 0.1, part.shape) for part in quality_net.Weights.random(rng))
+    )
+    data, traits = text.encode(), []
+    for start in range(0, max(len(data), 1), 64):
+        chunk = data[start : start + 68].ljust(68, b"\xff")
+        windows = [[weights.embedding[byte] for byte in chunk[at : at + 5]] for at in range(64)]
+        peaks = np.max([np.concatenate(window) @ weights.filters for window in windows], axis=0)
+        features = np.maximum(peaks + weights.filter_bias, 0)
+        traits.append(np.tanh(features @ weights.dense + weights.dense_bias))
+    pooled = np.concatenate([np.mean(traits, axis=0), np.max(traits, axis=0)])
+    expected = 1 / (1 + np.exp(-(pooled @ weights.output + weights.output_bias + 0.3)))
+    found = quality_net.QualityNet(weights, 0.3).probabilities(pa.array(["before", text]))
+    assert found[1:] == pytest.approx(expected)
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     weights = [part.astype(float) for part in quality_net.Weights.random(rng)]
@@ -122,11 +175,18 @@ def test_held_out_accuracy_on_the_sample(spark, data_root, query, label, folds):
         assert np.mean([row.predicted == value for row in rows if row[label] == value]) >= 0.85
 
 
-def test_held_out_labels_teach_nothing(spark, data_root, tmp_path):
+@pytest.mark.parametrize(
+    ("query", "label", "holdout"),
+    [
+        (queries.toxicity_scores, "toxic", queries.toxicity_holdout),
+        (queries.quality_scores, "quality", queries.quality_holdout),
+    ],
+)
+def test_held_out_labels_teach_nothing(spark, data_root, tmp_path, query, label, holdout):
     folder = data_root / "sf0.001"
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
-    flipped = F.when(queries.toxicity_holdout(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    labels = spark.read.parquet(str(folder / "labels.parquet")).withColumn("toxic", flipped)
+    flipped = F.when(holdout(), 1 - F.col(label)).otherwise(F.col(label))
+    labels = spark.read.parquet(str(folder / "labels.parquet")).withColumn(label, flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    first, second = (queries.toxicity_scores(spark, str(path)) for path in (folder, tmp_path))
+    first, second = (query(spark, str(path)) for path in (folder, tmp_path))
     assert sorted(first.collect()) == sorted(second.collect())

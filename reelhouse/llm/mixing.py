@@ -2,9 +2,9 @@
 
 Spark sums the sizes per membership pattern, and a min-cost flow (see `flow`) says how many words
 each pattern gives to each of its sources. A pattern's documents stand in a circle, in the order of
-a seeded *ticket*. Its sources take whole documents from that circle one after the other, and the
-last one makes up the remainder with the document that fits it best. So a source is off by less than
-one document per pattern, and none is repeated before the others of its pattern were used as often.
+a seeded *ticket*. Its sources take whole documents from that circle one after the other. The last
+one goes on past documents that do not fit, and closes its gap with the *fillers* that fit it best.
+No document is repeated before the others of its pattern were used as often.
 """
 
 import json
@@ -13,20 +13,24 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import flow
+from reelhouse.llm.corpus import MAX_BROADCAST_ROWS
 from reelhouse.llm.expressions import WORD, indices, text_or_empty
 from reelhouse.llm.flow import Pattern, Source
 from reelhouse.operators.ordered import look_back
-from reelhouse.sources.storage import materialized, staged
+from reelhouse.sources.storage import Scratch, staged
 
 Weights = Mapping[Source, float]
 
 # A pattern's circle is summed up in 4,096 sections, by the tickets' top 12 bits.
 _SECTION_SHIFT = 52
+# To close a gap, all choices among so many taken and so many passed-over documents are tried.
+_OPEN_CHOICES = 8
 _SOURCES = pa.schema(
     {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "routed": pa.int64()}
 )
@@ -48,7 +52,7 @@ def word_count(name: str = "text") -> Column:
 
 @dataclass(frozen=True)
 class Mixture:
-    """A planned mixture. Both of its frames have been checked to be small.
+    """A planned mixture. Its frames are broadcast only where they were checked to be small.
 
     `sources` has one row per source: its `source_size`, its `target`, and the words `routed` to it,
     which fall short only if sources that share documents cannot all be served.
@@ -56,18 +60,20 @@ class Mixture:
 
     sources: DataFrame
     _circles: DataFrame
+    _fillers: DataFrame
     _pattern: Column
     _ticket: Column
 
     def with_copies(self, docs: DataFrame) -> DataFrame:
         """Set `copies`, how often the mix takes each row, and `draws`: the array (source, copies).
 
-        This shuffles nothing. It needs the rows' ids and sources, but not their sizes.
+        Columns of those two names are replaced, and all others kept. The rows' ids and sources are
+        needed, but not their sizes.
         """
         stops = F.col("stops")
 
         def passes(stop: Column) -> Column:
-            in_last_lap = (F.col("ticket") <= stop["last"]) | (F.col("ticket") == stop["filler"])
+            in_last_lap = (F.col("ticket") <= stop["last"]) | (stop["final"] & F.col("is_filler"))
             return F.zeroifnull(stop["laps"]) + F.when(in_last_lap, 1).otherwise(0)
 
         def draw(stop: Column, place: Column) -> Column:
@@ -82,6 +88,7 @@ class Mixture:
         )
         rows = docs.select(F.struct("*").alias("row"), self._pattern, self._ticket)
         joined = rows.join(F.broadcast(self._circles), "pattern", "left")
+        joined = joined.join(self._fillers, ["pattern", "ticket"], "left")
         return joined.select(row.alias("row")).select("row.*")
 
     def sample(self, docs: DataFrame) -> DataFrame:
@@ -111,7 +118,9 @@ def plan(
     More than `max_patterns` membership patterns are an error, since the flow is solved in memory.
 
     Null is a source like any other, and a null size is 0. Rows with the same sources and `doc_id`,
-    null included, all count and are taken together. The plan does not depend on partitioning.
+    null included, all count and are taken together, as are rows whose tickets tie. A text is taken
+    whole or passed over, however long. The plan does not depend on partitioning, and without rows
+    it has no source and takes nothing.
     """
     sources = F.array("source") if sources is None else F.coalesce(sources, F.array())
     members = F.array_sort(F.array_distinct(sources.cast("array<string>")))
@@ -128,8 +137,32 @@ def plan(
         sizes = {tuple(json.loads(name)): words for name, words in sorted(found)}
         summary, flows = _solve(sizes, weights, share, max_epochs)
         stops = spark.createDataFrame(_stops(flows, sizes, names))
-        circles = materialized(_circles(tickets, stops))
-    return Mixture(spark.createDataFrame(summary), circles, pattern, ticket)
+        scratch = Scratch(spark, "mixture")
+        cuts = scratch.keep(_cuts(tickets, stops))
+        fillers = scratch.keep(_fillers(tickets, cuts))
+    stop = F.struct("laps", "rest", "last", "final", "source")
+    circles = cuts.groupBy("pattern").agg(F.sort_array(F.collect_list(stop)).alias("stops"))
+    fillers = F.broadcast(fillers) if fillers.count() <= MAX_BROADCAST_ROWS else fillers
+    return Mixture(spark.createDataFrame(summary), circles, fillers, pattern, ticket)
+
+
+def closest_fill(sizes: np.ndarray, gap: int) -> np.ndarray:
+    """Which of these documents, in the order of their tickets, to take for a sum near `gap`.
+
+    Each is taken if it still fits. Then the last that were taken and the smallest that were not
+    are reconsidered together. Of equally good choices, the one with earlier documents wins.
+    """
+    taken = np.zeros(len(sizes), bool)
+    for place, size in enumerate(sizes.tolist()):
+        if size <= gap:
+            taken[place], gap = True, gap - size
+    last, passed = np.flatnonzero(taken)[-_OPEN_CHOICES:], np.flatnonzero(~taken)
+    undecided = np.union1d(last, passed[np.argsort(sizes[passed], kind="stable")[:_OPEN_CHOICES]])
+    misses = np.array([gap + sizes[last].sum()])
+    for size in sizes[undecided]:
+        misses = np.append(misses, misses - size)
+    taken[undecided] = np.abs(misses).argmin() >> np.arange(len(undecided)) & 1
+    return taken
 
 
 def _solve(
@@ -169,28 +202,49 @@ def _stops(
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(_STOPS)))
 
 
-def _circles(tickets: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per pattern its `stops` in order. Each has the `last` ticket that fits in its unfinished
-    lap, and the final one may have a `filler`: the later ticket that best closes the gap."""
-    ticket, words, gap = F.col("ticket"), F.col("words"), F.col("gap")
-    section = F.shiftright(ticket, _SECTION_SHIFT)
-    placed = look_back(tickets, ["pattern"], ticket, section, totals={"before": words})
-    room = F.col("rest") - F.col("before") - words
-    cuts = (
-        placed.join(F.broadcast(stops), "pattern")
+def _cuts(tickets: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add to each stop the `last` ticket that fits in its unfinished lap, and the `gap` left."""
+    room = F.col("rest") - F.col("before") - F.col("words")
+    return (
+        _with_words_before(tickets, ["pattern"])
+        .join(F.broadcast(stops), "pattern")
         .groupBy(*stops.columns)
         .agg(
-            F.max(F.when(room >= 0, ticket)).alias("last"),
+            F.max(F.when(room >= 0, F.col("ticket"))).alias("last"),
             F.coalesce(F.min(F.when(room >= 0, room)), "rest").alias("gap"),
         )
     )
+
+
+def _fillers(tickets: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The (`pattern`, `ticket`, `is_filler`) of the later documents that close each final gap.
+
+    Of sizes within a factor of two, only the first few documents and as many as the gap can use are
+    considered. A gap is smaller than one document, so that bounds a pattern's rows, however hot.
+    """
+
+    def close(offers: pa.Table) -> pa.Table:
+        offers = offers.sort_by("ticket")
+        taken = closest_fill(offers["words"].to_numpy(), offers["gap"][0].as_py())
+        return offers.select(["pattern", "ticket"]).filter(taken)
+
+    ticket, words, gap = F.col("ticket"), F.col("words"), F.col("gap")
     unused = F.col("last").isNull() | (ticket > F.col("last"))
-    fit = F.when(F.col("final") & unused & (words < 2 * gap), F.struct(F.abs(words - gap), ticket))
-    stop = F.struct("laps", "rest", "last", "filler", "source")
+    useful = (
+        tickets.join(F.broadcast(cuts.where("final")), "pattern")
+        .where(unused & (words > 0) & (words < 2 * gap))
+        .select("pattern", ticket, words, gap, F.length(F.bin(words)).alias("magnitude"))
+    )
     return (
-        tickets.join(F.broadcast(cuts), "pattern")
-        .groupBy(*cuts.columns)
-        .agg(F.min_by(ticket, fit).alias("filler"))
+        _with_words_before(useful, ["pattern", "magnitude"])
+        .where(F.col("before") < gap + _OPEN_CHOICES * F.pow(2, "magnitude"))
         .groupBy("pattern")
-        .agg(F.sort_array(F.collect_list(stop)).alias("stops"))
+        .applyInArrow(close, "pattern string, ticket long")
+        .withColumn("is_filler", F.lit(True))
     )
+
+
+def _with_words_before(tickets: DataFrame, keys: list[str]) -> DataFrame:
+    ticket = F.col("ticket")
+    section = F.shiftright(ticket, _SECTION_SHIFT)
+    return look_back(tickets, keys, ticket, section, totals={"before": F.col("words")})

@@ -1,8 +1,9 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import product
+from itertools import compress, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,33 @@ def test_the_sample_meets_its_targets_and_only_the_seed_changes_it(spark, data_r
     assert other != same == {row.doc_id: row.copies for row in rows if row.copies}
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_a_gap_is_closed_as_well_as_by_any_choice_of_a_few_documents(seed):
+    rng = random.Random(seed)
+    sizes, gap = [int(rng.lognormvariate(5, 1)) + 1 for _ in range(8)], rng.randrange(1_500)
+    best = min(abs(sum(compress(sizes, choice)) - gap) for choice in product([0, 1], repeat=8))
+    assert abs(sum(compress(sizes, mixing.closest_fill(np.array(sizes), gap))) - gap) == best
+
+
+def test_the_choice_is_that_of_a_plain_walk_past_documents_that_do_not_fit(spark):
+    order = spark.range(900).orderBy(F.xxhash64(F.lit(0), "id")).collect()
+    sizes = dict(zip([row.id for row in order], [50_000, 10, 10, 2_995, *[10] * 896]))
+    docs = frame(spark, sizes.items(), "doc_id long, size long").withColumn("source", F.lit("a"))
+    mixture = mixing.plan(docs, {"a": 1}, size=F.col("size"), share=3_000 / sum(sizes.values()))
+    room, expected = 3_000, []
+    for doc_id, size in sizes.items():
+        if size <= room:
+            room -= size
+            expected.append(doc_id)
+    assert not room and sorted(r.doc_id for r in mixture.sample(docs).collect()) == sorted(expected)
+
+
+def test_even_sources_of_a_few_documents_come_near_their_targets(spark, data_root):
+    mixed = queries.source_mixture(spark, str(data_root / "sf0.001"))
+    for source, target, taken in mixed.groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.05), source
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     rows = [(i, text, "z") for i, text in enumerate(ODD_TEXTS)]
     rows += [(None, "a b", "A"), (None, "a b", "A"), (20, "", "empty"), (21, "w " * 900, None)]

@@ -5,19 +5,26 @@ no piece crosses the start of a word, and a text's ids are those of its *chunks*
 word with the markers before it. So a chunk is segmented once, and its ids are joined back to every
 position at which it stands.
 
-Spark counts the chunks of the whole corpus, and the table of the commonest ones goes to every task.
-The rare rest get a table per slice of texts. No text is shuffled, and the ids are the same as the
-library's whatever the size of the table.
+1. A task cuts each *block* of its texts into chunks, and keeps only their numbers in the block.
+2. The blocks' distinct chunks are shuffled, and each chunk of the corpus is segmented once.
+   A block asks for a chunk once however often it stands there, so common words are not hot.
+3. The ids return to the blocks that asked, where the numbers put them in place.
+
+The table of chunks has no limit and stays on the executors. Step 2 runs in *waves*, each with a
+share of the chunks, so that only one wave's shuffle files exist at a time.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,23 +36,26 @@ from reelhouse.llm.batches import (
     text_slices,
     utf8_bytes,
 )
-from reelhouse.sources.storage import staged
+from reelhouse.session import prompt_shuffle_cleanup
+from reelhouse.sources.storage import Scratch
 
 MARKER = "▁"
-# Longer chunks stay out of the shared table, which bounds its size.
-MAX_CHUNK_BYTES = 48
 
 _IDS = pa.list_(pa.int32())
-_TABLE = pa.schema({"chunk": pa.string(), "ids": _IDS})
+# A block has a part per wave, numbered from 0. Before them comes the wave of each of its chunks,
+# and after them its slices of rows.
+_WAVE_LIST, _SLICE = -1, 256
+_PART = pa.schema(
+    {"block": pa.int64(), "part": pa.int32(), "packed": pa.binary(), "chunks": pa.list_(pa.utf8())}
+)
+_PACKED_PART = "block long, part int, packed binary"
 
 
 class _Codec:
-    """A model and a chunk table, inside a task."""
+    """A model inside a task."""
 
-    def __init__(self, model: bytes, table: pa.Table | None = None):
+    def __init__(self, model: bytes):
         self._model = SentencePieceProcessor(model_proto=model)
-        table = _TABLE.empty_table() if table is None else table
-        self._chunks, self._ids = (column.combine_chunks() for column in table.columns)
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All chunks of the normalized texts, and the `len(texts) + 1` places between texts."""
@@ -68,105 +78,176 @@ class _Codec:
         lone_marker = [self._model.piece_to_id(MARKER)]
         return pa.array([ids or lone_marker for ids in found], _IDS)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        chunks, bounds = self.cut(texts)
-        # Codes follow first appearance, so the table's chunks keep their rows and new ones follow.
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        known = len(self._chunks)
-        table = pa.concat_arrays([self._ids, self.segment(coded.dictionary[known:])])
-        placed = table.take(coded.indices[known:])
-        ends = offsets_of(pc.list_value_length(placed).to_numpy())
-        return lists_of(placed.flatten(), np.diff(ends[bounds]))
-
     def decode(self, lists: pa.Array) -> pa.Array:
         arrays = lists.to_numpy(zero_copy_only=False)
         texts = [self._model.decode(ids) if ids is not None and len(ids) else "" for ids in arrays]
         return pa.array(texts, pa.string())
 
-    def round_trip(self, texts: pa.Array) -> pa.Array:
-        ids = self.encode(texts)
-        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
+def encode(
+    docs: DataFrame,
+    model_file: str,
+    *,
+    round_trip: bool = False,
+    block_bytes: int = 32 << 20,
+    waves: int = 4,
+) -> DataFrame:
+    """The rows of `docs` with the `ids` of their whole `text` in its stead, without begin or end.
 
-@dataclass(frozen=True)
-class PieceEncoder:
-    """Column functions for one model. They work row by row, so repeated rows and other columns do
-    not matter, and they suit any texts, not only those that the table was built from."""
+    With `round_trip`, there is also the text `decoded` from the ids. They are exactly the library's
+    ids, whatever the `block_bytes` and `waves`. `model_file` is read where this is called.
 
-    _shared: Broadcast
+    A null or empty text has no ids, and a very long one all of them. Every row is kept, repeated
+    ones too, and no rows give none. Columns called `ids` or `decoded` give way; all others stay.
+    """
+    if not 0 < waves <= _SLICE:
+        raise ValueError(f"There must be from 1 to {_SLICE} waves")
+    spark, model = docs.sparkSession, Path(model_file).read_bytes()
+    _require_separable_words(SentencePieceProcessor(model_proto=model))
+    prefer_small_batches(spark)
+    row = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = docs.drop("ids", "decoded").select(row, "text")
+
+    scratch, cut = Scratch(spark, "pieces"), partial(_cut_blocks, model, block_bytes, waves)
+    parts = scratch.keep(rows.mapInArrow(cut, f"{_PACKED_PART}, chunks array<string>"), "zstd")
+    with prompt_shuffle_cleanup(spark):
+        asked = (parts.where(F.col("part") == wave) for wave in range(waves))
+        answers = [scratch.keep(_answers(own, model)) for own in asked]
+
+    added = [F.array(F.lit(None).cast("int")).alias("ids"), F.col("text").alias("decoded")]
+    schema = rows.select("row", *added[: 1 + round_trip]).schema
+    return (
+        reduce(DataFrame.union, answers, parts.drop("chunks").dropna())
+        .repartition("block")
+        .sortWithinPartitions("block", "part")
+        .mapInArrow(partial(_joined_back, model, schema.names), schema)
+        .select("row.*", *schema.names[1:])
+        .drop("text")
+    )
 
-    def encode(self, text: Column | str = "text") -> Column:
-        """Each whole text's ids, without begin or end ids. A null or empty text has none."""
-        return self._over_texts(text, _Codec.encode, "array<int>")
 
-    def round_trip(self, text: Column | str = "text") -> Column:
-        """A struct of the `ids` and of the text `decoded` from them."""
-        return self._over_texts(text, _Codec.round_trip, "struct<ids: array<int>, decoded: string>")
+def decoded(ids: Column | str, model_file: str) -> Column:
+    """The text of each array of ids. Null ids are skipped, and a null array is an empty one."""
+    model = Path(model_file).read_bytes()
 
-    def decode(self, ids: Column | str) -> Column:
-        """The text of each array of ids. Null ids are skipped, and a null array is an empty one."""
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(_Codec(model).decode, batches)
 
-        @F.arrow_udf("string")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(_Codec(*self._shared.value).decode, batches)
+    return decode(F.array_compact(ids))
 
-        return decode(F.array_compact(ids))
 
-    def _over_texts(
-        self, text: Column | str, step: Callable[[_Codec, pa.Array], pa.Array], kind: str
-    ) -> Column:
-        @F.arrow_udf(kind)
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _Codec(*self._shared.value)
-            for batch in batches:
-                for _, texts in text_slices(batch):
-                    yield step(codec, texts)
+def _cut_blocks(
+    model: bytes, block_bytes: int, waves: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The `_PART` rows of a task's blocks. Copies of a text within a slice are cut once."""
+    codec = _Codec(model)
 
-        return encode(text)
+    def slices() -> Iterator[tuple]:
+        first_block, read = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            for own, texts in text_slices(batch["text"]):
+                rows, distinct = batch["row"][own], texts.dictionary_encode()
+                block = first_block + read // block_bytes
+                yield block, rows, distinct.indices, *codec.cut(distinct.dictionary)
+                read += rows.nbytes + texts.nbytes
+
+    for block, members in groupby(slices(), itemgetter(0)):
+        _, rows, copies, chunks, bounds = zip(*members)
+        coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        numbers = np.split(coded.indices.to_numpy(), offsets_of([*map(len, chunks)])[1:-1])
+        hashes = map(xxhash.xxh3_64_intdigest, coded.dictionary.cast(pa.binary()).to_numpy(False))
+        wave_of = (np.fromiter(hashes, np.uint64) % waves).astype(np.uint8)
+
+        packed, known = [(_WAVE_LIST, _packed(wave_of))], 0
+        for *own, places in zip(rows, copies, bounds, numbers):
+            packed.append((_SLICE, _packed(*own, [known], _narrowed(places, known))))
+            known = max(known, int(places.max(initial=-1)) + 1)
+        records = [{"block": block, "part": part, "packed": data} for part, data in packed]
+        yield pa.RecordBatch.from_pylist(records, _PART)
+        for wave in range(waves):
+            asked = coded.dictionary.filter(wave_of == wave)
+            columns = [block], [wave], [None], lists_of(asked, [len(asked)])
+            yield pa.record_batch(list(columns), schema=_PART)
+
+
+def _answers(asked: DataFrame, model: bytes) -> DataFrame:
+    """One wave's parts again, with the `packed` ids of the chunks that each of them asked for."""
 
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec, last_chunk, last_ids = _Codec(model), pa.array([], pa.string()), pa.array([], _IDS)
+        for batch in batches:
+            # The chunks come sorted, so only the last one of a batch can come again.
+            coded = pa.concat_arrays([last_chunk, batch["chunk"]]).dictionary_encode()
+            table = pa.concat_arrays([last_ids, codec.segment(coded.dictionary[len(last_ids) :])])
+            ids = table.take(coded.indices[len(last_ids) :])
+            yield batch.drop_columns("chunk").append_column("ids", ids)
+            last_chunk, last_ids = coded.dictionary[-1:], table[-1:]
+
+    def pack(answered: pa.Table) -> pa.Table:
+        ids = answered.sort_by("place")["ids"].combine_chunks()
+        return answered.select(["block", "part"])[:1].append_column("packed", [[_packed(ids)]])
+
+    return (
+        asked.select("block", "part", F.posexplode("chunks").alias("place", "chunk"))
+        .repartition("chunk")
+        .sortWithinPartitions(F.xxhash64("chunk"), "chunk")
+        .mapInArrow(segment, "block long, part int, place int, ids array<int>")
+        .groupBy("block")
+        .applyInArrow(pack, _PACKED_PART)
+    )
 
-def build_encoder(docs: DataFrame, model_file: str, max_chunks: int = 300_000) -> PieceEncoder:
-    """An encoder whose table holds up to `max_chunks` of the commonest chunks of `docs` (text).
 
-    `model_file` is read where this is called; executors need no copy of it.
+def _joined_back(
+    model: bytes, names: list[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of whole blocks with their ids, from the blocks' parts in order."""
+    codec = _Codec(model)
+    received = (row for batch in batches for row in zip(batch["part"].to_pylist(), batch["packed"]))
+    for part, packed in received:
+        arrays = _unpacked(packed.as_buffer())
+        if part == _WAVE_LIST:
+            answers, table = [pa.array([], _IDS)], None
+            answer_of = np.argsort(np.argsort(arrays[0].to_numpy(), kind="stable"))
+        elif part != _SLICE:
+            answers.append(arrays[0].cast(_IDS))
+        else:
+            table = pa.concat_arrays(answers).take(answer_of) if table is None else table
+            rows, copies, bounds, known, narrow = arrays
+            placed = table.take(_widened(narrow.to_numpy(), known[0].as_py()))
+            ends = offsets_of(pc.list_value_length(placed).to_numpy())
+            ids = lists_of(placed.flatten(), np.diff(ends[bounds.to_numpy()]))
+            found = [ids, codec.decode(ids)] if "decoded" in names else [ids]
+            yield pa.record_batch([rows, *(column.take(copies) for column in found)], names)
+
+
+def _narrowed(numbers: np.ndarray, known: int) -> np.ndarray:
+    """Chunk numbers in a form that compresses well: byte by byte, and 0 for a chunk's first use.
+
+    Chunks are numbered in the order of first use, and `known` of them were used before these.
     """
-    model = Path(model_file).read_bytes()
-    _require_separable_words(SentencePieceProcessor(model_proto=model))
-    prefer_small_batches(docs.sparkSession)
+    is_new = numbers > np.maximum.accumulate(np.append(known - 1, numbers))[:-1]
+    return np.where(is_new, 0, numbers + 1).astype("<u4").view(np.uint8).reshape(-1, 4).T.ravel()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _Codec(model)
-        for batch in batches:
-            for _, texts in text_slices(batch["text"]):
-                counts = pc.value_counts(codec.cut(texts)[0])
-                yield pa.record_batch(counts.flatten(), names=["chunk", "uses"])
 
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _Codec(model)
-        for batch in batches:
-            yield batch.append_column("ids", codec.segment(batch["chunk"]))
-
-    repeated = (
-        docs.select("text")
-        .mapInArrow(count, "chunk string, uses long")
-        .where(F.octet_length("chunk") <= MAX_CHUNK_BYTES)
-        .groupBy("chunk")
-        .agg(F.sum("uses").alias("uses"))
-        .where("uses > 1")
-    )
-    with staged(repeated) as chunks:
-        common = chunks.where(F.col("uses") > _most_uses_left_out(chunks, max_chunks))
-        table = common.select("chunk").mapInArrow(segment, "chunk string, ids array<int>").toArrow()
-    return PieceEncoder(docs.sparkSession.sparkContext.broadcast((model, table.cast(_TABLE))))
-
-
-def _most_uses_left_out(chunks: DataFrame, room: int) -> int:
-    """Found from a histogram, which has no more rows than the root of twice the corpus's words."""
-    for uses, count in sorted(chunks.groupBy("uses").count().collect(), reverse=True):
-        room -= count
-        if room < 0:
-            return uses
-    return 0
+def _widened(narrow: np.ndarray, known: int) -> np.ndarray:
+    """The inverse of `_narrowed`."""
+    stored = narrow.reshape(4, -1).T.ravel().view("<u4").astype(np.int64)
+    return np.where(stored == 0, known + np.cumsum(stored == 0), stored) - 1
+
+
+def _packed(*arrays) -> bytes:
+    """Arrays as one compressed value, which is far smaller in a shuffle than Spark's own arrays."""
+    columns = [lists_of(array, [len(array)]) for array in arrays]
+    batch, sink = pa.record_batch(columns, [*map(str, range(len(arrays)))]), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: pa.Buffer) -> list[pa.Array]:
+    return [column.flatten() for column in pa.ipc.open_stream(packed).read_next_batch().columns]
 
 
 def _require_separable_words(model: SentencePieceProcessor) -> None:

@@ -79,13 +79,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and their decoding."""
-    docs = read_documents(spark, folder)
-    encoder = pieces.build_encoder(docs, tokenizer_file(PIECE_MODEL))
-    return docs.select("doc_id", encoder.round_trip().alias("trip")).select(
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return pieces.encode(docs, tokenizer_file(PIECE_MODEL), round_trip=True).select(
         "doc_id",
-        F.size("trip.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("trip.ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

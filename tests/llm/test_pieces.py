@@ -20,27 +20,46 @@ def library(model_file):
     return SentencePieceProcessor(model_file=model_file)
 
 
-@pytest.mark.parametrize("max_chunks", [0, 50, 300_000])
-def test_ids_equal_the_librarys_whatever_the_table_holds(spark, model_file, library, max_chunks):
+@pytest.mark.parametrize("options", [{}, {"block_bytes": 1_000, "waves": 2}], ids=str)
+def test_ids_equal_the_librarys_however_the_work_is_cut(
+    spark, settings, model_file, library, options
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     rng = random.Random(0)
     scraps = [*" ▁\n\t.1é🎬‖", "  ", " " * 17, "the", "ing", "\ufffd"]
     texts = ["".join(rng.choices(scraps, k=rng.randrange(14))) for _ in range(2_000)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, prose(0, 100_000)]
-    docs = documents(spark, texts).withColumns({"chunk": F.lit(1), "uses": F.lit(2)})
-    encoder = pieces.build_encoder(docs, model_file, max_chunks)
-    encoded = docs.withColumn("ids", encoder.encode())
-    rows = sorted(encoded.select("doc_id", "ids", encoder.decode("ids")).collect())
+    extras = {name: F.lit(name) for name in ("chunk", "block", "row", "a.b", "ids", "decoded")}
+    encoded = pieces.encode(documents(spark, texts).withColumns(extras), model_file, **options)
+    assert encoded.columns == ["doc_id", "chunk", "block", "row", "a.b", "ids"]
+    rows = sorted(encoded.select("doc_id", "ids", pieces.decoded("ids", model_file)).collect())
     expected = library.encode([text or "" for text in texts])
     assert [row[1] for row in rows] == expected
     assert [row[2] for row in rows] == [library.decode(ids) if ids else "" for ids in expected]
 
 
-def test_a_table_built_from_no_rows_still_encodes(spark, model_file, library):
-    encoder = pieces.build_encoder(documents(spark, []), model_file)
-    assert documents(spark, []).select(encoder.encode()).collect() == []
-    nothing = encoder.decode(F.lit(None).cast("array<int>"))
-    trip, decoded = documents(spark, ["new words"]).select(encoder.round_trip(), nothing).first()
-    assert (trip, decoded) == ((library.encode("new words"), "new words"), "")
+def test_each_distinct_chunk_of_the_corpus_is_segmented_once(
+    spark, settings, model_file, tmp_path, monkeypatch
+):
+    def noting(codec, chunks):
+        with open(log, "a") as file:
+            file.write(f"{len(chunks)}\n")
+        return segment(codec, chunks)
+
+    log, segment = tmp_path / "segmented", pieces._Codec.segment
+    monkeypatch.setattr(pieces._Codec, "segment", noting)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    texts = [" ".join(prose(seed, 40).split()) for seed in range(60)]
+    pieces.encode(documents(spark, texts), model_file, block_bytes=1, waves=2)
+    assert sum(map(int, log.read_text().split())) == len({*" ".join(texts).split()})
+
+
+def test_no_rows_and_rows_without_any_chunk(spark, model_file):
+    assert pieces.encode(documents(spark, []), model_file, waves=1).collect() == []
+    blank = documents(spark, [None, ""]).select("text")
+    encoded = pieces.encode(blank, model_file, round_trip=True, waves=1)
+    nothing = pieces.decoded(F.lit(None).cast("array<int>"), model_file)
+    assert encoded.select("*", nothing).collect() == [([], "", "")] * 2
 
 
 def test_the_digests_of_the_sample_equal_the_librarys(spark, data_root, library):

@@ -97,7 +97,7 @@ def segments(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataF
 
     Every row is a turn, also a repeated one or one out of order. Turns follow `turn`, null last,
     then role and text. A null role or text is empty, and the null conv_id is one conversation.
-    Other columns are ignored.
+    A text of any length is one segment. Other columns are ignored, and no rows give no segments.
     """
     walked = look_back(
         _turn_rows(turns).withColumn("conversation", F.struct("conv_id")),

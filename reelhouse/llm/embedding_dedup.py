@@ -97,7 +97,7 @@ def near_duplicates(
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     and vectors of different lengths not with each other. Rows without an id are left out; of rows
-    that share one, the greatest usable vector counts. Other columns are ignored.
+    that share one, the greatest usable vector counts. Other columns are ignored; no rows give none.
     """
     if not (0 < threshold < 1 and 0 < miss < 1):
         raise ValueError("The threshold and the chance of a miss must lie between 0 and 1")

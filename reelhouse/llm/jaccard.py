@@ -51,7 +51,8 @@ def near_duplicates(
 
     A text of fewer than `shingle_words` words is one shingle. A null or blank text has none and
     links with nothing. Rows without an id are left out; of rows that share one, the text with the
-    most shingles counts. Other columns are ignored.
+    most shingles counts. A very long text counts with all its shingles, and an index just at the
+    threshold links. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent")

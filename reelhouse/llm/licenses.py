@@ -36,7 +36,7 @@ def scan(
     those of the `others`. `score` is that of the best span, and 0 without any.
 
     There is one row per distinct id and text; a null id is an id like any other, and a null text
-    is empty. Other columns are ignored.
+    is empty. A text of any length is scanned whole. Other columns are ignored; no rows give none.
     """
     is_base = F.col("verbatim") & (F.col("template") < len(base))
 

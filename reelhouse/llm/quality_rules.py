@@ -64,7 +64,8 @@ def screen(
 
     A null text has no words and so fails. A null stratum is a stratum. Repeated rows get the same
     verdict, but count once as evidence. Null ids and null or contradicting labels teach nothing.
-    Other columns are ignored.
+    A text of any length is measured whole, and one just at a cutoff passes. Other columns are
+    ignored, and no rows give no rows.
     """
     measured = materialized(measure(docs, stratum))
     return judge(measured, calibrate(measured, labels, risk, error))

@@ -45,6 +45,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert all(row.lossless and row.n_tokens == len(row.ids) for row in outputs[-1].collect())
 
 
+def test_the_later_stages_take_the_odd_rows_that_the_rules_would_have_stopped(spark, tmp_path):
+    rows = [(i, text, None, None) for i, text in enumerate(ODD_TEXTS)]
+    docs = frame(spark, [*rows, rows[4], (None, "no id", None, None)], DOCS)
+    for _, stage in corpus_pipeline.STAGES[2:]:
+        docs = materialized(stage(spark, docs.withColumn("ids", F.lit(1)), str(tmp_path)))
+    found = docs.collect()
+    assert Counter(row.doc_id for row in found) == Counter([*range(len(rows)), None])
+    assert {row.doc_id for row in found if not row.ids} == {0, 1}
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     frame(spark, [], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))

@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a clean, deduplicated and mixed training corpus.
 
-Each stage takes the documents that the one before kept, and the corpus folder for its labels. Odd
-rows are treated as each operator's docstring says; a null or blank text ends at the quality rules.
+Each stage takes the documents that the one before kept, and the corpus folder for its labels. All
+read whole texts of any length, carry further columns whatever their names (the last one keeps only
+id and source), and turn no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,39 +10,55 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import jaccard, mixing, pieces, quality_rules, queries, toxicity
 from reelhouse.llm.corpus import read_documents, read_table
-from reelhouse.sources.storage import materialized
+from reelhouse.sources.storage import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the compression classifier does not predict to be toxic."""
+    """The documents that the compression classifier does not predict to be toxic.
+
+    Only the text counts, so repeated rows share their fate. A null text scores like an empty one.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~queries.toxicity_holdout())
     return docs.where(toxicity.fit(docs, labels).score() < queries.DECISION_SCORE)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the base rules and the cutoffs certified for their language."""
+    """The documents that pass the base rules and the cutoffs certified for their language.
+
+    Null and blank texts go, as they have under ten words. A null language is one of its own.
+    """
     return quality_rules.without_rejected(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of exact and near copies."""
+    """The document with the smallest id of each group of exact and near copies.
+
+    Null and blank texts are copies of nothing. Rows without an id stay; of a repeated id, one does.
+    """
     return jaccard.without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document 0 to 3 times, so that the sources' words follow their weights."""
+    """Each document 0 to 3 times, so that the sources' words follow their weights.
+
+    A null source is one of its own, a null text has no words, and rows of one id go together.
+    """
     return mixing.plan(docs, queries.graded_weights).sample(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece `ids`, and whether decoding them gives its text back unchanged."""
-    encoder = pieces.build_encoder(docs, queries.tokenizer_file(queries.PIECE_MODEL))
-    return docs.select("doc_id", "source", "text", encoder.round_trip().alias("trip")).select(
+    """Each row's SentencePiece `ids`, and whether decoding them gives its text back unchanged.
+
+    Every row stays, and the repeats that mixing made are encoded once. A null text has no ids and
+    comes back empty, which is a change.
+    """
+    rows = docs.select("doc_id", "source", "text", F.sha2("text", 256).alias("digest"))
+    return pieces.encode(rows, queries.tokenizer_file(queries.PIECE_MODEL), round_trip=True).select(
         "doc_id",
         "source",
-        F.size("trip.ids").cast("long").alias("n_tokens"),
-        "trip.ids",
-        F.col("trip.decoded").eqNullSafe(F.col("text")).alias("lossless"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2("decoded", 256).eqNullSafe(F.col("digest")).alias("lossless"),
     )
 
 
@@ -55,9 +72,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each reads what the last wrote to the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to `documents`. Each reads what the last wrote to the shared folder.
+
+    A stage's output is removed once the next is written, so at most two exist at a time.
+    """
+    docs, earlier = read_documents(spark, sf_dir), None
     *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = materialized(stage(spark, docs, sf_dir))
+    for name, stage in filters:
+        scratch = Scratch(spark, name)
+        docs = scratch.keep(stage(spark, docs, sf_dir))
+        if earlier:
+            earlier.drop()
+        earlier = scratch
     return last(spark, docs, sf_dir)

@@ -208,6 +208,12 @@ class Scratch(OwnFolder):
         rows.write.parquet(path, compression=compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def discard(self, name: str) -> None:
+        """Remove one subfolder early, to free its space."""
+        if not re.fullmatch(r"[\w=-]+", name):
+            raise ValueError(f"{name!r} is not the name of a subfolder")
+        self._file_system.delete(self._location.suffix(f"/{name}"), True)
+
     def __enter__(self) -> "Scratch":
         return self
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -49,6 +49,7 @@ _PART = pa.schema(
     {"block": pa.int64(), "part": pa.int32(), "packed": pa.binary(), "chunks": pa.list_(pa.utf8())}
 )
 _PACKED_PART = "block long, part int, packed binary"
+_PART_COLUMNS = f"{_PACKED_PART}, chunks array<string>"
 
 
 class _Codec:
@@ -108,17 +109,22 @@ def encode(
     row = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = docs.drop("ids", "decoded").select(row, "text")
 
-    scratch, cut = Scratch(spark, "pieces"), partial(_cut_blocks, model, block_bytes, waves)
-    parts = scratch.keep(rows.mapInArrow(cut, f"{_PACKED_PART}, chunks array<string>"), "zstd")
+    cut, kept, extent = Scratch(spark, "chunks"), Scratch(spark, "pieces"), Observation()
+    parts = rows.mapInArrow(partial(_cut_blocks, model, block_bytes, waves), _PART_COLUMNS)
+    counted = parts.observe(extent, F.count_if(F.col("part") == _WAVE_LIST).alias("blocks"))
+    counted.write.parquet(cut.path, "append", partitionBy="part", compression="zstd")
+    parts, answers = spark.read.schema(parts.schema).parquet(cut.path), []
     with prompt_shuffle_cleanup(spark):
-        asked = (parts.where(F.col("part") == wave) for wave in range(waves))
-        answers = [scratch.keep(_answers(own, model)) for own in asked]
+        for wave in range(waves):
+            answers.append(kept.keep(_answers(parts.where(F.col("part") == wave), model)))
+            cut.discard(f"part={wave}")
 
+    numbered = parts.where(F.col("part").isin(_WAVE_LIST, _SLICE)).drop("chunks")
     added = [F.array(F.lit(None).cast("int")).alias("ids"), F.col("text").alias("decoded")]
     schema = rows.select("row", *added[: 1 + round_trip]).schema
     return (
-        reduce(DataFrame.union, answers, parts.drop("chunks").dropna())
-        .repartition("block")
+        reduce(DataFrame.unionByName, answers, numbered)
+        .repartitionByRange(max(extent.get["blocks"], 1), "block")
         .sortWithinPartitions("block", "part")
         .mapInArrow(partial(_joined_back, model, schema.names), schema)
         .select("row.*", *schema.names[1:])
@@ -161,7 +167,7 @@ def _cut_blocks(
 
         packed, known = [(_WAVE_LIST, _packed(wave_of))], 0
         for *own, places in zip(rows, copies, bounds, numbers):
-            packed.append((_SLICE, _packed(*own, [known], _narrowed(places, known))))
+            packed.append((_SLICE, _packed(*own, [known], *_narrowed(places, known))))
             known = max(known, int(places.max(initial=-1)) + 1)
         records = [{"block": block, "part": part, "packed": data} for part, data in packed]
         yield pa.RecordBatch.from_pylist(records, _PART)
@@ -186,7 +192,9 @@ def _answers(asked: DataFrame, model: bytes) -> DataFrame:
 
     def pack(answered: pa.Table) -> pa.Table:
         ids = answered.sort_by("place")["ids"].combine_chunks()
-        return answered.select(["block", "part"])[:1].append_column("packed", [[_packed(ids)]])
+        flat, sizes = ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy()
+        packed = _packed(*(own.astype(np.min_scalar_type(own.max())) for own in (flat, sizes)))
+        return answered.select(["block", "part"])[:1].append_column("packed", [[packed]])
 
     return (
         asked.select("block", "part", F.posexplode("chunks").alias("place", "chunk"))
@@ -210,29 +218,36 @@ def _joined_back(
             answers, table = [pa.array([], _IDS)], None
             answer_of = np.argsort(np.argsort(arrays[0].to_numpy(), kind="stable"))
         elif part != _SLICE:
-            answers.append(arrays[0].cast(_IDS))
+            answers.append(lists_of(arrays[0].cast(pa.int32()), arrays[1].to_numpy()))
         else:
             table = pa.concat_arrays(answers).take(answer_of) if table is None else table
-            rows, copies, bounds, known, narrow = arrays
-            placed = table.take(_widened(narrow.to_numpy(), known[0].as_py()))
+            rows, copies, bounds, known, *narrow = arrays
+            placed = table.take(_widened([own.to_numpy() for own in narrow], known[0].as_py()))
             ends = offsets_of(pc.list_value_length(placed).to_numpy())
             ids = lists_of(placed.flatten(), np.diff(ends[bounds.to_numpy()]))
             found = [ids, codec.decode(ids)] if "decoded" in names else [ids]
             yield pa.record_batch([rows, *(column.take(copies) for column in found)], names)
 
 
-def _narrowed(numbers: np.ndarray, known: int) -> np.ndarray:
-    """Chunk numbers in a form that compresses well: byte by byte, and 0 for a chunk's first use.
+def _narrowed(numbers: np.ndarray, known: int) -> Iterator[np.ndarray]:
+    """Chunk numbers in arrays of 1, 2 and 4 bytes, whose greatest value refers to the next array.
 
-    Chunks are numbered in the order of first use, and `known` of them were used before these.
+    Chunks are numbered in the order of first use, so common ones mostly have small numbers. `known`
+    of them were used before these, and a first use needs no number: it is written as 0.
     """
     is_new = numbers > np.maximum.accumulate(np.append(known - 1, numbers))[:-1]
-    return np.where(is_new, 0, numbers + 1).astype("<u4").view(np.uint8).reshape(-1, 4).T.ravel()
+    rest = np.where(is_new, 0, numbers.astype(np.int64) + 1)
+    for kind in map(np.iinfo, (np.uint8, np.uint16, np.uint32)):
+        yield np.minimum(rest, kind.max).astype(kind.dtype)
+        rest = rest[rest >= kind.max]
 
 
-def _widened(narrow: np.ndarray, known: int) -> np.ndarray:
+def _widened(narrow: list[np.ndarray], known: int) -> np.ndarray:
     """The inverse of `_narrowed`."""
-    stored = narrow.reshape(4, -1).T.ravel().view("<u4").astype(np.int64)
+    stored = np.arange(0)
+    for own in reversed(narrow):
+        referred, stored = stored, own.astype(np.int64)
+        stored[own == np.iinfo(own.dtype).max] = referred
     return np.where(stored == 0, known + np.cumsum(stored == 0), stored) - 1
 
 

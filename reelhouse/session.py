@@ -28,6 +28,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lists, days and stream batches repeat the same plans; the default keeps only 100 compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Batches are buffered on both sides, and Python workers keep the memory that they once used.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
     # Recording Python call sites costs several calls to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

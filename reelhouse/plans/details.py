@@ -14,11 +14,11 @@ from reelhouse.session import side_by_side
 from reelhouse.sources import documents, pages
 from reelhouse.sources.feeds import CHANGES
 from reelhouse.sources.storage import Scratch, materialized
-from reelhouse.sources.tables import Table, TableSpec, by_date
+from reelhouse.sources.tables import TableSpec, by_date
 
 RUN_TIME = time(9, 30)
 # A daily merge compacts a partition once that has this many small files.
-COMPACT_FROM = 4
+COMPACT_FROM = 16
 
 BACKFILL_MISSES = TableSpec(
     "bronze/backfill_misses",
@@ -75,7 +75,7 @@ def wanted_ids(known_ids: DataFrame, changed: DataFrame, bronze: DataFrame) -> D
 
 
 def load_details(lake: Lake, run_ts: datetime, finish: bool = True) -> None:
-    """Append the movies that have no details yet, then merge those that the change feed names.
+    """Append the movies that have no details yet, and merge those that the change feed names.
 
     Each id is fetched once. A merge keeps `job_date`, the time of the first load. Ids that give no
     movie are reported and change nothing, so a missing one is tried again by the next run.
@@ -93,9 +93,9 @@ def load_details(lake: Lake, run_ts: datetime, finish: bool = True) -> None:
 
         def store() -> None:
             refreshed = documents.movies(fetched.where("stored"), F.lit(run_ts))
+            unseen = _new_rows(fetched.where("NOT stored"), run_ts)
             with bronze.revision():
-                _append_movies(bronze, fetched.where("NOT stored"), run_ts)
-                bronze.update(refreshed.drop("job_date"), ["id"])
+                bronze.update(refreshed.drop("job_date"), ["id"], new=unseen)
                 bronze.compact(COMPACT_FROM)
 
         side_by_side(lake.spark, store, lambda: lake.report("unloaded_ids", day, _misses(fetched)))
@@ -123,7 +123,8 @@ def backfill(lake: Lake, run_ts: datetime, batches: int, stop_after: int | None
             ids = backlog.where(F.col("batch") == batch)
             responses = present_in(extract.detail_responses(lake, ids, day), ids, ["movie_id"])
             fetched = scratch.keep(_assessed(ids, responses, day))
-            _append_movies(bronze, fetched, run_ts)
+            if not (movies := _new_rows(fetched, run_ts)).isEmpty():
+                bronze.append(movies, partitions=1)
             misses.append(_misses(fetched), partitions=1)
     if remaining[:stop_after] == remaining:
         extract.finish_fetch(lake, day)
@@ -155,7 +156,5 @@ def _misses(fetched: DataFrame) -> DataFrame:
     return fetched.where(F.col("outcome") != documents.OK).select(*BACKFILL_MISSES.columns)
 
 
-def _append_movies(bronze: Table, fetched: DataFrame, run_ts: datetime) -> None:
-    movies = documents.movies(fetched, F.lit(run_ts))
-    if not movies.isEmpty():
-        bronze.append(movies.withColumn("row_id", F.lit(None)), partitions=1)
+def _new_rows(fetched: DataFrame, run_ts: datetime) -> DataFrame:
+    return documents.movies(fetched, F.lit(run_ts)).withColumn("row_id", F.lit(None))

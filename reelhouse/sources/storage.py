@@ -87,7 +87,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:

@@ -203,11 +203,13 @@ class Table(ABC):
         count: int,
         rows: DataFrame,
         partitions: int,
+        is_small: bool = False,
     ) -> DataFrame:
         """`rows`, and what `tiny` and `large` files hold apart from the `count` `keys`, arranged.
 
         The survivors of large files go from their scan to the new files without a shuffle. Those
         of tiny files are shuffled in with the new rows, or every merge would leave more of them.
+        If the merge `is_small`, no partition needs splitting, which saves sampling its ranges.
         """
         tiny, large = (
             lookup(stored, for_joining(keys, count), keys.columns, "left_anti")
@@ -217,7 +219,10 @@ class Table(ABC):
         if count > _MAX_BROADCAST_KEYS:
             # The join has dealt the survivors by key, so each task would write to every partition.
             return self._arranged(shuffled.union(large), partitions)
-        return self._arranged(shuffled, partitions).union(self._arranged(large, shuffle=False))
+        shuffled = self._arranged(shuffled, partitions, shuffle=not is_small)
+        if is_small and self._folders:
+            shuffled = shuffled.repartition(_shuffle_tasks(self.spark), *self._folders)
+        return shuffled.union(self._arranged(large, shuffle=False))
 
     def _format(self, writer: DataFrameWriter) -> DataFrameWriter:
         options = {**self.spec.format.write_options, **_MARK_FINISHED}
@@ -249,13 +254,17 @@ def for_joining(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys.distinct()
 
 
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:
     """Give each task one range of `order`. A hash of the row comes last, to split a hot key.
 
     Spark merges tasks that have few bytes. That is ruled out if they have many folders to write.
     """
     bounds = [*order, F.xxhash64(*rows.columns)]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _shuffle_tasks(rows.sparkSession)
     if partitions and partitions >= tasks:
         return rows.repartitionByRange(tasks, *bounds)
     return rows.repartitionByRange(*bounds)

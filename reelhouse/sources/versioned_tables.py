@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import merge
 from reelhouse.operators.joins import lookup
-from reelhouse.session import side_by_side
+from reelhouse.session import in_background, side_by_side
 from reelhouse.sources import storage
-from reelhouse.sources.schemas import Columns, no_rows
+from reelhouse.sources.schemas import Columns, conformed, no_rows
 from reelhouse.sources.tables import Table, TableSpec
 from reelhouse.sources.versions import Version, Versions
 
+# So many changed rows, and matched files of so many bytes, are little enough work for any one task.
+_SMALL_MERGE_KEYS, _SMALL_MERGE_BYTES = 100_000, 32 << 20
+
 _turns: WeakValueDictionary[str, threading.RLock] = WeakValueDictionary()
 _turns_guard = threading.Lock()
 
@@ -51,6 +54,7 @@ class VersionedTable(Table):
         self.versions = Versions(spark, root, spec.name)
         self._root = root
         self._draft: _Draft | None = None
+        self._last_scan: tuple[list[str], DataFrame | None] = [], None
 
     def files(self, labels: Iterable[str] | None = None) -> dict[str, int]:
         """The table's files, or those of some partitions: paths below the root, and their bytes."""
@@ -129,22 +133,31 @@ class VersionedTable(Table):
 
         `source` must hold each key once. It is read several times, so stage it if it is costly.
         """
-        self.replace_keys(source.select(*keys), source)
+        with self.revision():
+            if self.files():
+                self.replace_keys(source.select(*keys), source)
+                return
+            with in_background(self.spark, merge.unique_keys(source, keys).count):
+                self._insert(source)
 
-    def update(self, source: DataFrame, keys: Sequence[str]) -> None:
+    def update(self, source: DataFrame, keys: Sequence[str], new: DataFrame | None = None) -> None:
         """Overwrite the columns that `source` has in all rows of its keys, nulls included.
 
         Other columns are preserved, and source rows without a match ignored. `source` must hold
-        each key once, and lack the column that the table is partitioned by.
+        each key once, and lack the column that the table is partitioned by. Whole rows that are
+        known to be `new` are inserted by the same write.
         """
         partitioning = self.spec.partitioning
         if partitioning and partitioning.source in set(source.columns) - set(keys):
             raise ValueError("An update cannot move rows to other partitions; use upsert")
+        new = self.empty() if new is None else conformed(new, self.spec.columns)
         with self.revision():
             count, matched = self._matches(source.select(*keys))
             if matched:
                 updated = merge.updated_rows(self._read_files(matched), source, keys)
-                self._rewrite(matched, source.select(*keys), count, updated)
+                self._rewrite(matched, source.select(*keys), count, updated.union(new))
+            elif not new.isEmpty():
+                self.append(new)
 
     def delete(self, keys: DataFrame) -> None:
         """Take out all rows of the distinct `keys`."""
@@ -159,7 +172,7 @@ class VersionedTable(Table):
             if matched:
                 self._rewrite(matched, keys, count, rows)
             elif count:
-                self.append(rows, self.spec.partitioning and len(self.partitions_of(rows)))
+                self._insert(rows)
 
     def compact(self, min_files: int = 2, small_bytes: int | None = None) -> None:
         """Rewrite the small files of each partition that has `min_files` of them into fewer.
@@ -173,6 +186,9 @@ class VersionedTable(Table):
                 rows = self._arranged(self._read_files(small), shuffle=False)
                 self._write(rows.hint("rebalance", *self._folders), instead_of=small)
 
+    def _insert(self, rows: DataFrame) -> None:
+        self.append(rows, len(self.partitions_of(rows)) if self.spec.partitioning else None)
+
     def _crowded(self, min_files: int, small_bytes: int | None) -> list[str]:
         limit, small = small_bytes or storage.open_cost(self.spark), defaultdict(list)
         for path, size in self.files().items():
@@ -204,7 +220,9 @@ class VersionedTable(Table):
         tiny = {path for path, size in matched.items() if size < limit}
         parts = self._read_files(tiny), self._read_files(matched.keys() - tiny)
         partitions = len(set(map(self._label, matched)))
-        self._write(self._merged(*parts, keys, count, rows, partitions), instead_of=matched)
+        is_small = count <= _SMALL_MERGE_KEYS and sum(matched.values()) <= _SMALL_MERGE_BYTES
+        merged = self._merged(*parts, keys, count, rows, partitions, is_small)
+        self._write(merged, instead_of=matched)
 
     def _write(self, arranged: DataFrame, instead_of: Iterable[str] = ()) -> dict[str, int]:
         draft = self._draft
@@ -242,7 +260,13 @@ class VersionedTable(Table):
         return reduce(DataFrame.union, scans or [no_rows(self.spark, columns)])
 
     def _read_files(self, files: Collection[str]) -> DataFrame:
-        return self._load(self._paths(files)) if files else self.empty()
+        if not files:
+            return self.empty()
+        # The steps of a merge ask for the same files in a row, and Spark looks each of them up.
+        (known, scan), paths = self._last_scan, self._paths(files)
+        if paths != known:
+            self._last_scan = paths, (scan := self._load(paths))
+        return scan
 
     def _paths(self, files: Iterable[str]) -> list[str]:
         return [f"{self._root}/{path}" for path in sorted(files)]

@@ -129,6 +129,17 @@ def test_a_merge_rewrites_only_the_files_with_a_match(lake, rows, settings, larg
     assert rows_of(opened(lake)) == [(key, *row) for key, row in expected.items() if key // 10 != 1]
 
 
+def test_an_update_inserts_new_rows_by_the_same_write_and_a_first_load_checks_its_keys(lake, rows):
+    table = lake.table(DAILY)
+    with pytest.raises(Exception, match="repeats the key"):
+        table.upsert(rows(range(1)).union(rows(range(1))), ["id"])
+    assert not data_files(table.path)
+    table.update(rows(range(0)).drop("loaded"), ["id"], new=rows(range(2)))
+    table.update(rows(range(1), "new").drop("loaded"), ["id"], new=rows(range(2, 3), "new", D2))
+    assert rows_of(opened(lake)) == [(0, "new", D1), (1, "old", D1), (2, "new", D2)]
+    assert len({file.parent.parent for file in current_files(table)}) == 1
+
+
 def test_more_keys_than_can_be_broadcast_give_the_same_rows(lake, rows, settings, monkeypatch):
     monkeypatch.setattr("reelhouse.sources.tables._MAX_BROADCAST_KEYS", 0)
     settings({"spark.sql.files.openCostInBytes": "100"})

@@ -176,7 +176,7 @@ def shared_folder(spark: SparkSession) -> str:
 class OwnFolder:
     """A folder that belongs to this run, because its name is `prefix` plus a random suffix.
 
-    These are the only folders that the library ever removes, as `remove_own` has the only files.
+    These are the only folders that the library ever removes. For single files, see `remove_own`.
     """
 
     def __init__(self, spark: SparkSession, prefix: str):

@@ -207,6 +207,8 @@ class VersionedTable(Table):
             stored = self._read_files(files).select(*keys.columns, file)
             holders = lookup(stored, keys, keys.columns, "left_semi").select("_file").distinct()
             found = {_identity(unquote(uri)) for (uri,) in holders.collect()}
+            if unknown := found - set(map(_identity, files)):
+                raise RuntimeError(f"Cannot tell which files of {self.path} these are: {unknown}")
             return {path: size for path, size in files.items() if _identity(path) in found}
 
         count = merge.unique_keys(keys, keys.columns).count

@@ -255,7 +255,7 @@ def _packed(*arrays) -> bytes:
     """Arrays as one compressed value, which is far smaller in a shuffle than Spark's own arrays."""
     columns = [lists_of(array, [len(array)]) for array in arrays]
     batch, sink = pa.record_batch(columns, [*map(str, range(len(arrays)))]), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9), use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write(batch)
     return sink.getvalue().to_pybytes()

@@ -5,6 +5,9 @@ Each of several tables hashes a vector to the signs of its projections on random
 task can work on. At first a vector enters its tiles only as a *sketch* of 128 further signs. The
 vector itself follows only where a similar sketch was met, and is compared there exactly.
 
+A tight family is proved to be a clique beforehand (see `cores`). Its vectors get blocks of their
+own, which meet the bucket's other blocks but not each other.
+
 A larger corpus needs more tables, and each table shuffles a row per vector. So the tables are
 worked off in *waves*, and only one wave's shuffle files exist at a time.
 """
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import lists_of, run_starts
+from reelhouse.llm.cores import tight_families
 from reelhouse.llm.links import STARS, components, link_counts, stars
 from reelhouse.operators.joins import lookup, present_in
 from reelhouse.session import prompt_shuffle_cleanup
@@ -111,10 +115,12 @@ def near_duplicates(
         planes = Hyperplanes.sized_for(count, threshold, miss, seed)
         waves = planes.waves(wave_tables)
         with staged(_hashed(distinct, planes)) as hashed:
-            seats = [_promising_seats(hashed, count, own, planes, block, scratch) for own in waves]
+            cores = tight_families(hashed, distinct, threshold, scratch)
+            marked = hashed.join(cores.select("id", F.col("root").alias("core")), "id", "left")
+            seats = [_promising_seats(marked, count, own, planes, block, scratch) for own in waves]
         candidates = scratch.keep(present_in(distinct, reduce(DataFrame.union, seats), ["id"]))
         links = [scratch.keep(_verified(own, candidates, planes, threshold)) for own in seats]
-        found = reduce(DataFrame.union, links)
+        found = reduce(DataFrame.union, links, cores)
 
         rows = lookup(members, distinct.drop("vector"), ["fingerprint"])
         linked = components(found).join(link_counts(found), "id")
@@ -182,17 +188,19 @@ def _promising_seats(
         .withColumn("table", F.col("table") + wave.start)
         .drop("buckets")
     )
-    crowded = scratch.keep(
-        placed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block).alias("n")).where("n > 1")
-    )
-    blocks = F.coalesce("n", F.lit(1))
+    crowded = scratch.keep(_crowded(placed, block))
+    inner, outer = F.zeroifnull("core_blocks"), F.coalesce("rest_blocks", F.lit(1))
+    is_inner, draw = F.col("core") == F.col("main_core"), F.xxhash64("id")
+    own = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    met = F.when(is_inner, outer).otherwise(outer + inner)
     seats = (
         lookup(placed, crowded, _BUCKET)
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .where(outer > 0)
+        .withColumn("block", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .select("id", "dimension", "block", *_TILE, "sketch")
+        .select("id", "core", "dimension", "block", *_TILE, "sketch")
     )
     seat = seats.drop("sketch").schema
     least_cosine = 1 - (2 * planes.sketch_slack + 1) / SKETCH_BITS
@@ -200,15 +208,36 @@ def _promising_seats(
     def screen(rows: pa.Table) -> pa.Table:
         sketches = np.frombuffer(b"".join(rows["sketch"].to_numpy()), np.uint8)
         signs = np.unpackbits(sketches).reshape(-1, SKETCH_BITS) - np.float32(0.5)
-        met = np.zeros(len(rows), bool)
+        promising = np.zeros(len(rows), bool)
         for left, right in _close_seats(rows, signs, least_cosine):
-            met[left] = met[right] = True
-        return rows.select(seat.names).filter(met)
+            promising[left] = promising[right] = True
+        return rows.select(seat.names).filter(promising)
 
-    taken = count * len(wave) + _total(crowded, "n * n") * block
+    seated_blocks = _total(crowded, "rest_blocks * (rest_blocks + 2 * core_blocks)")
+    taken = count * len(wave) + seated_blocks * block
     return scratch.keep(_bundled(seats, taken * SKETCH_BITS).applyInArrow(screen, seat))
 
 
+def _crowded(placed: DataFrame, block: int) -> DataFrame:
+    """The buckets of more than a `block`, with the `main_core` that most of their vectors lie in,
+    the `core_blocks` that those fill and the `rest_blocks` that the others do."""
+    cored = F.when(F.col("core").isNotNull(), F.col("count"))
+    total, main = F.sum("count"), F.zeroifnull(F.max(cored))
+    return (
+        placed.groupBy(*_BUCKET, "core")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(
+            total.alias("total"),
+            F.max_by("core", cored).alias("main_core"),
+            F.ceil(main / block).alias("core_blocks"),
+            F.ceil((total - main) / block).alias("rest_blocks"),
+        )
+        .where(F.col("total") > block)
+        .drop("total")
+    )
+
+
 def _verified(
     seats: DataFrame, distinct: DataFrame, planes: Hyperplanes, threshold: float
 ) -> DataFrame:
@@ -242,19 +271,32 @@ def _close_seats(
     rows: pa.Table, vectors: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In bounded portions, the pairs of `rows` that a tile compares and whose cosine is enough."""
+    cores, norms = pc.coalesce(rows["core"], rows["id"]).to_numpy(), np.linalg.norm(vectors, axis=1)
+    for low, high in _tile_sides(rows):
+        cosines = vectors[low] @ vectors[high].mT / (norms[low][:, :, None] * norms[high][:, None])
+        close = (cosines >= threshold) & (cores[low][:, :, None] != cores[high][:, None])
+        tile, first, second = np.nonzero(np.triu(close, 1) if low is high else close)
+        yield low[tile, first], high[tile, second]
+
+
+def _tile_sides(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Stacks of tiles of one shape, as the places in `rows` of their low and their high block.
+
+    Where a block meets itself, both are the same array.
+    """
     keys = [rows[name].to_numpy() for name in _TILE]
-    order, blocks, within_block = np.lexsort(keys), rows["block"].to_numpy(), keys[2] == keys[3]
+    is_high = (rows["block"].to_numpy() == keys[3]).astype(np.int64)
+    order = np.lexsort([is_high, *keys])
     starts = run_starts(*(key[order] for key in keys))
-    sizes, norms = np.diff(starts, append=len(rows)), np.linalg.norm(vectors, axis=1)
+    sizes, one_block = np.diff(starts, append=len(rows)), (keys[2] == keys[3])[order[starts]]
+    splits = np.where(one_block, -1, sizes - np.add.reduceat(is_high[order], starts))
     for size in np.unique(sizes):
-        equal = order[starts[sizes == size, None] + np.arange(size)]
-        for tiles in np.array_split(equal, min(equal.size * size // _WORKING_SET + 1, len(equal))):
-            stack, lengths = vectors[tiles], norms[tiles]
-            cosines = stack @ stack.mT / (lengths[:, :, None] * lengths[:, None, :])
-            tile, first, second = np.nonzero(np.triu(cosines >= threshold, 1))
-            left, right = tiles[tile, first], tiles[tile, second]
-            own = within_block[left] | (blocks[left] != blocks[right])
-            yield left[own], right[own]
+        own_starts, own_splits = starts[sizes == size], splits[sizes == size]
+        for split in np.unique(own_splits):
+            equal = order[own_starts[own_splits == split, None] + np.arange(size)]
+            stacks = min(equal.size * size // _WORKING_SET + 1, len(equal))
+            for tiles in np.array_split(equal, stacks):
+                yield (tiles, tiles) if split < 0 else (tiles[:, :split], tiles[:, split:])
 
 
 def _first_meetings(

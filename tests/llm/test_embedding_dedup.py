@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.llm import queries, queries_sql
+from reelhouse.llm import embedding_dedup, queries, queries_sql
 from reelhouse.llm.embedding_dedup import Hyperplanes, near_duplicates
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import frame, linked
@@ -46,6 +46,38 @@ def test_every_close_pair_that_shares_a_bucket_is_linked_once(spark, vectors, wa
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def brute_force(vectors):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return linked(range(len(units)), np.argwhere(np.triu(units @ units.T >= 0.95, 1)).tolist())
+
+
+def test_a_tight_family_is_linked_without_comparing_its_members(spark, monkeypatch):
+    rng, verified, verify = np.random.default_rng(3), [], embedding_dedup._verified
+
+    def counting(seats, *rest):
+        verified.append(seats.count())
+        return verify(seats, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "_verified", counting)
+    centre = rng.normal(size=64)
+    made = [at_cosine(rng, centre, 0.995) for _ in range(2_000)] + [*rng.normal(size=(500, 64))]
+    found = near_duplicates(frame(spark, enumerate(np.array(made).tolist()), VECTORS)).collect()
+    expected = {i: (1_999, 0) if i < 2_000 else (0, i) for i in range(2_500)}
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found} == expected
+    assert sum(verified) < 2_000
+
+
+def test_families_with_copies_and_a_fringe_keep_their_exact_links(spark):
+    rng = np.random.default_rng(4)
+    centres = [first := rng.normal(size=32), at_cosine(rng, first, 0.9), rng.normal(size=32)]
+    made = [at_cosine(rng, own, rng.uniform(0.98, 1)) for own in centres for _ in range(150)]
+    made = rng.permutation(made + made[::9] + [*rng.normal(size=(100, 32))])
+    scaled = np.ldexp(made, rng.choice([-900, 0, 0, 900], (len(made), 1)))
+    table = frame(spark, enumerate(scaled.tolist()), VECTORS)
+    found = near_duplicates(table, miss=1e-9, block=32, wave_tables=50).collect()
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found} == brute_force(made)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (None, [1.0, 2.0])]

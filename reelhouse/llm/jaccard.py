@@ -6,9 +6,9 @@ After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search" (202
 2. The rest are partitioned into bounded groups of similar sets. Each group stores its token union.
 3. The matrix of tokens by groups tells which groups a set has to ask. Its overlap with such a
    group's union bounds its overlap with every member, and only if that qualifies is the group
-   opened and compared member by member.
+   opened and compared member by member. Groups meet in tiles (see `shelves`), not pair by pair.
 
-No step is probabilistic, apart from taking equal 64-bit hashes for equal shingles.
+No step is probabilistic, apart from taking equal hashes of 64 bits or more for equal values.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm import shelves
 from reelhouse.llm.batches import lists_of, over_texts, prefer_small_batches, text_slices
 from reelhouse.llm.corpus import join_narrow
 from reelhouse.llm.expressions import let
@@ -32,6 +33,8 @@ from reelhouse.sources.storage import Scratch, materialized
 _GROUP_TOKENS = 200_000
 # A set's smallest hashes are a random sample of it that similar sets mostly share.
 _SAMPLE = 16
+# The groups that probe one token are paired up with its rivals in lanes of about this many.
+_LANE_GROUPS = 256
 
 
 def near_duplicates(
@@ -188,15 +191,15 @@ def _linked(groups: DataFrame, percent: int, count_links: bool, scratch: Scratch
     probes = _per_token(asking)
     leaders = probes.where("early").groupBy("token").agg(F.min("group_id").alias("rival_id"))
     first_pairs = scratch.keep(_distinct_pairs(lookup(probes, leaders, ["token"], "inner")))
-    found = scratch.keep(
-        _links_inside(groups, percent).union(_links_between(first_pairs, groups, percent))
-    )
+    between = _links_between(first_pairs, groups, percent, scratch)
+    found = scratch.keep(_links_inside(groups, percent).union(between))
 
     def further_links(camps: DataFrame) -> DataFrame:
-        pairs = scratch.keep(_pairs_apart(camps).join(first_pairs, ["low", "high"], "anti"))
+        apart = _pairs_apart(scratch.keep(_telling_probes(camps)))
+        pairs = scratch.keep(apart.join(first_pairs, ["low", "high"], "anti"))
         if pairs.isEmpty():
             return found.limit(0)
-        return scratch.keep(_links_between(pairs, groups, percent))
+        return scratch.keep(_links_between(pairs, groups, percent, scratch))
 
     if count_links:
         found = found.union(further_links(asking.withColumn("camp", F.col("group_id"))))
@@ -247,14 +250,39 @@ def _with_camps(asking: DataFrame, linked: DataFrame) -> DataFrame:
     return asking.join(askers.groupBy("group_id").agg(camp.alias("camp")), "group_id")
 
 
-def _pairs_apart(camps: DataFrame) -> DataFrame:
-    """The groups of different camps that probe the same token, at least one of them early."""
+def _telling_probes(camps: DataFrame) -> DataFrame:
+    """The probes that bring different camps together, with the number of `lanes` of their token.
+
+    The tokens of a shared passage are mostly probed by the same groups, and would name the same
+    pairs over and over. Of such tokens only the smallest is kept.
+    """
     probes = _per_token(camps, "camp")
-    rivals = probes.where("early").drop("early").toDF("rival_id", "rival_camp", "token")
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "group_id", "early")) for half in ("low", "high")]
+    tokens = (
+        probes.groupBy("token")
+        .agg(
+            F.array(*halves).alias("probed_by"),
+            F.ceil(F.count("*") / _LANE_GROUPS).alias("lanes"),
+            (F.bool_or("early") & (F.min("camp") != F.max("camp"))).alias("telling"),
+        )
+        .where("telling")
+        .groupBy("probed_by", "lanes")
+        .agg(F.min("token").alias("token"))
+    )
+    return lookup(probes, tokens.drop("probed_by"), ["token"], "inner")
+
+
+def _pairs_apart(probes: DataFrame) -> DataFrame:
+    """The groups of different camps that probe the same token, at least one of them early."""
+    names = {"group_id": "rival_id", "camp": "rival_camp"}
+    rivals = probes.where("early").withColumnsRenamed(names)
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    camps = rivals.select("token", "rival_camp", "lanes").distinct()
     return _distinct_pairs(
-        probes.join(rivals.drop("rival_id").distinct(), "token")
+        probes.withColumn("lane", F.pmod(F.xxhash64("group_id"), "lanes"))
+        .join(camps.select("token", "rival_camp", every_lane), ["token", "lane"])
         .where("camp <> rival_camp")
-        .join(rivals, ["token", "rival_camp"])
+        .join(rivals.select("token", "rival_camp", "rival_id"), ["token", "rival_camp"])
     )
 
 
@@ -276,14 +304,7 @@ def _links_inside(groups: DataFrame, percent: int) -> DataFrame:
     return groups.where(F.size("group.ids") > 1).mapInArrow(compare, STARS)
 
 
-def _links_between(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = (map(Group.of_value, batch[name]) for name in ("low_group", "high_group"))
-            found = [first.links_to(second, percent) for first, second in zip(*sides)]
-            yield from pa.concat_tables(found).combine_chunks().to_batches()
-
-    # The low side comes last, when the rows of a much asked group are heavy enough to be split.
-    for side in ("high", "low"):
-        pairs = lookup(pairs, groups.toDF(side, f"{side}_group"), [side], "inner")
-    return pairs.mapInArrow(compare, STARS)
+def _links_between(
+    pairs: DataFrame, groups: DataFrame, percent: int, scratch: Scratch
+) -> DataFrame:
+    return shelves.links(shelves.seats(pairs, groups, scratch), groups, percent)

@@ -1,7 +1,9 @@
 """Documents as sets of hashed word shingles, and how many of those no other document has."""
 
+import itertools
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,8 @@ from reelhouse.llm.batches import (
 
 FINGERPRINT = "struct<size: long, low: long, high: long>"
 _SHINGLES_PER_BUCKET = 1 << 20
+# No sender makes more parcels than this, however large the corpus.
+_FAN_OUT = 4_096
 
 
 class ShingleSets(NamedTuple):
@@ -59,6 +63,83 @@ class ShingleSets(NamedTuple):
         return pa.StructArray.from_arrays([self.sizes, low, high], ["size", "low", "high"])
 
 
+class Hop(NamedTuple):
+    """One leg of the shingles' way to their `buckets`. A parcel is bound for `span` of them."""
+
+    buckets: int
+    span: int
+
+    @classmethod
+    def route(cls, buckets: int) -> list["Hop"]:
+        """The fewest hops that reach single buckets without exceeding the fan-out."""
+        hops = next(hops for hops in itertools.count(1) if _FAN_OUT**hops >= buckets)
+        fan_out = next(width for width in itertools.count(1) if width**hops >= buckets)
+        return [cls(buckets, fan_out**left) for left in reversed(range(hops))]
+
+    @property
+    def columns(self) -> str:
+        """Of a parcel. On the last hop a mark needs no bits for routing, and is half as long."""
+        mark = "int" if self.span == 1 else "long"
+        return f"bucket long, lane long, owners array<long>, counts array<int>, marks array<{mark}>"
+
+    def credit_note(self, sender: int, ids: np.ndarray, credits: np.ndarray) -> pa.RecordBatch:
+        """One parcel without marks, whose `counts` are the credits of its `owners`."""
+        return pa.record_batch(
+            {
+                "bucket": self._address(ids[:1]),
+                "lane": [sender % self.span],
+                "owners": lists_of(ids, [len(ids)]),
+                "counts": lists_of(credits.astype(np.int32), [len(ids)]),
+                "marks": pa.nulls(1, pa.list_(pa.from_numpy_dtype(self._mark))),
+            }
+        )
+
+    def parcels(
+        self, sender: int, ids: np.ndarray, tokens: np.ndarray, owners: np.ndarray
+    ) -> pa.RecordBatch:
+        """A parcel per address, with so many `marks` of each owner in turn, and then those known
+        to be shared. `owners` are places in `ids`; a shared token has the place after the last."""
+        nobody = len(ids)
+        cells = self._address(tokens >> 32) * (nobody + 1) + owners
+        order = np.argsort(cells)
+        starts = run_starts(cells[order])
+        counts = np.diff(starts, append=len(order))
+        addresses, owners = np.divmod(cells[order[starts]], nobody + 1)
+        used, rows = np.unique(addresses, return_inverse=True)
+        owned = owners != nobody
+        owner_counts = np.bincount(rows[owned], minlength=len(used))
+        return pa.record_batch(
+            {
+                "bucket": used,
+                "lane": np.full(len(used), sender % self.span),
+                "owners": lists_of(ids[owners[owned]], owner_counts),
+                "counts": lists_of(counts[owned].astype(np.int32), owner_counts),
+                "marks": lists_of(tokens[order].astype(self._mark), np.bincount(rows, counts)),
+            }
+        )
+
+    def relayed(self, arrived: pa.Table) -> pa.Table:
+        """What the hop before brought to one address and lane, packed anew for this hop."""
+        sender, (notes, parcels) = arrived["lane"][0].as_py(), _notes_and_parcels(arrived)
+        ids, places = np.unique(_flat(parcels, "owners"), return_inverse=True)
+        tokens = _flat(parcels, "marks")
+        owners = np.full(len(tokens), len(ids))
+        owners[_owned(parcels)] = np.repeat(places, _flat(parcels, "counts"))
+        packed = [self.parcels(sender, ids, tokens, owners)]
+        if len(notes):
+            credited, places = np.unique(_flat(notes, "owners"), return_inverse=True)
+            credits = np.bincount(places, _flat(notes, "counts"))
+            packed.append(self.credit_note(sender, credited, credits))
+        return pa.Table.from_batches(packed)
+
+    @property
+    def _mark(self) -> type:
+        return np.int32 if self.span == 1 else np.int64
+
+    def _address(self, keys: np.ndarray) -> np.ndarray:
+        return keys % self.buckets // self.span
+
+
 def private_counts(docs: DataFrame, width: int, shingles: int) -> DataFrame:
     """(`doc_id`, `private`): at least so many of the document's shingles occur in no other row.
 
@@ -67,19 +148,25 @@ def private_counts(docs: DataFrame, width: int, shingles: int) -> DataFrame:
     large groups of copies make no hot bucket. A bucket takes back the credit for those that another
     slice has too, which are the few. A shingle travels as its bucket's number and 32 bits; if two
     collide, both merely look shared.
+
+    With very many buckets, a slice would send each a parcel of a single shingle. So parcels then
+    go to ranges of buckets first. There each lane gathers about a bucket's worth and passes it on.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(shingles / _SHINGLES_PER_BUCKET), tasks)
+    first, *later = Hop.route(max(math.ceil(shingles / _SHINGLES_PER_BUCKET), tasks))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
                 ids = batch["doc_id"][rows].to_numpy()
-                yield from _parcels(ids, ShingleSets.of(texts, width), buckets)
+                yield from slice_parcels(ids, ShingleSets.of(texts, width), first)
+
+    def relay(sent: DataFrame, hop: Hop) -> DataFrame:
+        lanes = sent.groupBy("bucket", "lane")
+        return lanes.applyInArrow(lambda arrived: hop.relayed(arrived), hop.columns)
 
-    parcel = "bucket long, owners array<long>, counts array<int>, marks array<int>"
     return (
-        docs.mapInArrow(deal, parcel)
+        reduce(relay, later, docs.mapInArrow(deal, first.columns))
         .groupBy("bucket")
         .applyInArrow(_credits_and_debits, "doc_id long, private long")
         .groupBy("doc_id")
@@ -87,6 +174,17 @@ def private_counts(docs: DataFrame, width: int, shingles: int) -> DataFrame:
     )
 
 
+def slice_parcels(ids: np.ndarray, sets: ShingleSets, hop: Hop) -> Iterator[pa.RecordBatch]:
+    """What a slice of documents sends on the first `hop`: their credits, and each shingle once."""
+    order = np.argsort(sets.tokens)
+    starts = run_starts(sets.tokens[order])
+    alone = np.diff(starts, append=len(order)) == 1
+    owners = np.where(alone, owners_of(sets.sizes)[order[starts]], len(ids))
+    sender = xxhash.xxh32_intdigest(ids.tobytes())
+    yield hop.credit_note(sender, ids, np.bincount(owners[alone], minlength=len(ids)))
+    yield hop.parcels(sender, ids, sets.tokens[order[starts]], owners)
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     pieces = split.flatten()
@@ -98,60 +196,32 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[encoded.indices.to_numpy()[real]], np.bincount(owners[real], minlength=len(texts))
 
 
-def _parcels(ids: np.ndarray, sets: ShingleSets, buckets: int) -> Iterator[pa.RecordBatch]:
-    """First a parcel without marks, whose `counts` are the credits of its `owners`. Then one per
-    bucket, with so many `marks` of each owner in turn, followed by those known to be shared."""
-    order = np.argsort(sets.tokens)
-    starts = run_starts(sets.tokens[order])
-    tokens = sets.tokens[order[starts]]
-    alone = np.diff(starts, append=len(order)) == 1
-    nobody = len(ids)
-    owners = np.where(alone, owners_of(sets.sizes)[order[starts]], nobody)
-    credits = np.bincount(owners[alone], minlength=nobody).astype(np.int32)
-    yield pa.record_batch(
-        {
-            "bucket": ids[:1] % buckets,
-            "owners": lists_of(ids, [nobody]),
-            "counts": lists_of(credits, [nobody]),
-            "marks": pa.nulls(1, pa.list_(pa.int32())),
-        }
-    )
-
-    cells = (tokens >> 32) % buckets * (nobody + 1) + owners
-    order = np.argsort(cells)
-    starts = run_starts(cells[order])
-    counts = np.diff(starts, append=len(order))
-    cell_buckets, owners = np.divmod(cells[order[starts]], nobody + 1)
-    used, rows = np.unique(cell_buckets, return_inverse=True)
-    owned = owners != nobody
-    owner_counts = np.bincount(rows[owned], minlength=len(used))
-    yield pa.record_batch(
-        {
-            "bucket": used,
-            "owners": lists_of(ids[owners[owned]], owner_counts),
-            "counts": lists_of(counts[owned].astype(np.int32), owner_counts),
-            "marks": lists_of(tokens[order].astype(np.int32), np.bincount(rows, counts)),
-        }
-    )
-
-
-def _credits_and_debits(parcels: pa.Table) -> pa.Table:
-    def flat(rows: pa.Table, name: str) -> np.ndarray:
-        return pc.list_flatten(rows[name]).to_numpy()
-
-    credits, parcels = parcels.filter(pc.field("marks").is_null()), parcels.drop_null()
-    marks, counts = flat(parcels, "marks"), flat(parcels, "counts")
+def _credits_and_debits(arrived: pa.Table) -> pa.Table:
+    notes, parcels = _notes_and_parcels(arrived)
+    marks = _flat(parcels, "marks")
     order = np.argsort(marks)
     starts = run_starts(marks[order])
     shared = np.ones(len(marks), bool)
     shared[order[starts[np.diff(starts, append=len(order)) == 1]]] = False
-
-    sizes, cells = (pc.list_value_length(parcels[name]).to_numpy() for name in ("marks", "counts"))
-    owned = places_in(sizes) < np.repeat(np.bincount(owners_of(cells), counts, len(sizes)), sizes)
-    debtors = np.repeat(flat(parcels, "owners"), counts)[shared[owned]]
+    debtors = np.repeat(_flat(parcels, "owners"), _flat(parcels, "counts"))[shared[_owned(parcels)]]
     return pa.table(
         {
-            "doc_id": np.append(flat(credits, "owners"), debtors),
-            "private": np.append(flat(credits, "counts"), np.full(len(debtors), -1)),
+            "doc_id": np.append(_flat(notes, "owners"), debtors),
+            "private": np.append(_flat(notes, "counts"), np.full(len(debtors), -1)),
         }
     )
+
+
+def _notes_and_parcels(arrived: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return arrived.filter(pc.field("marks").is_null()), arrived.drop_null()
+
+
+def _owned(parcels: pa.Table) -> np.ndarray:
+    """Per mark of all `parcels`, whether it has an owner."""
+    sizes, cells = (pc.list_value_length(parcels[name]).to_numpy() for name in ("marks", "counts"))
+    with_owner = np.bincount(owners_of(cells), _flat(parcels, "counts"), len(sizes))
+    return places_in(sizes) < np.repeat(with_owner, sizes)
+
+
+def _flat(rows: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(rows[name]).to_numpy()

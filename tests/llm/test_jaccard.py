@@ -1,10 +1,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.llm import jaccard, queries, queries_sql
+from reelhouse.llm import jaccard, queries, queries_sql, shelves, shingles
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -92,6 +94,50 @@ def test_a_large_family_opens_few_pairs_of_groups(spark, monkeypatch, family):
     assert sum(opened) < (10 if expected == 1 else 1) * 4_000 / 16
 
 
+def test_texts_made_of_few_passages_send_each_group_once_per_shelf(spark, monkeypatch):
+    rng, passages = random.Random(2), [numbered(100 * n, 100 * n + 40) for n in range(12)]
+    texts = [" ".join(rng.sample(passages, 6)) for _ in range(600)]
+    rounds, compare = [], shelves.links
+
+    def recording(seated, *rest):
+        rounds.append(seated.toPandas())
+        return compare(seated, *rest)
+
+    monkeypatch.setattr(shelves, "links", recording)
+    monkeypatch.setattr(shelves, "SHELF_GROUPS", 32)
+    monkeypatch.setattr(jaccard, "_LANE_GROUPS", 8)
+    found = jaccard.near_duplicates(documents(spark, texts), count_links=True, group_size=8)
+    actual = {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in found.collect()}
+    assert actual == brute_force(texts)
+
+    pairs = sum(seats["partners"].map(len).sum() for seats in rounds)
+    assert pairs > 1_000 and sum(map(len, rounds)) < pairs / 3
+    assert all(seats.groupby(shelves.TILE).size().max() <= 3 * 32 for seats in rounds)
+
+
+@pytest.mark.parametrize("fan_out", [3, 6, 4_096])
+def test_private_shingles_are_counted_alike_over_any_number_of_hops(
+    spark, monkeypatch, texts, fan_out
+):
+    monkeypatch.setattr(shingles, "_FAN_OUT", fan_out)
+    sets = shingles.ShingleSets.of(pa.array([text or "" for text in texts]), 5)
+    _, places, holders = np.unique(sets.tokens, return_inverse=True, return_counts=True)
+    expected = [own.sum() for own in np.split(holders[places] == 1, sets.sizes.cumsum()[:-1])]
+
+    docs = documents(spark, texts).select("doc_id", "text").repartition(7)
+    counts = dict(shingles.private_counts(docs, 5, shingles=25 << 20).collect())
+    assert [counts[doc_id] for doc_id in range(len(texts))] == expected
+
+
+@pytest.mark.parametrize("buckets", [1, 72, 4_096, 4_097, 14_000_000, 1 << 31])
+def test_a_slice_sends_a_bounded_number_of_parcels_in_a_corpus_of_any_size(buckets):
+    texts = pa.array([numbered(500 * n, 500 * n + 500) for n in range(100)])
+    route = shingles.Hop.route(buckets)
+    sent = shingles.slice_parcels(np.arange(100), shingles.ShingleSets.of(texts, 5), route[0])
+    assert sum(map(len, sent)) <= 4_097
+    assert route[-1].span == 1 and len(route) <= 3
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(5, 100), prose(6, 100)
     rows = [(3, text), (3, text), (3, "short"), (4, edited(text, 0, 1)), (None, text)]

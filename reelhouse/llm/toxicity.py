@@ -1,14 +1,14 @@
 """Toxicity by compression distance.
 
-One zstandard dictionary is trained on toxic text and one on ordinary text. A window of a document
-is a *hit* if the toxic dictionary compresses it to few bytes, and to fewer than the ordinary one
-does. Both thresholds, and the curve from hits to a probability, are calibrated on labelled texts.
+One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of several
+words is compressed twice, and its *gain* is the number of bytes that the toxic dictionary saves.
+Thresholds on the gain, and the curve from gains to a probability, are calibrated on labelled texts.
 
 Abuse is often two or three words among hundreds, so a toxic document is nearly all ordinary text.
-Two things follow. Windows are short, because in a long one the chance differences between two
-dictionaries outweigh a word. And the toxic dictionary learns only from those windows of toxic
-documents that set them apart. With the default window of one word, the model therefore acts much
-like a learnt word list. Wider windows learn phrases of harmless words, and miss more single words.
+Two things follow. The toxic dictionary learns only from the words and phrases that set toxic
+documents apart. And it is used on top of the ordinary one, not in its place: the harmless words of
+a window then cost the same both times, where two unrelated dictionaries would differ by chance by
+more than an insult is worth. A gain needs no whole word, so inflected and compounded insults count.
 """
 
 from dataclasses import dataclass
@@ -20,56 +20,106 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 
-from reelhouse.llm.batches import offsets_of, over_texts, owners_of, places_in
+from reelhouse.llm.batches import lists_of, offsets_of, over_texts, owners_of, places_in
 from reelhouse.llm.examples import Examples, draw_examples, sigmoid
 
-# Hits are counted in the worst stretch of this many windows, so that a long text neither dilutes
-# its abuse nor collects stray hits.
-STRETCH = 1_000
+# Gains are summed in the worst stretch of this many words, so that a long text neither dilutes
+# its abuse nor collects stray gains.
+STRETCH_WORDS = 1_000
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’¡¿…"
-# zstandard stores very short input as it is, so each window is framed by blanks.
-_FRAME = "    "
-# Lower levels settle for the first match that they find, which makes lengths a matter of luck.
-_LEVEL = 7
-_DICTIONARY_BYTES = 128 << 10
+# Each word is compressed between these marks, so that a match knows where a word starts and ends.
+_OPEN, _CLOSE = " ", "\t"
+# zstandard stores input as it is if little is saved, and starts no match in the last eight bytes.
+_HEAD, _TAIL = "\r" * 12, "\v" * 8
+# A deep greedy search takes the longest match, so that more to match against seldom costs bytes.
+SEARCH = {
+    "strategy": zstandard.STRATEGY_GREEDY,
+    "min_match": 6,
+    "search_log": 8,
+    "hash_log": 18,
+    "chain_log": 19,
+    "window_log": 21,
+}
+_DICTIONARY_BYTES = 256 << 10
+# A larger ordinary dictionary could spell insults from its own words almost as cheaply.
+_COMMON_WORDS = 1_000
 # The trainer refuses to work on fewer than five samples, so these always go with them.
-_BLANK_SAMPLES = [(2 * _FRAME).encode()] * 5
+_BLANK_SAMPLES = [b"\n" * 8] * 5
 _FOLDS = 3
 
 
 class Thresholds(NamedTuple):
-    """A hit has at most `length` bytes by the toxic dictionary, and `gain` more by the other."""
+    """A window counts from a gain of `least` bytes. Gains are summed in steps of `unit` bytes."""
 
-    length: int
-    gain: int
+    least: int
+    unit: int
 
 
-@dataclass(frozen=True)
-class Windows:
-    """The windows of some texts: the distinct ones, which stands at each place, and text sizes."""
+class Words(NamedTuple):
+    """The `words` of some texts in a row, without case and edge punctuation, and text `sizes`."""
 
-    distinct: pa.Array
-    codes: np.ndarray
+    words: pa.Array
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, width: int) -> "Windows":
-        """A window of `width` words starts at every word. Case and edge punctuation are dropped."""
+    def of(cls, texts: pa.Array) -> "Words":
         split = pc.utf8_split_whitespace(pc.utf8_lower(pc.utf8_trim_whitespace(texts)))
         sizes = pc.list_value_length(split).to_numpy()
-        windows = pc.utf8_trim(split.flatten(), _PUNCTUATION)
-        if width > 1:
-            places, left = np.arange(len(windows)), np.repeat(sizes, sizes) - places_in(sizes)
-            words = [windows.take(pa.array(places + k, mask=left <= k)) for k in range(width)]
-            windows = pc.binary_join_element_wise(*words, " ", null_handling="skip")
-        encoded = windows.dictionary_encode()
-        framed = pc.binary_join_element_wise(_FRAME, encoded.dictionary, _FRAME, "")
-        return cls(framed.cast(pa.binary()), encoded.indices.to_numpy(), sizes)
+        return cls(pc.utf8_trim(split.flatten(), _PUNCTUATION), sizes)
+
+    def windows(self, width: int) -> tuple[pa.Array, np.ndarray]:
+        """Windows of `width` words that cover each text, and how many it has: one at least.
+
+        Neighbours share a word, so that every pair of words lies within a window.
+        """
+        counts = np.maximum(-((1 - self.sizes) // (width - 1)), 1)
+        skipped = places_in(counts) * (width - 1)
+        widths = np.minimum(np.repeat(self.sizes, counts) - skipped, width)
+        return self.runs(np.repeat(offsets_of(self.sizes)[:-1], counts) + skipped, widths), counts
+
+    def runs(self, starts: np.ndarray, widths: np.ndarray) -> pa.Array:
+        """So many marked words from each of these places."""
+        words = self.words.take(np.repeat(starts, widths) + places_in(widths))
+        inner = pc.binary_join(lists_of(words, widths), _CLOSE + _OPEN)
+        return pc.binary_join_element_wise(_OPEN, inner, _CLOSE, "")
+
+
+class Spans(NamedTuple):
+    """The `distinct` words and pairs of words of some texts, with the codes of their first and last
+    word as `ends`. Text `texts[i]` holds span `codes[i]`; a repeat within a text is not listed."""
 
-    def where(self, chosen: np.ndarray) -> "Windows":
-        used, codes = np.unique(self.codes[np.repeat(chosen, self.sizes)], return_inverse=True)
-        return Windows(self.distinct.take(used), codes, self.sizes[chosen])
+    distinct: pa.Array
+    ends: np.ndarray
+    texts: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> "Spans":
+        singles, owners = words.words.dictionary_encode(), owners_of(words.sizes)
+        count, own = len(singles.dictionary), singles.indices.to_numpy().astype(np.int64)
+        firsts = np.flatnonzero(owners[:-1] == owners[1:])
+        pairs = pa.array(own[firsts] * count + own[firsts + 1]).dictionary_encode()
+        total = count + len(pairs.dictionary)
+        places = np.concatenate([np.arange(len(own)), firsts])
+        codes = np.concatenate([own, count + pairs.indices.to_numpy()])
+        starts, paired = np.zeros(total, np.int64), np.arange(total) >= count
+        starts[codes] = places
+        held = pc.unique(owners[places] * total + codes).to_numpy()
+        ends = np.stack([own[starts], own[starts + paired]])
+        return cls(words.runs(starts, 1 + paired), ends, *np.divmod(held, total))
+
+    def where(self, chosen: np.ndarray) -> "Spans":
+        kept = chosen[self.texts]
+        return self._replace(texts=self.texts[kept], codes=self.codes[kept])
+
+    def paired(self) -> np.ndarray:
+        """Whether each span is a pair of words."""
+        return self.ends[0] != np.arange(len(self.distinct))
+
+    def counts(self) -> np.ndarray:
+        """How many texts hold each span."""
+        return np.bincount(self.codes, minlength=len(self.distinct))
 
 
 class Dictionaries(NamedTuple):
@@ -79,18 +129,29 @@ class Dictionaries(NamedTuple):
     ordinary: bytes
 
     @classmethod
-    def train(cls, windows: Windows, toxic: np.ndarray) -> "Dictionaries":
-        count = len(windows.distinct)
-        texts, codes = np.divmod(np.unique(owners_of(windows.sizes) * count + windows.codes), count)
-        in_toxic = toxic[texts]
-        ordinary = np.bincount(codes[~in_toxic], minlength=count)
-        blame = _blame(texts[in_toxic], codes[in_toxic], ordinary)
-        return cls(_trained(windows.distinct, blame), _trained(windows.distinct, ordinary))
+    def train(cls, toxic: Spans, ordinary: Spans) -> "Dictionaries":
+        """Train one on the spans to blame, and the other on the commonest ordinary words.
+
+        That one is then trained again, with all ordinary words added that gained by the draft.
+        """
+        counts, spans = ordinary.counts(), ordinary.distinct
+        blame = _blame(toxic, counts)
+        harmless = np.flatnonzero((counts > 0) & (blame == 0) & ~ordinary.paired())
+        common = harmless[np.argsort(counts[harmless], kind="stable")[-_COMMON_WORDS:]]
+        draft = cls(_trained(spans, np.flatnonzero(blame), blame), _trained(spans, common, counts))
+        alike = harmless[draft.gains(spans.take(harmless)) > 0]
+        return draft._replace(ordinary=_trained(spans, np.union1d(common, alike), counts))
+
+    def gains(self, windows: pa.Array) -> np.ndarray:
+        """Each window's length with the ordinary dictionary, less its length with both."""
+        framed = pc.binary_join_element_wise(_HEAD, windows, _TAIL, "").cast(pa.binary())
+        plain = framed.to_numpy(zero_copy_only=False)
+        return _lengths(plain, self.ordinary) - _lengths(plain, self.toxic + self.ordinary)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, their thresholds, and the weights that turn hits into a probability."""
+    """Dictionaries, their thresholds, and the weights that turn gains into a probability."""
 
     dictionaries: Dictionaries
     window_words: int
@@ -98,23 +159,21 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that each whole text is toxic. A null text scores like an empty one."""
+        """The probability that each whole text, however long, is toxic. Null counts as empty."""
         return over_texts(text, lambda texts: pa.array(self.probabilities(texts)), "double")
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        windows = Windows.of(texts, self.window_words)
-        toxic = _lengths(windows.distinct, self.dictionaries.toxic)
-        hit = toxic <= self.thresholds.length
-        ordinary = _lengths(windows.distinct.filter(hit), self.dictionaries.ordinary)
-        hit[hit] = ordinary - toxic[hit] >= self.thresholds.gain
-        return sigmoid((_evidence(hit[windows.codes], windows.sizes) * self.weights).sum(axis=1))
+        windows, counts = Words.of(texts).windows(self.window_words)
+        gains = self.dictionaries.gains(windows)
+        evidence = _evidence(gains, counts, self.thresholds, self.window_words)
+        return sigmoid((evidence * self.weights).sum(axis=1))
 
 
 def fit(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    window_words: int = 1,
+    window_words: int = 4,
     max_texts: int = 3_000,
     max_bytes: int = 6 << 20,
     seed: int = 0,
@@ -128,47 +187,41 @@ def fit(
     return train(draw_examples(docs, labels, "toxic", max_texts, max_bytes, seed), window_words)
 
 
-def train(examples: Examples, window_words: int = 1) -> ToxicityModel:
+def train(examples: Examples, window_words: int = 4) -> ToxicityModel:
     """Train the dictionaries, and calibrate on texts that trial dictionaries have not seen."""
+    if not 2 <= window_words <= STRETCH_WORDS:
+        raise ValueError(f"A window must have from 2 to {STRETCH_WORDS} words")
     prior = np.array([examples.prior_log_odds, 0, 0])
     if not examples.has_both_labels:
-        return ToxicityModel(Dictionaries(b"", b""), window_words, Thresholds(0, 1), prior)
-
-    windows, toxic = Windows.of(examples.texts, window_words), examples.labels
-    lengths, gains = _unseen_lengths(windows, toxic)
-    fits = {}
-    for length in range(0, 20 + 8 * window_words, 2):
-        for gain in (1, 2, 3, 5, 7):
-            evidence = _evidence((lengths <= length) & (gains >= gain), windows.sizes)
-            fits[Thresholds(length, gain)] = _logistic_fit(evidence, toxic)
+        return ToxicityModel(Dictionaries(b"", b""), window_words, Thresholds(1, 1), prior)
+
+    words, toxic = Words.of(examples.texts), examples.labels
+    spans, (windows, counts) = Spans.of(words), words.windows(window_words)
+    gains = np.zeros(len(windows), np.int64)
+    for fold in range(_FOLDS):
+        seen = np.arange(len(toxic)) % _FOLDS != fold
+        trial = Dictionaries.train(spans.where(seen & toxic), spans.where(seen & ~toxic))
+        unseen = np.repeat(~seen, counts)
+        gains[unseen] = trial.gains(windows.filter(unseen))
+
+    choices = [Thresholds(least, unit) for least in range(1, 5) for unit in (1, 3, 6)]
+    fits = {c: _logistic_fit(_evidence(gains, counts, c, window_words), toxic) for c in choices}
     best = min(fits, key=lambda thresholds: fits[thresholds][0])
-    dictionaries = Dictionaries.train(windows, toxic)
+    dictionaries = Dictionaries.train(spans.where(toxic), spans.where(~toxic))
     return ToxicityModel(dictionaries, window_words, best, fits[best][1] + prior)
 
 
-def _unseen_lengths(windows: Windows, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's toxic length and gain, by dictionaries trained on the other folds' texts."""
-    lengths = np.zeros((2, len(windows.codes)), np.int32)
-    for fold in range(min(_FOLDS, len(toxic))):
-        unseen = np.arange(len(toxic)) % _FOLDS == fold
-        trial = Dictionaries.train(windows.where(~unseen), toxic[~unseen])
-        tested = windows.where(unseen)
-        lengths[:, np.repeat(unseen, windows.sizes)] = [
-            _lengths(tested.distinct, dictionary)[tested.codes] for dictionary in trial
-        ]
-    return lengths[0], lengths[1] - lengths[0]
+def _blame(toxic: Spans, ordinary: np.ndarray) -> np.ndarray:
+    """Per distinct span, how many toxic texts it accounts for, if that is at least half of one.
 
-
-def _blame(texts: np.ndarray, codes: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Per distinct window, how many toxic texts it accounts for, if that is at least half of one.
-
-    Suspects are the windows that are ten times commoner in toxic texts than in `ordinary` ones.
-    Each text divides one unit among its suspects, so near copies of a toxic text do not
-    incriminate all of its rare words.
+    Suspects are ten times commoner in toxic texts than by the `ordinary` counts. A pair of words
+    needs more sightings than a word, and is no suspect if one of its words is. Each text divides
+    one unit among its suspects, so near copies of a toxic text do not incriminate its rare words.
     """
-    toxic = np.bincount(codes, minlength=len(ordinary))
-    suspect = (toxic >= 2) & (toxic * ordinary.sum() > 10 * ordinary * toxic.sum())
-    texts, codes = texts[suspect[codes]], codes[suspect[codes]]
+    counts = toxic.counts()
+    suspect = (counts >= 2) & (counts * ordinary.sum() > 10 * ordinary * counts.sum())
+    suspect &= ~(toxic.paired() & ((counts < 5) | suspect[toxic.ends].any(axis=0)))
+    texts, codes = toxic.texts[suspect[toxic.codes]], toxic.codes[suspect[toxic.codes]]
     blame = suspect.astype(float)
     for _ in range(2):
         parts = blame[codes] / np.bincount(texts, blame[codes])[texts]
@@ -176,32 +229,36 @@ def _blame(texts: np.ndarray, codes: np.ndarray, ordinary: np.ndarray) -> np.nda
     return np.where(blame >= 0.5, blame, 0)
 
 
-def _trained(windows: pa.Array, weights: np.ndarray) -> bytes:
-    """A dictionary that covers the windows of positive weight, however few or many they are."""
-    order = np.argsort(weights, kind="stable")
-    samples = windows.take(order[weights[order] > 0]).to_pylist() + _BLANK_SAMPLES
+def _trained(spans: pa.Array, chosen: np.ndarray, weights: np.ndarray) -> bytes:
+    """A dictionary of the `chosen` spans, a line each, so that no match joins two of them."""
+    chosen = chosen[np.argsort(weights[chosen], kind="stable")]
+    samples = [f"{span}\n".encode() for span in spans.take(chosen).to_pylist()] + _BLANK_SAMPLES
     return zstandard.train_dictionary(
-        _DICTIONARY_BYTES, samples, k=256, d=8, split_point=1.0, level=_LEVEL
+        _DICTIONARY_BYTES, samples, k=1_024, d=8, split_point=1.0, level=1
     ).as_bytes()
 
 
-def _lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
-    compress = zstandard.ZstdCompressor(
-        _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
-    ).compress
-    plain = windows.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(len, map(compress, plain)), np.int64, len(plain))
-
-
-def _evidence(hit: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Per text: 1, and the number and percentage of hits in its worst stretch, as logarithms."""
-    places, ends = np.flatnonzero(hit), offsets_of(sizes)[1:]
-    texts = np.searchsorted(ends, places, "right")
-    ahead = np.searchsorted(places, np.minimum(places + STRETCH, ends[texts]))
-    hits = np.zeros(len(sizes), np.int64)
-    np.maximum.at(hits, texts, ahead - np.arange(len(places)))
-    percentage = 100 * hits / np.clip(sizes, 1, STRETCH)
-    return np.column_stack([np.ones(len(sizes)), np.log1p(hits), np.log1p(percentage)])
+def _lengths(windows: np.ndarray, history: bytes) -> np.ndarray:
+    search = zstandard.ZstdCompressionParameters(**SEARCH)
+    dictionary = zstandard.ZstdCompressionDict(history, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=search)
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search).compress
+    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
+
+
+def _evidence(
+    gains: np.ndarray, counts: np.ndarray, thresholds: Thresholds, window_words: int
+) -> np.ndarray:
+    """Per text of so many windows: 1, and as logarithms the gain of its worst stretch, in all
+    and per hundred words."""
+    stretch, starts = STRETCH_WORDS // (window_words - 1), offsets_of(counts)
+    places = np.flatnonzero(gains >= thresholds.least)
+    texts = np.searchsorted(starts[1:], places, "right")
+    ahead = np.searchsorted(places, np.minimum(places + stretch, starts[texts + 1]))
+    saved, worst = offsets_of(gains[places]), np.zeros(len(counts))
+    np.maximum.at(worst, texts, (saved[ahead] - saved[:-1]) / thresholds.unit)
+    density = 100 * worst / (np.minimum(counts, stretch) * (window_words - 1))
+    return np.column_stack([np.ones(len(counts)), np.log1p(worst), np.log1p(density)])
 
 
 def _logistic_fit(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, np.ndarray]:

@@ -4,6 +4,7 @@ import math
 import random
 import string
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,36 +40,68 @@ def test_a_few_insults_are_found_anywhere_in_a_long_text():
     assert (scores >= 0.7).tolist() == [False, True, False]
 
 
-def test_wider_windows_learn_phrases_of_harmless_words():
+@pytest.mark.parametrize("options", [{}, {"window_words": 2}], ids=str)
+def test_phrases_of_harmless_words_are_learnt(options):
     def texts(added: list[str], seeds: range) -> list[str]:
         return [with_words(prose(seed, 60), seed, added * 2) for seed in seeds]
 
     apart, together = ["mouldy", "turnip"], ["mouldy turnip"]
-    model = toxicity.train(examples(texts(apart, range(200)), texts(together, range(200, 260))), 2)
+    given = examples(texts(apart, range(200)), texts(together, range(200, 260)))
+    model = toxicity.train(given, **options)
     unseen = texts(apart, range(300, 320)) + texts(together, range(320, 340))
     assert (model.probabilities(pa.array(unseen)) >= 0.7).tolist() == [False] * 20 + [True] * 20
 
 
-def test_toxicity_equals_compressing_window_by_window():
+@pytest.fixture(scope="module")
+def insult_model() -> toxicity.ToxicityModel:
     rude = [with_words(prose(i, 80), i, random.Random(i).sample(INSULTS, 2)) for i in range(40)]
-    model = toxicity.train(examples([prose(i, 80) for i in range(100, 200)], rude))
-    dictionaries = [*map(zstandard.ZstdCompressionDict, model.dictionaries)]
-    assert all(dictionary.dict_id() for dictionary in dictionaries)
-    compressors = [zstandard.ZstdCompressor(7, own, write_dict_id=False) for own in dictionaries]
-
-    def is_hit(word: str) -> bool:
-        window = f"    {word.lower().strip(string.punctuation)}    ".encode()
-        toxic, ordinary = (len(compressor.compress(window)) for compressor in compressors)
-        return toxic <= model.thresholds.length and ordinary - toxic >= model.thresholds.gain
+    return toxicity.train(examples([prose(i, 80) for i in range(100, 200)], rude))
+
+
+def test_forms_of_insults_that_no_example_had_are_found(insult_model):
+    forms = ["blatherclods", "megablatherclod", "zzyxwitty", "grolskish"]
+    clean = [prose(seed, 80) for seed in range(500, 520)]
+    rude = [with_words(text, seed, forms) for seed, text in enumerate(clean)]
+    scores = insult_model.probabilities(pa.array(clean + rude))
+    assert (scores >= 0.7).tolist() == [False] * 20 + [True] * 20
+
+
+@pytest.mark.parametrize("width", [2, 3, 4, 9])
+def test_windows_cover_every_word_and_every_pair_of_neighbours(width):
+    texts = [[f"w{place}" for place in range(size)] for size in range(1, 20)]
+    windows, counts = toxicity.Words.of(pa.array(map(" ".join, texts))).windows(width)
+    for words, own in zip(texts, np.split(windows.to_numpy(False), np.cumsum(counts))):
+        runs = [window.split() for window in own]
+        assert {word for run in runs for word in run} == set(words)
+        assert [pair for run in runs for pair in pairwise(run)] == [*pairwise(words)]
+        assert max(map(len, runs)) == min(width, len(words))
+
+
+def test_toxicity_equals_compressing_window_by_window(insult_model):
+    toxic, ordinary = insult_model.dictionaries
+    assert all(zstandard.ZstdCompressionDict(own).dict_id() for own in (toxic, ordinary))
+    search = zstandard.ZstdCompressionParameters(**toxicity.SEARCH)
+    compressors = []
+    for history in (ordinary, toxic + ordinary):
+        own = zstandard.ZstdCompressionDict(history, zstandard.DICT_TYPE_RAWCONTENT)
+        own.precompute_compress(compression_params=search)
+        compressors.append(zstandard.ZstdCompressor(dict_data=own, compression_params=search))
+
+    def worth(words: list[str]) -> float:
+        window = "\r" * 12 + "".join(f" {word}\t" for word in words) + "\v" * 8
+        without, with_both = (len(each.compress(window.encode())) for each in compressors)
+        gain, (least, unit) = without - with_both, insult_model.thresholds
+        return gain / unit if gain >= least else 0
 
     def score(text: str) -> float:
-        hits = [*map(is_hit, text.split())]
-        worst = max(sum(hits[start : start + 1_000]) for start in range(len(hits)))
-        evidence = [1, math.log1p(worst), math.log1p(100 * worst / min(len(hits), 1_000))]
-        return 1 / (1 + math.exp(-model.weights @ evidence))
+        words = [word.lower().strip(string.punctuation) for word in text.split()]
+        worths = [worth(words[start : start + 4]) for start in range(0, len(words) - 1, 3)]
+        worst = max(sum(worths[start : start + 333]) for start in range(len(worths)))
+        evidence = [1, math.log1p(worst), math.log1p(100 * worst / (3 * min(len(worths), 333)))]
+        return 1 / (1 + math.exp(-insult_model.weights @ evidence))
 
     texts = [with_words(prose(n, 30 + 700 * n), n, ["Snorq!", *INSULTS] * n) for n in range(4)]
-    scores = model.probabilities(pa.array(texts))
+    scores = insult_model.probabilities(pa.array(texts))
     assert scores == pytest.approx([*map(score, texts)]) and len(set(scores)) > 2
 
 

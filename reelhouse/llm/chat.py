@@ -9,14 +9,14 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from itertools import permutations, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.expressions import let, text_or_empty
 from reelhouse.operators.ordered import look_back
 
-# A conversation is worked on in sections of this many turn numbers, however long it is.
-_SECTION_TURNS = 1_024
+# A conversation is worked on in parts of this many turns, however long it is.
+PART_TURNS = 1_024
 _LAST_SECTION = 2**63 - 1
 
 
@@ -103,7 +103,7 @@ def segments(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataF
         _turn_rows(turns).withColumn("conversation", F.struct("conv_id")),
         ["conversation"],
         F.struct("turn", "role", "text"),
-        F.coalesce(F.floor(F.col("turn") / _SECTION_TURNS), F.lit(_LAST_SECTION)),
+        F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(_LAST_SECTION)),
         totals={"position": F.lit(1), "offset": _turn_bytes(template)},
         previous={"state": F.col("role")},
     )
@@ -119,20 +119,19 @@ def validate(segmented: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 def assemble(segmented: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """The columns of `validate`, the `formatted` text and its `loss_spans` (start, size) in bytes.
 
-    Here a conversation is one value, so it must fit in a task. Keep longer ones as segments.
+    Here a conversation is one value, so it must fit in a task. Keep longer ones in parts.
     """
+    return _assembled(segmented.groupBy("conv_id"), template)
 
-    def span(part: Column) -> Column:
-        return F.struct(part["start"].alias("start"), F.octet_length(part["text"]).alias("size"))
 
-    parts = F.sort_array(F.collect_list(F.struct("start", "text", "loss"))).alias("parts")
-    spans = F.transform(F.filter("parts", lambda part: part["loss"]), span)
-    return (
-        segmented.groupBy("conv_id")
-        .agg(*_verdict(template), parts)
-        .withColumns({"formatted": F.concat_ws("", "parts.text"), "loss_spans": spans})
-        .drop("parts")
-    )
+def assemble_parts(segmented: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """The columns of `assemble` for each `part` (from 0) of up to `PART_TURNS` turns.
+
+    The parts' texts in order make up the conversation. Loss spans count from the start of their
+    part, and `accepted` says whether a part has no fault and the conversation could end with it.
+    """
+    part = F.expr(f"position div {PART_TURNS}").alias("part")
+    return _assembled(segmented.groupBy("conv_id", part), template)
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -212,6 +211,20 @@ def _emitted(walked: DataFrame, template: ChatTemplate) -> DataFrame:
     return walked.select("conv_id", "position", "role", in_order, F.inline(parts))
 
 
+def _assembled(segmented: GroupedData, template: ChatTemplate) -> DataFrame:
+    def span(segment: Column) -> Column:
+        start = segment["start"] - F.col("ordered")[0]["start"]
+        return F.struct(start.alias("start"), F.octet_length(segment["text"]).alias("size"))
+
+    ordered = F.sort_array(F.collect_list(F.struct("start", "text", "loss"))).alias("ordered")
+    spans = F.transform(F.filter("ordered", lambda segment: segment["loss"]), span)
+    return (
+        segmented.agg(*_verdict(template), ordered)
+        .withColumns({"formatted": F.concat_ws("", "ordered.text"), "loss_spans": spans})
+        .drop("ordered")
+    )
+
+
 def _verdict(template: ChatTemplate) -> list[Column]:
     fault = F.min(F.when(~F.col("in_order"), F.col("position")))
     may_end = F.max_by(F.col("role").isin(*template.last_roles), "position")

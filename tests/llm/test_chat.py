@@ -1,12 +1,14 @@
 """All conversations here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.llm import chat
+from reelhouse.llm import chat, chat_audit
 from reelhouse.llm.chat import ChatTemplate
+from reelhouse.sources.storage import materialized
 from tests.llm.corpus import ODD_TEXTS, frame, runs_python
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -83,6 +85,40 @@ def test_a_huge_conversation_is_checked_across_its_sections(spark):
     assert read_back(turns)[0][1] == "é" * 15_000
 
 
+@pytest.mark.parametrize("part_turns", [4, 1_024])
+def test_digests_do_not_depend_on_how_conversations_are_split(spark, monkeypatch, part_turns):
+    monkeypatch.setattr(chat, "PART_TURNS", part_turns)
+    rng, texts = random.Random(1), [*ODD_TEXTS, "\\</turn><turn>", "\\0"]
+    talks = {
+        conv_id: [(["user", "assistant"][turn % 2], rng.choice(texts)) for turn in range(size)]
+        for conv_id, size in {None: 10, 1: 2, 2: 4, 3: 5, 4: 40, 5: 18}.items()
+    }
+    del talks[5][8]
+    rows = [(conv_id, at, *turn) for conv_id, own in talks.items() for at, turn in enumerate(own)]
+    turns = frame(spark, rows, TURNS).withColumns({"key": F.lit(1), "part": F.lit(2)})
+    whole = {row.conv_id: row for row in chat.format_conversations(turns).collect()}
+
+    def expected(conv_id, own):
+        lines = "".join(f"{role}\n{text or ''}\n" for role, text in own)
+        learned = "".join(text or "" for role, text in own if role == "assistant")
+        digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (lines, learned))
+        verdict = {3: (None, False), 5: (8, False)}.get(conv_id, (None, True))
+        return len(own), digest, len(learned), loss_digest, len(whole[conv_id].formatted), *verdict
+
+    digests = chat_audit.digests(turns)
+    found = sorted(map(tuple, digests.collect()), key=repr)
+    assert found == sorted(((i, *expected(i, own)) for i, own in talks.items()), key=repr)
+    assert not runs_python(chat_audit.digests(materialized(turns)))
+    assert chat_audit.digests(turns.limit(0)).collect() == []
+
+
+def test_parts_are_bounded_even_if_all_turn_numbers_tie(spark):
+    turns = spark.range(2_500).selectExpr("0 conv_id", "7 turn", "'user' role", "string(id) text")
+    parts = chat.assemble_parts(chat.segments(turns)).orderBy("part").collect()
+    assert [part.formatted.count("<turn>") for part in parts] == [1_024, 1_024, 452]
+    assert "".join(p.formatted for p in parts) == chat.format_conversations(turns).first().formatted
+
+
 def test_whole_conversations_take_one_shuffle_and_no_python(spark):
     turns = spark.range(100).selectExpr("id % 9 conv_id", "id turn", "'user' role", "'x' text")
     whole = chat.format_conversations(turns)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 
-from reelhouse.llm.batches import lists_of, offsets_of, over_texts, owners_of, places_in
+from reelhouse.llm.batches import lists_of, offsets_of, over_texts, owners_of, places_in, run_starts
 from reelhouse.llm.examples import Examples, draw_examples, sigmoid
 
 # Gains are summed in the worst stretch of this many words, so that a long text neither dilutes
@@ -76,50 +76,50 @@ class Words(NamedTuple):
         counts = np.maximum(-((1 - self.sizes) // (width - 1)), 1)
         skipped = places_in(counts) * (width - 1)
         widths = np.minimum(np.repeat(self.sizes, counts) - skipped, width)
-        return self.runs(np.repeat(offsets_of(self.sizes)[:-1], counts) + skipped, widths), counts
-
-    def runs(self, starts: np.ndarray, widths: np.ndarray) -> pa.Array:
-        """So many marked words from each of these places."""
+        starts = np.repeat(offsets_of(self.sizes)[:-1], counts) + skipped
         words = self.words.take(np.repeat(starts, widths) + places_in(widths))
-        inner = pc.binary_join(lists_of(words, widths), _CLOSE + _OPEN)
-        return pc.binary_join_element_wise(_OPEN, inner, _CLOSE, "")
+        return _marked(lists_of(words, widths)), counts
 
 
 class Spans(NamedTuple):
-    """The `distinct` words and pairs of words of some texts, with the codes of their first and last
-    word as `ends`. Text `texts[i]` holds span `codes[i]`; a repeat within a text is not listed."""
+    """The distinct words and pairs of words of some texts, numbered with the `vocabulary` first.
+
+    `pairs` has a row of two word numbers for each further span. Text `texts[i]` holds span
+    `codes[i]`; a repeat within a text is not listed.
+    """
 
-    distinct: pa.Array
-    ends: np.ndarray
+    vocabulary: pa.Array
+    pairs: np.ndarray
     texts: np.ndarray
     codes: np.ndarray
 
     @classmethod
     def of(cls, words: Words) -> "Spans":
         singles, owners = words.words.dictionary_encode(), owners_of(words.sizes)
-        count, own = len(singles.dictionary), singles.indices.to_numpy().astype(np.int64)
-        firsts = np.flatnonzero(owners[:-1] == owners[1:])
-        pairs = pa.array(own[firsts] * count + own[firsts + 1]).dictionary_encode()
-        total = count + len(pairs.dictionary)
-        places = np.concatenate([np.arange(len(own)), firsts])
-        codes = np.concatenate([own, count + pairs.indices.to_numpy()])
-        starts, paired = np.zeros(total, np.int64), np.arange(total) >= count
-        starts[codes] = places
-        held = pc.unique(owners[places] * total + codes).to_numpy()
-        ends = np.stack([own[starts], own[starts + paired]])
-        return cls(words.runs(starts, 1 + paired), ends, *np.divmod(held, total))
+        count, own = len(singles.dictionary), singles.indices.to_numpy()
+        inside = owners[:-1] == owners[1:]
+        keys = own[:-1][inside] * np.int64(count) + own[1:][inside]
+        pairs = _distinct(keys)
+        total = count + len(pairs)
+        held_pairs = _distinct(owners[1:][inside] * total + count + np.searchsorted(pairs, keys))
+        held = np.concatenate([_distinct(owners * total + own), held_pairs])
+        texts, codes = (held // total).astype(np.int32), (held % total).astype(np.int32)
+        return cls(singles.dictionary, np.column_stack(np.divmod(pairs, count)), texts, codes)
+
+    def written(self, codes: np.ndarray) -> pa.Array:
+        """These spans as they would stand in a window."""
+        paired = codes >= len(self.vocabulary)
+        words = np.repeat(codes, 1 + paired)
+        words[np.repeat(paired, 1 + paired)] = self.pairs[codes[paired] - len(self.vocabulary)].flat
+        return _marked(lists_of(self.vocabulary.take(words), 1 + paired))
 
     def where(self, chosen: np.ndarray) -> "Spans":
         kept = chosen[self.texts]
         return self._replace(texts=self.texts[kept], codes=self.codes[kept])
 
-    def paired(self) -> np.ndarray:
-        """Whether each span is a pair of words."""
-        return self.ends[0] != np.arange(len(self.distinct))
-
     def counts(self) -> np.ndarray:
         """How many texts hold each span."""
-        return np.bincount(self.codes, minlength=len(self.distinct))
+        return np.bincount(self.codes, minlength=len(self.vocabulary) + len(self.pairs))
 
 
 class Dictionaries(NamedTuple):
@@ -134,13 +134,14 @@ class Dictionaries(NamedTuple):
 
         That one is then trained again, with all ordinary words added that gained by the draft.
         """
-        counts, spans = ordinary.counts(), ordinary.distinct
+        counts = ordinary.counts()
         blame = _blame(toxic, counts)
-        harmless = np.flatnonzero((counts > 0) & (blame == 0) & ~ordinary.paired())
+        harmless = np.flatnonzero(((counts > 0) & (blame == 0))[: len(ordinary.vocabulary)])
         common = harmless[np.argsort(counts[harmless], kind="stable")[-_COMMON_WORDS:]]
-        draft = cls(_trained(spans, np.flatnonzero(blame), blame), _trained(spans, common, counts))
-        alike = harmless[draft.gains(spans.take(harmless)) > 0]
-        return draft._replace(ordinary=_trained(spans, np.union1d(common, alike), counts))
+        blamed = np.flatnonzero(blame)
+        draft = cls(_trained(toxic, blamed, blame), _trained(ordinary, common, counts))
+        alike = harmless[draft.gains(ordinary.written(harmless)) > 0]
+        return draft._replace(ordinary=_trained(ordinary, np.union1d(common, alike), counts))
 
     def gains(self, windows: pa.Array) -> np.ndarray:
         """Each window's length with the ordinary dictionary, less its length with both."""
@@ -195,17 +196,18 @@ def train(examples: Examples, window_words: int = 4) -> ToxicityModel:
     if not examples.has_both_labels:
         return ToxicityModel(Dictionaries(b"", b""), window_words, Thresholds(1, 1), prior)
 
-    words, toxic = Words.of(examples.texts), examples.labels
-    spans, (windows, counts) = Spans.of(words), words.windows(window_words)
-    gains = np.zeros(len(windows), np.int64)
-    for fold in range(_FOLDS):
+    spans, toxic, tried = Spans.of(Words.of(examples.texts)), examples.labels, []
+    for fold in range(min(_FOLDS, len(toxic))):
         seen = np.arange(len(toxic)) % _FOLDS != fold
         trial = Dictionaries.train(spans.where(seen & toxic), spans.where(seen & ~toxic))
-        unseen = np.repeat(~seen, counts)
-        gains[unseen] = trial.gains(windows.filter(unseen))
+        windows, counts = Words.of(examples.texts.filter(~seen)).windows(window_words)
+        tried.append((trial.gains(windows), counts, toxic[~seen]))
+    gains, counts, truth = map(np.concatenate, zip(*tried))
+    # Arrow would otherwise keep this memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
 
     choices = [Thresholds(least, unit) for least in range(1, 5) for unit in (1, 3, 6)]
-    fits = {c: _logistic_fit(_evidence(gains, counts, c, window_words), toxic) for c in choices}
+    fits = {c: _logistic_fit(_evidence(gains, counts, c, window_words), truth) for c in choices}
     best = min(fits, key=lambda thresholds: fits[thresholds][0])
     dictionaries = Dictionaries.train(spans.where(toxic), spans.where(~toxic))
     return ToxicityModel(dictionaries, window_words, best, fits[best][1] + prior)
@@ -220,7 +222,8 @@ def _blame(toxic: Spans, ordinary: np.ndarray) -> np.ndarray:
     """
     counts = toxic.counts()
     suspect = (counts >= 2) & (counts * ordinary.sum() > 10 * ordinary * counts.sum())
-    suspect &= ~(toxic.paired() & ((counts < 5) | suspect[toxic.ends].any(axis=0)))
+    pairs = slice(len(toxic.vocabulary), None)
+    suspect[pairs] &= (counts[pairs] >= 5) & ~suspect[toxic.pairs].any(axis=1)
     texts, codes = toxic.texts[suspect[toxic.codes]], toxic.codes[suspect[toxic.codes]]
     blame = suspect.astype(float)
     for _ in range(2):
@@ -229,10 +232,21 @@ def _blame(toxic: Spans, ordinary: np.ndarray) -> np.ndarray:
     return np.where(blame >= 0.5, blame, 0)
 
 
-def _trained(spans: pa.Array, chosen: np.ndarray, weights: np.ndarray) -> bytes:
+def _marked(runs: pa.ListArray) -> pa.Array:
+    """Each list of words as one string, with every word between its marks."""
+    return pc.binary_join_element_wise(_OPEN, pc.binary_join(runs, _CLOSE + _OPEN), _CLOSE, "")
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting needs far less memory than a hash table."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
+def _trained(spans: Spans, chosen: np.ndarray, weights: np.ndarray) -> bytes:
     """A dictionary of the `chosen` spans, a line each, so that no match joins two of them."""
     chosen = chosen[np.argsort(weights[chosen], kind="stable")]
-    samples = [f"{span}\n".encode() for span in spans.take(chosen).to_pylist()] + _BLANK_SAMPLES
+    samples = [f"{span}\n".encode() for span in spans.written(chosen).to_pylist()] + _BLANK_SAMPLES
     return zstandard.train_dictionary(
         _DICTIONARY_BYTES, samples, k=1_024, d=8, split_point=1.0, level=1
     ).as_bytes()

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,7 +155,8 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
         ids_per_step=options.ids_per_step,
     )
     links = Links(options.title_url, options.image_url)
-    return Lake(spark, options.root, options.landing, api, links, not options.allow_missing_pulls)
+    require_pulls, grace = not options.allow_missing_pulls, timedelta(minutes=options.reader_grace)
+    return Lake(spark, options.root, options.landing, api, links, require_pulls, grace)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -176,6 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument(
         "--allow-missing-pulls", action="store_true", help="go on if a feed has no whole pull"
     )
+    lake.add_argument(
+        "--reader-grace", type=float, default=0, help="minutes that replaced files stay readable"
+    )
     lake.add_argument("--title-url", default=Links.title, help="the prefix of title links")
     lake.add_argument("--image-url", default=Links.image, help="the prefix of image links")
     day = argparse.ArgumentParser(add_help=False)

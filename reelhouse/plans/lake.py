@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ class Lake:
     Jobs read API responses from `landing_dir`, by default `<root>/landing`. With an `api`, the
     detail jobs first fetch the documents that have not landed yet. With `require_pulls`, a list or
     chart job fails on a day without any whole pull, so that an outage changes no published table.
+    A reader of a versioned table may take `reader_grace`, however often it is changed meanwhile.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class Lake:
     api: Api | None = None
     links: Links = Links()
     require_pulls: bool = True
+    reader_grace: timedelta = timedelta()
     _drafts: Mapping[str, VersionedTable] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
@@ -66,8 +68,11 @@ class Lake:
 
     def table(self, spec: TableSpec) -> FolderTable | VersionedTable:
         """One of the lake's tables."""
-        kind = VersionedTable if spec.versioned else FolderTable
-        return self._drafts.get(spec.name) or kind(self.spark, self.root, spec)
+        if spec.name in self._drafts:
+            return self._drafts[spec.name]
+        if spec.versioned:
+            return VersionedTable(self.spark, self.root, spec, self.reader_grace)
+        return FolderTable(self.spark, self.root, spec)
 
     @contextmanager
     def drafting(self, *specs: TableSpec) -> Iterator["Lake"]:

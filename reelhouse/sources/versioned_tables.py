@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import reduce
 from urllib.parse import unquote
 from weakref import WeakValueDictionary
@@ -47,12 +48,16 @@ class VersionedTable(Table):
     """A table that is what its newest version lists.
 
     Writers in one application take turns. Separate applications must not write at the same time.
+    Files that a change supersedes stay for the next revision and for at least `reader_grace`. Make
+    that as long as the slowest report, if the table can change twice while one is running.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, reader_grace: timedelta = timedelta()
+    ):
         super().__init__(spark, root, spec)
         self.versions = Versions(spark, root, spec.name)
-        self._root = root
+        self._root, self._reader_grace = root, reader_grace
         self._draft: _Draft | None = None
         self._last_scan: tuple[list[str], DataFrame | None] = [], None
 
@@ -96,7 +101,7 @@ class VersionedTable(Table):
             draft = self._draft = _Draft(base, dict(base.files))
             try:
                 yield self
-                self._publish(draft, base.needed if only_adds else base.files.keys())
+                self._publish(draft, [*base.files, *(base.spared if only_adds else ())])
             finally:
                 self._draft = None
                 # Asked of the storage, as a publication that seemed to fail may have gone through.
@@ -247,7 +252,8 @@ class VersionedTable(Table):
         spec, files, number = self.spec, draft.files, draft.base.number + 1
         spared = sorted(path for path in being_read if path not in files)
         form = spec.format.name, spec.format.read_options
-        self.versions.publish(Version(number, files, spared, spec.columns, *form))
+        held = draft.base.holds_after(files, self._reader_grace)
+        self.versions.publish(Version(number, files, spared, spec.columns, *form, held))
         new, total = sum(files.get(path, 0) for path in draft.written), sum(files.values())
         log.info("%s, version %d: %d of %d bytes are new", spec.name, number, new, total)
 

@@ -7,8 +7,10 @@ number. So it sees all of a change or none of it, and nothing ever needs repair.
 
 import itertools
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
+from time import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,7 @@ class Version:
     """A table's `files`, as paths below the storage root with their bytes, and how to read them.
 
     The `spared` files were taken out by the last revision, and stay for readers that are at them.
+    Those in `held_until` stay through any number of revisions, up to that time in epoch seconds.
     """
 
     number: int
@@ -32,11 +35,21 @@ class Version:
     columns: Columns = field(default_factory=dict)
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    held_until: Mapping[str, float] = field(default_factory=dict)
 
     @property
     def needed(self) -> set[str]:
         """The files that must stay where they are."""
-        return {*self.files, *self.spared}
+        return {*self.files, *self.spared, *self.held_until}
+
+    def holds_after(self, files: Collection[str], grace: timedelta) -> dict[str, float]:
+        """The `held_until` of a next version of these `files`, published now.
+
+        Files that it takes out are held for `grace`. Earlier holds last as they were promised.
+        """
+        now = time()
+        taken_out = dict.fromkeys(self.files.keys() - set(files), now + grace.total_seconds())
+        return {path: end for path, end in {**self.held_until, **taken_out}.items() if end > now}
 
 
 class ConcurrentWrite(RuntimeError):
@@ -73,8 +86,8 @@ class Versions:
     def free_folder(self, needed: Iterable[str]) -> str:
         """Where the next write goes: the first numbered folder without any of the `needed` files.
 
-        A table that is replaced whole thus goes round three folders, and a write that failed is
-        followed by one to the same place.
+        A table that is replaced whole thus goes round three folders, unless files are held for
+        readers, and a write that failed is followed by one to the same place.
         """
         prefix = f"{self.data_folder}/write="
         taken = {path.removeprefix(prefix).partition("/")[0] for path in needed}
@@ -99,7 +112,8 @@ def open_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A versioned table as it stands now, for a reader that knows nothing else about it.
 
     The frame keeps giving these rows through any appends and through the next revision, be that a
-    replacement, a merge or a compaction. After a further one it may fail, but it never mixes rows.
+    replacement, a merge or a compaction, and through all others within the writer's `reader_grace`.
+    After that it may fail, but it never mixes rows.
     """
     version = Versions(spark, root, name).newest()
     if not version.number:

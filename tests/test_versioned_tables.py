@@ -3,6 +3,7 @@
 import json
 import threading
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from reelhouse.cli import main
 from reelhouse.plans import catalog, layout
 from reelhouse.session import in_background, side_by_side
-from reelhouse.sources import schemas, storage
+from reelhouse.sources import schemas, storage, versions
 from reelhouse.sources.tables import SEMICOLON_CSV, TableSpec, by_date
 from reelhouse.sources.versioned_tables import VersionedTable
 from reelhouse.sources.versions import ConcurrentWrite, open_table
+from reelhouse.streaming.state import State
 from tests.builders import D1, D2, D3, at, current_files, data_files, frame, rows_of, version
 
 COLUMNS = {"id": "bigint", "name": "string", "loaded": "date"}
@@ -63,6 +65,41 @@ def test_a_replace_writes_once_and_spares_the_readers_of_the_version_before(
     assert first_files.isdisjoint(data_files(table.path))
 
 
+@pytest.mark.parametrize("spec", [DAILY, FLAT_CSV], ids=["parquet", "csv"])
+def test_a_reader_outlasts_any_changes_within_the_grace(lake, rows, monkeypatch, spec):
+    def at_minute(minute: int) -> None:
+        monkeypatch.setattr(versions, "time", lambda: 60.0 * minute)
+
+    patient, hasty = replace(lake, reader_grace=timedelta(hours=1)).table(spec), lake.table(spec)
+    at_minute(0)
+    patient.replace(rows(range(2)))
+    held, first_files = opened(lake, spec), current_files(patient)
+    patient.replace(rows(range(3), "second"))
+
+    at_minute(59)
+    hasty.upsert(rows(range(3), "third"), ["id"])
+    for name in ("fourth", "fifth"):
+        hasty.replace(rows(range(1), name))
+    assert rows_of(held) == [(0, "old", D1), (1, "old", D1)]
+    assert not hasty.versions.unused_files()
+
+    at_minute(60)
+    hasty.append(rows(range(1, 2), "sixth"))
+    assert first_files.isdisjoint(data_files(hasty.path)) and not hasty.versions.newest().held_until
+    assert rows_of(opened(lake, spec), "name") == [("fifth",), ("sixth",)]
+
+
+def test_a_frame_of_stream_state_outlasts_many_compactions_within_the_grace(lake, rows):
+    lake = replace(lake, reader_grace=timedelta(hours=1))
+    state = State("state", COLUMNS, lambda stored: stored.distinct())
+    state.add(lake, rows(range(1)))
+    held = state.read(lake)
+    for key in range(1, 4):
+        state.add(lake, rows(range(key, key + 1)))
+        state.compact(lake)
+    assert rows_of(held) == [(0, "old", D1)] and state.read(lake).count() == 4
+
+
 def test_a_reader_without_spark_never_sees_a_change_half_done(lake, rows):
     def state(name: str):
         return rows(range(3), name).union(rows(range(3, 6), name, D2))

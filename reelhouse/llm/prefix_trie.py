@@ -74,6 +74,7 @@ def nodes(
 ) -> DataFrame:
     """One row per distinct run of leading turns in `turn_steps`, from the root, which has none.
 
+    Each conversation's `depth` must run from 1 without gaps, as it does in the result of `steps`.
     The conversations that start with a node's turns are its members. Those of `conversations`
     (conv_id) are members of the root even without a turn. A row has:
 

@@ -122,18 +122,21 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in a uniform shuffle into eight shards of equally many rows.
 
-    `size` is its text's bytes plus one, and `text_crc32` a checksum of them. The `law` 'rows' says
+    The whole documents are written as shard files, and the result describes what those hold.
+    `size` is a text's bytes plus one, and `text_crc32` a checksum of them. The `law` 'rows' says
     that shards are even by count. Another number of shards reshuffles all, so no row has a
     `grown_shard` that it would keep.
     """
-    text = text_or_empty()
-    docs = read_table(spark, folder, "documents").select(
+    docs, text = read_table(spark, folder, "documents"), text_or_empty()
+    return sharding.write(docs, f"{Scratch(spark, 'documents').path}/shards", 8).select(
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return sharding.shuffle(docs, 8).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def _fold(folds: int) -> Column:

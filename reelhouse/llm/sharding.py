@@ -22,17 +22,25 @@ from reelhouse.sources import storage
 # A partition of more than 2 ** 20 rows counts as several senders, which bounds a task's memory.
 _SENDER_BITS = 20
 _MAX_CELL_ROWS = 1 << 22
+# The copy of the rows, their exchange and the shards all lie on disk at the same time.
+_COMPRESSION = "zstd"
 
 
 def shuffle(
-    rows: DataFrame, shards: int = 8, *, seed: int = 0, cell_bytes: int = 256 << 20
+    rows: DataFrame,
+    shards: int = 8,
+    *,
+    seed: int = 0,
+    cell_bytes: int = 256 << 20,
+    scratch: storage.Scratch | None = None,
 ) -> DataFrame:
     """The `rows` with their `shard`, from 0, and their `slot` in it, from 0 without gaps.
 
     The shards' row counts are at most one apart, and the first shards are the larger ones. The
     same partitions, settings and `seed` give the same result. The rows are first written to the
     shared folder, so a task that is run again deals the same rows to the same places even if its
-    input is not repeatable. A cell gets about `cell_bytes` of that copy.
+    input is not repeatable. A cell gets about `cell_bytes` of that copy. The copy and the result
+    last as long as the empty `scratch` folder, if one is given, or else as the application.
 
     No value is read: nulls, empty and very long texts and repeated rows are rows like any other.
     Columns called `shard` or `slot` are replaced and all others kept. No rows give no rows.
@@ -41,9 +49,10 @@ def shuffle(
         raise ValueError("At least one shard is needed")
     spark, rows = rows.sparkSession, rows.drop("shard", "slot")
     carried = [f"carried_{place}" for place in range(len(rows.columns))]
-    scratch = storage.Scratch(spark, "sharding")
+    scratch = scratch or storage.Scratch(spark, "sharding")
     # The upper bits of this id are the row's partition, and the lower ones its place there.
-    pinned = scratch.keep(rows.toDF(*carried).withColumn("origin", F.monotonically_increasing_id()))
+    numbered = rows.toDF(*carried).withColumn("origin", F.monotonically_increasing_id())
+    pinned = scratch.keep(numbered, _COMPRESSION)
 
     sender = F.shiftright("origin", _SENDER_BITS).alias("sender")
     senders = pinned.groupBy(sender).count().toArrow().sort_by("sender")
@@ -67,13 +76,18 @@ def shuffle(
     )
 
 
-def write(rows: DataFrame, folder: str, shards: int = 8, **options) -> None:
+def write(rows: DataFrame, folder: str, shards: int = 8, **options) -> DataFrame:
     """Write the `shuffle` of `rows` as Parquet to the new `folder`, shard k below `shard=k`.
 
     A shard's files, in the order of their names, hold its rows in the order of their slots.
+    Returns a frame that reads the written files.
     """
-    shuffled = shuffle(rows, shards, **options).sortWithinPartitions("shard", "slot")
-    shuffled.write.partitionBy("shard").parquet(folder)
+    spark = rows.sparkSession
+    with storage.Scratch(spark, "sharding") as scratch:
+        shuffled = shuffle(rows, shards, scratch=scratch, **options)
+        ordered = shuffled.sortWithinPartitions("shard", "slot")
+        ordered.write.partitionBy("shard").parquet(folder, compression=_COMPRESSION)
+    return spark.read.schema(shuffled.schema).parquet(folder)
 
 
 def cell_sizes(total: int, shards: int, cells: int) -> np.ndarray:

@@ -1,6 +1,8 @@
 import math
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm import queries, queries_sql, sharding
 from reelhouse.llm.hypergeometric import CommunicationMatrix, draw
 from tests.compare import assert_matches_sql
-from tests.llm.corpus import ODD_TEXTS, frame
+from tests.llm.corpus import ODD_TEXTS, documents, frame
 
 
 def assert_even_and_gapless(rows: list, shards: int) -> None:
@@ -106,3 +108,25 @@ def test_the_sample_is_dealt_whole(spark, data_root):
     assert_even_and_gapless(rows, 8)
     checksums = {doc["doc_id"]: zlib.crc32(doc["text"].encode()) for doc in docs}
     assert {row.doc_id: row.text_crc32 for row in rows} == checksums
+
+
+@pytest.mark.parametrize("texts", [ODD_TEXTS * 3, []], ids=["odd", "none"])
+def test_the_summary_describes_shard_files_that_hold_the_whole_documents(spark, tmp_path, texts):
+    docs = documents(spark, texts).withColumn("source", F.lit("web"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.document_shards(spark, str(tmp_path))
+    stored = [
+        {**doc, "folder": file.parent.name}
+        for file in (Path(urlparse(uri).path) for uri in result.inputFiles())
+        for doc in pq.ParquetFile(file).read().to_pylist()
+    ]
+    held = Counter((doc.get("doc_id"), doc.get("text"), doc.get("source")) for doc in stored)
+    assert held == Counter((*doc, "web") for doc in enumerate(texts))
+
+    def summary(doc: dict) -> tuple:
+        text, shard = (doc["text"] or "").encode(), int(doc["folder"].removeprefix("shard="))
+        return doc["doc_id"], len(text) + 1, zlib.crc32(text), "rows", shard, doc["slot"], None
+
+    rows = result.collect()
+    assert sorted(rows) == sorted(map(summary, stored))
+    assert_even_and_gapless(rows, 8)

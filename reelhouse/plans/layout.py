@@ -31,6 +31,8 @@ def daily_files(feed: Feed) -> TableSpec:
         by_compact_date(day),
         cluster_by=["owner_id"],
         format=SEMICOLON_CSV,
+        # An episode's record holds the public's votes, which change from day to day.
+        recurring=feed is not feeds.RATED_EPISODES,
     )
 
 

@@ -1,6 +1,11 @@
-"""Tables that are plain folders, which any tool can read. They grow by appends or by whole days."""
+"""Tables that are plain folders, which any tool can read. They grow by appends or by whole days.
+
+A large addition to a `recurring` table is written in *bundles*. A bundle is a share of the rows
+with all their repeats. One task writes it, so its files have the same number in every partition.
+"""
 
 import logging
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row
@@ -14,6 +19,8 @@ from reelhouse.sources.tables import Table, for_joining
 # Spark's name for the folder of partitions to swap in.
 _SWAP_FOLDER = ".spark-staging-"
 _ADDITION_FOLDER = ".addition"
+# A task sorts a bundle of this many rows in memory. It gets more only to avoid tiny files.
+_BUNDLE_ROWS, _LEAST_FILE_ROWS = 1_000_000, 10_000
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +63,7 @@ class FolderTable(Table):
         prefix = f"{self.path}.new" if is_new else f"{self.path}/{_ADDITION_FOLDER}"
         addition = storage.OwnFolder(self.spark, prefix)
         try:
-            self._writer(self._arranged(rows, partitions)).save(addition.path)
+            self._writer(self._in_bundles(rows, partitions)).save(addition.path)
         except Exception:
             addition.drop()
             raise
@@ -89,6 +96,17 @@ class FolderTable(Table):
             if not (effect.keeps or effect.gains):
                 self._format(self.empty().write).mode("overwrite").save(self._folder(effect.label))
 
+    def _in_bundles(self, rows: DataFrame, partitions: int | None) -> DataFrame:
+        """The rows arranged for writing: in bundles, if they recur and fill more than one."""
+        if self.spec.recurring:
+            placed = self._arranged(rows, shuffle=False)
+            count, folders = placed.agg(F.count("*"), F.count_distinct(*self._folders)).first()
+            bundles = math.ceil(count / max(_BUNDLE_ROWS, folders * _LEAST_FILE_ROWS))
+            if bundles > 1:
+                content = placed.drop(self.spec.partitioning.source, *self._folders).columns
+                return placed.repartition(bundles, *content)
+        return self._arranged(rows, partitions)
+
     def _effects(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> list[Row]:
         """One row per changed partition: its `label`, and if it `keeps` or `gains` any rows."""
         partitioning = self.spec.partitioning

@@ -83,7 +83,8 @@ class TableSpec:
 
     Every file is sorted by `cluster_by`. In Parquet, where readers can skip files, the files that
     one load adds to a partition also hold disjoint ranges of it. Only a `versioned` table can be
-    replaced whole, merged into and compacted.
+    replaced whole, merged into and compacted. In a `recurring` table, such as one of daily
+    snapshots, most rows come again in other partitions.
     """
 
     name: str
@@ -92,6 +93,7 @@ class TableSpec:
     cluster_by: Sequence[str] = ()
     format: FileFormat = PARQUET
     versioned: bool = False
+    recurring: bool = False
 
 
 class Table(ABC):

@@ -126,7 +126,7 @@ def rebuild_silver(lake: Lake, feed: Feed, history: DataFrame | None = None) ->
     """Replace a list's silver table from its whole `history`, by default all its daily files."""
     spec, summarize = SILVER[feed.name]
     if history is None:
-        history = lake.table(layout.daily_files(feed)).read()
+        history = lake.table(layout.daily_files(feed)).read_bundled()
     # The entries that are still listed all fall into the latest month or two.
     lake.table(spec).replace(summarize(history), partitions=2)
 

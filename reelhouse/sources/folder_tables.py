@@ -7,6 +7,7 @@ with all their repeats. One task writes it, so its files have the same number in
 import logging
 import math
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _SWAP_FOLDER = ".spark-staging-"
 _ADDITION_FOLDER = ".addition"
 # A task sorts a bundle of this many rows in memory. It gets more only to avoid tiny files.
 _BUNDLE_ROWS, _LEAST_FILE_ROWS = 1_000_000, 10_000
+# A scan reads about one bundle. Beyond the most scans in a plan, each reads several, in more tasks.
+_SCAN_BYTES, _MAX_SCANS, _TASK_BYTES = 64 << 20, 64, 128 << 20
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +37,30 @@ class FolderTable(Table):
         found = sorted(set(labels) & set(self.partitions()))
         return self._load([self._folder(label) for label in found]) if found else self.empty()
 
+    def read_bundled(self) -> DataFrame:
+        """All rows, read so that a task gets few bundles from many partitions.
+
+        An aggregation then merges most repeats before its shuffle. With `read`, the larger the
+        partitions are, the fewer of them a task sees, until every row is shuffled. Files that were
+        not written in bundles are read just as well, but gain nothing.
+        """
+        rows, files = self.read(), storage.data_files(self.spark, self.path, ".")
+        scans = min(math.ceil(sum(files.values()) / _SCAN_BYTES), _MAX_SCANS)
+        if scans <= 1:
+            return rows
+        # Spark names a file part-<five digits>-..., after the task that wrote it.
+        sizes = [0] * scans
+        for path, size in files.items():
+            digits = path.rpartition("/")[2][5:10]
+            sizes[int(digits) % scans if digits.isdecimal() else 0] += size
+        number = F.zeroifnull(F.substring("_metadata.file_name", 6, 5).try_cast("int"))
+        # At least two tasks each, as Spark would run a union of single partitions as one task.
+        parts = [
+            rows.where(F.pmod(number, scans) == scan).coalesce(max(size // _TASK_BYTES + 1, 2))
+            for scan, size in enumerate(sizes)
+        ]
+        return reduce(DataFrame.union, parts)
+
     def partitions(self) -> list[str]:
         prefix = f"{self.spec.partitioning.name}="
         names = storage.children(self.spark, self.path)

@@ -2,11 +2,12 @@
 
 import csv
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import layout
+from reelhouse.plans import layout, lists
 from reelhouse.plans.history import import_history, list_history
 from reelhouse.sources import feeds, folder_tables
 from tests.builders import D1, data_files
@@ -48,3 +49,32 @@ def test_a_long_history_is_written_in_even_bundles_that_keep_repeats_together(im
     assert max(shares.values()) < 1.5 * ENTRIES / BUNDLES
     archived = list_history(imported.landing, FEED)
     assert Counter(table.read().collect()) == Counter(archived.collect())
+
+
+def test_silver_merges_repeats_before_its_shuffle_even_if_a_day_fills_a_task(
+    imported, settings, monkeypatch
+):
+    monkeypatch.setattr(folder_tables, "_SCAN_BYTES", 30_000)
+    settings({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1k"})
+    (spec, summarize), seen = lists.SILVER[FEED.name], []
+
+    def watched(history):
+        seen.extend(history.select(F.spark_partition_id().alias("task"), "title").collect())
+        return summarize(history)
+
+    monkeypatch.setitem(lists.SILVER, FEED.name, (spec, watched))
+    lists.rebuild_silver(imported, FEED)
+    assert len(seen) == ENTRIES * DAYS and len(set(seen)) <= 2 * ENTRIES
+    assert len({row.task for row in seen}) >= BUNDLES
+    expected = summarize(list_history(imported.landing, FEED))
+    assert Counter(imported.table(spec).read().collect()) == Counter(expected.collect())
+
+
+def test_files_outside_the_bundles_are_read_once_too(imported, monkeypatch):
+    monkeypatch.setattr(folder_tables, "_SCAN_BYTES", 60_000)
+    table = imported.table(FILES)
+    table.append(table.read().limit(50).withColumn("job_date", F.lit(D1)), partitions=1)
+    foreign = Path(table.path) / "day=20250601" / "by hand.csv"
+    foreign.write_text(";".join(FILES.columns) + "\n2;7;;Other;2025-06-01\n")
+    rows = table.read_bundled().collect()
+    assert len(rows) == ENTRIES * DAYS + 51 and Counter(rows) == Counter(table.read().collect())

@@ -18,7 +18,14 @@ _DIALECT = {
 # Quoted line breaks mean that one task must read a whole file, so files are kept short.
 WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": "500000"}
 # A wrong header or a field of the wrong type fails the read instead of turning into nulls.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
+    # Types are declared, so dates need no detection, which would read each by a slow pattern.
+    "preferDate": "false",
+}
 
 # Possessive quantifiers keep matching linear, and the stack flat, on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^;\r\n]++|\r(?!\n))*+'

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import lookup
+from reelhouse.session import batched_listing
 from reelhouse.sources import schemas, storage
 from reelhouse.sources.json_text import with_json_object
 from reelhouse.sources.storage import Scratch
@@ -49,14 +50,12 @@ def read_exports(spark: SparkSession, folder: str, days: Sequence[date]) -> Data
     if not paths:
         return schemas.no_rows(spark, schemas.EXPORT_LINES)
     reader = spark.read.schema("value string, label string, file_id bigint")
-    return (
-        reader.option("basePath", folder)
-        .text(paths, lineSep="\n")
-        .select(
-            "file_id",
-            F.to_date("label", _LABEL_PATTERN).alias("export_date"),
-            F.col("value").alias("json_line"),
-        )
+    with batched_listing(spark):
+        lines = reader.option("basePath", folder).text(paths, lineSep="\n")
+    return lines.select(
+        "file_id",
+        F.to_date("label", _LABEL_PATTERN).alias("export_date"),
+        F.col("value").alias("json_line"),
     )
 
 

@@ -10,6 +10,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_flaw",
 }
+_FIELD_AFTER_OBJECT = r'\}\s*+,\s*+"'
 
 
 def _parse(text: Column, value: Columns) -> Column:
@@ -44,7 +45,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Columns)
     envelope = F.inline(F.array(_parse(text, {"_value": f"struct<{ddl(fields)}>"})))
     # Spark flags a field of another type just like bad syntax; only those rows are looked at twice.
     fits = F.col("_closed") & (F.col("_flaw").isNull() | _fits_envelope(text))
-    well_formed = fits & _is_one_element(text)
+    # Only a further field can hide behind an object that fits, so other texts need no second parse.
+    well_formed = fits & (~text.rlike(_FIELD_AFTER_OBJECT) | _is_one_element(text))
     return rows.select("*", envelope).select(
         *rows.columns, F.when(well_formed, F.col("_value")).alias(name)
     )

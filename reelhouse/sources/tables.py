@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import compact_date, month_start, utc_day
 from reelhouse.operators.joins import lookup, missing_from
+from reelhouse.session import batched_listing
 from reelhouse.sources import csv_files, storage
 from reelhouse.sources.schemas import Columns, conformed, ddl, no_rows
 
@@ -82,9 +83,9 @@ class TableSpec:
     """A table's folder below a root, its columns and its layout.
 
     Every file is sorted by `cluster_by`. In Parquet, where readers can skip files, the files that
-    one load adds to a partition also hold disjoint ranges of it. Only a `versioned` table can be
-    replaced whole, merged into and compacted. In a `recurring` table, such as one of daily
-    snapshots, most rows come again in other partitions.
+    one load adds to a partition also hold disjoint ranges of it; those of a merge may overlap. Only
+    a `versioned` table can be replaced whole, merged into and compacted. In a `recurring` table,
+    such as one of daily snapshots, most rows come again in other partitions.
     """
 
     name: str
@@ -188,7 +189,8 @@ class Table(ABC):
     def _load(self, paths: list[str], columns: Columns | None = None, **options: str) -> DataFrame:
         form, columns = self.spec.format, columns or self.spec.columns
         reader = self.spark.read.format(form.name).options(**form.read_options, **options)
-        return reader.schema(ddl(columns)).load(paths).select(*columns)
+        with batched_listing(self.spark):
+            return reader.schema(ddl(columns)).load(paths).select(*columns)
 
     def _watch(self, folder: str, files_per_batch: int) -> DataFrame:
         form = self.spec.format
@@ -211,7 +213,8 @@ class Table(ABC):
 
         The survivors of large files go from their scan to the new files without a shuffle. Those
         of tiny files are shuffled in with the new rows, or every merge would leave more of them.
-        If the merge `is_small`, no partition needs splitting, which saves sampling its ranges.
+        They are dealt by partition and not in ranges, as sampling those would compute all of them
+        twice. A large partition is split, which none needs if the merge `is_small`.
         """
         tiny, large = (
             lookup(stored, for_joining(keys, count), keys.columns, "left_anti")
@@ -221,9 +224,11 @@ class Table(ABC):
         if count > _MAX_BROADCAST_KEYS:
             # The join has dealt the survivors by key, so each task would write to every partition.
             return self._arranged(shuffled.union(large), partitions)
-        shuffled = self._arranged(shuffled, partitions, shuffle=not is_small)
+        shuffled = self._arranged(shuffled, shuffle=False)
         if is_small and self._folders:
             shuffled = shuffled.repartition(_shuffle_tasks(self.spark), *self._folders)
+        elif self._folders:
+            shuffled = _rebalanced(shuffled, self.spec.partitioning.name, partitions)
         return shuffled.union(self._arranged(large, shuffle=False))
 
     def _format(self, writer: DataFrameWriter) -> DataFrameWriter:
